@@ -1,0 +1,44 @@
+"""The integers that are absent from a column."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starloom.operators.frames import union_all
+
+# Nested blocks of the 64-bit range. None holds more than 2 ** 22 runs or smaller blocks.
+_BLOCKS = ("shiftright(low, 20)", "shiftright(low, 42)", "low IS NULL")
+
+
+def missing_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """Per group, `gap_start` and `gap_end` of each run of absent values between present ones.
+
+    Gaps are found within small blocks of the number range, then between the extents of those
+    blocks, so no window grows with the data, whether the values are dense or scattered.
+    """
+    spans = _runs(rows, groups, column)
+    gaps = []
+    for block in map(F.expr, _BLOCKS):
+        following = F.lead("low").over(Window.partitionBy(*groups, block).orderBy("low"))
+        gaps.append(spans.withColumn("following", following).where("following - 1 > high"))
+        spans = spans.groupBy(*groups, block.alias("block")).agg(
+            F.min("low").alias("low"), F.max("high").alias("high")
+        )
+    return union_all(gaps).selectExpr(*groups, "high + 1 AS gap_start", "following - 1 AS gap_end")
+
+
+def _runs(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
+    """Runs of present values, `low` to `high`. Values are shuffled as 64-bit sets, not singly."""
+
+    def positions(bits: str) -> str:
+        return f"filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1)"
+
+    starts, ends = positions("bits & ~(bits << 1)"), positions("bits & ~(bits >>> 1)")
+    return (
+        rows.where(f"{column} IS NOT NULL")
+        .groupBy(*groups, F.expr(f"{column} & -64 AS base"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits"))
+        .selectExpr(*groups, "base", f"inline(arrays_zip({starts}, {ends})) AS (first, last)")
+        .selectExpr(*groups, "base + first AS low", "base + last AS high")
+    )

@@ -1,0 +1,61 @@
+"""Tables with one row per key, kept current by rewriting only the parts that a batch touches."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.frames import schema_text
+from starloom.sources.warehouse import Snapshot, Transaction
+
+MOST_SHARDS = 1024
+
+
+def by_id_range(column: str) -> str:
+    """Shard by runs of about 16 million ids. Ids rise, so a batch touches few shards."""
+    return f"shiftright({column}, 24)"
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """A warehouse table in at most `MOST_SHARDS` parts.
+
+    Attributes:
+        shard: An integer SQL expression; rows that must meet have to agree on it.
+    """
+
+    name: str
+    shard: str
+
+    def shards_of(self, snapshot: Snapshot, rows: DataFrame) -> list[str]:
+        """The parts of the stored table that `rows` could meet."""
+        if not snapshot.locations(self.name):
+            return []
+        return [str(shard) for (shard,) in rows.selectExpr(self._part()).distinct().collect()]
+
+    def near(self, tx: Transaction, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a shard with any of `rows`."""
+        return tx.read(self.name, self.shards_of(tx, rows))
+
+    def append(self, tx: Transaction, rows: DataFrame) -> DataFrame:
+        """Add rows, in files of even size: small shards are not scattered, large ones are split."""
+        balanced = rows.withColumn("_shard", F.expr(self._part())).hint("rebalance", "_shard")
+        return tx.append(self.name, balanced.drop("_shard"), part=F.expr(self._part()))
+
+    def merge(
+        self, tx: Transaction, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Update stored keys and insert new ones.
+
+        `fold` reduces stored and changed rows, which have the same columns, to one row per key.
+        As an aggregation it runs partly before the shuffle, which absorbs any busy key.
+        """
+        touched = self.shards_of(tx, changes)
+        tx.create(self.name, schema_text(changes))
+        merged = fold(tx.read(self.name, touched).unionByName(changes))
+        tx.clear(self.name, touched)
+        self.append(tx, merged)
+
+    def _part(self) -> str:
+        return f"pmod(coalesce({self.shard}, 0), {MOST_SHARDS})"
