@@ -1,0 +1,35 @@
+"""A logistic regression over codes and numbers, fitted and applied with Spark's MLlib."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Hashing needs no pass over the data, and has room for codes that appear only after training.
+FEATURE_SLOTS = 2**12
+# The ridge penalty weighs as much as this many rows, so it fades as the data grows.
+PRIOR_ROWS = 5.0
+MAX_ITERATIONS = 50
+TOLERANCE = 1e-4
+
+
+def with_probability(
+    training: DataFrame, scored: DataFrame, features: Sequence[str], name: str
+) -> DataFrame:
+    """Learn the 0 or 1 `label` of `training`, and add its probability to `scored` as `name`.
+
+    Texts and booleans are categories and numbers must be finite; a null feature has no effect.
+    With fewer than two classes to learn from, every row gets the smoothed share of label 1.
+    """
+    rows, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    if positives in (0, rows):
+        return scored.withColumn(name, F.lit((positives + 1) / (rows + 2)))
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
+    regression = LogisticRegression(
+        regParam=PRIOR_ROWS / rows, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+    predicted = regression.fit(hasher.transform(training)).transform(hasher.transform(scored))
+    return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias(name))
