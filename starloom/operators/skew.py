@@ -15,6 +15,7 @@ SMALL_INPUT_BYTES = 2**20
 SAMPLE_BYTES = 4 * 2**20
 SAMPLE_FRACTIONS = (0.0001, 0.01)
 MIN_SLICE_ROWS = 20_000
+SLICES_PER_PARTITION = 2
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -42,7 +43,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     lowest, highest = SAMPLE_FRACTIONS
     fraction = min(max(SAMPLE_BYTES / max(size, 1), lowest), highest)
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(slices + 1))
     per_slice = max(counts.pop(None, 0) / slices, MIN_SLICE_ROWS * fraction)

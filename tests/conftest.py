@@ -3,8 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from starloom.operators import clipping, joins, skew
+from starloom.plans import dimensions
 from starloom.runtime import open_session
 from starloom.sources.warehouse import Warehouse
+from tests.odd_data import OddTables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +33,49 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list[tuple]]:
+    return OddTables(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_tables) -> str:
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Send small data down the routes for large data: no broadcasts, and busy keys split."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTIONS", (1.0, 1.0))
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(skew, "SLICES_PER_PARTITION", 16)
+    monkeypatch.setattr(dimensions, "FEW_MEMBERS", 0)
+    monkeypatch.setattr(clipping, "TASK_VALUES", 6)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -13,3 +13,23 @@ QUERIES = all_queries()
 def test_sample_data(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(name, QUERIES[name](spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("name", statements())
+def test_odd_rows(spark, odd_dir, name):
+    assert_matches_sql(name, QUERIES[name](spark, odd_dir), odd_dir)
+
+
+@pytest.mark.parametrize("name", statements())
+def test_odd_rows_on_the_routes_for_large_data(spark, odd_dir, as_if_large, settings, name):
+    settings({"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"})
+    assert_matches_sql(name, QUERIES[name](spark, odd_dir), odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in statements():
+        assert_matches_sql(name, result, empty_dir)
+    else:
+        assert result.isEmpty()
