@@ -35,6 +35,9 @@ class Folder:
         entries = self._storage.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, name: str) -> int:
+        return self._storage.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
         try:

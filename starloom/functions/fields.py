@@ -64,7 +64,8 @@ def unquote(field: str) -> Column:
 def null_if_missing(text: str) -> Column:
     """Null for an empty text or a missing-value marker."""
     markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_VALUE_MARKERS))
-    return F.expr(f"IF({text} IN ({markers}), NULL, {text})")
+    is_short = f"octet_length({text}) <= {max(map(len, MISSING_VALUE_MARKERS))}"
+    return F.expr(f"IF({is_short} AND {text} IN ({markers}), NULL, {text})")
 
 
 def read_number(text: str, number_type: str) -> Column:

@@ -1,8 +1,6 @@
 """The rules that decide whether a feed row may enter the star, and the fixed ids of its codes."""
 
-import json
 import operator
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -14,6 +12,9 @@ from starloom.model import Feed, Field
 MALFORMED_REASONS = ("field_count", "bad_number")
 UNLOADABLE_REASONS = ("bad_date", "missing_flag", "too_long")
 
+# SQL condition on a `reason` column: the line could not even be read.
+IS_MALFORMED = f"nvl(reason IN {MALFORMED_REASONS}, false)"
+
 
 def text_length(column: str) -> Column:
     """Length in code points without trailing spaces, as a database measures a `varchar`."""
@@ -48,8 +49,3 @@ def first_fault(feed: Feed) -> Column:
         .when(F.expr(missing_flag), "missing_flag")
         .when(has_long_text(feed), "too_long")
     )
-
-
-def fixed_id(column: str, ids: Mapping[str, int]) -> Column:
-    """The id listed for exactly this code, or null."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(ids))), "map<string,bigint>"), column)

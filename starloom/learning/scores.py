@@ -5,77 +5,77 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.money import is_finite
-from starloom.learning.logistic import with_probability
-from starloom.model import DISPUTE_KEY, PAYMENTS
+from starloom.learning.scorecard import fit_scorecard
+from starloom.model import DISPUTE_KEY
 from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup
 from starloom.operators.windows import over_steps, up_to
 from starloom.reports.chargebacks import with_disputes
 from starloom.runtime import materialize
 from starloom.star import Star
 
-# Card schemes allow disputes for about this long; a longer wait says nothing more.
-DISPUTE_DAYS = 120
+_LOG_AMOUNT = "IF(amount < 1e16, ln(amount), NULL)"
+
+# Waits of more than about four months are all alike.
+FRAUD_MEASURES = {
+    "root_lag": "round(sqrt(IF(lag_days > 120, 120, lag_days)), 1)",
+    "relative_amount": "round(try_divide(log_amount - usual, spread), 1)",
+}
+
+# Amounts are never converted, so each currency has amount bins of its own.
+RISK_BINS = {
+    "amount_bin": f"concat_ws(':', currency_code, floor({_LOG_AMOUNT}))",
+    "gateway_bin": "gateway_code",
+    "method_bin": "payment_method",
+    "traceable_bin": " AND ".join(f"{column} IS NOT NULL" for column in DISPUTE_KEY),
+    "customer_age_bin": "floor(ln(1 + day - first_day))",
+    "dispute_share_bin": "floor(10 * nvl(earlier_notices, 0) / (payments_so_far + 3) + 0.5)",
+}
 
 
 def fraud_scores(star: Star, cutoff: date) -> DataFrame:
     """The probability that a chargeback is fraud, from its amount and how fast it was notified."""
-    features = {
-        "currency": F.expr("coalesce(currency_code, '')"),
-        **_amount_features(),
-        "lag": F.expr(f"IF(days IS NULL, NULL, least(greatest(days, 0), {DISPUTE_DAYS}))"),
-        "has_lag": F.expr("days IS NOT NULL"),
-    }
-    rows = (
-        star.chargebacks("payment_date", "notification_date", "currency_code")
-        .selectExpr(
-            "*",
-            "datediff(notification_date, payment_date) AS days",
-            "CASE is_fraud WHEN '1' THEN 1L WHEN '0' THEN 0L END AS label",
-        )
-        .withColumns(features)
+    chargebacks = star.chargebacks("payment_date", "notification_date", "currency_code").selectExpr(
+        "chargebacks_id",
+        "currency_code",
+        "CASE is_fraud WHEN '1' THEN 1L WHEN '0' THEN 0L END AS label",
+        _is_training(cutoff),
+        "datediff(notification_date, payment_date) AS lag_days",
+        f"{_LOG_AMOUNT} AS log_amount",
+    )
+    scales = (
+        chargebacks.where("is_training")
+        .groupBy("currency_code")
+        .agg(F.expr("avg(log_amount) AS usual"), F.expr("stddev(log_amount) AS spread"))
+    )
+    rows = lookup(chargebacks, materialize(scales), ["currency_code"]).selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in FRAUD_MEASURES.items())
     )
-    training, later = _split(rows, cutoff)
-    scored = with_probability(training.dropna(subset="label"), later, list(features), "fraud_score")
-    return scored.select("chargebacks_id", "label", "fraud_score")
+    training = rows.where("is_training AND label IS NOT NULL")
+    score = fit_scorecard(training, bins=[], measures=list(FRAUD_MEASURES))
+    return rows.where("NOT is_training").select("chargebacks_id", "label", score.alias("fraud_score"))
 
 
 def dispute_risks(star: Star, cutoff: date) -> DataFrame:
     """The probability that a payment gets disputed, from what was known when it was made."""
-    categories = [*(field.name for field in PAYMENTS.codes), "is_credit", "is_debit"]
-    features = {
-        **{name: F.expr(f"coalesce({name}, '')") for name in categories},
-        **_amount_features(),
-        "traceable": F.expr(" AND ".join(f"{column} IS NOT NULL" for column in DISPUTE_KEY)),
-        "customer_age": F.expr("string(floor(ln(1 + day - first_day)))"),
-        "log_payments": F.expr("ln(payments_so_far)"),
-        "dispute_share": F.expr("least(coalesce(earlier_notices / (payments_so_far + 3), 0), 1)"),
-    }
     rows = materialize(
-        _with_customer_history(with_disputes(star), star)
-        .withColumns(features)
-        .selectExpr("payment_id", "payment_date", "bigint(disputed) AS label", *features)
+        _with_customer_history(with_disputes(star), star).selectExpr(
+            "payment_id",
+            "bigint(disputed) AS label",
+            _is_training(cutoff),
+            *(f"nvl(string({value}), '') AS {name}" for name, value in RISK_BINS.items()),
+        )
     )
-    scored = with_probability(*_split(rows, cutoff), list(features), "risk_score")
-    return scored.select("payment_id", "label", "risk_score")
-
-
-def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    before = f"(payment_date < DATE '{cutoff}') IS TRUE"
-    return rows.where(before), rows.where(f"NOT {before}")
+    score = fit_scorecard(rows.where("is_training"), bins=list(RISK_BINS), measures=[])
+    return rows.where("NOT is_training").select("payment_id", "label", score.alias("risk_score"))
 
 
-def _amount_features() -> dict[str, Column]:
-    positive = F.expr("amount > 0") & is_finite("amount")
-    return {
-        "log_amount": F.when(positive, F.log1p("amount")),
-        "has_amount": F.coalesce(positive, F.lit(False)),
-    }
+def _is_training(cutoff: date) -> str:
+    return f"(payment_date < DATE '{cutoff}') IS TRUE AS is_training"
 
 
 def _with_customer_history(payments: DataFrame, star: Star) -> DataFrame:
     """Add the token's first day, its payments through the day and the disputes notified before."""
-    known = "token_customer IS NOT NULL AND day IS NOT NULL"
     payments = payments.selectExpr("*", "unix_date(payment_date) AS day", "1L AS payments")
     notices = star.chargebacks("notification_date").selectExpr(
         "token_customer", "unix_date(notification_date) AS day", "1L AS notices"
@@ -88,6 +88,7 @@ def _with_customer_history(payments: DataFrame, star: Star) -> DataFrame:
             "earlier_notices": F.sum("notices").over(up_to(by_day, -1)),
         }
 
+    known = "token_customer IS NOT NULL AND day IS NOT NULL"
     events = union_all([payments, notices]).where(known)
     traced = over_steps(events, ["token_customer"], "day", ["payments", "notices"], history)
     return union_all([traced.where("payments = 1"), payments.where(f"NOT ({known})")])

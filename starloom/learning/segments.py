@@ -30,11 +30,11 @@ def segment_customers(star: Star, segments: int = 5, seed: int = 0) -> DataFrame
         "bigint(datediff(last_day, first_day)) AS tenure_days",
         f"bigint({latest or 0} - unix_date(last_day)) AS recency_days",
     )
-    if latest is None:
-        return customers.selectExpr("*", "0L AS segment")
     scales = customers.selectExpr(
         *(f"struct(avg(ln(1 + {m})), stddev_pop(ln(1 + {m})))" for m in _MEASURES)
     ).first()
+    if not any(deviation for _, deviation in scales):
+        return customers.selectExpr("*", "0L AS segment")
     standardized = [
         (F.log1p(measure) - mean) / (deviation or 1.0)
         for measure, (mean, deviation) in zip(_MEASURES, scales, strict=True)

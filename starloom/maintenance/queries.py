@@ -4,10 +4,15 @@ Each function returns what the job has stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.maintenance import current, exports, repairs, summary
-from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS, TIME
+from starloom.maintenance import corrections, current, exports, repairs, summary
+from starloom.model import CHARGEBACKS, CODE_DIMENSIONS, FEEDS, PAYMENTS, TIME
 from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup
+from starloom.plans.load import LoadOptions
+from starloom.plans.pipeline import run_etl
+from starloom.quality.deliveries import resent_files
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
 from starloom.sources.warehouse import Snapshot, Warehouse
 from starloom.star import Star
@@ -45,6 +50,35 @@ def merge_duplicate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _repaired_keys(tx, [field.name for field in CHARGEBACKS.dates])
 
 
+def merge_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave one id per currency, gateway and method; return the code keys of all fact rows."""
+    with Warehouse.temporary(spark).transaction() as tx:
+        repairs.merge_duplicate_members(tx, Dataset(spark, data_dir).star(), CODE_DIMENSIONS)
+    return _repaired_keys(tx, [field.name for field in PAYMENTS.codes])
+
+
+def unload_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feed files, then take out the copies; return each file's kept and unloaded rows."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    run_etl(spark, data.restore_landing(), warehouse.path, LoadOptions(data.known_codes()))
+    with warehouse.transaction() as tx:
+        corrections.unload_files(tx, resent_files(data.archive()))
+    rows = union_all(
+        tx.read(table).selectExpr(f"'{feed.name}' AS feed", "file_name", f"{kept} AS kept")
+        for feed in FEEDS
+        for table, kept in ((feed.fact, True), (corrections.unloaded_table(feed), False))
+    )
+    return rows.groupBy("feed", "file_name").agg(
+        F.expr("count_if(kept) AS rows_kept"), F.expr("count_if(NOT kept) AS rows_unloaded")
+    )
+
+
+def mend_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed feed lines that a plain correction would make loadable, with the corrected text."""
+    archive = Dataset(spark, data_dir).archive()
+    return corrections.mended_lines(lookup(archive.lines, archive.feed_files(), ["file_id"], "inner"))
+
+
 def undo_multiplied_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the payments that repeated dates have multiplied; return the removed rows."""
     with Warehouse.temporary(spark).transaction() as tx:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import as_date
+from starloom.functions.mapping import fixed_id
 from starloom.functions.money import sum_totals, total_amount
-from starloom.functions.rules import first_fault, fixed_id
-from starloom.model import CURRENCY, PAYMENTS, KnownCodes
+from starloom.functions.rules import first_fault
+from starloom.model import PAYMENTS, KnownCodes
 from starloom.operators.merge import ShardedTable
 from starloom.runtime import cached
 from starloom.sources.warehouse import Snapshot, Warehouse
@@ -33,7 +34,7 @@ def merge_into_summary(
     label = f"summarized:{batch_id}"
     if warehouse.has_committed(label):
         return
-    is_known = fixed_id("currency_code", known_codes.get(CURRENCY.kind, {})).isNotNull()
+    is_known = fixed_id(PAYMENTS.field("currency_code"), known_codes).isNotNull()
     payments = staged.where(first_fault(PAYMENTS).isNull()).withColumns(
         {
             "payment_date": as_date("payment_date"),

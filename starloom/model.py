@@ -105,6 +105,9 @@ class Feed:
     business_date: str
     not_null: tuple[str, ...]
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def id(self) -> str:
         return self.fields[0].name

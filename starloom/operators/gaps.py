@@ -31,10 +31,12 @@ def missing_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> DataF
 def _runs(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Runs of present values, `low` to `high`. Values are shuffled as 64-bit sets, not singly."""
 
-    def positions(bits: str) -> str:
-        return f"filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1)"
+    def positions(edges: str, when_full: int) -> str:
+        search = f"filter(sequence(0, 63), bit -> getbit({edges}, bit) = 1)"
+        return f"IF(bits = -1, array({when_full}), {search})"
 
-    starts, ends = positions("bits & ~(bits << 1)"), positions("bits & ~(bits >>> 1)")
+    starts = positions("bits & ~shiftleft(bits, 1)", 0)
+    ends = positions("bits & ~shiftrightunsigned(bits, 1)", 63)
     return (
         rows.where(f"{column} IS NOT NULL")
         .groupBy(*groups, F.expr(f"{column} & -64 AS base"))

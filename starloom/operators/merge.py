@@ -1,15 +1,16 @@
 """Tables with one row per key, kept current by rewriting only the parts that a batch touches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sized
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import schema_text
-from starloom.sources.warehouse import Snapshot, Transaction
+from starloom.sources.warehouse import Transaction
 
 MOST_SHARDS = 1024
+FEW_SHARDS = 4
 
 
 def by_id_range(column: str) -> str:
@@ -28,20 +29,19 @@ class ShardedTable:
     name: str
     shard: str
 
-    def shards_of(self, snapshot: Snapshot, rows: DataFrame) -> list[str]:
-        """The parts of the stored table that `rows` could meet."""
-        if not snapshot.locations(self.name):
-            return []
+    def shards_of(self, rows: DataFrame) -> list[str]:
+        """The parts of the table that `rows` fall into."""
         return [str(shard) for (shard,) in rows.selectExpr(self._part()).distinct().collect()]
 
-    def near(self, tx: Transaction, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a shard with any of `rows`."""
-        return tx.read(self.name, self.shards_of(tx, rows))
+    def append(self, tx: Transaction, rows: DataFrame, shards: Sized | None = None) -> DataFrame:
+        """Add rows, and return them as stored.
 
-    def append(self, tx: Transaction, rows: DataFrame) -> DataFrame:
-        """Add rows, in files of even size: small shards are not scattered, large ones are split."""
-        balanced = rows.withColumn("_shard", F.expr(self._part())).hint("rebalance", "_shard")
-        return tx.append(self.name, balanced.drop("_shard"), part=F.expr(self._part()))
+        Each task writes one file per shard that it holds. So unless the rows are known to fall
+        into few `shards`, they are first regrouped, with large shards split among tasks.
+        """
+        if shards is None or len(shards) > FEW_SHARDS:
+            rows = rows.withColumn("_shard", F.expr(self._part())).hint("rebalance", "_shard")
+        return tx.append(self.name, rows.drop("_shard"), part=F.expr(self._part()))
 
     def merge(
         self, tx: Transaction, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
@@ -51,11 +51,11 @@ class ShardedTable:
         `fold` reduces stored and changed rows, which have the same columns, to one row per key.
         As an aggregation it runs partly before the shuffle, which absorbs any busy key.
         """
-        touched = self.shards_of(tx, changes)
         tx.create(self.name, schema_text(changes))
+        touched = self.shards_of(changes)
         merged = fold(tx.read(self.name, touched).unionByName(changes))
         tx.clear(self.name, touched)
-        self.append(tx, merged)
+        self.append(tx, merged, touched)
 
     def _part(self) -> str:
         return f"pmod(coalesce({self.shard}, 0), {MOST_SHARDS})"

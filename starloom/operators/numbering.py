@@ -24,6 +24,11 @@ class Numbered(NamedTuple):
     last: int
 
 
+def highest_id(rows: DataFrame, column: str) -> int:
+    """The number after which new ids continue: 0 for an empty table."""
+    return rows.selectExpr(f"nvl(max({column}), 0)").first()[0]
+
+
 def number_stored_rows(stored: DataFrame, name: str, after: int = 0) -> Numbered:
     """Number the rows of whole Parquet files in file order from `after + 1`, with no shuffle."""
     located = stored.selectExpr(

@@ -9,10 +9,15 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def with_definitions(statement: str) -> str:
+    """Put the definitions that all statements share, such as the decoded facts, in front."""
+    definitions = (_PACKAGE / "definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}\nSELECT * FROM (\n{statement})"
+
+
 def statements() -> dict[str, str]:
-    """Each statement by the name of its query, complete with the definitions that all share."""
-    shared = (_PACKAGE / "definitions.sql").read_text(encoding="utf-8")
+    """Each complete statement by the name of its query."""
     return {
-        path.stem: f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_definitions(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
     }

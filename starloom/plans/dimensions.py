@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import as_date, date_parts, default_open_date
 from starloom.model import DIMENSIONS, TIME, Dimension, Feed, KnownCodes
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
-from starloom.operators.numbering import number_in_order
-from starloom.runtime import cached, for_each, local_frame
+from starloom.operators.joins import is_broadcastable, lookup
+from starloom.operators.numbering import highest_id, number_in_order
+from starloom.runtime import for_each, local_frame
 from starloom.sources.warehouse import Transaction
 
-# Up to this many new members are numbered in one task; more take a distributed sort.
-FEW_MEMBERS = 500_000
+# The members that the latest load has added, in one part per dimension.
+NEW_MEMBERS = "new_members"
 
 
 def with_dates(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -52,36 +52,34 @@ def add_members(
     """
     for dimension in dimensions:
         tx.create(dimension.name, dimension.schema)
-    seeded = {dimension: _seeded(tx, dimension, known_codes) for dimension in dimensions}
-    present = [
-        table.selectExpr(*_as_member(dimension, dimension.member), f"{dimension.key} AS id")
-        for dimension, table in seeded.items()
-    ]
-    members = (
+    seeds = _free_seeds(tx, known_codes, dimensions)
+    tables = {d: tx.read(d.name).select(d.key, d.member) for d in dimensions}
+    tables |= {dimension: tables[dimension].union(rows) for dimension, rows in seeds.items()}
+    present = [rows.selectExpr(*_as_member(d, d.member), "1 AS present") for d, rows in tables.items()]
+    unseen = (
         union_all([*present, *mentions])
         .groupBy("dimension", "date", "code")
-        .agg(F.max("id").alias("id"))
+        .agg(F.expr("count(present) AS ids"))
+        .where("ids = 0")
+        .drop("ids")
     )
-    with cached(members):
-        tallies = members.groupBy("dimension").agg(
-            F.expr("coalesce(max(id), 0) AS last_id"), F.expr("count_if(id IS NULL) AS unseen")
-        )
-        tally_of = {tally.dimension: tally for tally in tallies.collect() if tally.unseen}
+    tx.clear(NEW_MEMBERS)
+    tx.append(NEW_MEMBERS, unseen, part=F.expr("dimension"))
 
-        def store(dimension: Dimension) -> None:
-            table = seeded[dimension]
-            if dimension.name in tally_of:
-                table = table.unionByName(_numbered(members, dimension, tally_of[dimension.name]))
-            if dimension == TIME:
-                table = table.withColumns(date_parts(TIME.member))
-            tx.replace(dimension.name, table.hint("rebalance"))
+    def store(dimension: Dimension) -> None:
+        table = _extended(tables[dimension], tx.read(NEW_MEMBERS, [dimension.name]), dimension)
+        if dimension == TIME:
+            table = table.withColumns(date_parts(TIME.member))
+        tx.replace(dimension.name, table)
 
-        for_each(tx.spark, store, dimensions)
+    changed = [d for d in dimensions if d == TIME or d in seeds or tx.locations(NEW_MEMBERS, [d.name])]
+    for_each(tx.spark, store, changed)
 
 
 def lowest_ids(table: DataFrame, dimension: Dimension) -> DataFrame:
     """Each member once, with the lowest id under which it is stored."""
-    return table.groupBy(dimension.member).agg(F.min(dimension.key).alias(dimension.key))
+    rows = table.coalesce(1) if is_broadcastable(table) else table
+    return rows.groupBy(dimension.member).agg(F.expr(f"min({dimension.key}) AS {dimension.key}"))
 
 
 def look_up_keys(
@@ -112,23 +110,34 @@ def _mentions(rows: DataFrame, feed: Feed, dimensions: Sequence[Dimension]) -> D
     return with_dates(rows, feed).selectExpr(f"inline(array({mentions}))").where("counts")
 
 
-def _seeded(tx: Transaction, dimension: Dimension, known_codes: KnownCodes) -> DataFrame:
-    """The stored keys and members, plus the known codes whose fixed id is still free."""
-    stored = tx.read(dimension.name).select(dimension.key, dimension.member)
-    if not known_codes.get(dimension.kind):
-        return stored
-    pairs = [(code_id, code) for code, code_id in known_codes[dimension.kind].items()]
-    seeds = local_frame(tx.spark, pairs, dimension.schema)
-    return stored.unionByName(seeds.join(stored, dimension.key, "left_anti"))
-
-
-def _numbered(members: DataFrame, dimension: Dimension, tally: Row) -> DataFrame:
-    value = "date" if dimension == TIME else "code"
-    unseen = members.where(f"dimension = '{dimension.name}' AND id IS NULL")
-    order: Column = F.asc_nulls_last(value)
-    if tally.unseen <= FEW_MEMBERS:
-        position = F.row_number().over(Window.partitionBy("dimension").orderBy(order))
-        numbered = unseen.withColumn(dimension.key, position.cast("bigint") + tally.last_id)
-    else:
-        numbered = number_in_order(unseen, [order], dimension.key, tally.last_id).rows
-    return numbered.selectExpr(dimension.key, f"{value} AS {dimension.member}")
+def _free_seeds(
+    tx: Transaction, known_codes: KnownCodes, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
+    """The known codes whose fixed id is not in use yet, for each dimension that has such codes."""
+    wanted = {d: known_codes[d.kind] for d in dimensions if known_codes.get(d.kind)}
+    in_use = [
+        tx.read(d.name)
+        .where(f"{d.key} IN ({', '.join(map(str, ids.values()))})")
+        .selectExpr(f"'{d.name}' AS dimension", f"{d.key} AS id")
+        for d, ids in wanted.items()
+        if tx.locations(d.name)
+    ]
+    taken = set(map(tuple, union_all(in_use).collect())) if in_use else set()
+    free = {
+        d: [(code_id, code) for code, code_id in ids.items() if (d.name, code_id) not in taken]
+        for d, ids in wanted.items()
+    }
+    return {d: local_frame(tx.spark, rows, d.schema) for d, rows in free.items() if rows}
+
+
+def _extended(table: DataFrame, unseen: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension that is small enough to broadcast is numbered in one task, a larger by a sort."""
+    key, member = dimension.key, dimension.member
+    added = unseen.selectExpr("dimension", f"{'date' if dimension == TIME else 'code'} AS {member}")
+    both = union_all([table.selectExpr("*", f"'{dimension.name}' AS dimension"), added])
+    if is_broadcastable(both):
+        highest = f"nvl(max({key}) OVER (PARTITION BY dimension), 0)"
+        place = f"row_number() OVER (PARTITION BY {key} IS NULL ORDER BY {member} NULLS LAST)"
+        return both.coalesce(1).selectExpr(f"nvl({key}, {highest} + {place}) AS {key}", member)
+    numbered = number_in_order(added, [F.asc_nulls_last(member)], key, highest_id(table, key))
+    return table.union(numbered.rows.select(key, member))

@@ -9,16 +9,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rules import MALFORMED_REASONS
+from starloom.functions.rules import IS_MALFORMED
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.skew import source_bytes
 from starloom.plans.staging import create_staging_tables, stage_judged
 from starloom.runtime import for_each
 from starloom.sources.landing import Delivery, FeedFolder
-from starloom.sources.records import parse_lines
+from starloom.sources.records import line_counts, parse_lines
 from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
+TASK_BYTES = 64 * 2**20
+
 AUDIT = "load_audit"
 AUDIT_SCHEMA = (
     "feed string, file_name string, stored_name string, "
@@ -61,12 +63,17 @@ def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> No
     tx.create(AUDIT, AUDIT_SCHEMA)
 
     def stage(feed: Feed) -> DataFrame:
-        rows = parse_lines(deliveries[feed].lines, feed)
+        rows = parse_lines(_packed(deliveries[feed].lines), feed)
         lean = rows.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-        return _audit_rows(feed, deliveries[feed].files, stage_judged(tx, feed, lean))
+        origin = [f"'{feed.name}' AS feed", "file_name", "stored_name"]
+        verdicts = stage_judged(tx, feed, lean).selectExpr(*origin, f"{IS_MALFORMED} AS malformed")
+        return union_all([verdicts, deliveries[feed].files.selectExpr(*origin)])
 
     if deliveries:
-        tx.append(AUDIT, union_all(for_each(tx.spark, stage, deliveries)))
+        by_file = union_all(for_each(tx.spark, stage, deliveries)).groupBy(
+            "feed", "file_name", "stored_name"
+        )
+        tx.append(AUDIT, by_file.agg(*line_counts()))
 
 
 def clear_consumed(warehouse: Warehouse, landing_path: str, archive_path: str) -> int:
@@ -81,19 +88,10 @@ def clear_consumed(warehouse: Warehouse, landing_path: str, archive_path: str) -
     return moved
 
 
-def _audit_rows(feed: Feed, files: DataFrame, stored: DataFrame) -> DataFrame:
-    lines = stored.selectExpr(
-        "file_name", "stored_name", f"(reason IN {MALFORMED_REASONS}) IS TRUE AS malformed"
-    )
-    return (
-        union_all([lines, files])
-        .groupBy(F.lit(feed.name).alias("feed"), "file_name", "stored_name")
-        .agg(
-            F.expr("count(malformed) AS lines_read"),
-            F.expr("count_if(NOT malformed) AS rows_imported"),
-            F.expr("count_if(malformed) AS rows_malformed"),
-        )
-    )
+def _packed(lines: DataFrame) -> DataFrame:
+    """Give each task a full share of bytes, so small feed files do not make small staging files."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(min(max(cores, source_bytes(lines) // TASK_BYTES), 2**31 - 1))
 
 
 def _without_faulty_files(
@@ -111,12 +109,7 @@ def _without_faulty_files(
         for feed, delivery in deliveries.items()
     )
     refused = tx.append(REFUSED, counts.where("bad_lines > 0"))
-
-    def accepted(rows: DataFrame, feed: Feed) -> DataFrame:
-        names = refused.where(f"feed = '{feed.name}'").select("file_name")
-        return lookup(rows, names, ["file_name"], "anti")
-
     return {
-        feed: Delivery(accepted(delivery.files, feed), accepted(delivery.lines, feed))
+        feed: delivery.without(refused.where(f"feed = '{feed.name}'").select("file_name"))
         for feed, delivery in deliveries.items()
     }

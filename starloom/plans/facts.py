@@ -3,46 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rules import fixed_id
+from starloom.functions.mapping import fixed_id
 from starloom.model import Feed, KnownCodes
-from starloom.operators.numbering import number_in_order, number_stored_rows
+from starloom.operators.numbering import highest_id, number_in_order, number_stored_rows
 from starloom.plans.dimensions import look_up_keys, with_dates
 from starloom.sources.warehouse import Transaction
 
 
+def take_fact_ids(tx: Transaction, feed: Feed, loadable: DataFrame) -> DataFrame:
+    """Give loadable rows, as read from staging, the fact's next ids as `fact_id`.
+
+    The highest id is committed with the rows, so only an imported fact is ever searched for it.
+    """
+    last_id = tx.counter(id_counter(feed))
+    if last_id is None:
+        last_id = highest_id(tx.read(feed.fact), feed.id) if tx.locations(feed.fact) else 0
+    numbered = number_stored_rows(loadable, "fact_id", after=last_id)
+    tx.set_counter(id_counter(feed), numbered.last)
+    return numbered.rows
+
+
+def id_counter(feed: Feed) -> str:
+    return f"last_id:{feed.fact}"
+
+
 def append_facts(
-    tx: Transaction,
-    feed: Feed,
-    loadable: DataFrame,
-    batch_id: int,
-    fixed_ids: KnownCodes | None,
+    tx: Transaction, feed: Feed, numbered: DataFrame, batch_id: int, fixed_ids: KnownCodes | None
 ) -> None:
-    """Append one fact row per loadable row, as read from staging. The rows are not shuffled.
+    """Append one fact row for each row from `take_fact_ids`. The rows are not shuffled.
 
     Each date of a row gets its own key from the time dimension. Codes get their `fixed_ids`, so an
     unknown code gives a null key; without `fixed_ids` they are looked up in the dimensions.
     """
-    counter = f"last_id:{feed.fact}"
-    last_id = tx.counter(counter)
-    if last_id is None:
-        last_id = highest_id(tx.read(feed.fact), feed) if tx.locations(feed.fact) else 0
-    numbered = number_stored_rows(loadable, "fact_id", after=last_id)
-    facts = with_dates(numbered.rows, feed)
-    for field in feed.keys:
+    facts = with_dates(numbered, feed)
+    for field in feed.keys if fixed_ids is None else feed.dates:
         dimension = field.dimension
-        if field in feed.dates or fixed_ids is None:
-            facts = look_up_keys(facts, field.name, tx.read(dimension.name), dimension, field.name)
-        else:
-            ids = fixed_ids.get(dimension.kind, {})
-            facts = facts.withColumn(field.name, fixed_id(field.name, ids))
+        facts = look_up_keys(facts, field.name, tx.read(dimension.name), dimension, field.name)
+    codes = {} if fixed_ids is None else {f.name: fixed_id(f, fixed_ids) for f in feed.codes}
     lineage = {"source_id": F.col(feed.id), feed.id: F.col("fact_id"), "batch_id": F.lit(batch_id)}
-    tx.append(feed.fact, facts.withColumns(lineage))
-    tx.set_counter(counter, numbered.last)
-
-
-def highest_id(fact: DataFrame, feed: Feed) -> int:
-    """The highest id in a fact, or 0 if it is empty."""
-    return fact.selectExpr(f"coalesce(max({feed.id}), 0)").first()[0]
+    tx.append(feed.fact, facts.withColumns(codes | lineage))
 
 
 def ordered_fact_ids(rows: DataFrame, feed: Feed, fact: DataFrame) -> DataFrame:
@@ -52,4 +51,4 @@ def ordered_fact_ids(rows: DataFrame, feed: Feed, fact: DataFrame) -> DataFrame:
     separate systems can derive the same ids from the same rows. The price is a sort.
     """
     order = [F.asc_nulls_last("payment_date"), F.asc_nulls_last(feed.id)]
-    return number_in_order(rows, order, "fact_id", after=highest_id(fact, feed)).rows
+    return number_in_order(rows, order, "fact_id", after=highest_id(fact, feed.id)).rows

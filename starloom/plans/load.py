@@ -1,11 +1,13 @@
 """The load stage: from staging into the dimensions and facts, as one transaction."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
-from starloom.model import KNOWN_CODES, STAR_SCHEMAS, Feed, KnownCodes
+from starloom.model import KNOWN_CODES, STAR_SCHEMAS, KnownCodes
 from starloom.plans.dimensions import extend_dimensions
-from starloom.plans.facts import append_facts
+from starloom.plans.facts import append_facts, take_fact_ids
 from starloom.plans.staging import (
+    claim_pending,
     has_pending,
     loadable_rows,
     quarantine_unloadable,
@@ -13,7 +15,7 @@ from starloom.plans.staging import (
 )
 from starloom.plans.transform import create_tables
 from starloom.quality.constraints import require_valid_star
-from starloom.runtime import for_each
+from starloom.runtime import for_each, side_by_side
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.star import Star
 
@@ -44,9 +46,12 @@ def load(
     """Load all pending rows and rotate staging. Returns False if nothing was pending.
 
     Readers see the whole increment or none of it. Rows stay pending until the commit, so a load
-    that stopped is recovered by running it again.
+    that stopped is recovered by running it again. A `batch_id` that is complete is skipped.
     """
-    with warehouse.transaction() as tx:
+    label = None if batch_id is None else f"loaded:{batch_id}"
+    if label and warehouse.has_committed(label):
+        return False
+    with warehouse.transaction(label) as tx:
         pending = has_pending(tx)
         if pending:
             load_pending(tx, options, batch_id)
@@ -60,17 +65,24 @@ def load_pending(tx: Transaction, options: LoadOptions, batch_id: int | None = N
     The new fact rows carry `batch_id`, by default one more than that of the previous load.
     """
     create_tables(tx)
+    claim_pending(tx)
     if batch_id is None:
         batch_id = tx.counter(LAST_BATCH, 0) + 1
     tx.set_counter(LAST_BATCH, max(batch_id, tx.counter(LAST_BATCH, batch_id)))
     rows = loadable_rows(tx)
-    extend_dimensions(tx, rows, options.known_codes)
+    _, *numbered = side_by_side(
+        tx.spark,
+        partial(extend_dimensions, tx, rows, options.known_codes),
+        *(partial(take_fact_ids, tx, feed, rows[feed]) for feed in rows),
+    )
     fixed_ids = None if options.key_new_codes else options.known_codes
-
-    def append(feed: Feed) -> None:
-        append_facts(tx, feed, rows[feed], batch_id, fixed_ids)
-
-    for_each(tx.spark, append, rows)
+    side_by_side(
+        tx.spark,
+        *(
+            partial(append_facts, tx, feed, with_ids, batch_id, fixed_ids)
+            for feed, with_ids in zip(rows, numbered, strict=True)
+        ),
+    )
     quarantine_unloadable(tx)
     if options.verify:
         require_valid_star(Star(tx.read))
@@ -79,4 +91,7 @@ def load_pending(tx: Transaction, options: LoadOptions, batch_id: int | None = N
 def import_star(tx: Transaction, star: Star, *tables: str) -> None:
     """Copy the named tables of an existing star, or all six, into the warehouse as they are."""
     create_tables(tx)
-    for_each(tx.spark, lambda name: tx.replace(name, star.table(name)), tables or STAR_SCHEMAS)
+    names = tables or tuple(STAR_SCHEMAS)
+    if any(tx.locations(name) for name in names):
+        raise ValueError("A star can be imported only into empty tables, or ids would clash.")
+    for_each(tx.spark, lambda name: tx.replace(name, star.table(name)), names)

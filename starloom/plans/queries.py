@@ -26,7 +26,7 @@ from starloom.model import (
 from starloom.operators.frames import union_all
 from starloom.plans.dimensions import extend_dimensions, look_up_keys
 from starloom.plans.extract import AUDIT, REFUSED, extract, feed_folders
-from starloom.plans.facts import append_facts, ordered_fact_ids
+from starloom.plans.facts import append_facts, ordered_fact_ids, take_fact_ids
 from starloom.plans.load import LAST_BATCH, LoadOptions, import_star, load
 from starloom.plans.pipeline import (
     build_star,
@@ -44,7 +44,7 @@ from starloom.plans.staging import (
     stage_rows,
 )
 from starloom.plans.transform import create_tables, transform
-from starloom.runtime import local_frame, scratch_path
+from starloom.runtime import local_frame, scratch_path, side_by_side
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
 from starloom.sources.warehouse import Warehouse
 from starloom.star import KEY_COLUMNS, Star
@@ -92,8 +92,7 @@ def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged rows to a copy of the existing star; return both facts, new rows marked."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     with warehouse.transaction() as tx:
-        import_star(tx, data.star())
-        stage_rows(tx, data.staged())
+        side_by_side(spark, lambda: import_star(tx, data.star()), lambda: stage_rows(tx, data.staged()))
     load(warehouse, LoadOptions(data.known_codes()))
     facts = Star(warehouse.snapshot().read).both_facts(decoded=False)
     is_new = "batch_id IS NOT NULL AS is_new"
@@ -102,6 +101,13 @@ def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_with_new_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with keys from the dimensions, so unregistered codes survive; return decoded payments."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    load_batch(warehouse, 1, data.staged(), LoadOptions(data.known_codes(), key_new_codes=True))
+    return Star(warehouse.snapshot().read).flat(PAYMENTS).select("source_id", *PAYMENTS.columns[1:])
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and verify all six star tables from the staged rows; return their control totals."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
@@ -315,9 +321,12 @@ def _built_fact(data: Dataset, feed: Feed) -> DataFrame:
     warehouse = Warehouse.temporary(data.spark)
     with warehouse.transaction() as tx:
         create_tables(tx)
-        stage_rows(tx, {feed: data.table(feed.name)})
+        side_by_side(
+            data.spark,
+            lambda: stage_rows(tx, {feed: data.table(feed.name)}),
+            lambda: extend_dimensions(tx, _loadable(data), {}, [TIME]),
+        )
         quarantine_unloadable(tx)
-        extend_dimensions(tx, _loadable(data), {}, [TIME])
         for rows in loadable_rows(tx).values():
-            append_facts(tx, feed, rows, batch_id=1, fixed_ids=data.known_codes())
+            append_facts(tx, feed, take_fact_ids(tx, feed, rows), 1, data.known_codes())
     return warehouse.read(feed.fact).select(feed.id, "source_id", *feed.columns[1:])

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rules import MALFORMED_REASONS, first_fault
+from starloom.functions.rules import IS_MALFORMED, first_fault
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import union_all
 from starloom.runtime import for_each
@@ -17,6 +17,8 @@ from starloom.sources.warehouse import Snapshot, Transaction
 
 LOADABLE, UNLOADABLE, MALFORMED = "loadable", "unloadable", "malformed"
 
+_AWAITS_ROTATION = "staging_awaits_rotation"
+
 
 def create_staging_tables(tx: Transaction) -> None:
     """Declare pending, processed and quarantined rows of both feeds, so a missing feed is empty."""
@@ -42,7 +44,7 @@ def stage_judged(tx: Transaction, feed: Feed, rows: DataFrame) -> DataFrame:
     """
     verdict = F.expr(
         f"""CASE WHEN reason IS NULL THEN '{LOADABLE}'
-                 WHEN reason IN {MALFORMED_REASONS} THEN '{MALFORMED}'
+                 WHEN {IS_MALFORMED} THEN '{MALFORMED}'
                  ELSE '{UNLOADABLE}' END"""
     )
     stored = tx.append(feed.staging, rows, part=verdict)
@@ -71,8 +73,16 @@ def quarantine_unloadable(tx: Transaction) -> None:
         tx.share(feed.staging, feed.quarantine, [UNLOADABLE])
 
 
+def claim_pending(tx: Transaction) -> None:
+    """Record that the pending rows are being loaded, which may happen once per rotation."""
+    if tx.counter(_AWAITS_ROTATION):
+        raise ValueError("Staging still holds rows that are in the star; rotate it first.")
+    tx.set_counter(_AWAITS_ROTATION, 1)
+
+
 def rotate_staging(tx: Transaction) -> None:
     """Replace the processed tables by the pending rows, leaving nothing pending."""
+    tx.set_counter(_AWAITS_ROTATION, 0)
     for feed in FEEDS:
         tx.clear(feed.processed)
         tx.share(feed.staging, feed.processed)

@@ -7,9 +7,21 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import is_real_date
 from starloom.functions.rules import is_impossible_date, text_length
-from starloom.model import DIMENSIONS, FEEDS, NOT_DEBITED, Dimension, Feed, Field
+from starloom.model import (
+    CODE_DIMENSIONS,
+    DIMENSIONS,
+    FEEDS,
+    KNOWN_CODES,
+    NOT_DEBITED,
+    Dimension,
+    Feed,
+    Field,
+    KnownCodes,
+)
 from starloom.operators.frames import one_row_each, union_all
 from starloom.operators.joins import lookup
+from starloom.operators.repeats import possible_repeats
+from starloom.runtime import local_frame
 from starloom.star import Star
 
 Staged = Mapping[Feed, DataFrame]
@@ -21,12 +33,15 @@ class ConstraintError(RuntimeError):
 
 def repeated_ids(staged: Staged) -> DataFrame:
     """Sender's ids that are null or occur twice, with their rows and distinct versions."""
-    versions = union_all(
-        rows.groupBy(*feed.columns).count().select(*_origin(feed), "count")
-        for feed, rows in staged.items()
-    )
+
+    def versions(feed: Feed) -> DataFrame:
+        repeats = possible_repeats(staged[feed].where(f"{feed.id} IS NOT NULL"), [feed.id])
+        suspects = repeats.unionByName(staged[feed].where(f"{feed.id} IS NULL"))
+        return suspects.groupBy(*feed.columns).count().select(*_origin(feed), "count")
+
     return (
-        versions.groupBy("feed", "source_id")
+        union_all(map(versions, staged))
+        .groupBy("feed", "source_id")
         .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS version_count"))
         .where("row_count > 1 OR source_id IS NULL")
     )
@@ -71,20 +86,17 @@ def long_texts(staged: Staged) -> DataFrame:
 
 def date_problems(staged: Staged) -> DataFrame:
     """One row per staged date that is missing, impossible or earlier than the one it follows."""
-    return union_all(
-        rows.select(
-            *_origin(feed),
-            one_row_each(
-                {
-                    "column_name": field.name,
-                    "raw_value": F.col(field.name),
-                    "problem": _date_problem(field, previous),
-                }
-                for previous, field in zip([None, *feed.dates[:-1]], feed.dates, strict=True)
-            ),
-        ).where("problem IS NOT NULL")
-        for feed, rows in staged.items()
-    )
+
+    def problems(feed: Feed) -> DataFrame:
+        pairs = zip([None, *feed.dates[:-1]], feed.dates, strict=True)
+        found = {f"{field.name}_problem": _date_problem(field, earlier) for earlier, field in pairs}
+        cells = one_row_each(
+            {"column_name": field.name, "raw_value": F.col(field.name), "problem": F.col(problem)}
+            for field, problem in zip(feed.dates, found, strict=True)
+        )
+        return staged[feed].withColumns(found).select(*_origin(feed), cells)
+
+    return union_all(map(problems, staged)).where("problem IS NOT NULL")
 
 
 def orphan_keys(star: Star) -> DataFrame:
@@ -139,6 +151,31 @@ def repeated_members(star: Star) -> DataFrame:
     )
 
 
+def fixed_id_status(star: Star, known_codes: KnownCodes = KNOWN_CODES) -> DataFrame:
+    """For each known code, whether its fixed id names it in the stored dimension.
+
+    Facts take their code keys from the fixed list. Where a dimension was numbered in another order,
+    those keys resolve, yet to the wrong member, and no foreign key check can tell.
+    """
+    usage = key_usage(star)
+    fixed = [
+        (dimension.name, code, code_id)
+        for dimension in CODE_DIMENSIONS
+        for code, code_id in known_codes.get(dimension.kind, {}).items()
+    ]
+    listed = local_frame(usage.sparkSession, fixed, "dimension string, code string, id bigint")
+    return listed.join(usage, ["dimension", "id"], "left").selectExpr(
+        "dimension",
+        "code",
+        "id AS code_id",
+        "member AS stored_member",
+        """CASE WHEN uses IS NULL THEN 'absent'
+                WHEN member = code THEN 'ok'
+                ELSE 'conflict' END AS status""",
+        "uses AS fact_references",
+    )
+
+
 def star_violations(star: Star) -> DataFrame:
     """How many rows break each primary key, required flag and foreign key; empty if none do."""
     primary_keys = {d.name: d.key for d in DIMENSIONS} | {feed.fact: feed.id for feed in FEEDS}

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.fields import is_blank, read_number
-from starloom.functions.rules import MALFORMED_REASONS
+from starloom.functions.rules import IS_MALFORMED
 from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS, Feed
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import rank_in_groups
 from starloom.runtime import materialize
 from starloom.sources.archive import Archive
-from starloom.sources.records import parse_lines, split_lines
+from starloom.sources.records import line_counts, parse_lines, split_lines
 
 RUN_MINUTES = 15
 
@@ -25,15 +25,8 @@ def file_audit(archive: Archive) -> DataFrame:
     return (
         archive.files.join(targets, "file_id", "left")
         .join(_line_counts(archive), "file_id", "left")
-        .fillna(0, ["rows_imported", "rows_malformed"])
-        .selectExpr(
-            "folder",
-            "file_name",
-            "target_table",
-            "rows_imported + rows_malformed AS lines_read",
-            "rows_imported",
-            "rows_malformed",
-        )
+        .select("folder", "file_name", "target_table", "lines_read", "rows_imported", "rows_malformed")
+        .fillna(0)
     )
 
 
@@ -113,16 +106,9 @@ def resent_files(archive: Archive) -> DataFrame:
 
 
 def _line_counts(archive: Archive) -> DataFrame:
-    verdicts = union_all(
-        parse_lines(archive.feed_lines([feed]), feed).selectExpr(
-            "file_id", f"(reason IN {MALFORMED_REASONS}) IS TRUE AS malformed"
-        )
-        for feed in FEEDS
-    )
-    return verdicts.groupBy("file_id").agg(
-        F.expr("count_if(NOT malformed) AS rows_imported"),
-        F.expr("count_if(malformed) AS rows_malformed"),
-    )
+    parsed = (parse_lines(archive.feed_lines([feed]), feed) for feed in FEEDS)
+    verdicts = union_all(rows.selectExpr("file_id", f"{IS_MALFORMED} AS malformed") for rows in parsed)
+    return verdicts.groupBy("file_id").agg(*line_counts())
 
 
 def _guessed_types(archive: Archive, feed: Feed) -> DataFrame:

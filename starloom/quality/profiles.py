@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import as_date, is_real_date, month_of
-from starloom.functions.rules import fixed_id
+from starloom.functions.mapping import fixed_id
 from starloom.model import Feed, Field, KnownCodes
 from starloom.operators.distributions import histogram, quantile
 from starloom.operators.frames import one_row_each, union_all
@@ -31,7 +31,7 @@ def unknown_codes(staged: Staged, known_codes: KnownCodes) -> DataFrame:
                 {
                     "kind": field.dimension.kind,
                     "code": F.col(field.name),
-                    "id": fixed_id(field.name, known_codes.get(field.dimension.kind, {})),
+                    "id": fixed_id(field, known_codes),
                 }
                 for field in feed.codes
             ),

@@ -61,6 +61,17 @@ def check_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.repeated_members(Dataset(spark, data_dir).star())
 
 
+def check_fixed_code_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fixed code id names that code in the stored star, and how many keys rely on it."""
+    data = Dataset(spark, data_dir)
+    return constraints.fixed_id_status(data.star(), data.known_codes())
+
+
+def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows that break each primary key, required flag and foreign key of the star."""
+    return constraints.star_violations(Dataset(spark, data_dir).star())
+
+
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged codes that have no fixed id and would become null keys."""
     data = Dataset(spark, data_dir)

@@ -54,21 +54,34 @@ def gateway_method_cube(star: Star) -> DataFrame:
     The flags `all_gateways` and `all_methods` tell a subtotal from a code that is unknown.
     """
     currency, gateway, method = codes = ("currency_code", "gateway_code", "payment_method")
-    levels = [codes, (currency, gateway), (currency, method), (currency,)]
-    cube = (
-        star.payments(*codes)
-        .groupingSets(levels, *codes)
+    cell = [currency, "all_gateways", gateway, "all_methods", method]
+    payments = star.payments(*codes)
+    totals = (
+        payments.groupBy(*codes)
         .agg(
-            F.expr(f"grouping({gateway}) = 1 AS all_gateways"),
-            F.expr(f"grouping({method}) = 1 AS all_methods"),
-            F.expr("count(*) AS payment_count"),
+            *count_and_total(),
             F.expr("count_if(is_credit = '1') AS credit_count"),
             F.expr("count_if(is_debit = '1') AS debit_count"),
-            F.expr("count(DISTINCT token_customer) AS customer_count"),
-            total_amount().alias("total_amount"),
+        )
+        .select("*", F.explode(_cube_cells(f"array(struct({gateway}, {method}))")).alias("cell"))
+    )
+    # A customer is shuffled once, with the few pairs it uses, and then counts once in each cell.
+    customers = (
+        payments.where("token_customer IS NOT NULL")
+        .groupBy(currency, "token_customer")
+        .agg(F.expr(f"collect_set(struct({gateway}, {method})) AS pairs"))
+        .select(currency, F.explode(_cube_cells("pairs")).alias("cell"), F.expr("1 AS customer"))
+    )
+    counts = ["payment_count", "credit_count", "debit_count"]
+    return (
+        union_all([totals, customers])
+        .groupBy(currency, *(F.expr(f"cell.{name} AS {name}") for name in cell[1:]))
+        .agg(
+            *(F.expr(f"sum({count}) AS {count}") for count in counts),
+            F.expr("count(customer) AS customer_count"),
+            sum_totals("total_amount").alias("total_amount"),
         )
     )
-    return cube.select(currency, "all_gateways", gateway, "all_methods", method, *cube.columns[5:])
 
 
 def gateway_shares(star: Star) -> DataFrame:
@@ -130,3 +143,16 @@ def volume_anomalies(star: Star) -> DataFrame:
         .where(f"days = {BASELINE_DAYS}")
         .selectExpr(*daily.columns, "baseline", "try_divide(payment_count - baseline, deviation) z_score")
     )
+
+
+def _cube_cells(pairs: str) -> Column:
+    """The distinct cells, subtotals included, that an array of gateway and method pairs lies in."""
+    levels = [
+        (pairs, "false, x.gateway_code, false, x.payment_method"),
+        (f"array_distinct({pairs}.gateway_code)", "false, x, true, NULL"),
+        (f"array_distinct({pairs}.payment_method)", "true, NULL, false, x"),
+        ("array(0)", "true, NULL, true, NULL"),
+    ]
+    cell = "struct<all_gateways:boolean, gateway_code:string, all_methods:boolean, payment_method:string>"
+    arrays = (f"transform({items}, x -> CAST(({value}) AS {cell}))" for items, value in levels)
+    return F.expr(f"concat({', '.join(arrays)})")

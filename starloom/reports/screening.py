@@ -7,6 +7,7 @@ from starloom.functions.dates import as_date, is_real_date
 from starloom.functions.money import is_finite
 from starloom.operators.clipping import sigma_clip
 from starloom.operators.distributions import heavy_hitters
+from starloom.operators.repeats import possible_repeats
 from starloom.operators.sampling import stratified_sample
 from starloom.star import Star
 
@@ -21,10 +22,13 @@ def double_charges(staged_payments: DataFrame) -> DataFrame:
         "payment_method",
         "amount",
     ]
-    return (
+    charges = (
         staged_payments.dropna(subset=["payment_id", "token_customer", "currency_code"])
         .where("amount > 0")
         .where(is_finite("amount") & is_real_date("payment_date"))
+    )
+    return (
+        possible_repeats(charges, charge)
         .groupBy(*charge)
         .agg(
             F.expr("count(DISTINCT payment_id) AS charge_count"),

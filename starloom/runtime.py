@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.filesystem import Folder
+from starloom.filesystem import Folder, escape_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A load generates more classes than the default of 100, and would compile them for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two slow down every plan, and serve only notebooks and shared sessions.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -60,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which outlives any executor."""
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(escape_glob(path))
 
 
 @contextmanager

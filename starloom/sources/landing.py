@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
+from starloom.operators.joins import lookup
 from starloom.runtime import local_frame
 
 # A recursive listing keeps Spark from taking subfolders for partitions; their files are skipped.
 _SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NEVER_TOO_OLD = "36500d"
 _VOLUME = r"^volume=(-?[0-9]+)_(-?[0-9]+)="
 
@@ -29,13 +31,22 @@ class Delivery:
     """Some files of one feed.
 
     Attributes:
-        files: `stored_name` and `file_name`, also of files without lines.
+        files: `stored_name` and `file_name` of files that count even if they have no lines.
         lines: `stored_name`, `file_name`, `arrived_at` and `line_text`.
     """
 
     files: DataFrame
     lines: DataFrame
 
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Delivery":
+        """Files that are known only through their lines, as in a stream."""
+        return cls(lines.select("stored_name", "file_name").where("false"), lines)
+
+    def without(self, names: DataFrame) -> "Delivery":
+        """Leave out the files in `names`, whose one column is `stored_name` or `file_name`."""
+        return Delivery(*(lookup(x, names, names.columns, "anti") for x in (self.files, self.lines)))
+
 
 def volume_name(file_name: str, delivery: str, number: str) -> Column:
     """The name to store a volume under. It is a safe name whatever `file_name` holds."""
@@ -93,6 +104,9 @@ class FeedFolder:
 
     def stream(self, max_bytes_per_batch: int) -> DataFrame:
         """The lines of present and future files, however old a file's timestamp is."""
+        if self._spark.conf.get(_LISTING_TASKS, None) is None:
+            # By default Spark starts one task per file, merely to look up its size.
+            self._spark.conf.set(_LISTING_TASKS, 2 * self._spark.sparkContext.defaultParallelism)
         parent, name = split_path(escape_glob(self._folder.url))
         reader = self._spark.readStream.options(
             **_SCAN_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_NEVER_TOO_OLD

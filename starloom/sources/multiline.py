@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.fields import ends_in_quotes
-from starloom.functions.rules import MALFORMED_REASONS
+from starloom.functions.rules import IS_MALFORMED
 from starloom.model import Feed
 from starloom.operators.joins import lookup
 from starloom.runtime import materialize
@@ -27,8 +27,7 @@ def read_multiline(folder: FeedFolder, feed: Feed) -> DataFrame:
     A line break within quotes becomes one line feed. A quote that never closes gives no record.
     """
     parsed = parse_lines(_records(folder.splits()), feed)
-    well_formed = F.col("reason").isNull() | ~F.col("reason").isin(*MALFORMED_REASONS)
-    return parsed.where(well_formed).select("file_name", *feed.columns)
+    return parsed.where(f"NOT {IS_MALFORMED}").select("file_name", *feed.columns)
 
 
 def _records(splits: DataFrame) -> DataFrame:
@@ -58,9 +57,9 @@ def _records(splits: DataFrame) -> DataFrame:
         "NOT IF(entered, from_inside, from_outside) AS closes",
     )
     within_splits = _joined(marked.where("NOT (opens AND closes)"), _SPLIT, ["position"])
-    across_splits = _joined(
-        within_splits.where("NOT (opens AND closes)"), _FILE, ["volume", "split_start"], whole=True
-    )
+    # A split can hold two loose pieces: the end of one record, then the start of another.
+    loose = within_splits.where("NOT (opens AND closes)")
+    across_splits = _joined(loose, _FILE, ["volume", "split_start", "opens"], whole=True)
     records = marked.unionByName(within_splits, True).unionByName(across_splits, True)
     return records.where("opens AND closes").select("file_name", "line_text")
 

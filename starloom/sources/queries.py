@@ -22,6 +22,6 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -
     """
     database = Database(spark, url) if url else Database.embedded(spark)
     payments = Dataset(spark, data_dir).table(PAYMENTS.name)
-    for batch in (FIRST_HALF, SECOND_HALF):
-        database.append(PAYMENTS.staging, payments.where(batch).select(*PAYMENTS.columns))
+    for batch_id, batch in enumerate((FIRST_HALF, SECOND_HALF), start=1):
+        database.append(PAYMENTS.staging, payments.where(batch).select(*PAYMENTS.columns), batch_id)
     return database.read(PAYMENTS.staging)

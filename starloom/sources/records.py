@@ -1,6 +1,6 @@
 """From the lines of a feed file to typed rows, each with its verdict."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.fields import (
@@ -46,3 +46,12 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("reason", reason)
         .select(*lines.columns, *feed.columns, "reason")
     )
+
+
+def line_counts() -> list[Column]:
+    """Aggregates over a boolean column `malformed`: lines read, imported and malformed."""
+    return [
+        F.expr("count(malformed) AS lines_read"),
+        F.expr("count_if(NOT malformed) AS rows_imported"),
+        F.expr("count_if(malformed) AS rows_malformed"),
+    ]

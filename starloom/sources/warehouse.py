@@ -10,11 +10,13 @@ never seen. Nothing is overwritten or deleted, which makes renames and snapshots
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
 from starloom.operators.frames import conform, schema_text
@@ -22,6 +24,8 @@ from starloom.runtime import local_frame, scratch_path
 
 Parts = Collection[str] | None
 
+SMALL_FOLDER_BYTES = 256 * 2**20
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this transaction is visible; run it again."""
@@ -39,6 +43,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _part_of(folder: str) -> str:
+    return folder.partition("/part=")[2]
+
+
 class Snapshot:
     """All tables as of one commit."""
 
@@ -70,6 +78,11 @@ class Snapshot:
             raise LookupError(f"{self._root.url} has no table {table}")
         return self._read(table, self._folders(table, parts))
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         schema = self._state.schemas[table]
         if not folders:
@@ -81,7 +94,7 @@ class Snapshot:
         return [
             folder
             for folder in self._state.folders.get(table, [])
-            if parts is None or folder.partition("/part=")[2] in parts
+            if parts is None or _part_of(folder) in parts
         ]
 
 
@@ -138,8 +151,19 @@ class Transaction(Snapshot):
     def clear(self, table: str, parts: Parts = None) -> None:
         """Empty a table or some of its parts. Earlier snapshots keep the rows."""
         if table in self._state.folders:
-            dropped = set(self._folders(table, parts))
-            self._state.folders[table] = [f for f in self._state.folders[table] if f not in dropped]
+            self._drop(table, self._folders(table, parts))
+
+    def compact(self, table: str, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Rewrite the small folders of each part as one. Large folders are left as they are."""
+        small = defaultdict(list)
+        for folder in self._folders(table, None):
+            if self._root.size_of(folder) < small_bytes:
+                small[_part_of(folder)].append(folder)
+        for part, folders in small.items():
+            if len(folders) > 1:
+                self._drop(table, folders)
+                merged = self._read(table, folders).hint("rebalance")
+                self.append(table, merged, F.lit(part) if part else None)
 
     def set_counter(self, name: str, value: int) -> None:
         self._state.counters[name] = value
@@ -155,6 +179,10 @@ class Transaction(Snapshot):
         self.version += 1
         self._committed = deepcopy(self._state)
 
+    def _drop(self, table: str, folders: list[str]) -> None:
+        dropped = set(folders)
+        self._state.folders[table] = [f for f in self._state.folders[table] if f not in dropped]
+
     def _fit(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         self.create(table, schema_text(rows))
         schema = self._state.schemas[table]

@@ -8,14 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import FEEDS
+from starloom.model import FEEDS, Feed
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
 from starloom.plans.extract import clear_consumed, consumed_files, feed_folders, stage_deliveries
 from starloom.plans.load import DEFAULT_OPTIONS, LoadOptions, load
 from starloom.plans.transform import create_tables, transform
 from starloom.sources.landing import Delivery, FeedFolder
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Snapshot, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_batches
 
 BATCH_BYTES = 256 * 2**30
@@ -73,15 +72,15 @@ def _start(
 
     def consume(batch: DataFrame, _number: int) -> None:
         with warehouse.transaction() as tx:
-            deliveries = {}
-            for feed in FEEDS:
-                new, consumed = batch.where(f"feed = '{feed.name}'"), consumed_files(tx, feed)
-                if consumed is not None:
-                    new = lookup(new, consumed, ["stored_name"], "anti")
-                deliveries[feed] = Delivery(new.select("stored_name", "file_name").limit(0), new)
-            stage_deliveries(tx, deliveries)
+            stage_deliveries(tx, {feed: _unconsumed(tx, feed, batch) for feed in FEEDS})
         after_staging()
         if archive_path is not None:
             clear_consumed(warehouse, landing_path, archive_path)
 
     return start_batches(lines, warehouse, "feed_files", consume, every)
+
+
+def _unconsumed(snapshot: Snapshot, feed: Feed, batch: DataFrame) -> Delivery:
+    delivery = Delivery.of_lines(batch.where(f"feed = '{feed.name}'"))
+    consumed = consumed_files(snapshot, feed)
+    return delivery if consumed is None else delivery.without(consumed)

@@ -42,12 +42,17 @@ def keep_candidate_pairs(
     ).dropna(subset=DISPUTE_KEY)
 
     def store(tx: Transaction, batch: DataFrame) -> None:
-        sent = {feed: batch.where(f"feed = '{feed.name}'") for feed in FEEDS}
-        old_payments = _SEEN[PAYMENTS].near(tx, sent[CHARGEBACKS])
-        old_chargebacks = _SEEN[CHARGEBACKS].near(tx, sent[PAYMENTS])
-        new_payments, new_chargebacks = for_each(
-            tx.spark, lambda feed: _SEEN[feed].append(tx, sent[feed]), (PAYMENTS, CHARGEBACKS)
+        before = warehouse.snapshot()
+
+        def remember(feed: Feed) -> tuple[DataFrame, list[str]]:
+            stored = _SEEN[feed].append(tx, batch.where(f"feed = '{feed.name}'"))
+            return stored, _SEEN[feed].shards_of(stored)
+
+        (new_payments, paid_months), (new_chargebacks, disputed_months) = for_each(
+            tx.spark, remember, (PAYMENTS, CHARGEBACKS)
         )
+        old_payments = before.read(_SEEN[PAYMENTS].name, disputed_months)
+        old_chargebacks = before.read(_SEEN[CHARGEBACKS].name, paid_months)
         pairs = [
             _pairs(old_payments.union(new_payments), new_chargebacks),
             _pairs(new_payments, old_chargebacks),

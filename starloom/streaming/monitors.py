@@ -16,6 +16,7 @@ from starloom.functions.rules import UNLOADABLE_REASONS, first_fault
 from starloom.model import Feed
 from starloom.operators.frames import schema_text, union_all
 from starloom.operators.merge import ShardedTable
+from starloom.runtime import cached
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
 
@@ -67,7 +68,8 @@ def _keep(
         return rows.groupBy(*keys).agg(F.max(F.struct(*measures)).alias("m")).select(*keys, "m.*")
 
     def store(tx: Transaction, changed: DataFrame) -> None:
-        table.merge(tx, changed, newest)
+        with cached(changed):
+            table.merge(tx, changed, newest)
 
     warehouse.create({table.name: schema_text(totals)})
     return start_transactions(totals, warehouse, table.name, store, every)

@@ -29,9 +29,10 @@ def drop_resent_payments(
     """Append each distinct payment row once, however late an unchanged copy of it comes."""
 
     def store(tx: Transaction, batch: DataFrame) -> None:
-        known = DISTINCT_PAYMENTS.near(tx, batch).withColumn("known", F.lit(True))
+        shards = DISTINCT_PAYMENTS.shards_of(batch)
+        known = tx.read(DISTINCT_PAYMENTS.name, shards).withColumn("known", F.lit(True))
         rows = union_all([known, batch]).groupBy(*PAYMENTS.columns).agg(F.count("known").alias("n"))
-        DISTINCT_PAYMENTS.append(tx, rows.where("n = 0"))
+        DISTINCT_PAYMENTS.append(tx, rows.where("n = 0"), shards)
 
     warehouse.create({DISTINCT_PAYMENTS.name: PAYMENTS.schema})
     fields = payments.select(*PAYMENTS.columns)

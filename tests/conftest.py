@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from starloom.operators import clipping, joins, skew
-from starloom.plans import dimensions
 from starloom.runtime import open_session
 from starloom.sources.warehouse import Warehouse
 from tests.odd_data import OddTables, write_folder
@@ -12,11 +11,11 @@ from tests.odd_data import OddTables, write_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=6g pyspark-shell")
     session = open_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
             # A plan whose generated code does not compile should fail, not just run slowly.
             "spark.sql.codegen.fallback": "false",
         }
@@ -76,6 +75,11 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(skew, "SAMPLE_FRACTIONS", (1.0, 1.0))
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
     monkeypatch.setattr(skew, "SLICES_PER_PARTITION", 16)
-    monkeypatch.setattr(dimensions, "FEW_MEMBERS", 0)
     monkeypatch.setattr(clipping, "TASK_VALUES", 6)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    """A landing folder whose name holds characters that addresses and wildcards treat specially."""
+    return tmp_path / "landing [100%]"
