@@ -1,6 +1,7 @@
 """The command line: `python -m starloom <command> --help`."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,11 +13,12 @@ from starloom.maintenance.exports import export_flat
 from starloom.model import FEEDS
 from starloom.plans.extract import clear_consumed, extract, feed_folders
 from starloom.plans.load import LoadOptions, import_star, load
-from starloom.plans.pipeline import run_daily, run_etl
+from starloom.plans.pipeline import daily_labels, run_daily, run_etl
 from starloom.plans.transform import transform
 from starloom.quality.constraints import ConstraintError, require_valid_star
 from starloom.runtime import open_session
 from starloom.sources.dataset import Dataset
+from starloom.sources.landing import expecting_small_files
 from starloom.sources.warehouse import Warehouse
 from starloom.star import Star
 from starloom.streaming.files import load_files
@@ -69,7 +71,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> str:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep loading feed files as they land"""
     warehouse, every = Warehouse(spark, args.warehouse), None if args.drain else args.every
-    load_files(args.landing, warehouse, _options(args), every, args.archive).awaitTermination()
+    with expecting_small_files(spark):
+        load_files(args.landing, warehouse, _options(args), every, args.archive).awaitTermination()
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +87,8 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> str:
     """load the staged rows into the star"""
-    return "Loaded." if load(Warehouse(spark, args.warehouse), _options(args)) else "Nothing to load."
+    loaded = load(Warehouse(spark, args.warehouse), _options(args))
+    return "Loaded." if loaded else "Nothing to load."
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +115,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
             tx.compact(table)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> str:
+    """list the folders that no table and no daily snapshot needs any more"""
+    warehouse = Warehouse(spark, args.warehouse)
+    return "\n".join(warehouse.unused_folders(keep=daily_labels(warehouse).values()))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     """export both facts, decoded, in folders by year and month"""
     target, star = Warehouse(spark, args.target), _star(spark, args)
@@ -144,6 +154,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "restore": (_restore, ["data", "landing"]),
     "check": (_check, ["warehouse"]),
     "compact": (_compact, ["warehouse"]),
+    "unused": (_unused, ["warehouse"]),
     "export": (_export, ["warehouse", "target"]),
     "sql": (_sql, ["warehouse", "statement", "--output"]),
     "report": (_report, ["warehouse", "report", "--output"]),
@@ -161,6 +172,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
 
     try:
         result = args.command(SparkSession.getActiveSession() or open_session(), args)

@@ -11,7 +11,8 @@ routed_lines AS NOT MATERIALIZED (
 split_lines AS NOT MATERIALIZED (
     SELECT *, [
         if(text IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
-            '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), NULL, text)
+            '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'),
+            NULL, text)
         FOR text IN [
             if(raw[1] = '"', replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"'), raw)
             FOR raw IN regexp_extract_all(';' || line_text, ';("(?:[^"]|"")*"?|[^;]*)', 1)

@@ -29,6 +29,11 @@ def as_date(column: str) -> Column:
     return F.expr(f"CASE WHEN {_is_real(column)} THEN make_date({', '.join(_parts(column))}) END")
 
 
+def real_date(column: str) -> Column:
+    """Like `as_date`, for an integer that is known to be null or a real date."""
+    return F.expr(f"make_date({', '.join(_parts(column))})")
+
+
 def default_open_date(column: str) -> Column:
     """Replace 0, which means "not yet", with the default date. Null stays null."""
     return F.expr(f"IF({column} = 0, {NOT_DEBITED}, {column})")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.star import Star
@@ -22,46 +22,50 @@ def forecast_volumes(star: Star, first_day: date, days: int = 28) -> DataFrame:
     """
     start = f"DATE '{first_day}'"
     recent = f"past AND fecha >= date_sub({start}, {LEVEL_DAYS})"
-    around = f"ORDER BY fecha ROWS BETWEEN {LEVEL_DAYS // 2} PRECEDING AND {LEVEL_DAYS // 2 - 1} FOLLOWING"
-
-    def total(value: str, where: str, *per: str) -> str:
-        groups = ", ".join(["currency_code", *per])
-        return f"sum(IF({where}, {value}, 0)) OVER (PARTITION BY {groups})"
-
-    def factor(expected: str, per: str) -> str:
-        seen, due = total("usual", "past", per), total(expected, "past", per)
-        return f"({seen} + {PRIOR_PAYMENTS}) / ({due} + {PRIOR_PAYMENTS})"
-
+    half = LEVEL_DAYS // 2
+    around = Window.partitionBy("currency_code").orderBy("fecha").rowsBetween(-half, half - 1)
+    ceiling = f"{PEAK_RATIO} * level + 3 * sqrt(level) + 1"
     return (
         _daily_counts(star, start, days)
         .selectExpr("*", f"fecha < {start} AS past")
-        .selectExpr(
-            "*", f"avg(IF(past, actual_count, NULL)) OVER (PARTITION BY currency_code {around}) level"
-        )
-        .selectExpr("*", f"least(actual_count, {PEAK_RATIO} * level + 3 * sqrt(level) + 1) AS usual")
-        .selectExpr("*", f"{factor('level', 'weekday(fecha)')} AS weekly")
-        .selectExpr("*", f"weekly * {factor('level * weekly', 'day(fecha)')} AS season")
+        .withColumn("level", F.expr("avg(IF(past, actual_count, NULL))").over(around))
+        .selectExpr("*", f"least(actual_count, {ceiling}) AS usual")
+        .selectExpr("*", f"{_factor('level', 'weekday(fecha)')} AS weekly")
+        .selectExpr("*", f"weekly * {_factor('level * weekly', 'day(fecha)')} AS season")
         .selectExpr(
             "*",
-            f"{total('actual_count', recent)} / {LEVEL_DAYS} AS baseline",
-            f"season * {total('usual', recent)} / {total('season', recent)} AS forecast_count",
+            f"{_total('actual_count', recent)} / {LEVEL_DAYS} AS baseline",
+            f"season * {_total('usual', recent)} / {_total('season', recent)} AS forecast_count",
         )
         .where("NOT past")
         .select("currency_code", "fecha", "actual_count", "baseline", "forecast_count")
     )
 
 
+def _total(value: str, where: str, *per: str) -> str:
+    return f"sum(IF({where}, {value}, 0)) OVER (PARTITION BY {', '.join(['currency_code', *per])})"
+
+
+def _factor(expected: str, per: str) -> str:
+    """How past days of the same kind compared with what was `expected` of them."""
+    seen, due = _total("usual", "past", per), _total(expected, "past", per)
+    return f"({seen} + {PRIOR_PAYMENTS}) / ({due} + {PRIOR_PAYMENTS})"
+
+
 def _daily_counts(star: Star, start: str, days: int) -> DataFrame:
     """Every day through the forecast period, for the currencies that were in use before it."""
-    first = f"least(array_min(map_keys(counts)), date_sub({start}, {LEVEL_DAYS}))"
+    first, last = f"least(since, date_sub({start}, {LEVEL_DAYS}))", f"date_add({start}, {days - 1})"
     return (
         star.dated_payments("currency_code")
         .where("currency_code IS NOT NULL")
         .groupBy("currency_code", "payment_date")
         .count()
         .groupBy("currency_code")
-        .agg(F.expr("map_from_entries(collect_list(struct(payment_date, count))) AS counts"))
-        .where(f"array_min(map_keys(counts)) < {start}")
-        .selectExpr("*", f"explode(sequence({first}, date_add({start}, {days - 1}))) AS fecha")
-        .selectExpr("currency_code", "fecha", "coalesce(try_element_at(counts, fecha), 0) actual_count")
+        .agg(
+            F.expr("min(payment_date) AS since"),
+            F.expr("map_from_entries(collect_list(struct(payment_date, count))) AS counts"),
+        )
+        .where(f"since < {start}")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS fecha")
+        .selectExpr("currency_code", "fecha", "nvl(counts[fecha], 0) AS actual_count")
     )

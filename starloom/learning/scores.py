@@ -18,7 +18,7 @@ _LOG_AMOUNT = "IF(amount < 1e16, ln(amount), NULL)"
 
 # Waits of more than about four months are all alike.
 FRAUD_MEASURES = {
-    "root_lag": "round(sqrt(IF(lag_days > 120, 120, lag_days)), 1)",
+    "root_lag": "IF(lag_days >= 0, round(sqrt(least(lag_days, 120)), 1), NULL)",
     "relative_amount": "round(try_divide(log_amount - usual, spread), 1)",
 }
 
@@ -53,7 +53,8 @@ def fraud_scores(star: Star, cutoff: date) -> DataFrame:
     )
     training = rows.where("is_training AND label IS NOT NULL")
     score = fit_scorecard(training, bins=[], measures=list(FRAUD_MEASURES))
-    return rows.where("NOT is_training").select("chargebacks_id", "label", score.alias("fraud_score"))
+    later = rows.where("NOT is_training")
+    return later.select("chargebacks_id", "label", score.alias("fraud_score"))
 
 
 def dispute_risks(star: Star, cutoff: date) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from starloom.functions.dates import date_parts
 from starloom.model import Feed
+from starloom.operators.skew import regroup
 from starloom.sources.warehouse import Warehouse
 from starloom.star import Star
 
+_FOLDERS = ("anio", "mes")
+
 
 def flat_table(feed: Feed) -> str:
     return f"flat_{feed.name}"
@@ -23,5 +26,5 @@ def export_flat(target: Warehouse, star: Star, feed: Feed) -> str:
     rows = star.flat(feed).withColumnRenamed("payment_date", "fecha")
     dated = rows.withColumns(date_parts("fecha")).select(*flat_columns(feed))
     with target.transaction() as tx:
-        tx.replace(flat_table(feed), dated.hint("rebalance", "anio", "mes"), ["anio", "mes"])
+        tx.replace(flat_table(feed), regroup(dated, _FOLDERS), _FOLDERS)
     return tx.locations(flat_table(feed))[0]

@@ -76,7 +76,8 @@ def unload_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def mend_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed feed lines that a plain correction would make loadable, with the corrected text."""
     archive = Dataset(spark, data_dir).archive()
-    return corrections.mended_lines(lookup(archive.lines, archive.feed_files(), ["file_id"], "inner"))
+    lines = lookup(archive.lines, archive.feed_files(), ["file_id"], "inner")
+    return corrections.mended_lines(lines)
 
 
 def undo_multiplied_facts(spark: SparkSession, data_dir: str) -> DataFrame:

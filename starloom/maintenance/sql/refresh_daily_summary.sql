@@ -1,5 +1,6 @@
 WITH all_payments AS (
-    SELECT payment_date, currency_code, money, false AS is_new FROM paid WHERE payment_date IS NOT NULL
+    SELECT payment_date, currency_code, money, false AS is_new
+    FROM paid WHERE payment_date IS NOT NULL
     UNION ALL
     SELECT paid_on, if(currency_id IS NULL, NULL, currency_code), money, true
     FROM loadable WHERE feed = 'payments'

@@ -24,7 +24,7 @@ def rebuild_summary(warehouse: Warehouse, star: Star) -> None:
     with warehouse.transaction() as tx:
         tx.clear(SUMMARY.name)
         tx.set_counter(_MERGES, 0)
-        SUMMARY.append(tx, _totals(star.payments(*_GROUP).dropna(subset="payment_date"), 0))
+        SUMMARY.append_aggregate(tx, _totals(star.dated_payments("currency_code"), 0))
 
 
 def merge_into_summary(

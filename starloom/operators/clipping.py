@@ -75,7 +75,8 @@ def _clip_table(table: pa.Table, sigmas: float) -> pa.Table:
     def moments_within(low: float, high: float) -> _Moments:
         inside = weights * ((values >= low) & (values <= high))
         mean = np.average(values, weights=inside)
-        return _Moments(inside.sum(), mean, np.sqrt(np.average((values - mean) ** 2, weights=inside)))
+        variance = np.average((values - mean) ** 2, weights=inside)
+        return _Moments(inside.sum(), mean, math.sqrt(variance))
 
     result = (table["group"][0].as_py(), *_clip(moments_within, sigmas))
     names = [column.split()[0] for column in _RESULT.split(", ")]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
+from starloom.operators.skew import task_count
+from starloom.runtime import materialize
 
 # Nested blocks of the 64-bit range. None holds more than 2 ** 22 runs or smaller blocks.
 _BLOCKS = ("shiftright(low, 20)", "shiftright(low, 42)", "low IS NULL")
@@ -17,7 +19,7 @@ def missing_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> DataF
     Gaps are found within small blocks of the number range, then between the extents of those
     blocks, so no window grows with the data, whether the values are dense or scattered.
     """
-    spans = _runs(rows, groups, column)
+    spans = materialize(_runs(rows, groups, column))
     gaps = []
     for block in map(F.expr, _BLOCKS):
         following = F.lead("low").over(Window.partitionBy(*groups, block).orderBy("low"))
@@ -41,6 +43,7 @@ def _runs(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
         rows.where(f"{column} IS NOT NULL")
         .groupBy(*groups, F.expr(f"{column} & -64 AS base"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits"))
+        .repartition(task_count(rows))
         .selectExpr(*groups, "base", f"inline(arrays_zip({starts}, {ends})) AS (first, last)")
         .selectExpr(*groups, "base + first AS low", "base + last AS high")
     )

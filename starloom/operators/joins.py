@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import busy_keys, row_salt, source_bytes, split_busy
-from starloom.runtime import local_frame
+from starloom.operators.skew import (
+    SLICE,
+    busy_keys,
+    in_every_slice,
+    in_slices,
+    source_bytes,
+    split_busy,
+)
 
 BROADCAST_BYTES = 8 * 2**20
 
@@ -28,19 +34,11 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
     The rows of a busy key are cut into slices, and `table` repeats that key once per slice.
     """
-    on = list(on)
     busy = busy_keys(rows, on)
     if not busy:
-        return rows.join(table, on, how)
-    slices = local_frame(rows.sparkSession, busy.items(), "_key bigint, _slices bigint")
-
-    def with_slice(side: DataFrame, number: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(slices), "_key", "left")
-        return marked.fillna(1, "_slices").select(*side.columns, number.alias("_slice"))
-
-    left = with_slice(rows, F.pmod(row_salt(rows), "_slices"))
-    right = with_slice(table, F.expr("explode(sequence(0L, _slices - 1))"))
-    return left.join(right, [*on, "_slice"], how).drop("_slice")
+        return rows.join(table, list(on), how)
+    sliced, repeated = in_slices(rows, on, busy), in_every_slice(table, on, busy)
+    return sliced.join(repeated, [*on, SLICE], how).drop(SLICE)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

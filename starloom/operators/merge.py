@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import schema_text
+from starloom.operators.skew import regroup
 from starloom.sources.warehouse import Transaction
 
 MOST_SHARDS = 1024
@@ -33,15 +34,20 @@ class ShardedTable:
         """The parts of the table that `rows` fall into."""
         return [str(shard) for (shard,) in rows.selectExpr(self._part()).distinct().collect()]
 
-    def append(self, tx: Transaction, rows: DataFrame, shards: Sized | None = None) -> DataFrame:
-        """Add rows, and return them as stored.
+    def append(self, tx: Transaction, rows: DataFrame) -> DataFrame:
+        """Add rows that come straight from a source, and return them as stored."""
+        sharded = self._sharded(tx, rows)
+        return tx.append(self.name, regroup(sharded, ["_shard"]), part=F.col("_shard"))
 
-        Each task writes one file per shard that it holds. So unless the rows are known to fall
-        into few `shards`, they are first regrouped, with large shards split among tasks.
+    def append_aggregate(self, tx: Transaction, rows: DataFrame, shards: Sized = ()) -> None:
+        """Add the result of an aggregation, which is spread evenly and too costly to sample.
+
+        Each task writes one file per shard, so rows of many `shards` are first brought together.
         """
-        if shards is None or len(shards) > FEW_SHARDS:
-            rows = rows.withColumn("_shard", F.expr(self._part())).hint("rebalance", "_shard")
-        return tx.append(self.name, rows.drop("_shard"), part=F.expr(self._part()))
+        sharded = self._sharded(tx, rows)
+        if len(shards) > FEW_SHARDS:
+            sharded = sharded.hint("rebalance", "_shard")
+        tx.append(self.name, sharded, part=F.col("_shard"))
 
     def merge(
         self, tx: Transaction, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
@@ -55,7 +61,11 @@ class ShardedTable:
         touched = self.shards_of(changes)
         merged = fold(tx.read(self.name, touched).unionByName(changes))
         tx.clear(self.name, touched)
-        self.append(tx, merged, touched)
+        self.append_aggregate(tx, merged, touched)
+
+    def _sharded(self, tx: Transaction, rows: DataFrame) -> DataFrame:
+        tx.create(self.name, schema_text(rows))
+        return rows.withColumn("_shard", F.expr(self._part()))
 
     def _part(self) -> str:
         return f"pmod(coalesce({self.shard}, 0), {MOST_SHARDS})"

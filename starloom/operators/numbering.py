@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.operators.skew import row_salt, split_busy
+from starloom.operators.skew import row_salt, split_busy, task_count
 from starloom.runtime import local_frame, materialize
 
 
@@ -57,7 +57,9 @@ def number_in_order(
 
     The sort is range-partitioned, and a salt lets even a huge run of ties span many tasks.
     """
-    ordered = rows.withColumn("_tie", row_salt(rows)).orderBy(*order, "_tie").drop("_tie")
+    salted = rows.withColumn("_tie", row_salt(rows))
+    ranges = salted.repartitionByRange(task_count(rows), *order, "_tie").drop("_tie")
+    ordered = ranges.sortWithinPartitions(*order)
     return number_stored_rows(materialize(ordered), name, after)
 
 

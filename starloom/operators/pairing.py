@@ -33,7 +33,7 @@ def pair_in_order(seekers: DataFrame, candidates: DataFrame, keys: Sequence[str]
         ).withColumn("rank", F.row_number().over(in_order))
     ]
     if busy is not None:
-        counts = materialize(busy.groupBy(*keys).agg(F.count_if("offered").alias("candidate_count")))
+        counts = materialize(busy.groupBy(*keys).agg(F.expr("count_if(offered) candidate_count")))
         ranked.append(lookup(rank_by_sort(busy, [*keys, "offered"], "id", "rank"), counts, keys))
     partner = F.max(F.expr("IF(offered, id, NULL)")).over(Window.partitionBy(*keys, "rank"))
     return union_all(

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime import local_frame
+
 # Input below this size fits into one task, whatever its keys.
 SMALL_INPUT_BYTES = 2**20
 SAMPLE_BYTES = 4 * 2**20
@@ -17,6 +19,8 @@ SAMPLE_FRACTIONS = (0.0001, 0.01)
 MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 2
 
+SLICE = "_slice"
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the stored data that `rows` is computed from; enormous if it is unknown."""
@@ -24,6 +28,14 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
+def task_count(rows: DataFrame) -> int:
+    """A fixed number of partitions for shuffling `rows`.
+
+    Left to itself Spark merges partitions by compressed size, and so gathers masses of equal rows.
+    """
+    return min(_shuffle_partitions(rows), 1 + 4 * source_bytes(rows) // max(SMALL_INPUT_BYTES, 1))
+
+
 def row_salt(rows: DataFrame) -> Column:
     """A number that scatters rows, even identical ones from different input partitions.
 
@@ -43,7 +55,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     lowest, highest = SAMPLE_FRACTIONS
     fraction = min(max(SAMPLE_BYTES / max(size, 1), lowest), highest)
-    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * _shuffle_partitions(rows)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(slices + 1))
     per_slice = max(counts.pop(None, 0) / slices, MIN_SLICE_ROWS * fraction)
@@ -57,3 +69,33 @@ def split_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFra
         return rows, None
     is_busy = F.xxhash64(*keys).isin(list(busy))
     return rows.where(~is_busy), rows.where(is_busy)
+
+
+def in_slices(rows: DataFrame, keys: Sequence[str], busy: dict[int, int]) -> DataFrame:
+    """Deal the rows of each busy key into its slices, numbered in the column `SLICE`."""
+    return _with_slice(rows, keys, busy, F.pmod(row_salt(rows), "_slices"))
+
+
+def in_every_slice(rows: DataFrame, keys: Sequence[str], busy: dict[int, int]) -> DataFrame:
+    """Repeat the rows of each busy key once for each of its slices."""
+    return _with_slice(rows, keys, busy, F.expr("explode(sequence(0L, _slices - 1))"))
+
+
+def regroup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, so they make few files, and a busy key's in slices."""
+    busy = busy_keys(rows, keys)
+    if not busy:
+        return rows.hint("rebalance", *keys)
+    return in_slices(rows, keys, busy).repartition(task_count(rows), *keys, SLICE).drop(SLICE)
+
+
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], busy: dict[int, int], number: Column
+) -> DataFrame:
+    slices = local_frame(rows.sparkSession, busy.items(), "_key bigint, _slices bigint")
+    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(slices), "_key", "left")
+    return marked.fillna(1, "_slices").select(*rows.columns, number.alias(SLICE))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -41,7 +41,9 @@ def _stitched_by_hour(observed: DataFrame, key: str) -> DataFrame:
     hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', valid_from)")
     local = _changes(observed.withColumn("hour", hour), [key, "hour"])
     forwards = Window.partitionBy(key).orderBy("hour")
-    later = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("hour"))
+    later_hours = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    first_change = F.expr("IF(repeats, first.valid_to, first.valid_from)")
     seams = (
         local.groupBy(key, "hour")
         .agg(
@@ -51,7 +53,7 @@ def _stitched_by_hour(observed: DataFrame, key: str) -> DataFrame:
         )
         .withColumn("repeats", F.col("first.state").eqNullSafe(F.lag("last_state").over(forwards)))
         .withColumn("through", F.expr("sum(versions - int(repeats))").over(forwards))
-        .withColumn("next", F.expr("min(IF(repeats, first.valid_to, first.valid_from))").over(later))
+        .withColumn("next", F.min(first_change).over(later_hours))
         .selectExpr(key, "hour", "repeats", "through - versions AS offset", "next")
     )
     return (

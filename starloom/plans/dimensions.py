@@ -1,11 +1,13 @@
 """Growing the dimensions: unseen members get the next ids, and existing ids never change."""
 
+import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import as_date, date_parts, default_open_date
+from starloom.functions.dates import date_parts, default_open_date, real_date
 from starloom.model import DIMENSIONS, TIME, Dimension, Feed, KnownCodes
 from starloom.operators.frames import union_all
 from starloom.operators.joins import is_broadcastable, lookup
@@ -13,14 +15,16 @@ from starloom.operators.numbering import highest_id, number_in_order
 from starloom.runtime import for_each, local_frame
 from starloom.sources.warehouse import Transaction
 
+_log = logging.getLogger(__name__)
+
 # The members that the latest load has added, in one part per dimension.
 NEW_MEMBERS = "new_members"
 
 
 def with_dates(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Staged rows with dates in place of their YYYYMMDD integers."""
+    """Loadable rows with dates in place of their YYYYMMDD integers."""
     defaults = {f.name: default_open_date(f.name) for f in feed.dates if f.zero_is_open}
-    return rows.withColumns(defaults).withColumns({f.name: as_date(f.name) for f in feed.dates})
+    return rows.withColumns(defaults).withColumns({f.name: real_date(f.name) for f in feed.dates})
 
 
 def extend_dimensions(
@@ -55,7 +59,7 @@ def add_members(
     seeds = _free_seeds(tx, known_codes, dimensions)
     tables = {d: tx.read(d.name).select(d.key, d.member) for d in dimensions}
     tables |= {dimension: tables[dimension].union(rows) for dimension, rows in seeds.items()}
-    present = [rows.selectExpr(*_as_member(d, d.member), "1 AS present") for d, rows in tables.items()]
+    present = [tables[d].selectExpr(*_as_member(d, d.member), "1 AS present") for d in dimensions]
     unseen = (
         union_all([*present, *mentions])
         .groupBy("dimension", "date", "code")
@@ -72,8 +76,9 @@ def add_members(
             table = table.withColumns(date_parts(TIME.member))
         tx.replace(dimension.name, table)
 
-    changed = [d for d in dimensions if d == TIME or d in seeds or tx.locations(NEW_MEMBERS, [d.name])]
-    for_each(tx.spark, store, changed)
+    grown = {d for d in dimensions if d in seeds or tx.locations(NEW_MEMBERS, [d.name])}
+    # Dates are always stored again, which also fills in any year, month or day that is missing.
+    for_each(tx.spark, store, [d for d in dimensions if d in grown or d == TIME])
 
 
 def lowest_ids(table: DataFrame, dimension: Dimension) -> DataFrame:
@@ -118,16 +123,20 @@ def _free_seeds(
     in_use = [
         tx.read(d.name)
         .where(f"{d.key} IN ({', '.join(map(str, ids.values()))})")
-        .selectExpr(f"'{d.name}' AS dimension", f"{d.key} AS id")
+        .selectExpr(f"'{d.name}' AS dimension", f"{d.key} AS id", f"{d.member} AS member")
         for d, ids in wanted.items()
         if tx.locations(d.name)
     ]
-    taken = set(map(tuple, union_all(in_use).collect())) if in_use else set()
-    free = {
-        d: [(code_id, code) for code, code_id in ids.items() if (d.name, code_id) not in taken]
-        for d, ids in wanted.items()
-    }
-    return {d: local_frame(tx.spark, rows, d.schema) for d, rows in free.items() if rows}
+    rows = union_all(in_use).collect() if in_use else []
+    holders = {(row.dimension, row.id): row.member for row in rows}
+    free = defaultdict(list)
+    for dimension, ids in wanted.items():
+        for code, code_id in ids.items():
+            if (dimension.name, code_id) not in holders:
+                free[dimension].append((code_id, code))
+            elif (holder := holders[dimension.name, code_id]) != code:
+                _log.warning("The fixed id of %r names %r in %s", code, holder, dimension.name)
+    return {d: local_frame(tx.spark, seeds, d.schema) for d, seeds in free.items()}
 
 
 def _extended(table: DataFrame, unseen: DataFrame, dimension: Dimension) -> DataFrame:

@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from starloom.functions.rules import IS_MALFORMED
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import union_all
-from starloom.operators.skew import source_bytes
 from starloom.plans.staging import create_staging_tables, stage_judged
 from starloom.runtime import for_each
-from starloom.sources.landing import Delivery, FeedFolder
+from starloom.sources.landing import Delivery, FeedFolder, expecting_small_files
 from starloom.sources.records import line_counts, parse_lines
 from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
-TASK_BYTES = 64 * 2**20
-
 AUDIT = "load_audit"
 AUDIT_SCHEMA = (
     "feed string, file_name string, stored_name string, "
@@ -41,7 +38,7 @@ def extract(warehouse: Warehouse, folders: Mapping[Feed, str], strict: bool = Fa
     With `strict`, one bad line refuses its whole file: nothing of it is staged, it stays
     unconsumed so that it can be corrected in place, and it is listed in `refused_files`.
     """
-    with warehouse.transaction() as tx:
+    with warehouse.transaction() as tx, expecting_small_files(tx.spark):
         waiting = {
             feed: FeedFolder(tx.spark, path).waiting(consumed_files(tx, feed))
             for feed, path in folders.items()
@@ -63,7 +60,7 @@ def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> No
     tx.create(AUDIT, AUDIT_SCHEMA)
 
     def stage(feed: Feed) -> DataFrame:
-        rows = parse_lines(_packed(deliveries[feed].lines), feed)
+        rows = parse_lines(deliveries[feed].lines, feed)
         lean = rows.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
         origin = [f"'{feed.name}' AS feed", "file_name", "stored_name"]
         verdicts = stage_judged(tx, feed, lean).selectExpr(*origin, f"{IS_MALFORMED} AS malformed")
@@ -88,12 +85,6 @@ def clear_consumed(warehouse: Warehouse, landing_path: str, archive_path: str) -
     return moved
 
 
-def _packed(lines: DataFrame) -> DataFrame:
-    """Give each task a full share of bytes, so small feed files do not make small staging files."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.coalesce(min(max(cores, source_bytes(lines) // TASK_BYTES), 2**31 - 1))
-
-
 def _without_faulty_files(
     tx: Transaction, deliveries: Mapping[Feed, Delivery]
 ) -> dict[Feed, Delivery]:

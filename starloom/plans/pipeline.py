@@ -1,6 +1,9 @@
 """Whole runs, for a scheduler to call. Each can be repeated after a failure, or by mistake."""
 
-from collections.abc import Mapping
+import logging
+import time
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from starloom.plans.staging import stage_rows
 from starloom.plans.transform import default_open_dates, transform
 from starloom.sources.warehouse import Snapshot, Warehouse
 
+_log = logging.getLogger(__name__)
+
 _DAILY = "daily:"
 
 
@@ -27,9 +32,12 @@ def run_etl(
     Returns whether anything was loaded. A run that finds nothing to stage starts no further job.
     """
     warehouse = Warehouse(spark, warehouse_path)
-    extract(warehouse, feed_folders(landing_path), strict)
-    transform(warehouse)
-    return load(warehouse, options)
+    with _timed("extract"):
+        extract(warehouse, feed_folders(landing_path), strict)
+    with _timed("transform"):
+        transform(warehouse)
+    with _timed("load"):
+        return load(warehouse, options)
 
 
 def run_daily(
@@ -52,13 +60,15 @@ def run_daily(
     return True
 
 
+def daily_labels(warehouse: Warehouse) -> dict[date, str]:
+    """The label of each daily run's commit, in the order of the runs."""
+    labels = (label for label in warehouse.snapshot().labels if label.startswith(_DAILY))
+    return {date.fromisoformat(label.removeprefix(_DAILY)): label for label in labels}
+
+
 def daily_snapshots(warehouse: Warehouse) -> dict[date, Snapshot]:
     """The warehouse as each daily run left it, in the order of the runs."""
-    return {
-        date.fromisoformat(label.removeprefix(_DAILY)): warehouse.snapshot(label)
-        for label in warehouse.snapshot().labels
-        if label.startswith(_DAILY)
-    }
+    return {day: warehouse.snapshot(label) for day, label in daily_labels(warehouse).items()}
 
 
 def stage_batch(warehouse: Warehouse, batch_id: int, rows: Mapping[Feed, DataFrame]) -> None:
@@ -97,3 +107,10 @@ def build_star(
         stage_rows(tx, rows)
         default_open_dates(tx)
         load_pending(tx, options)
+
+
+@contextmanager
+def _timed(stage: str) -> Iterator[None]:
+    start = time.perf_counter()
+    yield
+    _log.info("%s took %.1f s", stage, time.perf_counter() - start)

@@ -92,7 +92,9 @@ def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged rows to a copy of the existing star; return both facts, new rows marked."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     with warehouse.transaction() as tx:
-        side_by_side(spark, lambda: import_star(tx, data.star()), lambda: stage_rows(tx, data.staged()))
+        side_by_side(
+            spark, lambda: import_star(tx, data.star()), lambda: stage_rows(tx, data.staged())
+        )
     load(warehouse, LoadOptions(data.known_codes()))
     facts = Star(warehouse.snapshot().read).both_facts(decoded=False)
     is_new = "batch_id IS NOT NULL AS is_new"
@@ -102,7 +104,7 @@ def load_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_new_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load with keys from the dimensions, so unregistered codes survive; return decoded payments."""
+    """Load with keys from the dimensions, so new codes survive; return the decoded payments."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     load_batch(warehouse, 1, data.staged(), LoadOptions(data.known_codes(), key_new_codes=True))
     return Star(warehouse.snapshot().read).flat(PAYMENTS).select("source_id", *PAYMENTS.columns[1:])
@@ -303,7 +305,9 @@ def _built_dimension(data: Dataset, dimension: Dimension) -> DataFrame:
     return warehouse.read(dimension.name)
 
 
-def _merged_dimensions(data: Dataset, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+def _merged_dimensions(
+    data: Dataset, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
     star, warehouse = data.star(), Warehouse.temporary(data.spark)
     with warehouse.transaction() as tx:
         import_star(tx, star, *(dimension.name for dimension in dimensions))

@@ -22,10 +22,11 @@ def file_audit(archive: Archive) -> DataFrame:
         archive.feed_files([feed]).selectExpr("file_id", f"'{feed.staging}' AS target_table")
         for feed in FEEDS
     )
+    counts = _line_counts(archive)
     return (
         archive.files.join(targets, "file_id", "left")
-        .join(_line_counts(archive), "file_id", "left")
-        .select("folder", "file_name", "target_table", "lines_read", "rows_imported", "rows_malformed")
+        .join(counts, "file_id", "left")
+        .select("folder", "file_name", "target_table", *counts.columns[1:])
         .fillna(0)
     )
 
@@ -106,8 +107,8 @@ def resent_files(archive: Archive) -> DataFrame:
 
 
 def _line_counts(archive: Archive) -> DataFrame:
-    parsed = (parse_lines(archive.feed_lines([feed]), feed) for feed in FEEDS)
-    verdicts = union_all(rows.selectExpr("file_id", f"{IS_MALFORMED} AS malformed") for rows in parsed)
+    parsed = union_all(parse_lines(archive.feed_lines([feed]), feed) for feed in FEEDS)
+    verdicts = parsed.selectExpr("file_id", f"{IS_MALFORMED} AS malformed")
     return verdicts.groupBy("file_id").agg(*line_counts())
 
 

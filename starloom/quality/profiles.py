@@ -17,7 +17,7 @@ Staged = Mapping[Feed, DataFrame]
 
 
 def column_profile(staged: Staged) -> DataFrame:
-    """Per feed field: rows, nulls, distinct values, the commonest value's rows, the longest text."""
+    """Per feed field: rows, nulls, distinct values, the top value's rows and the longest text."""
     return union_all(_profile(feed, rows) for feed, rows in staged.items())
 
 

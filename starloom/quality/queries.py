@@ -62,7 +62,7 @@ def check_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fixed_code_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fixed code id names that code in the stored star, and how many keys rely on it."""
+    """Whether each fixed code id names that code in the stored star, and the keys that use it."""
     data = Dataset(spark, data_dir)
     return constraints.fixed_id_status(data.star(), data.known_codes())
 

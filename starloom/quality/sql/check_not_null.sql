@@ -3,6 +3,7 @@ WITH cells AS (
         unnest(['currency_code', 'is_credit', 'is_debit']) AS column_name,
         unnest([currency_code, is_credit, is_debit]) AS text
     FROM payments
-    UNION ALL SELECT 'chargebacks', chargebacks_id, payment_date, 'is_fraud', is_fraud FROM chargebacks
+    UNION ALL
+    SELECT 'chargebacks', chargebacks_id, payment_date, 'is_fraud', is_fraud FROM chargebacks
 )
 SELECT * EXCLUDE (text) FROM cells WHERE text IS NULL

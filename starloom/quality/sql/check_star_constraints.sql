@@ -14,7 +14,8 @@ broken AS (
     UNION ALL
     SELECT 'fact_payments', 'is_debit', 'not_null' FROM wh_fact_payments WHERE is_debit IS NULL
     UNION ALL
-    SELECT 'fact_chargebacks', 'is_fraud', 'not_null' FROM wh_fact_chargebacks WHERE is_fraud IS NULL
+    SELECT 'fact_chargebacks', 'is_fraud', 'not_null'
+    FROM wh_fact_chargebacks WHERE is_fraud IS NULL
     UNION ALL
     SELECT fact_name, column_name, 'foreign_key'
     FROM stored_keys ANTI JOIN stored_members USING (dimension, id) WHERE id IS NOT NULL

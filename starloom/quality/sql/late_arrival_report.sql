@@ -4,7 +4,8 @@ WITH delays AS (
     FROM staged WHERE delay IS NOT NULL
 ),
 ranked AS (
-    SELECT *, cume_dist() OVER (PARTITION BY feed, arrival_month ORDER BY delay) AS covered FROM delays
+    SELECT *, cume_dist() OVER (PARTITION BY feed, arrival_month ORDER BY delay) AS covered
+    FROM delays
 )
 SELECT feed, arrival_month, count(*) AS row_count, count(*) FILTER (delay > 1) AS late_rows,
     count(*) FILTER (delay < 0) AS future_rows, max(delay) AS max_delay,

@@ -9,7 +9,8 @@ cells AS (
         [source_id::VARCHAR, payment_date::VARCHAR, if(amount = 0, 0, amount)::VARCHAR] || if(
             feed = 'payments',
             [currency_code, gateway_code, payment_method, token_customer, is_credit, is_debit],
-            [notification_date::VARCHAR, debit_date::VARCHAR, currency_code, token_customer, is_fraud]
+            [notification_date::VARCHAR, debit_date::VARCHAR,
+                currency_code, token_customer, is_fraud]
         )) AS text
     FROM staged JOIN fields USING (feed)
 ),

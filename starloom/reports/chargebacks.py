@@ -83,7 +83,9 @@ def matched_payments(star: Star) -> DataFrame:
     """Each chargeback with the payment that it disputes. Equal ones pair off in order of id."""
     seekers = star.chargebacks(*_SHARED).withColumnRenamed("chargebacks_id", "id")
     candidates = star.payments(*_SHARED).withColumnRenamed("payment_id", "id")
-    pairs = pair_in_order(seekers.where(_COMPLETE_KEY), candidates.where(_COMPLETE_KEY), DISPUTE_KEY)
+    pairs = pair_in_order(
+        seekers.where(_COMPLETE_KEY), candidates.where(_COMPLETE_KEY), DISPUTE_KEY
+    )
     incomplete = seekers.where(f"NOT ({_COMPLETE_KEY})").selectExpr("id", "0L AS candidate_count")
     return union_all([pairs, incomplete]).selectExpr(
         "id AS chargebacks_id",
@@ -132,7 +134,10 @@ def open_by_day(star: Star) -> DataFrame:
         .agg(F.expr("count(*) AS count"), total_amount().alias("total"))
     )
     closings = cohorts.where(f"debit_date <> {NOT_DEBITED_DATE}").selectExpr(
-        "currency_code", "greatest(fecha, debit_date) AS fecha", "-count AS count", "-total AS total"
+        "currency_code",
+        "greatest(fecha, debit_date) AS fecha",
+        "-count AS count",
+        "-total AS total",
     )
     calendar = every_day(cohorts, ["currency_code"], "fecha").selectExpr("*", "true AS shown")
     so_far = "OVER (PARTITION BY currency_code ORDER BY fecha)"
@@ -176,11 +181,11 @@ def ultimate_counts(star: Star) -> DataFrame:
     developments = _developments(star)
     triangle = _triangle(developments.select("payment_month").distinct(), developments)
     # The months that have reached an age show how much that last step made them grow.
-    growth = "try_divide(sum(cumulative_chargebacks), sum(cumulative_chargebacks - new_chargebacks))"
+    after, before = "sum(cumulative_chargebacks)", "sum(cumulative_chargebacks - new_chargebacks)"
     ahead = (
         triangle.where("age_months > 0")
         .groupBy("age_months")
-        .agg(F.expr(f"coalesce({growth}, 1) AS factor"))
+        .agg(F.expr(f"coalesce(try_divide({after}, {before}), 1) AS factor"))
         .selectExpr("explode(sequence(0L, age_months - 1)) AS age_months", "factor")
         .groupBy("age_months")
         .agg(F.product("factor").alias("factor"))
@@ -217,7 +222,8 @@ def _triangle(months: DataFrame, developments: DataFrame) -> DataFrame:
     return (
         months.withColumn("latest", developments.selectExpr("max(notification_month)").scalar())
         .withColumn("latest_age", months_apart("payment_month", "latest"))
-        .selectExpr("*", "explode(IF(latest_age < 0, NULL, sequence(0L, latest_age))) AS age_months")
+        .where("latest_age >= 0")
+        .selectExpr("*", "explode(sequence(0L, latest_age)) AS age_months")
         .join(developments, ["payment_month", "age_months"], "left")
         .fillna(0, "new_chargebacks")
         .withColumn("cumulative_chargebacks", F.sum("new_chargebacks").over(by_age))

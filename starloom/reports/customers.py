@@ -104,7 +104,7 @@ def paid_after_fraud(star: Star) -> DataFrame:
 
 
 def velocity(star: Star) -> DataFrame:
-    """For each payment, its customer's last week in that currency and the days since the last one."""
+    """For each payment, its customer's last week in that currency, and the pause before it."""
     payments = (
         star.dated_payments("currency_code")
         .where("token_customer IS NOT NULL AND currency_code IS NOT NULL")

@@ -89,12 +89,13 @@ def gateway_shares(star: Star) -> DataFrame:
     by_month = Window.partitionBy("gateway_code").orderBy(
         F.expr("12 * year(payment_month) + month(payment_month)")
     )
+    month_total = F.sum("payment_count").over(Window.partitionBy("payment_month"))
     previous = F.coalesce(F.sum("payment_count").over(by_month.rangeBetween(-1, -1)), F.lit(0))
     return (
         star.dated_payments("gateway_code")
         .groupBy(month_of("payment_date").alias("payment_month"), "gateway_code")
         .agg(F.expr("count(*) AS payment_count"))
-        .selectExpr("*", "payment_count / sum(payment_count) OVER (PARTITION BY payment_month) share")
+        .withColumn("share", F.col("payment_count") / month_total)
         .withColumn("previous_count", previous)
         .selectExpr("*", "try_divide(payment_count - previous_count, previous_count) AS growth")
     )
@@ -114,14 +115,17 @@ def net_balance(star: Star) -> DataFrame:
     return (
         union_all([paid, debited])
         .groupBy("currency_code", "fecha")
-        .agg(total_amount("paid").alias("paid_amount"), total_amount("debited").alias("debited_amount"))
+        .agg(
+            total_amount("paid").alias("paid_amount"),
+            total_amount("debited").alias("debited_amount"),
+        )
         .selectExpr("*", f"CAST(paid_amount - debited_amount AS {MONEY}) AS net_amount")
         .selectExpr("*", f"CAST({running} AS {MONEY}) AS running_balance")
     )
 
 
 def volume_anomalies(star: Star) -> DataFrame:
-    """Each gateway's daily count as a z-score against the four weeks before, quiet days included."""
+    """Each gateway's daily count as a z-score against the four weeks before, zeros included."""
     daily = materialize(
         star.dated_payments("gateway_code")
         .where("gateway_code IS NOT NULL")
@@ -141,7 +145,8 @@ def volume_anomalies(star: Star) -> DataFrame:
             }
         )
         .where(f"days = {BASELINE_DAYS}")
-        .selectExpr(*daily.columns, "baseline", "try_divide(payment_count - baseline, deviation) z_score")
+        .withColumn("z_score", F.expr("try_divide(payment_count - baseline, deviation)"))
+        .drop("days", "deviation")
     )
 
 
@@ -153,6 +158,7 @@ def _cube_cells(pairs: str) -> Column:
         (f"array_distinct({pairs}.payment_method)", "true, NULL, false, x"),
         ("array(0)", "true, NULL, true, NULL"),
     ]
-    cell = "struct<all_gateways:boolean, gateway_code:string, all_methods:boolean, payment_method:string>"
+    gateway = "all_gateways: boolean, gateway_code: string"
+    cell = f"struct<{gateway}, all_methods: boolean, payment_method: string>"
     arrays = (f"transform({items}, x -> CAST(({value}) AS {cell}))" for items, value in levels)
     return F.expr(f"concat({', '.join(arrays)})")

@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT currency_code, is_fraud, 'to_notification' AS stage, notification_date - payment_date AS n
+    SELECT currency_code, is_fraud, 'to_notification' AS stage,
+        notification_date - payment_date AS n
     FROM disputed WHERE notification_date <> '1900-01-01' AND payment_date <> '1900-01-01'
     UNION ALL
     SELECT currency_code, is_fraud, 'to_debit', debit_date - notification_date

@@ -6,7 +6,8 @@ WITH aged AS (
     FROM disputed WHERE notification_date >= payment_date
 ),
 factors AS (
-    SELECT a, coalesce(count(*) FILTER (age <= a + 1) / nullif(count(*) FILTER (age <= a), 0), 1) AS f
+    SELECT a,
+        coalesce(count(*) FILTER (age <= a + 1) / nullif(count(*) FILTER (age <= a), 0), 1) AS f
     FROM (SELECT unnest(range(max(age_months))) AS a FROM aged) JOIN aged ON age_months >= a + 1
     GROUP BY a
 )

@@ -7,6 +7,6 @@ WITH movements AS (
 SELECT currency_code, fecha, sum(money_in)::DECIMAL(28, 2) AS paid_amount,
     sum(money_out)::DECIMAL(28, 2) AS debited_amount,
     sum(money_in - money_out)::DECIMAL(28, 2) AS net_amount,
-    (sum(sum(money_in - money_out)) OVER (PARTITION BY currency_code ORDER BY fecha))::DECIMAL(28, 2)
-        AS running_balance
+    (sum(sum(money_in - money_out)) OVER (PARTITION BY currency_code ORDER BY fecha))
+        ::DECIMAL(28, 2) AS running_balance
 FROM movements GROUP BY currency_code, fecha

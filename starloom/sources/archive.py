@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom.filesystem import Folder
 from starloom.model import FEEDS, Feed
 from starloom.operators.joins import lookup
+from starloom.operators.skew import task_count
 from starloom.runtime import runs_on_executors
 from starloom.sources.landing import volume_name
 
@@ -78,7 +79,7 @@ class Archive:
             lookup(self.lines, files, ["file_id"], "inner")
             .unionByName(markers)
             .select(F.concat_ws("/", "folder", name).alias("path"), "line_no", "line_text")
-            .repartition("path")
+            .repartition(task_count(self.lines), "path")
             .sortWithinPartitions("path", "line_no")
             .selectExpr("path", r"coalesce(line_text || '\r\n', '') AS text")
         )

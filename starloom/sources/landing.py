@@ -8,6 +8,8 @@ A file that is too large for one writer may land as numbered volumes, each store
 `stored_name` of what it was read from, and the `file_name` that its sender knows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import split as split_path
 from urllib.parse import unquote, urlsplit
@@ -21,7 +23,6 @@ from starloom.runtime import local_frame
 
 # A recursive listing keeps Spark from taking subfolders for partitions; their files are skipped.
 _SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NEVER_TOO_OLD = "36500d"
 _VOLUME = r"^volume=(-?[0-9]+)_(-?[0-9]+)="
 
@@ -45,7 +46,8 @@ class Delivery:
 
     def without(self, names: DataFrame) -> "Delivery":
         """Leave out the files in `names`, whose one column is `stored_name` or `file_name`."""
-        return Delivery(*(lookup(x, names, names.columns, "anti") for x in (self.files, self.lines)))
+        key = names.columns
+        return Delivery(*(lookup(rows, names, key, "anti") for rows in (self.files, self.lines)))
 
 
 def volume_name(file_name: str, delivery: str, number: str) -> Column:
@@ -76,6 +78,28 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def expecting_small_files(spark: SparkSession) -> Iterator[None]:
+    """Suit scans within the block to thousands of small files. The session's own settings win.
+
+    By default Spark starts a task per file merely to look up its size, and gives a reading task 32
+    files at most, so that small feed files would make almost as many small staging files.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    suited = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": 32 * 2**10,
+    }
+    unset = [name for name in suited if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, suited[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 class FeedFolder:
     """The folder in which the files of one feed land. A missing folder counts as empty."""
 
@@ -104,9 +128,6 @@ class FeedFolder:
 
     def stream(self, max_bytes_per_batch: int) -> DataFrame:
         """The lines of present and future files, however old a file's timestamp is."""
-        if self._spark.conf.get(_LISTING_TASKS, None) is None:
-            # By default Spark starts one task per file, merely to look up its size.
-            self._spark.conf.set(_LISTING_TASKS, 2 * self._spark.sparkContext.defaultParallelism)
         parent, name = split_path(escape_glob(self._folder.url))
         reader = self._spark.readStream.options(
             **_SCAN_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_NEVER_TOO_OLD

@@ -14,7 +14,7 @@ from starloom.functions.rules import IS_MALFORMED
 from starloom.model import Feed
 from starloom.operators.joins import lookup
 from starloom.runtime import materialize
-from starloom.sources.landing import FeedFolder, volume_position
+from starloom.sources.landing import FeedFolder, expecting_small_files, volume_position
 from starloom.sources.records import parse_lines
 
 _FILE = ["file_name", "delivery"]
@@ -26,7 +26,9 @@ def read_multiline(folder: FeedFolder, feed: Feed) -> DataFrame:
 
     A line break within quotes becomes one line feed. A quote that never closes gives no record.
     """
-    parsed = parse_lines(_records(folder.splits()), feed)
+    splits = folder.splits()
+    with expecting_small_files(splits.sparkSession):
+        parsed = parse_lines(_records(splits), feed)
     return parsed.where(f"NOT {IS_MALFORMED}").select("file_name", *feed.columns)
 
 

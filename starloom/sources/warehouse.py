@@ -54,7 +54,8 @@ class Snapshot:
         self.spark = spark
         self.version = version
         self._root = root
-        self._state = _Commit(**json.loads(root.read_text(_commit_file(version))) if version else {})
+        recorded = json.loads(root.read_text(_commit_file(version))) if version else {}
+        self._state = _Commit(**recorded)
 
     @property
     def tables(self) -> list[str]:
@@ -144,9 +145,11 @@ class Transaction(Snapshot):
         self._state.folders[table] = [self._write(table, self._fit(table, rows), folders_by)]
 
     def share(self, source: str, target: str, parts: Parts = None) -> None:
-        """Add the rows of `source`, or of some of its parts, to `target` without copying them."""
+        """Add the rows of `source`, or of some of its parts, to `target`: once, without a copy."""
         self.create(target, self._state.schemas[source])
-        self._state.folders[target].extend(self._folders(source, parts))
+        shared = self._folders(source, parts)
+        self._drop(target, shared)
+        self._state.folders[target].extend(shared)
 
     def clear(self, table: str, parts: Parts = None) -> None:
         """Empty a table or some of its parts. Earlier snapshots keep the rows."""
@@ -232,6 +235,27 @@ class Warehouse:
     def has_committed(self, label: str) -> bool:
         return label in self.snapshot().labels
 
+    def unused_folders(self, keep: Collection[str] = ()) -> list[str]:
+        """The data folders that neither the latest state nor the labels in `keep` refer to.
+
+        They hold replaced rows and stopped attempts. Once older readers have finished, whoever
+        runs the storage can expire them. The folders of a write in progress are not listed.
+        """
+        latest = self.snapshot()
+        used = {
+            folder.partition("/part=")[0]
+            for snapshot in (latest, *map(self.snapshot, keep))
+            for table in snapshot.tables
+            for folder in snapshot.locations(table)
+        }
+        written = (
+            f"{self.path}/{table}/{name}"
+            for table in filter(self._root.exists, latest.tables)
+            for name in self._root.names_in(table)
+            if int(name.partition("-")[0]) <= latest.version
+        )
+        return [folder for folder in written if folder not in used]
+
     def _latest_version(self) -> int:
         """Versions are consecutive, so a few probes find the last without listing them all."""
         present, absent = 0, 1

@@ -1,6 +1,7 @@
 """The recurring load: feed files go into staging, or on into the star, as they land.
 
-Both feeds share one stream, because both write to the same dimensions.
+Both feeds share one stream, because both write to the same dimensions. Where files are many and
+small, await the stream within `expecting_small_files`.
 """
 
 from collections.abc import Callable

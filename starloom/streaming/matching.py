@@ -22,6 +22,8 @@ EARLIEST = "INTERVAL 30 DAYS"
 LATEST = "INTERVAL 180 DAYS"
 
 _KEY_SCHEMA = "token_customer string, currency_code string, payment_date bigint, amount double"
+_PAIR_SCHEMA = f"chargebacks_id bigint, payment_id bigint, {_KEY_SCHEMA}"
+_SEEN_SCHEMA = f"id bigint, {_KEY_SCHEMA}, arrived_at timestamp_ntz"
 _MONTH = "payment_date div 10000 * 12 + payment_date div 100 % 100"
 _SEEN = {feed: ShardedTable(f"seen_{feed.name}", _MONTH) for feed in FEEDS}
 
@@ -59,8 +61,7 @@ def keep_candidate_pairs(
         ]
         tx.append(PAIRS, union_all(pairs))
 
-    seen = {table.name: f"id bigint, {_KEY_SCHEMA}, arrived_at timestamp_ntz" for table in _SEEN.values()}
-    warehouse.create({**seen, PAIRS: f"chargebacks_id bigint, payment_id bigint, {_KEY_SCHEMA}"})
+    warehouse.create({PAIRS: _PAIR_SCHEMA} | {table.name: _SEEN_SCHEMA for table in _SEEN.values()})
     return start_transactions(both, warehouse, PAIRS, store, every)
 
 

@@ -3,9 +3,10 @@
 Each function returns the table that the stream has stored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom.maintenance.current import current_chargebacks
 from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS
@@ -13,6 +14,7 @@ from starloom.operators.frames import union_all
 from starloom.plans.load import LoadOptions
 from starloom.runtime import scratch_path
 from starloom.sources.dataset import Dataset
+from starloom.sources.landing import expecting_small_files
 from starloom.sources.warehouse import Warehouse
 from starloom.star import KEY_COLUMNS, Star
 from starloom.streaming import files, matching, monitors, tables
@@ -20,9 +22,8 @@ from starloom.streaming import files, matching, monitors, tables
 
 def stream_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feed files as they land, across a stop and a restart; return staging."""
-    warehouse = Warehouse.temporary(spark)
-    for landing_path in _two_deliveries(Dataset(spark, data_dir)):
-        files.ingest_files(landing_path, warehouse, every=None).awaitTermination()
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    _deliver_in_halves(data, lambda path: files.ingest_files(path, warehouse, every=None))
     shown = ["payment_date", "token_customer", "amount"]
     return union_all(
         warehouse.read(feed.staging).selectExpr(
@@ -36,8 +37,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed files as they land, across a stop and a restart; return the decoded facts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     options = LoadOptions(data.known_codes())
-    for landing_path in _two_deliveries(data):
-        files.load_files(landing_path, warehouse, options, every=None).awaitTermination()
+    _deliver_in_halves(data, lambda path: files.load_files(path, warehouse, options, every=None))
     facts = Star(warehouse.snapshot().read).both_facts(decoded=True)
     return facts.select("feed", "fact_id", "source_id", *KEY_COLUMNS, "token_customer", "amount")
 
@@ -66,14 +66,16 @@ def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_chargeback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each chargeback, and how often it was sent."""
-    updates, warehouse = Dataset(spark, data_dir).stream(CHARGEBACKS.name), Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
+    updates = Dataset(spark, data_dir).stream(CHARGEBACKS.name)
     tables.keep_current_chargebacks(updates, warehouse, every=None).awaitTermination()
     return current_chargebacks(warehouse.snapshot())
 
 
 def stream_fraud_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with repeated fraud chargebacks, and when each was listed."""
-    updates, warehouse = Dataset(spark, data_dir).stream(CHARGEBACKS.name), Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
+    updates = Dataset(spark, data_dir).stream(CHARGEBACKS.name)
     tables.keep_fraud_watchlist(updates, warehouse, every=None).awaitTermination()
     return warehouse.read(tables.WATCHLIST)
 
@@ -86,10 +88,11 @@ def stream_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(matching.PAIRS)
 
 
-def _two_deliveries(data: Dataset) -> Iterator[str]:
-    """Restore the archive into one landing folder, half at a time; yield its path after each."""
+def _deliver_in_halves(data: Dataset, start: Callable[[str], StreamingQuery]) -> None:
+    """Restore the archive into a landing folder, half at a time, and run a stream after each."""
     archive, landing_path = data.archive(), scratch_path(data.spark, "landing")
     (middle,) = archive.feed_files().selectExpr("nvl(percentile_approx(file_id, 0.5), 0)").first()
     for half in (f"file_id <= {middle}", f"file_id > {middle}"):
         archive.where(half).restore(landing_path)
-        yield landing_path
+        with expecting_small_files(data.spark):
+            start(landing_path).awaitTermination()

@@ -32,7 +32,7 @@ def drop_resent_payments(
         shards = DISTINCT_PAYMENTS.shards_of(batch)
         known = tx.read(DISTINCT_PAYMENTS.name, shards).withColumn("known", F.lit(True))
         rows = union_all([known, batch]).groupBy(*PAYMENTS.columns).agg(F.count("known").alias("n"))
-        DISTINCT_PAYMENTS.append(tx, rows.where("n = 0"), shards)
+        DISTINCT_PAYMENTS.append_aggregate(tx, rows.where("n = 0"), shards)
 
     warehouse.create({DISTINCT_PAYMENTS.name: PAYMENTS.schema})
     fields = payments.select(*PAYMENTS.columns)

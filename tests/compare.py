@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -41,8 +42,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
             assert got == {name: _tolerant(name, value) for name, value in wanted.items()}
 
 
-def assert_matches_sql(name: str, result: DataFrame, data_dir: Path | str) -> None:
-    actual = result.toArrow()
+def assert_matches_sql(name: str, result: DataFrame | pa.Table, data_dir: Path | str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = connect(data_dir).sql(statements()[name]).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual_rows, expected_rows = actual.to_pylist(), expected.to_pylist()

@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from starloom.operators import clipping, joins, skew
 from starloom.runtime import open_session
 from starloom.sources.warehouse import Warehouse
+from tests.conditions import large_data_routes, session_settings
 from tests.odd_data import OddTables, write_folder
 
 
@@ -52,31 +53,14 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(session_settings(spark, values))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, settings):
-    """Send small data down the routes for large data: no broadcasts, and busy keys split."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTIONS", (1.0, 1.0))
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(skew, "SLICES_PER_PARTITION", 16)
-    monkeypatch.setattr(clipping, "TASK_VALUES", 6)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def as_if_large(spark):
+    with large_data_routes(spark):
+        yield
 
 
 @pytest.fixture

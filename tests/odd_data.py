@@ -34,7 +34,7 @@ ODD_AMOUNTS = [None, 0.0, -5.25, 1.005, -0.125, 2.675, 1e-9, 9.9e15, 1e16, 1e300
 NON_FINITE = [float("nan"), float("inf"), float("-inf")]
 ODD_IDS = [None, None, 0, -3, 63, 64, 2**20, 2**42 + 1, 2**62, -(2**61)]
 ODD_NUMBERS = ["12,50", "20231011.0", " 7 ", "+7", "1e3", ".5", "5.", "1e999", "1d", "٣", "9" * 19]
-ODD_NAMES = ["_a.csv", ".b.csv", "c d+%41.csv", "ñ[1]*.csv", "../e.csv", "f=g:h.csv", "i.CSV", "j.txt"]
+ODD_NAMES = ["_a.csv", ".b.csv", "c d+%41.csv", "ñ[1]*.csv", "../e.csv", "f=g:h.csv", "i.CSV"]
 
 
 def write_table(path: Path, table: str, rows: list[tuple]) -> None:
@@ -110,8 +110,8 @@ class OddTables:
         rows = [draw() for _ in range(count)]
         rows += self.random.choices(rows[:20], k=count // 4)
         days, seconds = [-30, -1, 0, 0, 0, 90, 150, 180], [-1e-6, 0, 0, 1, 2, 899, 900, 3600, 7300]
-        choice = self.random.choice
-        return [(*row, datetime(2023, 1, 1) + timedelta(choice(days), choice(seconds))) for row in rows]
+        start, choice = datetime(2023, 1, 1), self.random.choice
+        return [(*row, start + timedelta(choice(days), choice(seconds))) for row in rows]
 
     def line(self, draw) -> str:
         def text(value) -> str:
@@ -140,10 +140,10 @@ class OddTables:
             ("refunds", "unknown.csv", large),
             ("payments", "blank.csv", ["", "  "]),
         ]
-        start = datetime(2023, 11, 1, 23)
+        start, minutes = datetime(2023, 11, 1, 23), [0, 1, 15, 100]
         return {
             "feed_files": [
-                (i - 2, folder, name, start + timedelta(minutes=self.random.choice([0, 1, 15, 100])))
+                (i - 2, folder, name, start + timedelta(minutes=self.random.choice(minutes)))
                 for i, (folder, name, _) in enumerate(files)
             ],
             "feed_lines": [
@@ -163,14 +163,14 @@ class OddTables:
         ids = self.random.sample(range(1, 90), len(days))
         common, stray = ids[:3] + ids[28:32], [None, 999]
 
-        def day_key(choices: list[int] = ids[:-2]) -> int | None:
+        def day(choices: list[int] = ids[:-2]) -> int | None:
             return self.pick(common, choices + stray, 0.5)
 
-        def code_key() -> int | None:
+        def code() -> int | None:
             return self.pick([1, 1, 1, 20], [2, 3, 21, 22, 23, *stray], 0.25)
 
         def codes(kind: str) -> list[tuple]:
-            known = [(i, code) for code, i in KNOWN_CODES[kind].items()]
+            known = [(i, text) for text, i in KNOWN_CODES[kind].items()]
             return [*known, (20, known[0][1]), (21, None), (22, None), (23, "brl")]
 
         def token() -> str | None:
@@ -180,16 +180,16 @@ class OddTables:
             return self.pick(["1", "1", "0"], ODD_FLAGS[1:])
 
         return {
-            "wh_tiempo_dim": [(i, day, None, None, None) for i, day in zip(ids, days, strict=True)],
+            "wh_tiempo_dim": [(i, d, None, None, None) for i, d in zip(ids, days, strict=True)],
             "wh_divisa_dim": codes("currency"),
             "wh_gateway_dim": codes("gateway"),
             "wh_metodopago_dim": codes("method"),
             "wh_fact_payments": [
-                (i, code_key(), code_key(), code_key(), day_key(), token(), flag(), "0", self.amount())
+                (i, code(), code(), code(), day(), token(), flag(), "0", self.amount())
                 for i in self.random.sample(range(1, 5000), 900)
             ],
             "wh_fact_chargebacks": [
-                (i, day_key(), day_key(ids), day_key(ids), code_key(), token(), self.amount(), flag())
+                (i, day(), day(ids), day(ids), code(), token(), self.amount(), flag())
                 for i in self.random.sample(range(1, 5000), 400)
             ],
         }

@@ -92,7 +92,8 @@ def test_dates_agree_with_the_calendar(spark):
             return None
 
     years = [-2020, 0, 999, 1000, 1582, 1900, 2000, 2023, 2024, 9999, 10000]
-    numbers = [year * 10000 + rest for year in years for rest in range(1400)] + [2**63 - 1, -(2**63)]
+    numbers = [year * 10000 + rest for year in years for rest in range(1400)]
+    numbers += [2**63 - 1, -(2**63)]
     read = local_frame(spark, [(n,) for n in numbers], "n bigint").select("n", as_date("n"))
     assert dict(read.collect()) == {number: spelled(number) for number in numbers}
 
@@ -127,8 +128,8 @@ def test_records_are_joined_wherever_a_file_is_cut(spark, landing, tmp_path, set
     draw = random.Random(3)
 
     def text() -> str:
-        pieces = draw.choices(["a", "\n", "\n", '""', ";", " ", PAYMENT_LINES[0]], k=draw.randrange(9))
-        return '"' + "".join(pieces) + '"'
+        pieces = ["a", "\n", "\n", '""', ";", " ", PAYMENT_LINES[0]]
+        return '"' + "".join(draw.choices(pieces, k=draw.randrange(9))) + '"'
 
     content = "\n".join(f'{i};BRL;{text()};ca"sh;20230101;{text()};1;0;2.5\n' for i in range(120))
     lines = [*content.split("\n"), '999;BRL;"never closed', *PAYMENT_LINES]
@@ -144,7 +145,8 @@ def test_records_are_joined_wherever_a_file_is_cut(spark, landing, tmp_path, set
         Dataset(spark, folder).archive().restore(str(landing), volume_lines=7)
     land(landing, "payments/b.csv", PAYMENT_LINES)
 
-    expected = payment_records("a.csv", content) + payment_records("b.csv", "\n".join(PAYMENT_LINES))
+    expected = payment_records("a.csv", content)
+    expected += payment_records("b.csv", "\n".join(PAYMENT_LINES))
     assert expected.total() == 124
     assert bag(read_multiline(FeedFolder(spark, str(landing / "payments")), PAYMENTS)) == expected
 

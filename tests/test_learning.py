@@ -55,7 +55,8 @@ def test_disputed_payments_get_higher_risk_scores(spark, data_dir):
     labels = """SELECT payment_id, (count(chargebacks_id) > 0)::INT
         FROM paid LEFT JOIN disputed USING (token_customer, amount, currency_code, payment_date)
         WHERE (payment_date < '2022-01-01') IS NOT TRUE GROUP BY payment_id"""
-    assert sorted(zip(scored.payment_id, scored.label, strict=True)) == sorted(exact(data_dir, labels))
+    found = zip(scored.payment_id, scored.label, strict=True)
+    assert sorted(found) == sorted(exact(data_dir, labels))
     assert scored.risk_score.between(0, 1).all()
     assert area_under_curve(scored, "risk_score") >= 0.77
 
@@ -79,7 +80,8 @@ def test_segments_are_compact(spark, data_dir):
 
 def test_the_forecast_beats_a_flat_baseline(spark, data_dir):
     days = queries.daily_volume_forecast(spark, data_dir).toPandas()
-    counts = """SELECT currency_code, count(*) FILTER (payment_date - DATE '2022-06-03' IN range(28)),
+    counts = """SELECT currency_code,
+            count(*) FILTER (payment_date - DATE '2022-06-03' IN range(28)),
             count(*) FILTER (DATE '2022-06-02' - payment_date IN range(28)) / 28
         FROM paid WHERE currency_code IS NOT NULL
         GROUP BY currency_code HAVING min(payment_date) < '2022-06-03'"""

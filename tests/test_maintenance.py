@@ -1,6 +1,7 @@
 """What merges and repairs store besides their result, and that repeating them changes nothing."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -40,7 +41,8 @@ def repair_twice(data, warehouse, repair) -> Star:
 
 
 def test_merged_members_are_unique_and_facts_decode_as_before(data, warehouse):
-    star = repair_twice(data, warehouse, lambda tx, s: repairs.merge_duplicate_members(tx, s, DIMENSIONS))
+    merge_all = partial(repairs.merge_duplicate_members, dimensions=DIMENSIONS)
+    star = repair_twice(data, warehouse, merge_all)
     for dimension in DIMENSIONS:
         assert set(bag(star.dimension(dimension), dimension.member).values()) == {1}
     for feed in FEEDS:
@@ -60,7 +62,7 @@ def test_a_backfill_changes_only_the_two_late_dates(data, warehouse):
     star = repair_twice(data, warehouse, lambda tx, s: repairs.backfill_dates(tx, s, staged))
     others = [c for c in CHARGEBACKS.columns if c not in ("notification_date", "debit_date")]
     before = data.star()
-    assert as_text(star.chargebacks().select(*others)) == as_text(before.chargebacks().select(*others))
+    assert as_text(star.chargebacks()[others]) == as_text(before.chargebacks()[others])
     old, new = (bag(s.table("tiempo_dim"), "id_tiempo", "fecha") for s in (before, star))
     assert old < new
     assert [day for _, day in new - old] == [date(2030, 1, 1)]

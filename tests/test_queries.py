@@ -1,35 +1,51 @@
-"""Every query that has a plain SQL statement returns what that statement returns."""
+"""Every query that has a plain SQL statement returns what that statement returns.
+
+The queries of one case are started a few at a time, since each alone leaves most cores idle.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from starloom.catalog import all_queries
 from starloom.plain_sql import statements
 from tests.compare import assert_matches_sql
+from tests.conditions import large_data_routes, session_settings
 
 QUERIES = all_queries()
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
-@pytest.mark.parametrize("name", statements())
-def test_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(name, QUERIES[name](spark, data_dir), data_dir)
+@pytest.fixture(scope="class", params=["sample", "odd", "odd_as_if_large", "empty"])
+def case(request, spark, data_root, odd_dir, empty_dir):
+    """A data folder, and the pending result of each selected query on it."""
+    data_dir = {"sample": str(data_root / "sf0.01"), "empty": empty_dir}.get(request.param, odd_dir)
+    selected = [i.callspec.params for i in request.session.items if "case" in i.fixturenames]
+    names = [params["name"] for params in selected if params["case"] == request.param]
 
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", statements())
-def test_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(name, QUERIES[name](spark, odd_dir), odd_dir)
+    with ExitStack() as stack:
+        if request.param == "odd_as_if_large":
+            stack.enter_context(large_data_routes(spark))
+            stack.enter_context(session_settings(spark, UNUSUAL_SESSION))
+        pool = ThreadPoolExecutor(4)
+        stack.callback(pool.shutdown, cancel_futures=True)
+        yield data_dir, {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", statements())
-def test_odd_rows_on_the_routes_for_large_data(spark, odd_dir, as_if_large, settings, name):
-    settings({"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(name, QUERIES[name](spark, odd_dir), odd_dir)
+class TestAgainstPlainSql:
+    @pytest.mark.parametrize("name", statements())
+    def test_result(self, case, name):
+        data_dir, results = case
+        assert_matches_sql(name, results[name].result(), data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in statements():
-        assert_matches_sql(name, result, empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - statements().keys()))
+def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).isEmpty()

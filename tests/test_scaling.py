@@ -1,5 +1,6 @@
 """The shape of the plans: what is shuffled or broadcast, and how evenly skewed rows spread."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,9 +79,11 @@ def test_versions_do_not_gather_a_busy_key(skewed, fixed_partitions):
     assert versions.where("version <> IF(key = 0, id div 2 + 1, 1)").isEmpty()
 
 
-def test_a_run_of_identical_rows_is_numbered_by_many_tasks(skewed, fixed_partitions):
+def test_a_run_of_identical_rows_is_sorted_by_many_tasks(skewed, fixed_partitions):
     numbered = number_in_order(skewed.select("key"), ["key"], "number", after=10)
-    assert_even(numbered.rows)
+    rows_per_task = [pq.read_metadata(file).num_rows for file in numbered.rows.inputFiles()]
+    assert sum(rows_per_task) == ROWS
+    assert max(rows_per_task) <= ROWS / 5
     ordered = numbered.rows.toPandas().sort_values("number")
     assert list(ordered.number) == list(range(11, numbered.last + 1))
     assert ordered.key.is_monotonic_increasing

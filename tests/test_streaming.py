@@ -2,7 +2,6 @@
 
 import os
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,23 +56,26 @@ def run_until_it_fails(start, committed: bool) -> None:
             commit(tx)
         raise OSError("the job is lost")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Transaction, "commit", lose_job)
-        start().awaitTermination()
+        with pytest.raises(StreamingQueryException, match="lost"):
+            start().awaitTermination()
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_stops(spark, odd_tables, odd_dir, tmp_path, warehouse, name):
     start_stream, read = STREAMS[name]
     source = Dataset(spark, str(tmp_path))
-    shuffled = {f: random.Random(5).sample(odd_tables[f.name], len(odd_tables[f.name])) for f in FEEDS}
+    draw = random.Random(5)
+    shuffled = {feed: sorted(odd_tables[feed.name], key=lambda _: draw.random()) for feed in FEEDS}
 
     def start():
         return start_stream({feed: source.stream(feed.name) for feed in FEEDS}, warehouse)
 
     for batch, stop_after_commit in enumerate([None, True, False]):
         for feed, rows in shuffled.items():
-            write_table(tmp_path / f"{feed.name}.parquet/{batch}.parquet", feed.name, rows[batch::3])
+            path = tmp_path / f"{feed.name}.parquet/{batch}.parquet"
+            write_table(path, feed.name, rows[batch::3])
         if stop_after_commit is not None:
             run_until_it_fails(start, stop_after_commit)
         start().awaitTermination()
@@ -81,7 +83,8 @@ def test_shuffled_batches_and_stops(spark, odd_tables, odd_dir, tmp_path, wareho
     assert_matches_sql(name, read(warehouse.snapshot()), odd_dir)
     if name == "stream_chargeback_upsert":
         without_id = sum(row[0] is None for row in shuffled[CHARGEBACKS])
-        assert bag(warehouse.read("rejected_chargebacks"), "reason") == {("missing_id",): without_id}
+        reasons = bag(warehouse.read("rejected_chargebacks"), "reason")
+        assert reasons == {("missing_id",): without_id}
 
 
 def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, odd_dir, warehouse):
@@ -129,4 +132,4 @@ def test_a_running_stream_takes_old_files_and_clears_them(landing, warehouse, tm
         stream.stop()
 
     assert bag(warehouse.read("stg_payments"), "file_name") == {("new.csv",): 4, ("old.csv",): 2}
-    assert [p.relative_to(landing) for p in landing.rglob("*.csv")] == [Path("payments/sub/ignored.csv")]
+    assert list(landing.rglob("*.csv")) == [landing / "payments/sub/ignored.csv"]

@@ -45,6 +45,19 @@ def test_a_labelled_snapshot_outlives_later_changes(spark, warehouse):
         warehouse.transaction("start")
 
 
+def test_replaced_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
+    abandoned = warehouse.transaction()
+    abandoned.append("a", spark.range(1))
+    with warehouse.transaction("start") as first:
+        first.append("a", spark.range(2), part=F.col("id"))
+    with warehouse.transaction() as second:
+        second.replace("a", spark.range(3))
+    warehouse.transaction().append("a", spark.range(4))
+
+    assert warehouse.unused_folders(keep=["start"]) == abandoned.locations("a")
+    assert len(warehouse.unused_folders()) == 2
+
+
 def test_the_latest_version_is_found(warehouse):
     for version in range(1, 19):
         with warehouse.transaction() as tx:
