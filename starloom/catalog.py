@@ -40,6 +40,7 @@ STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         screening.normal_amounts,
         estimates.active_customers,
         estimates.amount_quantiles,
+        constraints.control_totals,
         constraints.orphan_keys,
         constraints.repeated_members,
         constraints.fixed_id_status,

@@ -57,7 +57,7 @@ typed_rows AS NOT MATERIALIZED (
     FROM checked_lines WHERE malformed IS NULL AND feed = 'chargebacks'
 ),
 -- Those rows with their dates, rounded amount, fixed code ids and first fault.
-judged_dates AS NOT MATERIALIZED (
+dated_rows AS NOT MATERIALIZED (
     SELECT *,
         CASE WHEN payment_date BETWEEN 10000101 AND 99991231
             THEN try_strptime(payment_date::VARCHAR, '%Y%m%d')::DATE END AS paid_on,
@@ -69,7 +69,7 @@ judged_dates AS NOT MATERIALIZED (
         if(abs(amount) < 1e16, amount, 0)::VARCHAR::DECIMAL(28, 2) AS money
     FROM typed_rows
 ),
-judged AS NOT MATERIALIZED (
+checked AS NOT MATERIALIZED (
     SELECT r.*, c.code_id AS currency_id, g.code_id AS gateway_id, m.code_id AS method_id,
         CASE
             WHEN paid_on IS NULL
@@ -81,13 +81,13 @@ judged AS NOT MATERIALIZED (
                 OR length(rtrim(is_credit, ' ')) > 1 OR length(rtrim(is_debit, ' ')) > 1
                 OR length(rtrim(is_fraud, ' ')) > 1 THEN 'too_long'
         END AS fault
-    FROM judged_dates r
+    FROM dated_rows r
     LEFT JOIN known_codes c ON c.kind = 'currency' AND c.code = r.currency_code
     LEFT JOIN known_codes g ON g.kind = 'gateway' AND g.code = r.gateway_code
     LEFT JOIN known_codes m ON m.kind = 'method' AND m.code = r.payment_method
 ),
-staged AS NOT MATERIALIZED (SELECT * FROM judged WHERE origin = 'staged'),
-landed AS NOT MATERIALIZED (SELECT * FROM judged WHERE origin = 'landed'),
+staged AS NOT MATERIALIZED (SELECT * FROM checked WHERE origin = 'staged'),
+landed AS NOT MATERIALIZED (SELECT * FROM checked WHERE origin = 'landed'),
 loadable AS (SELECT * FROM staged WHERE fault IS NULL),
 -- The dimension members that the loadable staged rows mention.
 batch_dates AS (

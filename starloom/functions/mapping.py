@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.model import Field, KnownCodes
 
 
-def mapped(column: str, values: Mapping[str, float], value_type: str) -> Column:
+def mapped(column: str, values: Mapping[str, float | str], value_type: str) -> Column:
     """The value listed for exactly this text, or null."""
     table = F.from_json(F.lit(json.dumps(dict(values))), f"map<string,{value_type}>")
     return F.try_element_at(table, column)

@@ -56,10 +56,10 @@ def _daily_counts(star: Star, start: str, days: int) -> DataFrame:
     """Every day through the forecast period, for the currencies that were in use before it."""
     first, last = f"least(since, date_sub({start}, {LEVEL_DAYS}))", f"date_add({start}, {days - 1})"
     return (
-        star.dated_payments("currency_code")
+        star.daily_payments("currency_code")
         .where("currency_code IS NOT NULL")
         .groupBy("currency_code", "payment_date")
-        .count()
+        .agg(F.expr("sum(row_count) AS count"))
         .groupBy("currency_code")
         .agg(
             F.expr("min(payment_date) AS since"),

@@ -37,8 +37,8 @@ def upsert(tx: Transaction, feed: Feed, rows: DataFrame, check_values: bool = Tr
     if check_values:
         missing = F.expr(" OR ".join(f"{column} IS NULL" for column in feed.not_null))
         reason = reason.when(missing, "missing_value").when(has_long_text(feed), "too_long")
-    judged = rows.select(*feed.columns, "arrived_at", reason.alias("reason"))
-    accepted = judged.where("reason IS NULL").drop("reason").withColumn("times_sent", F.expr("1L"))
+    checked = rows.select(*feed.columns, "arrived_at", reason.alias("reason"))
+    accepted = checked.where("reason IS NULL").drop("reason").withColumn("times_sent", F.expr("1L"))
 
     def latest(versions: DataFrame) -> DataFrame:
         winner = F.max(F.struct("arrived_at", *feed.columns[1:])).alias("winner")
@@ -47,7 +47,7 @@ def upsert(tx: Transaction, feed: Feed, rows: DataFrame, check_values: bool = Tr
 
     side_by_side(
         tx.spark,
-        lambda: tx.append(f"rejected_{feed.name}", judged.where("reason IS NOT NULL")),
+        lambda: tx.append(f"rejected_{feed.name}", checked.where("reason IS NOT NULL")),
         lambda: ShardedTable(feed.name, by_id_range(feed.id)).merge(tx, accepted, latest),
     )
 

@@ -1,8 +1,8 @@
-"""The integers that are absent from a column."""
+"""Sets of integer ids, shuffled as 64-bit words and not one by one: their size and their gaps."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
@@ -13,13 +13,23 @@ from starloom.runtime import materialize
 _BLOCKS = ("shiftright(low, 20)", "shiftright(low, 42)", "low IS NULL")
 
 
+def id_words(rows: DataFrame, groups: Sequence[str], column: str, *others: Column) -> DataFrame:
+    """Per group and run of 64 ids from `base`: which are present as `bits`, and other aggregates.
+
+    Null ids form one more row, without bits. The distinct ids number `sum(bit_count(bits))`.
+    """
+    return rows.groupBy(*groups, F.expr(f"{column} & -64 AS base")).agg(
+        F.expr(f"nvl(bit_or(shiftleft(1L, int({column} & 63))), 0) AS bits"), *others
+    )
+
+
 def missing_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    """Per group, `gap_start` and `gap_end` of each run of absent values between present ones.
+    """Per group, `gap_start` and `gap_end` of each run of absent ids between present ones.
 
     Gaps are found within small blocks of the number range, then between the extents of those
-    blocks, so no window grows with the data, whether the values are dense or scattered.
+    blocks, so no window grows with the data, whether the ids are dense or scattered.
     """
-    spans = materialize(_runs(rows, groups, column))
+    spans = materialize(_runs(id_words(rows, groups, column).repartition(task_count(rows)), groups))
     gaps = []
     for block in map(F.expr, _BLOCKS):
         following = F.lead("low").over(Window.partitionBy(*groups, block).orderBy("low"))
@@ -30,8 +40,8 @@ def missing_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> DataF
     return union_all(gaps).selectExpr(*groups, "high + 1 AS gap_start", "following - 1 AS gap_end")
 
 
-def _runs(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
-    """Runs of present values, `low` to `high`. Values are shuffled as 64-bit sets, not singly."""
+def _runs(words: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The runs of present ids within each word, from `low` to `high`."""
 
     def positions(edges: str, when_full: int) -> str:
         search = f"filter(sequence(0, 63), bit -> getbit({edges}, bit) = 1)"
@@ -39,11 +49,5 @@ def _runs(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
 
     starts = positions("bits & ~shiftleft(bits, 1)", 0)
     ends = positions("bits & ~shiftrightunsigned(bits, 1)", 63)
-    return (
-        rows.where(f"{column} IS NOT NULL")
-        .groupBy(*groups, F.expr(f"{column} & -64 AS base"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits"))
-        .repartition(task_count(rows))
-        .selectExpr(*groups, "base", f"inline(arrays_zip({starts}, {ends})) AS (first, last)")
-        .selectExpr(*groups, "base + first AS low", "base + last AS high")
-    )
+    runs = words.selectExpr("*", f"inline(arrays_zip({starts}, {ends})) AS (first, last)")
+    return runs.selectExpr(*groups, "base + first AS low", "base + last AS high")

@@ -146,7 +146,8 @@ def _extended(table: DataFrame, unseen: DataFrame, dimension: Dimension) -> Data
     both = union_all([table.selectExpr("*", f"'{dimension.name}' AS dimension"), added])
     if is_broadcastable(both):
         highest = f"nvl(max({key}) OVER (PARTITION BY dimension), 0)"
-        place = f"row_number() OVER (PARTITION BY {key} IS NULL ORDER BY {member} NULLS LAST)"
+        unseen_first = f"ORDER BY {key} NULLS FIRST, {member} NULLS LAST"
+        place = f"row_number() OVER (PARTITION BY dimension {unseen_first})"
         return both.coalesce(1).selectExpr(f"nvl({key}, {highest} + {place}) AS {key}", member)
     numbered = number_in_order(added, [F.asc_nulls_last(member)], key, highest_id(table, key))
     return table.union(numbered.rows.select(key, member))

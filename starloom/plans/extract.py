@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.rules import IS_MALFORMED
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import union_all
-from starloom.plans.staging import create_staging_tables, stage_judged
+from starloom.plans.staging import create_staging_tables, stage_checked
 from starloom.runtime import for_each
 from starloom.sources.landing import Delivery, FeedFolder, expecting_small_files
 from starloom.sources.records import line_counts, parse_lines
@@ -63,7 +63,7 @@ def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> No
         rows = parse_lines(deliveries[feed].lines, feed)
         lean = rows.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
         origin = [f"'{feed.name}' AS feed", "file_name", "stored_name"]
-        verdicts = stage_judged(tx, feed, lean).selectExpr(*origin, f"{IS_MALFORMED} AS malformed")
+        verdicts = stage_checked(tx, feed, lean).selectExpr(*origin, f"{IS_MALFORMED} AS malformed")
         return union_all([verdicts, deliveries[feed].files.selectExpr(*origin)])
 
     if deliveries:

@@ -10,21 +10,19 @@ from starloom.plans.dimensions import look_up_keys, with_dates
 from starloom.sources.warehouse import Transaction
 
 
-def take_fact_ids(tx: Transaction, feed: Feed, loadable: DataFrame) -> DataFrame:
-    """Give loadable rows, as read from staging, the fact's next ids as `fact_id`.
+def last_fact_id(tx: Transaction, feed: Feed) -> int:
+    """The highest id that the fact has ever had. It is looked up once and then kept in commits."""
+    if tx.counter(_id_counter(feed)) is None:
+        stored = highest_id(tx.read(feed.fact), feed.id) if tx.locations(feed.fact) else 0
+        tx.set_counter(_id_counter(feed), stored)
+    return tx.counter(_id_counter(feed))
 
-    The highest id is committed with the rows, so only an imported fact is ever searched for it.
-    """
-    last_id = tx.counter(id_counter(feed))
-    if last_id is None:
-        last_id = highest_id(tx.read(feed.fact), feed.id) if tx.locations(feed.fact) else 0
-    numbered = number_stored_rows(loadable, "fact_id", after=last_id)
-    tx.set_counter(id_counter(feed), numbered.last)
-    return numbered.rows
 
-
-def id_counter(feed: Feed) -> str:
-    return f"last_id:{feed.fact}"
+def take_fact_ids(tx: Transaction, feed: Feed, loadable: DataFrame) -> DataFrame:
+    """Give loadable rows, as read from staging, the fact's next ids as `fact_id`."""
+    numbered = number_stored_rows(loadable, "fact_id", after=last_fact_id(tx, feed))
+    tx.set_counter(_id_counter(feed), numbered.last)
+    return numbered.rows
 
 
 def append_facts(
@@ -52,3 +50,7 @@ def ordered_fact_ids(rows: DataFrame, feed: Feed, fact: DataFrame) -> DataFrame:
     """
     order = [F.asc_nulls_last("payment_date"), F.asc_nulls_last(feed.id)]
     return number_in_order(rows, order, "fact_id", after=highest_id(fact, feed.id)).rows
+
+
+def _id_counter(feed: Feed) -> str:
+    return f"last_id:{feed.fact}"

@@ -3,9 +3,9 @@
 from dataclasses import dataclass, field
 from functools import partial
 
-from starloom.model import KNOWN_CODES, STAR_SCHEMAS, KnownCodes
+from starloom.model import FEEDS, KNOWN_CODES, STAR_SCHEMAS, KnownCodes
 from starloom.plans.dimensions import extend_dimensions
-from starloom.plans.facts import append_facts, take_fact_ids
+from starloom.plans.facts import append_facts, last_fact_id, take_fact_ids
 from starloom.plans.staging import (
     claim_pending,
     has_pending,
@@ -95,3 +95,4 @@ def import_star(tx: Transaction, star: Star, *tables: str) -> None:
     if any(tx.locations(name) for name in names):
         raise ValueError("A star can be imported only into empty tables, or ids would clash.")
     for_each(tx.spark, lambda name: tx.replace(name, star.table(name)), names)
+    for_each(tx.spark, partial(last_fact_id, tx), [feed for feed in FEEDS if feed.fact in names])

@@ -14,7 +14,6 @@ from starloom.model import (
     CHARGEBACKS,
     CODE_DIMENSIONS,
     CURRENCY,
-    DIMENSIONS,
     FEEDS,
     GATEWAY,
     METHOD,
@@ -44,6 +43,7 @@ from starloom.plans.staging import (
     stage_rows,
 )
 from starloom.plans.transform import create_tables, transform
+from starloom.quality.constraints import control_totals
 from starloom.runtime import local_frame, scratch_path, side_by_side
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
 from starloom.sources.warehouse import Warehouse
@@ -114,18 +114,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and verify all six star tables from the staged rows; return their control totals."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     build_star(warehouse, data.staged(), LoadOptions(data.known_codes(), verify=True))
-    stored = warehouse.snapshot()
-    measures = {d.name: (d.key, F.lit(None).cast(MONEY)) for d in DIMENSIONS}
-    measures |= {feed.fact: (feed.id, total_amount()) for feed in FEEDS}
-    return union_all(
-        stored.read(table).agg(
-            F.expr(f"'{table}' AS table_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(DISTINCT {key}) AS distinct_ids"),
-            total.alias("total_amount"),
-        )
-        for table, (key, total) in measures.items()
-    )
+    return control_totals(Star(warehouse.snapshot().read))
 
 
 def daily_load_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

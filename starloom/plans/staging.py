@@ -1,6 +1,6 @@
 """Staging tables, where rows wait for the next load, and the quarantine.
 
-Each row is judged once, as it is staged, and stored in the part of the table that matches the
+Each row is checked once, as it is staged, and stored in the part of the table that matches the
 verdict. The load then reads only loadable files, and quarantines the others without a copy.
 """
 
@@ -32,12 +32,12 @@ def stage_rows(tx: Transaction, rows: Mapping[Feed, DataFrame]) -> None:
     create_staging_tables(tx)
 
     def stage(feed: Feed) -> None:
-        stage_judged(tx, feed, rows[feed].withColumn("reason", first_fault(feed)))
+        stage_checked(tx, feed, rows[feed].withColumn("reason", first_fault(feed)))
 
     for_each(tx.spark, stage, rows)
 
 
-def stage_judged(tx: Transaction, feed: Feed, rows: DataFrame) -> DataFrame:
+def stage_checked(tx: Transaction, feed: Feed, rows: DataFrame) -> DataFrame:
     """In one pass, stage rows that have a `reason` column and quarantine the malformed ones.
 
     Returns all the rows as they were stored.

@@ -2,7 +2,7 @@
 
 from starloom.functions.dates import default_open_date
 from starloom.model import FEEDS, STAR_SCHEMAS
-from starloom.plans.staging import create_staging_tables, stage_judged
+from starloom.plans.staging import create_staging_tables, stage_checked
 from starloom.sources.warehouse import Transaction, Warehouse
 
 
@@ -27,4 +27,4 @@ def default_open_dates(tx: Transaction) -> None:
         if defaults and tx.locations(feed.staging):
             cleaned = tx.read(feed.staging).withColumns(defaults)
             tx.clear(feed.staging)
-            stage_judged(tx, feed, cleaned)
+            stage_checked(tx, feed, cleaned)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import is_real_date
+from starloom.functions.mapping import mapped
+from starloom.functions.money import sum_totals, total_amount
 from starloom.functions.rules import is_impossible_date, text_length
 from starloom.model import (
     CODE_DIMENSIONS,
@@ -13,12 +15,14 @@ from starloom.model import (
     FEEDS,
     KNOWN_CODES,
     NOT_DEBITED,
+    STAR_SCHEMAS,
     Dimension,
     Feed,
     Field,
     KnownCodes,
 )
 from starloom.operators.frames import one_row_each, union_all
+from starloom.operators.idsets import id_words
 from starloom.operators.joins import lookup
 from starloom.operators.repeats import possible_repeats
 from starloom.runtime import local_frame
@@ -176,20 +180,42 @@ def fixed_id_status(star: Star, known_codes: KnownCodes = KNOWN_CODES) -> DataFr
     )
 
 
-def star_violations(star: Star) -> DataFrame:
-    """How many rows break each primary key, required flag and foreign key; empty if none do."""
-    primary_keys = {d.name: d.key for d in DIMENSIONS} | {feed.fact: feed.id for feed in FEEDS}
-    ids = union_all(
-        star.table(table).selectExpr(
-            f"'{table}' AS table_name", f"'{key}' AS column_name", f"{key} AS id"
+def control_totals(star: Star) -> DataFrame:
+    """For each of the six tables its rows, its distinct ids and, for a fact, its total amount."""
+    rows = union_all(
+        star.table(table).selectExpr(f"'{table}' AS table_name", f"{key} AS id", *amount)
+        for table, key, *amount in (
+            *((dimension.name, dimension.key) for dimension in DIMENSIONS),
+            *((feed.fact, feed.id, "amount") for feed in FEEDS),
+        )
+    )
+    words = id_words(
+        rows, ["table_name"], "id", F.expr("count(*) AS count"), total_amount().alias("total")
+    )
+    every_table = local_frame(rows.sparkSession, zip(STAR_SCHEMAS), "table_name string")
+    is_fact = F.col("table_name").isin([feed.fact for feed in FEEDS])
+    return (
+        union_all([words, every_table])
+        .groupBy("table_name")
+        .agg(
+            F.expr("nvl(sum(count), 0) AS row_count"),
+            F.expr("nvl(sum(bit_count(bits)), 0) AS distinct_ids"),
+            F.when(is_fact, sum_totals("total")).alias("total_amount"),
         )
-        for table, key in primary_keys.items()
     )
+
+
+def star_violations(star: Star) -> DataFrame:
+    """How many rows break each primary key, required flag and foreign key; empty if none do.
+
+    A primary key is broken by each row without an id and by all but one of the rows of an id.
+    """
+    primary_keys = {d.name: d.key for d in DIMENSIONS} | {feed.fact: feed.id for feed in FEEDS}
     repeated = (
-        ids.groupBy("table_name", "column_name", "id")
-        .count()
-        .where("count > 1 OR id IS NULL")
-        .selectExpr("table_name", "column_name", "'primary_key' AS rule", "count")
+        control_totals(star)
+        .selectExpr("table_name", "'primary_key' AS rule", "row_count - distinct_ids AS count")
+        .where("count > 0")
+        .withColumn("column_name", mapped("table_name", primary_keys, "string"))
     )
     unflagged = [
         star.fact(feed)

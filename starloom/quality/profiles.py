@@ -10,7 +10,7 @@ from starloom.functions.mapping import fixed_id
 from starloom.model import Feed, Field, KnownCodes
 from starloom.operators.distributions import histogram, quantile
 from starloom.operators.frames import one_row_each, union_all
-from starloom.operators.gaps import missing_ranges
+from starloom.operators.idsets import missing_ranges
 from starloom.runtime import local_frame
 
 Staged = Mapping[Feed, DataFrame]

@@ -8,7 +8,7 @@ WITH ids(table_name, column_name, id) AS (
 ),
 broken AS (
     SELECT table_name, column_name, 'primary_key' AS rule FROM ids
-    QUALIFY id IS NULL OR count(*) OVER (PARTITION BY table_name, id) > 1
+    QUALIFY id IS NULL OR row_number() OVER (PARTITION BY table_name, id) > 1
     UNION ALL
     SELECT 'fact_payments', 'is_credit', 'not_null' FROM wh_fact_payments WHERE is_credit IS NULL
     UNION ALL

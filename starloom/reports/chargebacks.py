@@ -1,11 +1,11 @@
 """Disputes: how often they occur, which payments they concern, and how they develop."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of, months_apart
-from starloom.functions.money import MONEY, sum_totals, total_amount
-from starloom.model import DISPUTE_KEY, NOT_DEBITED_DATE, PAYMENTS
+from starloom.functions.money import MONEY, sum_totals
+from starloom.model import CHARGEBACKS, DISPUTE_KEY, NOT_DEBITED_DATE, PAYMENTS
 from starloom.operators.calendars import every_day
 from starloom.operators.distributions import histogram, quantile
 from starloom.operators.frames import union_all
@@ -18,27 +18,6 @@ _SHARED = ("payment_date", "currency_code")
 _COMPLETE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in DISPUTE_KEY)
 
 
-def both_sides(star: Star) -> DataFrame:
-    """Both facts stacked, with shared dimensions decoded, so one aggregation can compare them."""
-    return union_all(
-        [
-            star.payments(*_SHARED).selectExpr(*DISPUTE_KEY, "true AS is_payment"),
-            star.chargebacks(*_SHARED).selectExpr(*DISPUTE_KEY, "false AS is_payment", "is_fraud"),
-        ]
-    )
-
-
-def side_totals() -> list[Column]:
-    """Aggregates over `both_sides`: the counts and sums of payments and of chargebacks."""
-    return [
-        F.expr("count_if(is_payment) AS payment_count"),
-        F.expr("count_if(NOT is_payment) AS chargeback_count"),
-        F.expr("count_if(is_fraud = '1') AS fraud_count"),
-        total_amount("IF(is_payment, amount, NULL)").alias("paid_amount"),
-        total_amount("IF(is_payment, NULL, amount)").alias("disputed_amount"),
-    ]
-
-
 def with_disputes(star: Star) -> DataFrame:
     """All payments, decoded, with whether any chargeback fits (`disputed`) and any is `fraud`."""
     disputes = (
@@ -52,11 +31,19 @@ def with_disputes(star: Star) -> DataFrame:
 
 def monthly_rates(star: Star) -> DataFrame:
     """Chargebacks and frauds per payment, by payment month and currency."""
+    paid = star.totals(PAYMENTS, *_SHARED).toDF(*_SHARED, "payments", "paid")
+    disputed = star.totals(CHARGEBACKS, *_SHARED, frauds="is_fraud = '1'")
     return (
-        both_sides(star)
+        union_all([paid, disputed])
         .where("payment_date IS NOT NULL")
         .groupBy(month_of("payment_date").alias("payment_month"), "currency_code")
-        .agg(*side_totals())
+        .agg(
+            F.expr("nvl(sum(payments), 0) AS payment_count"),
+            F.expr("nvl(sum(row_count), 0) AS chargeback_count"),
+            F.expr("nvl(sum(frauds), 0) AS fraud_count"),
+            sum_totals("paid").alias("paid_amount"),
+            sum_totals("total").alias("disputed_amount"),
+        )
         .selectExpr(
             "*",
             "try_divide(chargeback_count, payment_count) AS chargeback_rate",
@@ -128,10 +115,9 @@ def open_by_day(star: Star) -> DataFrame:
     rest, so no row is repeated for each day on which it is open.
     """
     cohorts = materialize(
-        star.chargebacks("currency_code", "notification_date", "debit_date")
+        star.totals(CHARGEBACKS, "currency_code", "notification_date", "debit_date")
         .where(f"notification_date <> {NOT_DEBITED_DATE}")
-        .groupBy("currency_code", F.expr("notification_date AS fecha"), "debit_date")
-        .agg(F.expr("count(*) AS count"), total_amount().alias("total"))
+        .withColumnsRenamed({"notification_date": "fecha", "row_count": "count"})
     )
     closings = cohorts.where(f"debit_date <> {NOT_DEBITED_DATE}").selectExpr(
         "currency_code",
@@ -162,9 +148,9 @@ def open_by_day(star: Star) -> DataFrame:
 def vintage(star: Star) -> DataFrame:
     """How chargebacks build up against each month's payments, month by month as it ages."""
     months = (
-        star.dated_payments()
+        star.daily_payments()
         .groupBy(month_of("payment_date").alias("payment_month"))
-        .agg(F.expr("count(*) AS payment_count"))
+        .agg(F.expr("sum(row_count) AS payment_count"))
     )
     return _triangle(months, _developments(star)).selectExpr(
         "payment_month",
@@ -205,13 +191,13 @@ def ultimate_counts(star: Star) -> DataFrame:
 def _developments(star: Star) -> DataFrame:
     """`new_chargebacks` per payment month and month of notification."""
     return materialize(
-        star.chargebacks("payment_date", "notification_date")
+        star.totals(CHARGEBACKS, "payment_date", "notification_date")
         .where("notification_date >= payment_date")
         .groupBy(
             month_of("payment_date").alias("payment_month"),
             month_of("notification_date").alias("notification_month"),
         )
-        .agg(F.expr("count(*) AS new_chargebacks"))
+        .agg(F.expr("sum(row_count) AS new_chargebacks"))
         .withColumn("age_months", months_apart("payment_month", "notification_month"))
     )
 

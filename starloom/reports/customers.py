@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of, months_apart
-from starloom.functions.money import MONEY, rounded_amount
+from starloom.functions.money import MONEY, rounded_amount, total_amount
 from starloom.operators.frames import union_all
 from starloom.operators.windows import over_steps, up_to
-from starloom.reports.chargebacks import both_sides, side_totals
-from starloom.reports.payments import count_and_total
 from starloom.star import Star
 
 VELOCITY_DAYS = 7
@@ -24,7 +22,7 @@ def top_spenders(star: Star, count: int = 10) -> DataFrame:
         star.dated_payments("currency_code")
         .where("token_customer IS NOT NULL AND currency_code IS NOT NULL")
         .groupBy(F.expr("bigint(year(payment_date)) AS anio"), "currency_code", "token_customer")
-        .agg(*count_and_total())
+        .agg(F.expr("count(*) AS payment_count"), total_amount().alias("total_amount"))
         .withColumn("position", F.row_number().over(leaders))
         .where(f"position <= {count}")
         .selectExpr(
@@ -39,15 +37,26 @@ def top_spenders(star: Star, count: int = 10) -> DataFrame:
 
 
 def customer_totals(star: Star) -> DataFrame:
-    """One record per customer and currency, from both facts."""
+    """One record per customer and currency. The facts are stacked and summed, not joined."""
+    customer = ["token_customer", "currency_code"]
+    paid = star.payments("payment_date", "currency_code").selectExpr(
+        *customer, "true AS is_payment", "payment_date", "amount AS paid"
+    )
+    disputed = star.chargebacks("currency_code").selectExpr(
+        *customer, "false AS is_payment", "is_fraud", "amount AS disputed"
+    )
     totals = (
-        both_sides(star)
+        union_all([paid, disputed])
         .where("token_customer IS NOT NULL")
-        .groupBy("token_customer", "currency_code")
+        .groupBy(*customer)
         .agg(
-            *side_totals(),
-            F.expr("min(IF(is_payment, payment_date, NULL)) AS first_payment"),
-            F.expr("max(IF(is_payment, payment_date, NULL)) AS last_payment"),
+            F.expr("count_if(is_payment) AS payment_count"),
+            F.expr("count_if(NOT is_payment) AS chargeback_count"),
+            F.expr("count_if(is_fraud = '1') AS fraud_count"),
+            total_amount("paid").alias("paid_amount"),
+            total_amount("disputed").alias("disputed_amount"),
+            F.expr("min(payment_date) AS first_payment"),
+            F.expr("max(payment_date) AS last_payment"),
         )
     )
     net = f"CAST(paid_amount - disputed_amount AS {MONEY}) AS net_amount"

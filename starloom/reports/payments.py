@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_parts, month_of
-from starloom.functions.money import MONEY, sum_totals, total_amount
-from starloom.model import NOT_DEBITED_DATE
+from starloom.functions.money import MONEY, sum_totals
+from starloom.model import CHARGEBACKS, NOT_DEBITED_DATE, PAYMENTS
 from starloom.operators.calendars import every_day
 from starloom.operators.frames import union_all
 from starloom.runtime import materialize
@@ -14,36 +14,29 @@ from starloom.star import Star
 BASELINE_DAYS = 28
 
 
-def count_and_total() -> list[Column]:
-    """The aggregates `payment_count` and `total_amount`."""
-    return [F.expr("count(*) AS payment_count"), total_amount().alias("total_amount")]
+def added_up() -> list[Column]:
+    """Aggregates over `Star.totals` of payments: `payment_count` and `total_amount`."""
+    return [F.expr("sum(row_count) AS payment_count"), sum_totals("total").alias("total_amount")]
 
 
 def yearly_totals(star: Star) -> DataFrame:
     """The number and sum of dated payments per year and currency."""
     return (
-        star.dated_payments("currency_code")
+        star.daily_payments("currency_code")
         .groupBy(F.expr("bigint(year(payment_date)) AS anio"), "currency_code")
-        .agg(*count_and_total())
+        .agg(*added_up())
     )
 
 
 def time_rollup(star: Star) -> DataFrame:
     """Totals per currency for each day, month and year, and for all time."""
-    daily = (
-        star.dated_payments("currency_code")
-        .groupBy("currency_code", "payment_date")
-        .agg(*count_and_total())
-        .withColumns(date_parts("payment_date"))
-    )
     finest = ["currency_code", "anio", "mes", "dia"]
+    level = F.expr("array('day', 'month', 'year', 'all')[bit_count(grouping_id())] AS level")
     return (
-        daily.groupingSets([finest[:depth] for depth in (4, 3, 2, 1)], *finest)
-        .agg(
-            F.expr("array('day', 'month', 'year', 'all')[bit_count(grouping_id())] AS level"),
-            F.expr("sum(payment_count) AS payment_count"),
-            sum_totals("total_amount").alias("total_amount"),
-        )
+        star.daily_payments("currency_code")
+        .withColumns(date_parts("payment_date"))
+        .groupingSets([finest[:depth] for depth in (4, 3, 2, 1)], *finest)
+        .agg(level, *added_up())
         .select("currency_code", "level", *finest[1:], "payment_count", "total_amount")
     )
 
@@ -55,31 +48,26 @@ def gateway_method_cube(star: Star) -> DataFrame:
     """
     currency, gateway, method = codes = ("currency_code", "gateway_code", "payment_method")
     cell = [currency, "all_gateways", gateway, "all_methods", method]
-    payments = star.payments(*codes)
-    totals = (
-        payments.groupBy(*codes)
-        .agg(
-            *count_and_total(),
-            F.expr("count_if(is_credit = '1') AS credit_count"),
-            F.expr("count_if(is_debit = '1') AS debit_count"),
-        )
-        .select("*", F.explode(_cube_cells(f"array(struct({gateway}, {method}))")).alias("cell"))
-    )
+    totals = star.totals(
+        PAYMENTS, *codes, credit_count="is_credit = '1'", debit_count="is_debit = '1'"
+    ).withColumn("cell", F.explode(_cube_cells(f"array(struct({gateway}, {method}))")))
     # A customer is shuffled once, with the few pairs it uses, and then counts once in each cell.
     customers = (
-        payments.where("token_customer IS NOT NULL")
+        star.payments(*codes)
+        .where("token_customer IS NOT NULL")
         .groupBy(currency, "token_customer")
         .agg(F.expr(f"collect_set(struct({gateway}, {method})) AS pairs"))
         .select(currency, F.explode(_cube_cells("pairs")).alias("cell"), F.expr("1 AS customer"))
     )
-    counts = ["payment_count", "credit_count", "debit_count"]
     return (
         union_all([totals, customers])
         .groupBy(currency, *(F.expr(f"cell.{name} AS {name}") for name in cell[1:]))
         .agg(
-            *(F.expr(f"sum({count}) AS {count}") for count in counts),
+            F.expr("sum(row_count) AS payment_count"),
+            F.expr("sum(credit_count) AS credit_count"),
+            F.expr("sum(debit_count) AS debit_count"),
             F.expr("count(customer) AS customer_count"),
-            sum_totals("total_amount").alias("total_amount"),
+            sum_totals("total").alias("total_amount"),
         )
     )
 
@@ -92,9 +80,9 @@ def gateway_shares(star: Star) -> DataFrame:
     month_total = F.sum("payment_count").over(Window.partitionBy("payment_month"))
     previous = F.coalesce(F.sum("payment_count").over(by_month.rangeBetween(-1, -1)), F.lit(0))
     return (
-        star.dated_payments("gateway_code")
+        star.daily_payments("gateway_code")
         .groupBy(month_of("payment_date").alias("payment_month"), "gateway_code")
-        .agg(F.expr("count(*) AS payment_count"))
+        .agg(F.expr("sum(row_count) AS payment_count"))
         .withColumn("share", F.col("payment_count") / month_total)
         .withColumn("previous_count", previous)
         .selectExpr("*", "try_divide(payment_count - previous_count, previous_count) AS growth")
@@ -103,21 +91,21 @@ def gateway_shares(star: Star) -> DataFrame:
 
 def net_balance(star: Star) -> DataFrame:
     """Per currency and day, payments less the chargebacks debited that day, and the running sum."""
-    paid = star.dated_payments("currency_code").selectExpr(
-        "currency_code", "payment_date AS fecha", "amount AS paid"
+    paid = star.daily_payments("currency_code").selectExpr(
+        "currency_code", "payment_date AS fecha", "total AS paid"
     )
     debited = (
-        star.chargebacks("currency_code", "debit_date")
+        star.totals(CHARGEBACKS, "currency_code", "debit_date")
         .where(f"debit_date <> {NOT_DEBITED_DATE}")
-        .selectExpr("currency_code", "debit_date AS fecha", "amount AS debited")
+        .selectExpr("currency_code", "debit_date AS fecha", "total AS debited")
     )
     running = "sum(net_amount) OVER (PARTITION BY currency_code ORDER BY fecha)"
     return (
         union_all([paid, debited])
         .groupBy("currency_code", "fecha")
         .agg(
-            total_amount("paid").alias("paid_amount"),
-            total_amount("debited").alias("debited_amount"),
+            sum_totals("paid").alias("paid_amount"),
+            sum_totals("debited").alias("debited_amount"),
         )
         .selectExpr("*", f"CAST(paid_amount - debited_amount AS {MONEY}) AS net_amount")
         .selectExpr("*", f"CAST({running} AS {MONEY}) AS running_balance")
@@ -127,10 +115,10 @@ def net_balance(star: Star) -> DataFrame:
 def volume_anomalies(star: Star) -> DataFrame:
     """Each gateway's daily count as a z-score against the four weeks before, zeros included."""
     daily = materialize(
-        star.dated_payments("gateway_code")
+        star.daily_payments("gateway_code")
         .where("gateway_code IS NOT NULL")
         .groupBy("gateway_code", F.expr("payment_date AS fecha"))
-        .agg(F.expr("count(*) AS payment_count"))
+        .agg(F.expr("sum(row_count) AS payment_count"))
     )
     before = Window.partitionBy("gateway_code").orderBy("fecha").rowsBetween(-BASELINE_DAYS, -1)
     return (

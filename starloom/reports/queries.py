@@ -93,7 +93,7 @@ def chargeback_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chargeback_ultimate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many chargebacks each payment month will have in the end, judged by older months."""
+    """How many chargebacks each payment month will have in the end, going by older months."""
     return chargebacks.ultimate_counts(Dataset(spark, data_dir).star())
 
 

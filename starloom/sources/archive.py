@@ -4,14 +4,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from io import TextIOWrapper
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from starloom.model import FEEDS, Feed
 from starloom.operators.joins import lookup
 from starloom.operators.skew import task_count
 from starloom.runtime import runs_on_executors
-from starloom.sources.landing import volume_name
+from starloom.sources.landing import percent_encoded, volume_name
 
 VOLUME_LINES = 250_000
 
@@ -71,6 +71,7 @@ class Archive:
         `<landing_path>/<YYYY-MM-DD>`.
         """
         files = self.files.where(F.col("folder").isin([feed.name for feed in feeds]))
+        files = files.withColumn("file_name", percent_encoded("file_name"))
         if by_day:
             files = files.withColumn("folder", F.expr("concat(date(arrived_at), '/', folder)"))
         markers = files.selectExpr("*", "0L AS line_no", "string(NULL) AS line_text")
@@ -89,19 +90,28 @@ class Archive:
 
 @runs_on_executors
 def _write_volumes(landing_url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write sorted (path, text) rows to their files.
+    """Write sorted (path, text) rows to their files, except to those that exist.
 
     Each file gets its name when it is complete, so a task can be lost and run again at any time.
     """
     storage, root = FileSystem.from_uri(quote(landing_url.replace("s3a://", "s3://"), safe=":/@"))
-    rows = chain.from_iterable(
-        zip(*(column.to_numpy(False) for column in batch.columns), strict=True) for batch in batches
-    )
-    for path, lines in groupby(rows, itemgetter(0)):
-        folder = dirname(f"{root}/{path}")
-        draft = f"{folder}/.{uuid4().hex}"
-        storage.create_dir(folder)
-        with TextIOWrapper(storage.open_output_stream(draft), "utf-8", newline="") as file:
-            file.writelines(map(itemgetter(1), lines))
-        storage.move(draft, f"{root}/{path}")
+    for path, chunks in groupby(_chunks(batches), itemgetter(0)):
+        target = f"{root}/{path}"
+        if storage.get_file_info(target).is_file:
+            continue
+        draft = f"{dirname(target)}/.{uuid4().hex}"
+        storage.create_dir(dirname(target))
+        with storage.open_output_stream(draft) as file:
+            for _, text in chunks:
+                file.write(text.as_buffer())
+        storage.move(draft, target)
     return iter(())
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
+    """The joined text of each run of rows that share a path."""
+    for batch in batches:
+        runs, texts = pc.run_end_encode(batch["path"]), batch["text"]
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
+        joined = pc.binary_join(grouped, pa.scalar("", texts.type))
+        yield from zip(runs.values.to_pylist(), joined, strict=True)

@@ -8,6 +8,7 @@ A file that is too large for one writer may land as numbered volumes, each store
 `stored_name` of what it was read from, and the `file_name` that its sender knows.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from starloom.filesystem import Folder, escape_glob
 from starloom.operators.joins import lookup
 from starloom.runtime import local_frame
 
+_log = logging.getLogger(__name__)
+
 # A recursive listing keeps Spark from taking subfolders for partitions; their files are skipped.
 _SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
 _NEVER_TOO_OLD = "36500d"
@@ -50,10 +53,14 @@ class Delivery:
         return Delivery(*(lookup(rows, names, key, "anti") for rows in (self.files, self.lines)))
 
 
-def volume_name(file_name: str, delivery: str, number: str) -> Column:
-    """The name to store a volume under. It is a safe name whatever `file_name` holds."""
-    encoded = f"replace(replace(url_encode({file_name}), '+', '%20'), '*', '%2A')"
-    return F.expr(f"concat('volume=', {delivery}, '_', {number}, '=', {encoded})")
+def percent_encoded(file_name: str) -> Column:
+    """A form of the name that any storage accepts, whatever it holds."""
+    return F.expr(f"replace(replace(url_encode({file_name}), '+', '%20'), '*', '%2A')")
+
+
+def volume_name(encoded_name: str, delivery: str, number: str) -> Column:
+    """The name to store a volume under."""
+    return F.expr(f"concat('volume=', {delivery}, '_', {number}, '=', {encoded_name})")
 
 
 def volume_position(stored_name: str) -> dict[str, Column]:
@@ -112,6 +119,9 @@ class FeedFolder:
 
         Consumed files are dropped from the listing, so they are not opened again.
         """
+        if not self._folder.exists():
+            _log.warning("There is no feed folder %s", self._folder.url)
+            return None
         scan, names = self._scan()
         if names and consumed is not None:
             new = self._listing(names).join(consumed, "stored_name", "left_anti")

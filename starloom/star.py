@@ -4,7 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.money import total_amount
 from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS, Dimension, Feed
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
@@ -40,6 +42,23 @@ class Star:
     def chargebacks(self, *decoded: str) -> DataFrame:
         return self.fact(CHARGEBACKS, *decoded)
 
+    def totals(self, feed: Feed, *keys: str, **counts: str) -> DataFrame:
+        """`row_count` and `total` amount per combination of keys, which are decoded afterwards.
+
+        So the fact is only scanned and summed, never joined. Different keys may decode alike, and
+        the caller adds their rows up. Each of `counts` is a further count, of rows that meet it.
+        """
+        summed = self.fact(feed).groupBy(*keys).agg(
+            F.expr("count(*) AS row_count"),
+            total_amount().alias("total"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+        )
+        return self.decode(summed, feed, *keys)
+
+    def daily_payments(self, *keys: str) -> DataFrame:
+        """The `totals` of the payments whose date is known, by that date and the given keys."""
+        return self.totals(PAYMENTS, "payment_date", *keys).where("payment_date IS NOT NULL")
+
     def flat(self, feed: Feed) -> DataFrame:
         """The fact of a feed with all its keys decoded."""
         return self.fact(feed, *(field.name for field in feed.keys))

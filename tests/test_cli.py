@@ -3,6 +3,7 @@
 from starloom.cli import main
 from tests.compare import bag
 from tests.feeds import LATER_PAYMENT_LINES, land, land_first_batch
+from tests.odd_data import write_folder
 
 
 def test_stages_then_a_run_then_reports(spark, landing, warehouse, tmp_path, capsys):
@@ -26,3 +27,13 @@ def test_a_broken_star_fails_the_check(spark, odd_dir, warehouse, capsys):
     main(["import", odd_dir, warehouse.path])
     assert main(["check", warehouse.path]) == 1
     assert "foreign_key" in capsys.readouterr().err
+
+
+def test_repeated_and_missing_ids_and_flags_are_counted(spark, tmp_path):
+    payments = [(i, None, None, None, None, "a", "1", None, 1.0) for i in (63, 63, 63, -1, None)]
+    folder = write_folder(tmp_path, wh_fact_payments=payments)
+    main(["query", folder, "check_star_constraints", "--output", f"{tmp_path}/broken"])
+    assert set(bag(spark.read.parquet(f"{tmp_path}/broken"))) == {
+        ("fact_payments", "payment_id", "primary_key", 3),
+        ("fact_payments", "is_debit", "not_null", 5),
+    }

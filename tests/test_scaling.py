@@ -96,11 +96,14 @@ def test_stored_rows_are_numbered_without_a_shuffle(skewed):
         number_stored_rows(skewed.where("day <> 3"), "number")
 
 
-def test_a_star_report_reads_few_columns_and_shuffles_only_totals(spark, data_root):
+def test_a_star_report_sums_few_columns_before_any_shuffle_or_join(spark, data_root):
     physical = plan(queries.payments_by_year_currency(spark, str(data_root / "sf0.01")))
-    assert "struct<currency_code:bigint,payment_date:bigint,amount:double>" in physical
+    columns = "struct<currency_code:bigint,payment_date:bigint,amount:double>"
+    from_sum_to_scan = physical[physical.rindex("partial_count") : physical.index(columns)]
+    assert from_sum_to_scan
+    assert "Join" not in from_sum_to_scan
+    assert "Exchange" not in from_sum_to_scan
     assert physical.count("BroadcastHashJoin") == 2
-    assert physical.count("Exchange hashpartitioning") == 1
 
 
 def test_top_customers_are_cut_down_before_the_last_shuffle(spark, data_root):
