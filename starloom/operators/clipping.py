@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.runtime import for_each, local_frame, materialize, runs_on_executors
 
 # A group with at most this many distinct values is clipped within one task.
-TASK_VALUES = 1_000_000
+TASK_VALUES = 250_000
 TOLERANCE = 1e-9
 
 _RESULT = "group string, kept bigint, removed bigint, passes bigint, mean double, deviation double"

@@ -8,6 +8,16 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
+# Queries that hand out new fact ids in an order of their own, which SQL cannot foretell: the id
+# column, and the columns within which the ids form one run.
+FREE_IDS = {
+    "etl_end_to_end": ("fact_id", ["feed"]),
+    "stream_star_load": ("fact_id", ["feed"]),
+    "load_star_increment": ("fact_id", ["feed", "is_new"]),
+    "fact_payments": ("payment_id", []),
+    "fact_chargebacks": ("chargebacks_id", []),
+}
+
 
 def with_definitions(statement: str) -> str:
     """Put the definitions that all statements share, such as the decoded facts, in front."""
@@ -21,3 +31,8 @@ def statements() -> dict[str, str]:
         path.stem: with_definitions(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
     }
+
+
+def exact_statements() -> dict[str, str]:
+    """The statements that fix every value of their query's result."""
+    return {name: text for name, text in statements().items() if name not in FREE_IDS}

@@ -147,10 +147,16 @@ class FeedFolder:
 
     def move_out(self, consumed: DataFrame, target_path: str) -> int:
         """Move the files named in `consumed` to another folder, and return how many moved."""
+        if not self._folder.exists():
+            return 0
         _, names = self._scan()
-        target = Folder(self._spark, target_path)
-        done = self._listing(names).join(consumed, "stored_name", "left_semi")
-        return sum(self._folder.move(unquote(row.stored_name), target) for row in done.collect())
+        target, moved = Folder(self._spark, target_path), 0
+        for row in self._listing(names).join(consumed, "stored_name", "left_semi").collect():
+            if self._folder.move(unquote(row.stored_name), target):
+                moved += 1
+            else:
+                _log.warning("%s is neither loaded nor moved: is its name reused?", row.stored_name)
+        return moved
 
     def _scan(self) -> tuple[DataFrame, list[str]]:
         """A scan fixed to the files that are there now, and the stored names of the feed files."""

@@ -26,6 +26,11 @@ Parts = Collection[str] | None
 
 SMALL_FOLDER_BYTES = 256 * 2**20
 
+# Tracking the least and greatest of these long, repetitive names would cost much and prune nothing.
+_WRITE_OPTIONS = {
+    f"parquet.column.statistics.enabled#{name}": "false" for name in ("file_name", "stored_name")
+}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this transaction is visible; run it again."""
@@ -195,7 +200,8 @@ class Transaction(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, folders_by: Sequence[str]) -> str:
         folder = f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*folders_by).parquet(f"{self._root.url}/{folder}")
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*folders_by)
+        writer.parquet(f"{self._root.url}/{folder}")
         return folder
 
 

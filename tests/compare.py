@@ -9,18 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from starloom.plain_sql import statements
+from starloom.plain_sql import FREE_IDS, statements
 from starloom.sources.dataset import SCHEMAS
 
-# Queries that may hand out their fact ids in any order: the id, and what a run of ids belongs to.
-FREE_IDS = {
-    "etl_end_to_end": ("fact_id", ["feed"]),
-    "stream_star_load": ("fact_id", ["feed"]),
-    "load_star_increment": ("fact_id", ["feed", "is_new"]),
-    "fact_payments": ("payment_id", []),
-    "fact_chargebacks": ("chargebacks_id", []),
-}
-
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

@@ -153,7 +153,7 @@ def test_a_run_that_stops_shows_nothing_and_is_recovered(run, landing, warehouse
     assert bag(warehouse.read("tiempo_dim"), "id_tiempo") == {(i,): 1 for i in range(1, 5)}
 
 
-def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path):
+def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path, caplog):
     land(landing, "payments/a b.csv", PAYMENT_LINES)
     extract(warehouse, feed_folders(str(landing)))
     land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
@@ -162,6 +162,11 @@ def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path):
     assert [path.name for path in (landing / "payments").iterdir()] == ["p2.csv"]
     assert (tmp_path / "done/payments/a b.csv").read_text().splitlines() == PAYMENT_LINES
 
+    land(landing, "payments/a b.csv", LATER_PAYMENT_LINES)
+    assert clear_consumed(warehouse, str(landing), str(tmp_path / "done")) == 0
+    assert (landing / "payments/a b.csv").exists()
+    assert "name reused" in caplog.text
+
 
 def test_transforming_twice_is_like_transforming_once(landing, warehouse):
     land(landing, "chargebacks/c1.csv", [*CHARGEBACK_LINES, "203;0;0;;ARS;tok_b;20.00;0"])

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.maintenance.current import current_chargebacks
 from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS
+from starloom.plans.extract import clear_consumed
 from starloom.plans.pipeline import run_etl
 from starloom.sources.dataset import Dataset
 from starloom.sources.warehouse import Transaction
@@ -133,3 +134,23 @@ def test_a_running_stream_takes_old_files_and_clears_them(landing, warehouse, tm
 
     assert bag(warehouse.read("stg_payments"), "file_name") == {("new.csv",): 4, ("old.csv",): 2}
     assert list(landing.rglob("*.csv")) == [landing / "payments/sub/ignored.csv"]
+
+
+def test_a_batch_whose_files_were_cleared_can_be_replayed(landing, warehouse, tmp_path):
+    def run() -> None:
+        files.ingest_files(str(landing), warehouse, None, str(tmp_path / "done")).awaitTermination()
+
+    def clear_then_fail(*arguments) -> None:
+        clear_consumed(*arguments)
+        raise OSError("the job is lost")
+
+    land_first_batch(landing)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "clear_consumed", clear_then_fail)
+        run()
+    land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
+    for _ in range(2):
+        run()
+
+    assert bag(warehouse.read("stg_payments"), "file_name") == {("p1.csv",): 4, ("p2.csv",): 2}
+    assert not list(landing.rglob("*.csv"))
