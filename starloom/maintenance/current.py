@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import default_open_date
 from starloom.functions.rules import has_long_text
 from starloom.model import CHARGEBACKS, Feed
-from starloom.operators.merge import ShardedTable, by_id_range
 from starloom.operators.versions import version_history
 from starloom.runtime import side_by_side
+from starloom.sources.sharded import ShardedTable, by_id_range
 from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 HISTORY = "chargeback_history"

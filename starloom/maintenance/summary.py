@@ -8,8 +8,8 @@ from starloom.functions.mapping import fixed_id
 from starloom.functions.money import sum_totals, total_amount
 from starloom.functions.rules import first_fault
 from starloom.model import PAYMENTS, KnownCodes
-from starloom.operators.merge import ShardedTable
 from starloom.runtime import cached
+from starloom.sources.sharded import ShardedTable
 from starloom.sources.warehouse import Snapshot, Warehouse
 from starloom.star import Star
 

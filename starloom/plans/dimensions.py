@@ -105,14 +105,18 @@ def _as_member(dimension: Dimension, column: str) -> list[str]:
 
 
 def _mentions(rows: DataFrame, feed: Feed, dimensions: Sequence[Dimension]) -> DataFrame | None:
+    """The members in a feed's rows. Combinations repeat a lot, so they are made distinct first."""
+    fields = [field for field in feed.keys if field.dimension in dimensions]
+    if not fields:
+        return None
+    combinations = with_dates(rows, feed).selectExpr(
+        *(f.name for f in fields), *(f"{f.member_when} AS {f.name}_counts" for f in fields)
+    )
     mentions = ", ".join(
-        f"struct({', '.join(_as_member(f.dimension, f.name))}, {f.member_when} AS counts)"
-        for f in feed.keys
-        if f.dimension in dimensions
+        f"struct({', '.join(_as_member(f.dimension, f.name))}, {f.name}_counts AS counts)"
+        for f in fields
     )
-    if not mentions:
-        return None
-    return with_dates(rows, feed).selectExpr(f"inline(array({mentions}))").where("counts")
+    return combinations.distinct().selectExpr(f"inline(array({mentions}))").where("counts")
 
 
 def _free_seeds(

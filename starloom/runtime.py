@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A load generates more classes than the default of 100, and would compile them for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Staging writes three parts at once, which then takes no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # These two slow down every plan, and serve only notebooks and shared sessions.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

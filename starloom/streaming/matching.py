@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.model import CHARGEBACKS, DISPUTE_KEY, FEEDS, PAYMENTS, Feed
 from starloom.operators.frames import union_all
 from starloom.operators.joins import join_many_to_many
-from starloom.operators.merge import ShardedTable
 from starloom.runtime import for_each
+from starloom.sources.sharded import ShardedTable
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
 

@@ -15,8 +15,8 @@ from starloom.functions.money import total_amount
 from starloom.functions.rules import UNLOADABLE_REASONS, first_fault
 from starloom.model import Feed
 from starloom.operators.frames import schema_text, union_all
-from starloom.operators.merge import ShardedTable
 from starloom.runtime import cached
+from starloom.sources.sharded import ShardedTable
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
 

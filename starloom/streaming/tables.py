@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.maintenance.current import current_schema, upsert
 from starloom.model import CHARGEBACKS, PAYMENTS
 from starloom.operators.frames import schema_text, union_all
-from starloom.operators.merge import ShardedTable, by_id_range
+from starloom.sources.sharded import ShardedTable, by_id_range
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.learning import queries
 from starloom.learning.forecast import forecast_volumes
+from starloom.learning.scorecard import fit_scorecard
 from starloom.learning.scores import dispute_risks, fraud_scores
 from starloom.learning.segments import segment_customers
 from starloom.plain_sql import with_definitions
@@ -120,3 +121,12 @@ def test_odd_rows_get_valid_results(spark, odd_dir):
     assert {row.segment for row in segment_customers(star).collect()} <= set(range(5))
     alone = altered(star, "fact_payments", lambda rows: rows.where("token_customer = 'guest'"))
     assert bag(segment_customers(alone), "segment") == {(0,): 1}
+
+
+@pytest.mark.parametrize(("feature", "low", "high"), [("0", 0.2, 0.3), ("label", 0.0, 1.0)])
+def test_a_scorecard_copes_with_useless_and_perfect_features(spark, feature, low, high):
+    labelled = spark.range(200).selectExpr("bigint(id % 4 = 0) AS label")
+    rows = labelled.selectExpr("label", f"string({feature}) AS kind", f"double({feature}) AS size")
+    scores = dict(rows.select("label", fit_scorecard(rows, ["kind"], ["size"])).collect())
+    assert low < scores[0] < low + 0.1
+    assert high - 0.1 < scores[1] < high
