@@ -36,6 +36,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "%(choices)s"},
     "--date": {"type": date.fromisoformat, "required": True, "help": "the run date, YYYY-MM-DD"},
     "--strict": {"action": "store_true", "help": "refuse a whole file for one bad line"},
+    "--reused-names": {"action": "store_true", "help": "load a known name if its time changed"},
     "--verify": {"action": "store_true", "help": "check all constraints before committing"},
     "--key-new-codes": {"action": "store_true", "help": "give unregistered codes keys, not null"},
     "--archive": {"help": "move consumed files to this folder"},
@@ -43,6 +44,7 @@ _ARGUMENTS = {
     "--drain": {"action": "store_true", "help": "stop as soon as no file is waiting"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of a preview"},
 }
+_EXTRACT_FLAGS = ("--strict", "--reused-names")
 _LOAD_FLAGS = ("--verify", "--key-new-codes")
 
 
@@ -56,7 +58,9 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> str:
     """extract, transform and load the new feed files"""
-    loaded = run_etl(spark, args.landing, args.warehouse, _options(args), args.strict)
+    loaded = run_etl(
+        spark, args.landing, args.warehouse, _options(args), args.strict, args.reused_names
+    )
     if args.archive:
         clear_consumed(Warehouse(spark, args.warehouse), args.landing, args.archive)
     return "Loaded." if loaded else "Nothing to load."
@@ -77,7 +81,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """stage the new feed files"""
-    extract(Warehouse(spark, args.warehouse), feed_folders(args.landing), args.strict)
+    warehouse = Warehouse(spark, args.warehouse)
+    extract(warehouse, feed_folders(args.landing), args.strict, args.reused_names)
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,10 +149,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "run": (_run, ["landing", "warehouse", "--strict", "--archive", *_LOAD_FLAGS]),
+    "run": (_run, ["landing", "warehouse", "--archive", *_EXTRACT_FLAGS, *_LOAD_FLAGS]),
     "daily": (_daily, ["landing", "warehouse", "--date", *_LOAD_FLAGS]),
     "stream": (_stream, ["landing", "warehouse", "--every", "--drain", "--archive", *_LOAD_FLAGS]),
-    "extract": (_extract, ["landing", "warehouse", "--strict"]),
+    "extract": (_extract, ["landing", "warehouse", *_EXTRACT_FLAGS]),
     "transform": (_transform, ["warehouse"]),
     "load": (_load, ["warehouse", *_LOAD_FLAGS]),
     "import": (_import, ["data", "warehouse"]),

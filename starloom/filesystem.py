@@ -56,12 +56,12 @@ class Folder:
         if self.exists(name) or not self._storage.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.url}/{name}")
 
-    def move(self, name: str, target: "Folder") -> bool:
-        """Move a file into `target`, unless that would replace a file there."""
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file into `target`. If its name is taken there, a unique prefix is added."""
         self._storage.mkdirs(target._path)
-        return not target.exists(name) and self._storage.rename(
-            self._child(name), target._child(name)
-        )
+        free_name = f"{uuid.uuid4().hex}-{name}" if target.exists(name) else name
+        if not self._storage.rename(self._child(name), target._child(free_name)):
+            raise OSError(f"Cannot move {self.url}/{name} to {target.url}")
 
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that lasts until the application exits, and return its address."""

@@ -1,7 +1,7 @@
 """The extract stage: from feed files to staging, each file exactly once.
 
 The audit table lists every file that was consumed. It is committed together with the file's rows,
-so a file counts as consumed exactly when its rows are stored. File names must not be reused.
+so a file counts as consumed exactly when its rows are stored.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,7 @@ from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 AUDIT = "load_audit"
 AUDIT_SCHEMA = (
-    "feed string, file_name string, stored_name string, "
+    "feed string, file_name string, stored_name string, arrived_at timestamp_ntz, "
     "lines_read bigint, rows_imported bigint, rows_malformed bigint"
 )
 REFUSED = "refused_files"
@@ -32,15 +32,23 @@ def feed_folders(landing_path: str) -> dict[Feed, str]:
     return {feed: f"{landing_path}/{feed.name}" for feed in FEEDS}
 
 
-def extract(warehouse: Warehouse, folders: Mapping[Feed, str], strict: bool = False) -> None:
+def extract(
+    warehouse: Warehouse,
+    folders: Mapping[Feed, str],
+    strict: bool = False,
+    reused_names: bool = False,
+) -> None:
     """Append the well-formed lines of all new feed files to staging, and quarantine the others.
 
-    With `strict`, one bad line refuses its whole file: nothing of it is staged, it stays
-    unconsumed so that it can be corrected in place, and it is listed in `refused_files`.
+    Args:
+        strict: One bad line refuses its whole file. Nothing of it is staged, it stays unconsumed
+            so that it can be corrected in place, and it is listed in `refused_files`.
+        reused_names: For senders that deliver under the same name again. A file is then known by
+            its name and timestamp, so merely touching or copying one loads it a second time.
     """
     with warehouse.transaction() as tx, expecting_small_files(tx.spark):
         waiting = {
-            feed: FeedFolder(tx.spark, path).waiting(consumed_files(tx, feed))
+            feed: FeedFolder(tx.spark, path).waiting(consumed_files(tx, feed), reused_names)
             for feed, path in folders.items()
         }
         deliveries = {feed: delivery for feed, delivery in waiting.items() if delivery}
@@ -48,10 +56,10 @@ def extract(warehouse: Warehouse, folders: Mapping[Feed, str], strict: bool = Fa
 
 
 def consumed_files(snapshot: Snapshot, feed: Feed) -> DataFrame | None:
-    """The `stored_name` of the feed's consumed files, or None before the first extract."""
+    """`stored_name` and `arrived_at` of the feed's consumed files; None before any extract."""
     if not snapshot.locations(AUDIT):
         return None
-    return snapshot.read(AUDIT).where(f"feed = '{feed.name}'").select("stored_name")
+    return snapshot.read(AUDIT).where(f"feed = '{feed.name}'").select("stored_name", "arrived_at")
 
 
 def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> None:
@@ -62,7 +70,7 @@ def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> No
     def stage(feed: Feed) -> DataFrame:
         rows = parse_lines(deliveries[feed].lines, feed)
         lean = rows.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-        origin = [f"'{feed.name}' AS feed", "file_name", "stored_name"]
+        origin = [f"'{feed.name}' AS feed", "file_name", "stored_name", "arrived_at"]
         verdicts = stage_checked(tx, feed, lean).selectExpr(*origin, f"{IS_MALFORMED} AS malformed")
         return union_all([verdicts, deliveries[feed].files.selectExpr(*origin)])
 
@@ -70,7 +78,7 @@ def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> No
         by_file = union_all(for_each(tx.spark, stage, deliveries)).groupBy(
             "feed", "file_name", "stored_name"
         )
-        tx.append(AUDIT, by_file.agg(*line_counts()))
+        tx.append(AUDIT, by_file.agg(F.max("arrived_at").alias("arrived_at"), *line_counts()))
 
 
 def clear_consumed(warehouse: Warehouse, landing_path: str, archive_path: str) -> int:

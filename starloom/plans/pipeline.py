@@ -26,14 +26,16 @@ def run_etl(
     warehouse_path: str,
     options: LoadOptions = DEFAULT_OPTIONS,
     strict: bool = False,
+    reused_names: bool = False,
 ) -> bool:
     """Extract, transform and load the new files of a landing folder.
 
     Returns whether anything was loaded. A run that finds nothing to stage starts no further job.
+    See `extract` for `strict` and `reused_names`.
     """
     warehouse = Warehouse(spark, warehouse_path)
     with _timed("extract"):
-        extract(warehouse, feed_folders(landing_path), strict)
+        extract(warehouse, feed_folders(landing_path), strict, reused_names)
     with _timed("transform"):
         transform(warehouse)
     with _timed("load"):

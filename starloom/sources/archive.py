@@ -23,7 +23,7 @@ from starloom.operators.skew import task_count
 from starloom.runtime import runs_on_executors
 from starloom.sources.landing import percent_encoded, volume_name
 
-VOLUME_LINES = 250_000
+VOLUME_LINES = 100_000
 
 
 @dataclass(frozen=True)

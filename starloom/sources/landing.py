@@ -35,8 +35,8 @@ class Delivery:
     """Some files of one feed.
 
     Attributes:
-        files: `stored_name` and `file_name` of files that count even if they have no lines.
-        lines: `stored_name`, `file_name`, `arrived_at` and `line_text`.
+        files: `stored_name`, `file_name` and `arrived_at` of files that count even without lines.
+        lines: The same columns, and `line_text`.
     """
 
     files: DataFrame
@@ -45,7 +45,7 @@ class Delivery:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> "Delivery":
         """Files that are known only through their lines, as in a stream."""
-        return cls(lines.select("stored_name", "file_name").where("false"), lines)
+        return cls(lines.drop("line_text").where("false"), lines)
 
     def without(self, names: DataFrame) -> "Delivery":
         """Leave out the files in `names`, whose one column is `stored_name` or `file_name`."""
@@ -85,6 +85,13 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
     )
 
 
+def _rewritten(times: DataFrame, consumed: DataFrame) -> set[str]:
+    """The consumed names whose file has been written anew."""
+    known = times.join(consumed, "stored_name", "semi")
+    changed = known.join(consumed, ["stored_name", "arrived_at"], "anti")
+    return {row.stored_name for row in changed.collect()}
+
+
 @contextmanager
 def expecting_small_files(spark: SparkSession) -> Iterator[None]:
     """Suit scans within the block to thousands of small files. The session's own settings win.
@@ -114,22 +121,32 @@ class FeedFolder:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def waiting(self, consumed: DataFrame | None = None) -> Delivery | None:
-        """The files whose `stored_name` is not in `consumed`, or None if there are none.
+    def waiting(
+        self, consumed: DataFrame | None = None, reused_names: bool = False
+    ) -> Delivery | None:
+        """The files that are still to be read, or None if there are none. No other is opened.
 
-        Consumed files are dropped from the listing, so they are not opened again.
+        Args:
+            consumed: `stored_name` and `arrived_at` of the files that have been read.
+            reused_names: Whether a consumed name with another timestamp is a new file.
         """
         if not self._folder.exists():
             _log.warning("There is no feed folder %s", self._folder.url)
             return None
+        times = self._times()
         scan, names = self._scan()
         if names and consumed is not None:
-            new = self._listing(names).join(consumed, "stored_name", "left_anti")
-            names = [row.stored_name for row in new.collect()]
+            rewritten = _rewritten(times, consumed).intersection(names)
+            names = self._names_by(names, consumed, "anti")
+            if reused_names:
+                names += rewritten
+            elif rewritten:
+                _log.warning("Changed since loading, and not read again: %s", sorted(rewritten))
             scan = scan.where(F.col("_metadata.file_name").isin(names))
         if not names:
             return None
-        return Delivery(_with_file_name(self._listing(names)), self._lines(scan))
+        files = self._listing(names).join(times, "stored_name", "left")
+        return Delivery(_with_file_name(files), self._lines(scan))
 
     def splits(self) -> DataFrame:
         """All lines, each with the `split_start` of the byte range that its task reads."""
@@ -146,17 +163,24 @@ class FeedFolder:
         return self._lines(reader.text(f"{parent}/{{{name}}}"))
 
     def move_out(self, consumed: DataFrame, target_path: str) -> int:
-        """Move the files named in `consumed` to another folder, and return how many moved."""
+        """Move consumed files that are unchanged to another folder, and return how many moved."""
         if not self._folder.exists():
             return 0
         _, names = self._scan()
-        target, moved = Folder(self._spark, target_path), 0
-        for row in self._listing(names).join(consumed, "stored_name", "left_semi").collect():
-            if self._folder.move(unquote(row.stored_name), target):
-                moved += 1
-            else:
-                _log.warning("%s is neither loaded nor moved: is its name reused?", row.stored_name)
-        return moved
+        done = set(self._names_by(names, consumed, "semi")) - _rewritten(self._times(), consumed)
+        target = Folder(self._spark, target_path)
+        for name in done:
+            self._folder.move(unquote(name), target)
+        return len(done)
+
+    def _names_by(self, names: list[str], consumed: DataFrame, how: str) -> list[str]:
+        kept = self._listing(names).join(consumed, "stored_name", how)
+        return [name for (name,) in kept.collect()]
+
+    def _times(self) -> DataFrame:
+        """`stored_name` and `arrived_at` of the files that are not empty. No file is opened."""
+        url = escape_glob(self._folder.url)
+        return self._own_files(self._spark.read.load(url, "binaryFile", **_SCAN_OPTIONS))
 
     def _scan(self) -> tuple[DataFrame, list[str]]:
         """A scan fixed to the files that are there now, and the stored names of the feed files."""
@@ -170,12 +194,15 @@ class FeedFolder:
         return local_frame(self._spark, [(name,) for name in names], "stored_name string")
 
     def _lines(self, scan: DataFrame, *extra: str) -> DataFrame:
+        text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+        return _with_file_name(self._own_files(scan, text, *extra))
+
+    def _own_files(self, scan: DataFrame, *columns: str) -> DataFrame:
+        """The rows that come from files directly in the folder, with each file's name and time."""
         own_path = F.concat(F.lit(f"{self._folder.encoded_path()}/"), "_metadata.file_name")
         landed = "unix_micros(_metadata.file_modification_time)"
-        lines = scan.where(F.endswith("_metadata.file_path", own_path)).selectExpr(
+        return scan.where(F.endswith("_metadata.file_path", own_path)).selectExpr(
             "_metadata.file_name AS stored_name",
             f"TIMESTAMP_NTZ '1970-01-01' + {landed} * INTERVAL 1 MICROSECOND AS arrived_at",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-            *extra,
+            *columns,
         )
-        return _with_file_name(lines)

@@ -84,4 +84,4 @@ def _start(
 def _unconsumed(snapshot: Snapshot, feed: Feed, batch: DataFrame) -> Delivery:
     delivery = Delivery.of_lines(batch.where(f"feed = '{feed.name}'"))
     consumed = consumed_files(snapshot, feed)
-    return delivery if consumed is None else delivery.without(consumed)
+    return delivery if consumed is None else delivery.without(consumed.select("stored_name"))

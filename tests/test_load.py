@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 
 from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS, STAR_SCHEMAS
-from starloom.plans.extract import clear_consumed, extract, feed_folders
+from starloom.plans.extract import clear_consumed, consumed_files, extract, feed_folders
 from starloom.plans.load import LoadOptions, import_star, load
 from starloom.plans.pipeline import build_star, daily_snapshots, load_batch, run_daily, run_etl
 from starloom.plans.staging import has_pending, quarantined_rows
 from starloom.plans.transform import transform
 from starloom.quality.constraints import ConstraintError, require_valid_star
 from starloom.sources.dataset import Dataset
+from starloom.sources.landing import FeedFolder
 from starloom.sources.warehouse import Transaction
 from starloom.star import Star
 from tests.compare import bag
@@ -100,12 +101,13 @@ def test_only_csv_files_directly_in_a_feed_folder_are_read(landing, warehouse):
     land(landing, "refunds/h.csv", PAYMENT_LINES)
     land(landing, "payments/a b.csv", ["\ufeff" + PAYMENT_LINES[0], "", CUT_LINE], line_end="\r\n")
     land(landing, "payments/empty.csv", [])
-    for _ in range(2):
-        extract(warehouse, feed_folders(str(landing)))
+    land(landing, "payments/blank.csv", ["  "])
+    for reused_names in (False, False, True):
+        extract(warehouse, feed_folders(str(landing)), reused_names=reused_names)
 
     assert bag(warehouse.read("stg_payments"), "file_name", "amount") == {("a b.csv", 100.5): 1}
     counts = bag(warehouse.read("load_audit"), "file_name", "rows_imported", "rows_malformed")
-    assert counts == {("a b.csv", 1, 1): 1, ("empty.csv", 0, 0): 1}
+    assert counts == {("a b.csv", 1, 1): 1, ("empty.csv", 0, 0): 1, ("blank.csv", 0, 0): 1}
 
 
 def test_bad_lines_are_quarantined_once_with_their_text(run, landing, warehouse):
@@ -153,7 +155,7 @@ def test_a_run_that_stops_shows_nothing_and_is_recovered(run, landing, warehouse
     assert bag(warehouse.read("tiempo_dim"), "id_tiempo") == {(i,): 1 for i in range(1, 5)}
 
 
-def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path, caplog):
+def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path):
     land(landing, "payments/a b.csv", PAYMENT_LINES)
     extract(warehouse, feed_folders(str(landing)))
     land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
@@ -165,7 +167,35 @@ def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path, caplog):
     land(landing, "payments/a b.csv", LATER_PAYMENT_LINES)
     assert clear_consumed(warehouse, str(landing), str(tmp_path / "done")) == 0
     assert (landing / "payments/a b.csv").exists()
-    assert "name reused" in caplog.text
+
+
+def test_a_reused_name_is_loaded_on_request(landing, warehouse, tmp_path, caplog):
+    folders, archive = feed_folders(str(landing)), tmp_path / "done"
+    land(landing, "payments/daily.csv", PAYMENT_LINES)
+    extract(warehouse, folders)
+    clear_consumed(warehouse, str(landing), str(archive))
+    land(landing, "payments/daily.csv", LATER_PAYMENT_LINES)
+
+    extract(warehouse, folders)
+    assert warehouse.read("stg_payments").count() == 4
+    assert "not read again: ['daily.csv']" in caplog.text
+
+    for _ in range(2):
+        extract(warehouse, folders, reused_names=True)
+    assert warehouse.read("stg_payments").count() == 6
+    assert clear_consumed(warehouse, str(landing), str(archive)) == 1
+    assert len(list(archive.rglob("*daily.csv"))) == 2
+
+
+def test_consumed_files_are_not_opened_again(spark, landing, warehouse):
+    land(landing, "payments/p1.csv", PAYMENT_LINES)
+    extract(warehouse, feed_folders(str(landing)))
+    land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
+    folder = FeedFolder(spark, str(landing / "payments"))
+    delivery = folder.waiting(consumed_files(warehouse.snapshot(), PAYMENTS))
+
+    (landing / "payments/p1.csv").unlink()
+    assert delivery.lines.count() == 2
 
 
 def test_transforming_twice_is_like_transforming_once(landing, warehouse):
