@@ -5,9 +5,9 @@ sample's suffix automaton finds in one step per byte. Naming a phrase takes log2
 length in bits, so samples of different sizes compare fairly, and the cheapest language wins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,19 @@ from starloom.operators.joins import lookup
 
 UNDETERMINED = "und"
 MAX_SAMPLE_CHARS = 2**24
+# Up to this many texts, Spark cuts each language down within every task before it ranks them.
+MAX_SAMPLE_TEXTS = 1000
 
-# All windows of a batch are parsed in step; a phrase ends at the end of its window.
+# Texts are cut into windows that are parsed in step. Neither size affects the result.
 WINDOW_BYTES = 512
+LEAD_BYTES = 64
 
 _PADDING = 0
 _SPACE = 32
 _PREDICTION = "lang string, score double, bits_per_byte double"
 
+State = TypeVar("State", int, np.ndarray)
+
 
 class Automaton(NamedTuple):
     """The transitions of the suffix automaton of one language's sample. State 0 is the start."""
@@ -62,6 +67,8 @@ def learn_languages(
     `texts_per_language` distinct texts with the lowest hash. As the model goes to every executor,
     all samples together may not exceed `MAX_SAMPLE_CHARS`.
     """
+    if texts_per_language > MAX_SAMPLE_TEXTS:
+        raise ValueError(f"Take at most {MAX_SAMPLE_TEXTS} texts per language.")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
@@ -159,30 +166,57 @@ def _windows(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     return np.ascontiguousarray(windows.T[: filled.max()]), bounds_of(counts)[:-1]
 
 
-def _cross_parse(automaton: Automaton, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per window, the number of phrases, and of bytes that the sample does not have at all."""
+def _cross_parse(
+    automaton: Automaton, windows: np.ndarray, firsts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per window, the number of phrases that open in it, and of bytes that the sample lacks.
+
+    Greedy parses of one text fall into step within a few phrases, wherever they start. So the last
+    bytes of a window nearly always tell the state in which the next is entered. Where they do not,
+    as in a periodic text, that next window is parsed again on its own.
+    """
+    codes, foreign, table, outside = _parsing_table(automaton)
+    symbols = codes[windows]
+    follows = np.ones(symbols.shape[1], bool)
+    follows[firsts] = False
+    _, guessed = _parse(table, symbols[-LEAD_BYTES:], np.full(len(follows), outside))
+    entries = np.where(follows, np.roll(guessed, 1), outside)
+    phrases, exits = _parse(table, symbols, entries)
+    for window in np.flatnonzero(follows & (entries != np.roll(exits, 1))):
+        while window < len(follows) and follows[window] and entries[window] != exits[window - 1]:
+            entries[window] = entry = int(exits[window - 1])
+            phrases[window], exits[window] = _parse(table.data, symbols[:, window].tolist(), entry)
+            window += 1
+    return phrases, np.count_nonzero(symbols == foreign, axis=0)
+
+
+def _parsing_table(automaton: Automaton) -> tuple[np.ndarray, int, np.ndarray, int]:
+    """Each byte's symbol, that of foreign bytes, the moves, and the state outside any phrase.
+
+    A state is its offset among the moves. A move is negated if its byte opens a new phrase.
+    """
     alphabet = np.flatnonzero(np.bincount(automaton.symbols))
     foreign, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
     codes = np.full(256, foreign, np.uint8)
     codes[alphabet], codes[_PADDING] = np.arange(len(alphabet)), padding
 
-    # An entry is the next state's offset in the table, negated if the byte opens a new phrase.
-    dead_end = int(automaton.targets.max()) + 1
-    opening = np.full(width, -dead_end * width, np.int32)
+    states = int(automaton.targets.max()) + 1
+    opening = np.full(width, -states * width, np.int32)
     at_start = automaton.sources == 0
     opening[codes[automaton.symbols[at_start]]] = -automaton.targets[at_start] * width
-    opening[padding] = dead_end * width
-    table = np.tile(opening, dead_end + 1)
+    opening[padding] = states * width
+    table = np.tile(opening, states + 1)
     table[automaton.sources * width + codes[automaton.symbols]] = automaton.targets * width
+    return codes, foreign, table, states * width
+
 
-    state = np.full(windows.shape[1], dead_end * width, np.int32)
-    phrases, unknown = np.zeros((2, windows.shape[1]), np.int32)
-    for row in windows:
-        symbols = codes.take(row)
-        state = table.take(np.abs(state) + symbols)
+def _parse(table: Sequence[int], steps: Iterable[State], state: State) -> tuple[State, State]:
+    """The phrases opened and the final state, for one window or for an array of them."""
+    phrases = 0
+    for symbol in steps:
+        state = table[abs(state) + symbol]
         phrases += state < 0
-        unknown += symbols == foreign
-    return phrases, unknown
+    return phrases, abs(state)
 
 
 def _predict(automata: list[Automaton], texts: pa.Array) -> pa.Array:
@@ -192,7 +226,7 @@ def _predict(automata: list[Automaton], texts: pa.Array) -> pa.Array:
     if judged.any():
         letters, lengths = _letters(texts)
         windows, firsts = _windows(letters, lengths)
-        parsed = np.array([_cross_parse(automaton, windows) for automaton in automata])
+        parsed = np.array([_cross_parse(automaton, windows, firsts) for automaton in automata])
         phrases, unknown = np.add.reduceat(parsed, firsts, axis=2).swapaxes(0, 1)
         phrase_bits = np.log2([[automaton.sample_bytes + 1] for automaton in automata])
         # A byte that a sample lacks costs the same everywhere, or tiny samples would win.

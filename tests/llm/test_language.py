@@ -35,21 +35,25 @@ def test_the_automaton_reads_exactly_the_substrings(sample, probe):
     assert len(moves) <= 2 * len(sample) + 1
 
 
-def test_phrases_are_those_of_a_plain_greedy_parse(spark):
+def test_phrases_are_those_of_a_plain_greedy_parse_of_the_whole_text(spark):
     def letters(text):
         return re.sub(r"[^a-z]+", " ", text.lower() + " ")
 
-    taught, text = prose(1, 25), prose(2, 400)
-    sample, phrases = letters(taught), 0
-    for at in range(0, len(letters(text)), WINDOW_BYTES):
-        rest = letters(text)[at : at + WINDOW_BYTES]
-        while rest:
-            rest = rest[max(n for n in range(1, len(rest) + 1) if rest[:n] in sample) :]
-            phrases += 1
-    model = learn_languages(documents(spark, [(1, taught, "xa")], LABELLED), excerpt_chars=1000)
-    (found,) = predictions(spark, model, [text])
-    bits = phrases * math.log2(len(sample) + 1)
-    assert found.bits_per_byte == pytest.approx(bits / len(letters(text)))
+    def plain_bits_per_byte(text):
+        phrases, phrase = 1, ""
+        for letter in letters(text):
+            phrase += letter
+            if phrase not in sample:
+                phrases, phrase = phrases + 1, letter
+        return phrases * math.log2(len(sample) + 1) / len(letters(text))
+
+    taught = f"{prose(1, 120)} {'ka' * 7}"
+    sample = letters(taught)
+    # Parses of a periodic text never fall into step, and a copied one has very long phrases.
+    texts = [prose(2, 900), "ka" * 3 * WINDOW_BYTES, "ri", taught * 3, "to " * WINDOW_BYTES]
+    model = learn_languages(documents(spark, [(1, taught, "xa")], LABELLED), excerpt_chars=2000)
+    found = [own.bits_per_byte for own in predictions(spark, model, texts)]
+    assert found == pytest.approx([plain_bits_per_byte(text) for text in texts])
 
 
 def test_only_labelled_texts_with_letters_are_learned(model):
@@ -96,5 +100,6 @@ def test_too_large_a_model_is_refused(spark, monkeypatch):
 def test_held_out_documents_are_identified(spark, sample_dir, sample):
     found = {row.doc_id: row for row in language_id(spark, sample_dir).collect()}
     assert all(found[doc.doc_id].held_out == (fold_of(doc.doc_id, 4) == 2) for doc in sample)
-    right = [found[doc.doc_id].lang_pred == doc.lang for doc in sample if found[doc.doc_id].held_out]
+    held_out = [doc for doc in sample if found[doc.doc_id].held_out]
+    right = [found[doc.doc_id].lang_pred == doc.lang for doc in held_out]
     assert sum(right) / len(right) > 0.98
