@@ -6,7 +6,8 @@
    Tiles may stand in any order, which catches items whose sentences were moved around.
 3. A document is contaminated if its tiles cover enough of an item.
 
-Words are compared without case or punctuation.
+Words are compared without case or punctuation. A tile consists of shared seeds, so the corpus is
+read once and none of its text is shuffled.
 """
 
 from collections import defaultdict
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners, ranges, window_hashes
-from starloom.llm.documents import KEY_TYPE, keyed_texts, with_findings
-from starloom.llm.grams import screened_grams
+from starloom.llm.documents import KEY_TYPE, with_findings
+from starloom.llm.grams import screen_documents
 from starloom.llm.scratch import store
 from starloom.llm.words import small_batches, split_plain
 from starloom.operators.joins import join_many_to_many, lookup
@@ -53,8 +54,9 @@ def find_contamination(
     and ties in coverage go to the lower id. Null texts, and items of fewer than `min_match` words,
     match nothing.
     """
-    found = with_findings(docs, _leaks(docs, benchmark, min_match, min_coverage))
-    return found.select("document.doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
+    screened, leaks = _search(docs, benchmark, min_match, min_coverage)
+    found = lookup(screened.select("key", "doc_id"), leaks, ["key"])
+    return found.select("doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(
@@ -64,8 +66,9 @@ def drop_contaminated(
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing."""
-    leaking = _leaks(docs, benchmark, min_match, min_coverage).selectExpr("key", "true AS leaks")
-    return with_findings(docs, leaking).where("leaks IS NULL").select("document.*")
+    _, leaks = _search(docs, benchmark, min_match, min_coverage)
+    judged = with_findings(docs, store(leaks.selectExpr("key", "true AS leaks")))
+    return judged.where("leaks IS NULL").select("document.*")
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:
@@ -82,7 +85,8 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list
             search = max(search // 2, min_match) if search > min_match else 0
         longest = max((match.length for match in matches), default=0)
         for match in sorted(match for match in matches if match.length == longest):
-            own, other = item[match.item_word :][:longest], document[match.document_word :][:longest]
+            own = item[match.item_word : match.item_word + longest]
+            other = document[match.document_word : match.document_word + longest]
             if np.array_equal(own, other):
                 own[:], other[:] = 0, 1
                 tiles.append(match)
@@ -108,28 +112,33 @@ def _maximal_matches(item: np.ndarray, document: np.ndarray, search: int) -> lis
     return matches
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """A stored table with the `leaks` of each contaminated document `key`."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
+) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the screened documents, and of the `leaks` of each contaminated `key`."""
     texts = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
     distinct = texts.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = store(distinct.withColumn("item", F.xxhash64("text")))
     seeds = store(_item_seeds(items, min_match, min_coverage))
 
-    shared = screened_grams(docs, seeds, min_match).select("key", "gram").distinct()
-    covered = F.size(F.array_distinct(F.flatten(F.collect_list("words")))).alias("covered")
+    screened = screen_documents(docs, seeds, min_match)
+    shared = screened.selectExpr("key", "explode(array_distinct(hits.gram)) AS gram")
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("covered")
     pairs = join_many_to_many(shared, seeds, ["gram"]).groupBy("key", "item", "size", "granted")
     reachable = F.expr("(covered + granted) / size") >= min_coverage
     promising = lookup(pairs.agg(covered).where(reachable), items, ["item"], "inner")
     listed = F.collect_list(F.struct("item_id", "text")).alias("items")
     candidates = store(promising.groupBy("key").agg(listed))
 
-    tiled = lookup(keyed_texts(docs), candidates, ["key"], "inner").mapInArrow(
+    seeded = screened.select("key", "hits").where("size(hits) > 0")
+    tiled = lookup(seeded, candidates, ["key"], "inner").mapInArrow(
         partial(_tile_candidates, min_match),
         f"key {KEY_TYPE}, item_id bigint, coverage double, tiles {_TILES}",
     )
     ranked = F.expr("struct(-coverage AS rank, struct(item_id, coverage, tiles) AS leak)")
     best_first = F.array_sort(F.collect_set(ranked))["leak"].alias("leaks")
-    return store(tiled.where(F.col("coverage") >= min_coverage).groupBy("key").agg(best_first))
+    leaks = tiled.where(F.col("coverage") >= min_coverage).groupBy("key").agg(best_first)
+    return screened, store(leaks)
 
 
 def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -168,12 +177,11 @@ def _list_seeds(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _tile_candidates(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        documents = split_plain(batch["text"]).hashes_by_text()
+    for batch in batches:
         listed, owner = batch["items"].flatten(), owners(batch["items"].value_lengths().to_numpy())
         items = split_plain(listed.field("text"))
         pairs = zip(items.hashes_by_text(), owner, strict=True)
-        tilings = [greedy_tiles(item, documents[row], min_match) for item, row in pairs]
+        tilings = [_tile_seeds(item, batch["hits"][row].values, min_match) for item, row in pairs]
         covered = np.array([sum(tile.length for tile in tiles) for tiles in tilings])
         yield pa.record_batch(
             {
@@ -183,3 +191,17 @@ def _tile_candidates(min_match: int, batches: Iterator[pa.RecordBatch]) -> Itera
                 "tiles": pa.array(tilings, pa.list_(_TILE)),
             }
         )
+
+
+def _tile_seeds(item: np.ndarray, hits: pa.StructArray, min_match: int) -> list[Tile]:
+    """Tile the stretches of a document that lie under seeds of the item, which spell them out."""
+    seeds, offsets = np.unique(window_hashes(item, min_match).view(np.int64), return_index=True)
+    positions, grams = (column.to_numpy() for column in hits.flatten())
+    shared, under = np.isin(grams, seeds), np.arange(min_match)
+    sources = offsets[np.searchsorted(seeds, grams[shared])]
+    words = np.zeros(positions[-1] + min_match + 1, np.uint64)
+    words[positions[shared, None] + under] = item[sources[:, None] + under]
+    # One blank word is left after each stretch, so that no tile runs on into the next.
+    places = np.flatnonzero(words | np.roll(words, 1))
+    tiles = greedy_tiles(item, words[places], min_match)
+    return [tile._replace(document_word=places[tile.document_word]) for tile in tiles]

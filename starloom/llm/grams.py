@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import bounds_of
-from starloom.llm.documents import KEY_TYPE, keyed_texts
+from starloom.llm.arrays import bounds_of, ranges
+from starloom.llm.documents import document_key
 from starloom.llm.scratch import store
 from starloom.llm.words import small_batches, split_plain
 
@@ -16,30 +16,46 @@ from starloom.llm.words import small_batches, split_plain
 SCREEN_WORDS = 2**20
 
 
-def screened_grams(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
-    """`key`, `position` and `gram` of the documents' n-grams that may be among `index.gram`.
+def screen_documents(
+    docs: DataFrame, index: DataFrame, width: int, keep_texts: bool = False
+) -> DataFrame:
+    """Read the corpus once, into a stored table with each row's `key`, `doc_id` and `hits`.
 
-    A Bloom filter of the index keeps nearly all other n-grams out of the join that follows. It
-    lets every true match through.
+    A hit is the `position` and hash (`gram`) of `width` words that may be among `index.gram`. A
+    Bloom filter of the index lets every true match through, and keeps nearly all other n-grams out
+    of the join that follows. With `keep_texts`, the rows that have a hit also keep their `text`.
     """
     bits = "shiftleft(1L, int(gram >> 32 & 63)) | shiftleft(1L, int(gram >> 40 & 63))"
     marks = index.selectExpr(f"gram & {SCREEN_WORDS - 1} AS word", f"{bits} AS bits")
     filled = marks.groupBy("word").agg({"bits": "bit_or"}).toArrow()
-    scan = partial(_scan, width, *(column.to_numpy() for column in filled.columns))
-    schema = f"key {KEY_TYPE}, position bigint, gram bigint"
-    return store(keyed_texts(docs).mapInArrow(scan, schema))
+    scan = partial(_scan, width, keep_texts, *(column.to_numpy() for column in filled.columns))
+    keyed = docs.select(document_key(), "doc_id", "text")
+    hits = "hits array<struct<position: bigint, gram: bigint>>"
+    return store(keyed.mapInArrow(scan, f"{keyed.schema.toNullable().toDDL()}, {hits}"))
 
 
 def _scan(
-    width: int, words: np.ndarray, bits: np.ndarray, batches: Iterator[pa.RecordBatch]
+    width: int,
+    keep_texts: bool,
+    words: np.ndarray,
+    bits: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     screen = np.zeros(SCREEN_WORDS, np.int64)
     screen[words] = bits
     for batch in small_batches(batches):
         grams, counts = split_plain(batch["text"]).grams(width)
-        grams, bounds = grams.view(np.int64), bounds_of(counts)
+        grams = grams.view(np.int64)
         wanted = 1 << (grams >> 32 & 63) | 1 << (grams >> 40 & 63)
-        passed = np.flatnonzero(screen[grams & SCREEN_WORDS - 1] & wanted == wanted)
-        owner = np.searchsorted(bounds, passed, side="right") - 1
-        columns = [batch["key"].take(owner), passed - bounds[owner], grams[passed]]
-        yield pa.record_batch(columns, ["key", "position", "gram"])
+        passed = np.flatnonzero(screen[grams & (SCREEN_WORDS - 1)] & wanted == wanted)
+        bounds = np.searchsorted(passed, bounds_of(counts))
+        found = pa.record_batch({"position": ranges(0, counts)[passed], "gram": grams[passed]})
+        keeps_text = (np.diff(bounds) > 0) & keep_texts
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "doc_id": batch["doc_id"],
+                "text": batch["text"].take(pa.array(np.arange(len(batch)), mask=~keeps_text)),
+                "hits": pa.ListArray.from_arrays(bounds, found.to_struct_array()),
+            }
+        )

@@ -5,6 +5,8 @@
 2. Documents are joined to the index. Hits of one template on nearby diagonals, that is, at about
    the same shift between document and template, make a candidate.
 3. A Smith-Waterman alignment within that band of diagonals gives the coverage and the span.
+
+The corpus is read once, and only texts with a hit go any further.
 """
 
 from collections.abc import Iterator
@@ -17,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, window_hashes, window_minima
-from starloom.llm.documents import KEY_TYPE, keyed_texts, with_findings
-from starloom.llm.grams import screened_grams
+from starloom.llm.documents import KEY_TYPE
+from starloom.llm.grams import screen_documents
 from starloom.llm.license_texts import common_templates
 from starloom.llm.scratch import store
 from starloom.llm.words import small_batches, split_plain
@@ -69,12 +71,24 @@ def scan_licenses(
             "template bigint, license string, words binary, prints map<bigint, bigint>",
         )
     )
-    candidates = store(_candidates(docs, winnowed, min_coverage))
-    aligned = lookup(keyed_texts(docs), candidates, ["key"], "inner").mapInArrow(
+    index = winnowed.selectExpr(
+        "template",
+        "size(prints) AS print_count",
+        f"greatest(size(prints) div 3, {MIN_BAND}) AS band",
+        "explode(prints) AS (offset, gram)",
+    )
+    screened = screen_documents(docs, index, GRAM_WORDS, keep_texts=True)
+    bands = lookup(_bands(screened, index, min_coverage), winnowed, ["template"], "inner")
+    listed = F.collect_list(F.struct("license", "words", "low", "high")).alias("bands")
+    candidates = store(bands.groupBy("key").agg(listed))
+
+    texts = screened.select("key", "text").dropna()
+    aligned = lookup(texts, candidates, ["key"], "inner").mapInArrow(
         partial(_align_candidates, min_coverage), f"key {KEY_TYPE}, matches {_MATCHES}"
     )
-    found = with_findings(docs, store(aligned.where("size(matches) > 0").distinct()))
-    return found.select("document.doc_id", F.coalesce("matches", F.array()).alias("matches"))
+    matches = store(aligned.where("size(matches) > 0").distinct())
+    found = lookup(screened.select("key", "doc_id"), matches, ["key"])
+    return found.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def winnow(grams: np.ndarray) -> np.ndarray:
@@ -122,15 +136,9 @@ def _winnow_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _candidates(docs: DataFrame, winnowed: DataFrame, min_coverage: float) -> DataFrame:
-    """Per document, the bands in which enough of a template's fingerprints occur."""
-    index = winnowed.selectExpr(
-        "template",
-        "size(prints) AS print_count",
-        f"greatest(size(prints) div 3, {MIN_BAND}) AS band",
-        "explode(prints) AS (offset, gram)",
-    )
-    hits = join_many_to_many(screened_grams(docs, index, GRAM_WORDS), index, ["gram"])
+def _bands(screened: DataFrame, index: DataFrame, min_coverage: float) -> DataFrame:
+    """The diagonals, `low` to `high`, in which a document has enough of a template's prints."""
+    hits = join_many_to_many(screened.selectExpr("key", "inline(hits)"), index, ["gram"])
     # Bands are two cells wide and overlap, so hits on close diagonals always share one.
     cell = F.floor((F.col("position") - F.col("offset")) / F.col("band"))
     votes = hits.withColumn("cell", F.explode(F.array(cell - 1, cell)))
@@ -139,9 +147,9 @@ def _candidates(docs: DataFrame, winnowed: DataFrame, min_coverage: float) -> Da
     )
     # Half of the fingerprints that are expected to survive scattered edits at the least coverage.
     enough = counted.where(F.col("found") >= F.col("print_count") * min_coverage**GRAM_WORDS / 2)
-    described = lookup(enough, winnowed.drop("prints"), ["template"], "inner")
-    band = F.expr("struct(license, words, (cell - 1) * band AS low, (cell + 3) * band AS high)")
-    return described.groupBy("key").agg(F.collect_list(band).alias("bands"))
+    return enough.selectExpr(
+        "key", "template", "(cell - 1) * band AS low", "(cell + 3) * band AS high"
+    )
 
 
 def _align_candidates(

@@ -71,9 +71,9 @@ def test_a_reordered_item_is_found_far_into_a_long_text(spark):
     parts = [prose(n, 6, "xc") for n in range(4)]
     text = f"{prose(1, 150_000)} {parts[2].upper()} ka {parts[0]} ri “{parts[3]}” to {parts[1]}"
     benchmark = documents(spark, [(9, " ".join(parts))], ITEMS)
-    ((leak,),) = find_contamination(documents(spark, [(1, text)]), benchmark).select("leaks").first()
+    (leak,) = find_contamination(documents(spark, [(1, text)]), benchmark).first().leaks
     assert (leak.item_id, leak.coverage) == (9, 1.0)
-    assert [tile.length for tile in leak.tiles] == [6] * 4
+    assert leak.tiles == [(0, 150_007, 6), (6, 150_021, 6), (12, 150_000, 6), (18, 150_014, 6)]
 
 
 def test_odd_rows_odd_items_and_ties(spark):

@@ -33,7 +33,8 @@ def test_the_band_gives_the_score_of_a_plain_alignment(template, more):
 
 def test_every_template_is_told_from_all_others(spark):
     templates = common_templates()
-    found = scan(spark, [f"{prose(n, n)} {text} {prose(n, 9)}" for n, (_, text) in enumerate(templates)])
+    texts = [f"{prose(n, n)} {text} {prose(n, 9)}" for n, (_, text) in enumerate(templates)]
+    found = scan(spark, texts)
     named = [[(match.license, match.coverage) for match in own] for own in found]
     assert named == [[(name, 1.0)] for name, _ in templates]
 
