@@ -5,6 +5,8 @@ endpoint). Strong patterns are reported wherever they occur. Weak ones, such as
 or a random-looking word, are everywhere in harmless text. They are reported only if an interval
 join finds the complement close by in the same paragraph: a secret for an identifier or endpoint,
 and one of those two for a secret.
+
+Only texts with a strong match or a possible secret are searched for parts, stored or joined.
 """
 
 import math
@@ -21,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import KEY_TYPE, keyed_texts, replace_spans, with_findings
+from starloom.llm.documents import KEY_TYPE, document_key, keyed_texts, replace_spans, with_findings
 from starloom.llm.scratch import store
 from starloom.llm.words import small_batches
+from starloom.operators.joins import lookup
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 200
@@ -91,8 +94,11 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     is `strong`, and whether it is `linked` to a complement at most `reach` code points away. A weak
     match that overlaps that of an earlier rule is dropped. A null text has no findings.
     """
-    found = with_findings(docs, _findings(docs, rules, reach))
-    return found.select("document.doc_id", F.coalesce("findings", F.array()).alias("findings"))
+    suspect_text = F.when(_is_suspect(rules), F.col("text")).alias("text")
+    screened = store(docs.select(document_key(), "doc_id", suspect_text))
+    findings = _findings(screened.select("key", "text").dropna(), rules, reach)
+    found = lookup(screened.drop("text"), findings, ["key"])
+    return found.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH) -> DataFrame:
@@ -100,7 +106,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int =
 
     If there is a column `n_chars`, it is set anew for the texts that changed.
     """
-    found = with_findings(docs, _findings(docs, rules, reach))
+    suspects = store(docs.where(_is_suspect(rules)))
+    found = with_findings(suspects, _findings(keyed_texts(suspects), rules, reach))
     text = replace_spans(F.col("document.text"), F.col("findings"), REDACTED)
     document = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
@@ -108,21 +115,31 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int =
         unchanged = F.when(F.isnull("findings"), F.col("document.n_chars"))
         document = document.withField("n_chars", unchanged.otherwise(length))
     redacted = found.withColumn("redacted", text).select(document.alias("document"))
-    return redacted.select("document.*")
+    return docs.where(~_is_suspect(rules)).union(redacted.select("document.*"))
+
+
+def _is_suspect(rules: Sequence[Rule]) -> Column:
+    """Whether `text` can have a finding at all, which RE2 tells in one pass; false for null."""
+    telling = "|".join(f"(?:{r.pattern})" for r in rules if r.strong or r.role == SECRET)
+
+    def matches(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, telling).fill_null(False)
+
+    return F.arrow_udf(matches, "boolean")("text")
 
 
-def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
-    """A stored table with the `findings` of each document `key` that has some."""
+def _findings(texts: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
+    """A stored table with the `findings` of each `key` whose `text` has some."""
     schema = f"key {KEY_TYPE}, rule bigint, scope bigint, start bigint, end bigint"
-    matched = keyed_texts(docs).mapInArrow(partial(_match_rules, tuple(rules)), schema)
+    matched = texts.mapInArrow(partial(_match_rules, tuple(rules)), schema)
     properties = {
         name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")]
         for name in ("kind", "role", "strong")
     }
     parts = store(matched).withColumns(properties)
-    finding = F.struct("start", "rule", "end", *properties, "linked")
+    listed = F.array_sort(F.collect_list(F.struct("start", "rule", "end", *properties, "linked")))
     reported = _link(parts, reach).where("strong OR linked")
-    return store(reported.groupBy("key").agg(F.array_sort(F.collect_list(finding)).alias("findings")))
+    return store(reported.groupBy("key").agg(listed.alias("findings")))
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:
@@ -150,7 +167,7 @@ def _match_rules(
 ) -> Iterator[pa.RecordBatch]:
     """RE2 tells quickly which texts a rule matches; only those are searched for the offsets."""
     for batch in small_batches(batches, 8 * 2**20):
-        texts = batch["text"].fill_null("")
+        texts = batch["text"]
         matches = np.array([pc.match_substring_regex(texts, rule.pattern) for rule in rules])
         parts = [
             (row, *part)
