@@ -25,7 +25,7 @@ class ChainField(NamedTuple):
     def forward_backward(
         self, features: np.ndarray, positions: np.ndarray
     ) -> tuple[np.ndarray, float]:
-        """Each element's joint probabilities of (previous label, own label), and the sum of log Z."""
+        """Each element's joint probabilities of previous and own label, and the sum of log Z."""
         log_odds = np.einsum("ij,j->i", features, self.weights).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
         steps = np.where(positions[:, None, None] > 0, np.exp(self.transitions), 1.0)
         steps[:, :, 1] *= np.exp(log_odds)[:, None]

@@ -69,7 +69,8 @@ def learn_quality(
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     stretches = texts.select("text", "label", F.xxhash64("text").alias("draw")).mapInArrow(
-        partial(_sample_lines, max_lines), "draw bigint, label double, lines bigint, features binary"
+        partial(_sample_lines, max_lines),
+        "draw bigint, label double, lines bigint, features binary",
     )
     sample = stretches.distinct().orderBy("draw", "label").limit(max_documents).toArrow()
 

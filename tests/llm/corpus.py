@@ -43,7 +43,8 @@ def prose(seed: int, words: int, lang: str = "xa") -> str:
     sentences = []
     while words > 0:
         length = min(rng.randint(4, 12), words)
-        spelled = ("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(length))
+        drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(length))
+        spelled = map("".join, drawn)
         sentences.append(" ".join(spelled).capitalize() + rng.choice([". ", ". ", ".\n"]))
         words -= length
     return "".join(sentences).strip()

@@ -55,7 +55,9 @@ def test_likeness_falls_as_more_is_changed(spark):
     assert 1 == same > close > 0.85 > half > 0.6 > unrelated > 0.4
 
 
-@pytest.mark.parametrize("radius, blocks, tile", [(0, 1, 512), (3, 6, 512), (3, 4, 16), (5, 7, 512)])
+@pytest.mark.parametrize(
+    "radius, blocks, tile", [(0, 1, 512), (3, 6, 512), (3, 4, 16), (5, 7, 512)]
+)
 def test_the_tables_find_each_near_pair_once(spark, monkeypatch, radius, blocks, tile):
     monkeypatch.setattr(hamming, "TILE_FINGERPRINTS", tile)
     values = clustered_fingerprints()

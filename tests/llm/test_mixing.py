@@ -106,7 +106,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark, pieces, settin
 
 
 def test_sources_without_weight_give_nothing_and_the_rest_stop_at_their_limit(spark):
-    weights = local_frame(spark, [("web", 1.0), ("é", None), ("gone", 5.0)], "source string, weight double")
+    listed = [("web", 1.0), ("é", None), ("gone", 5.0)]
+    weights = local_frame(spark, listed, "source string, weight double")
     for row in mix_sources(documents(spark, ROWS, SCHEMA), weights, volume=9).usage().collect():
         assert row.taken == (row.size if row.source == "web" else 0)
 

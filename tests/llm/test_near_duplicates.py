@@ -59,7 +59,8 @@ def test_components_of_paths_and_stars_across_many_blocks(spark, monkeypatch):
     path = random.Random(0).sample(range(-9000, 9000), 2500)
     edges = [*zip(path, path[1:], strict=False), *((20_000, n) for n in range(19_900, 20_100))]
     edges = random.Random(1).sample(edges, len(edges) - 5)
-    links = local_frame(spark, [(a, [b]) for a, b in edges], "node bigint, neighbours array<bigint>")
+    schema = "node bigint, neighbours array<bigint>"
+    links = local_frame(spark, [(a, [b]) for a, b in edges], schema)
     found = connected_components(links.repartition(8))
     assert bag(found) == bag(plain_roots(edges).items())
 
@@ -78,7 +79,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     kept = drop_near_duplicates(docs)
     groups = zip(rows, plain_groups(rows), strict=True)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == bag({row for row, own in groups if row[0] == own[2]})
+    leaders = {row for row, own in groups if row[0] == own[2]}
+    assert bag(kept.select("doc_id", "text")) == bag(leaders)
 
 
 def test_empty_tables(spark):
