@@ -1,93 +1,56 @@
 """Sigma clipping: set extreme values aside, again and again, until none is left."""
 
-import math
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import for_each, local_frame, materialize, runs_on_executors
+from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup
+from starloom.runtime import materialize
 
-# A group with at most this many distinct values is clipped within one task.
-TASK_VALUES = 250_000
 TOLERANCE = 1e-9
 
-_RESULT = "group string, kept bigint, removed bigint, passes bigint, mean double, deviation double"
-
-
-class _Moments(NamedTuple):
-    count: int
-    mean: float
-    deviation: float
-
 
 def sigma_clip(rows: DataFrame, groups: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Per group, keep removing the values that lie more than `sigmas` deviations from the mean.
 
     Returns the counts `kept` and `removed`, the number of `passes` that removed something, and the
-    `mean` and `deviation` of what is kept. The input is read once, into distinct values with their
-    weights. Groups that are still large then get one distributed aggregation per pass.
+    `mean` and `deviation` of what is kept. What remains of a group is always an interval, so a pass
+    is one aggregation over all unfinished groups, and leaves one row for each.
     """
-    spark = rows.sparkSession
-    group = F.struct(*groups)
-    counted = rows.groupBy(*groups, value).count()
-    values = materialize(
-        counted.select(F.to_json(group).alias("group"), F.col(value).alias("value"), "count")
+    if sigmas < 1:
+        raise ValueError("Less than one deviation could leave a group without any value.")
+    values = materialize(rows.select(F.struct(*groups).alias("group"), F.col(value).alias("value")))
+    remaining = values.selectExpr("*", "0d AS centre", "bigint(NULL) AS size")
+    finished = []
+    while True:
+        state = materialize(_describe(remaining, sigmas))
+        finished.append(state.where("settled").withColumn("passes", F.lit(len(finished))))
+        unfinished = state.where("NOT settled")
+        if unfinished.isEmpty():
+            return union_all(finished).selectExpr(
+                "group.*", "kept", "size - kept AS removed", "bigint(passes)", "mean", "deviation"
+            )
+        limits = unfinished.selectExpr("group", "size", "mean AS centre", "low", "high")
+        remaining = lookup(values, limits, ["group"], "inner").where("value BETWEEN low AND high")
+
+
+def _describe(remaining: DataFrame, sigmas: float) -> DataFrame:
+    """Each group's moments and next interval. The mean is summed around the one before it."""
+    moments = remaining.groupBy("group").agg(
+        F.expr("count(*) AS kept"),
+        F.expr("nvl(max(size), count(*)) AS size"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
+        F.expr("max(centre) + avg(value - centre) AS summed_mean"),
+        F.expr("stddev_pop(value) AS deviation"),
     )
-    sizes = values.groupBy("group").count()
-    large = [row.group for row in sizes.where(f"count > {TASK_VALUES}").collect()]
-
-    def clip_large(name: str) -> tuple:
-        return name, *_clip(partial(_stored_moments, values.where(values.group == name)), sigmas)
-
-    def clip_small(table: pa.Table) -> pa.Table:
-        return _clip_table(table, sigmas)
-
-    results = values.where(~values.group.isin(large)).groupBy("group").applyInArrow(
-        clip_small, _RESULT
+    reach = f"({float(sigmas)}d * deviation + {TOLERANCE}d)"
+    return moments.selectExpr(
+        "*",
+        "least(greatest(summed_mean, lowest), highest) AS mean",
+        f"greatest(mean - {reach}, lowest) AS low",
+        f"least(mean + {reach}, highest) AS high",
+        "low = lowest AND high = highest AS settled",
     )
-    results = results.union(local_frame(spark, for_each(spark, clip_large, large), _RESULT))
-    unpacked = results.withColumn("group", F.from_json("group", rows.select(*groups).schema))
-    return unpacked.select("group.*", *results.columns[1:])
-
-
-def _clip(moments_within: Callable[[float, float], _Moments], sigmas: float) -> tuple:
-    """What remains of a group is always an interval, so its two ends are all the state there is."""
-    low, high, passes = -math.inf, math.inf, 0
-    whole = kept = moments_within(low, high)
-    while True:
-        reach = sigmas * kept.deviation + TOLERANCE
-        low, high = max(low, kept.mean - reach), min(high, kept.mean + reach)
-        remaining = moments_within(low, high)
-        if remaining.count == kept.count:
-            return kept.count, whole.count - kept.count, passes, kept.mean, kept.deviation
-        kept, passes = remaining, passes + 1
-
-
-@runs_on_executors
-def _clip_table(table: pa.Table, sigmas: float) -> pa.Table:
-    values, weights = table["value"].to_numpy(), table["count"].to_numpy()
-
-    def moments_within(low: float, high: float) -> _Moments:
-        inside = weights * ((values >= low) & (values <= high))
-        mean = np.average(values, weights=inside)
-        variance = np.average((values - mean) ** 2, weights=inside)
-        return _Moments(inside.sum(), mean, math.sqrt(variance))
-
-    result = (table["group"][0].as_py(), *_clip(moments_within, sigmas))
-    names = [column.split()[0] for column in _RESULT.split(", ")]
-    return pa.table([[item] for item in result], names)
-
-
-def _stored_moments(values: DataFrame, low: float, high: float) -> _Moments:
-    # Sums are taken around the middle of the interval, so the variance keeps its precision.
-    centre = (low + high) / 2 if math.isfinite(low) else 0.0
-    inside = values.where(values.value.between(low, high)).withColumn("x", values.value - centre)
-    count, first, second = inside.selectExpr(
-        "sum(count)", "sum(count * x) / sum(count)", "sum(count * x * x) / sum(count)"
-    ).first()
-    return _Moments(count, centre + first, math.sqrt(max(second - first**2, 0)))

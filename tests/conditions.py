@@ -1,12 +1,13 @@
-"""Conditions under which a test can run a job."""
+"""Conditions under which a test can run a job, and what the job then costs."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom.operators import clipping, joins, skew
+from starloom.operators import joins, skew
 
 
 @contextmanager
@@ -34,5 +35,28 @@ def large_data_routes(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "SAMPLE_FRACTIONS", (1.0, 1.0))
         patch.setattr(skew, "MIN_SLICE_ROWS", 3)
         patch.setattr(skew, "SLICES_PER_PARTITION", 16)
-        patch.setattr(clipping, "TASK_VALUES", 6)
         yield
+
+
+@dataclass
+class Work:
+    """What the stages of some Spark jobs did, in total."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """The `Work` of all stages that run within the block, filled in when it ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+            work.rows_written += stage.outputRecords()
