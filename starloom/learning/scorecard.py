@@ -1,22 +1,21 @@
 """A scorecard: measures and the weight of evidence of bins, combined by logistic regression.
 
 The training rows are read once, into a count per combination of feature values. The regression
-iterates over those counts only, and the finished model is a plain column expression.
+iterates over those counts only. The evidence stays a table, so there may be any number of bins.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.mapping import mapped
+from starloom.operators.joins import lookup
 from starloom.runtime import materialize
 
-# The model's size. Rarer bins than these carry no evidence, like bins that training never saw.
-MODEL_BINS = 2_000
 # Each bin starts out with this many average rows, so a rare bin cannot claim much.
 PRIOR_ROWS = 20
 MAX_ITERATIONS = 30
@@ -25,10 +24,41 @@ TOLERANCE = 1e-4
 _TALLIES = ("nvl(sum(count * label), 0) AS positives", "nvl(sum(count), 0) AS total")
 
 
-def fit_scorecard(training: DataFrame, bins: Sequence[str], measures: Sequence[str]) -> Column:
-    """Learn the 0 or 1 `label`, and return its probability as an expression of the features.
+@dataclass(frozen=True)
+class Scorecard:
+    """A fitted model.
 
-    With fewer than two classes to learn from, that is the smoothed share of label 1.
+    Attributes:
+        means: For each measure, the value that stands in for null.
+        evidence: For each column of bins, a table of how far each `bin` moves the log-odds.
+        weights: One for each measure, then one for each column of bins.
+    """
+
+    intercept: float
+    means: Mapping[str, float] = field(default_factory=dict)
+    evidence: Mapping[str, DataFrame] = field(default_factory=dict)
+    weights: Sequence[float] = ()
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of label 1. A bin that training never saw is no evidence."""
+        described, inputs = self.inputs(rows)
+        terms = (value * weight for value, weight in zip(inputs, self.weights, strict=True))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return described.select(*rows.columns, probability.alias(name))
+
+    def inputs(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows with the evidence of their bins, and the regression's inputs among them."""
+        inputs = [F.nvl(name, F.lit(mean)) for name, mean in self.means.items()]
+        for name, table in self.evidence.items():
+            rows = lookup(rows, table.toDF(name, f"_{name}_evidence"), [name])
+            inputs.append(F.nvl(f"_{name}_evidence", F.lit(0.0)))
+        return rows, inputs
+
+
+def fit_scorecard(training: DataFrame, bins: Sequence[str], measures: Sequence[str]) -> Scorecard:
+    """Learn the 0 or 1 `label`.
+
+    With fewer than two classes to learn from, every score is the smoothed share of label 1.
 
     Args:
         bins: Columns of non-null text that sort the rows into categories.
@@ -39,32 +69,31 @@ def fit_scorecard(training: DataFrame, bins: Sequence[str], measures: Sequence[s
     positives, total, *means = cells.selectExpr(*_TALLIES, *averages).first()
     share = (positives + 1) / (total + 2)
     if positives in (0, total):
-        return F.lit(share)
+        return Scorecard(_log_odds(share))
 
-    inputs = [F.nvl(name, F.lit(mean)) for name, mean in zip(measures, means, strict=True)]
-    inputs += _weights_of_evidence(cells, bins, share) if bins else []
+    evidence = _weights_of_evidence(cells, bins, share) if bins else {}
+    card = Scorecard(0.0, dict(zip(measures, means, strict=True)), evidence)
+    described, inputs = card.inputs(cells)
     regression = LogisticRegression(
         weightCol="count", regParam=1 / total, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*inputs))))
-    weights = model.coefficients.toArray().tolist()
-    log_odds = sum((x * weight for x, weight in zip(inputs, weights, strict=True)), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    examples = materialize(described.select("label", "count", F.array(*inputs).alias("inputs")))
+    model = regression.fit(examples.withColumn("features", array_to_vector(examples.inputs)))
+    return replace(card, intercept=model.intercept, weights=model.coefficients.toArray().tolist())
 
 
-def _weights_of_evidence(cells: DataFrame, bins: Sequence[str], share: float) -> list[Column]:
-    """For each column, how far a row's bin moves the log-odds away from those of all rows."""
-    commonest = (
+def _weights_of_evidence(
+    cells: DataFrame, bins: Sequence[str], share: float
+) -> dict[str, DataFrame]:
+    positive = F.col("positives") + PRIOR_ROWS * share
+    negative = F.col("total") + PRIOR_ROWS - positive
+    evidence = materialize(
         cells.unpivot(["label", "count"], list(bins), "feature", "bin")
         .groupBy("feature", "bin")
         .agg(*map(F.expr, _TALLIES))
-        .orderBy(F.desc("total"), "feature", "bin")
+        .select("feature", "bin", (F.log(positive / negative) - _log_odds(share)).alias("evidence"))
     )
-    evidence: dict[str, dict[str, float]] = {feature: {} for feature in bins}
-    for row in commonest.take(MODEL_BINS):
-        bin_share = (row.positives + PRIOR_ROWS * share) / (row.total + PRIOR_ROWS)
-        evidence[row.feature][row.bin] = _log_odds(bin_share) - _log_odds(share)
-    return [F.nvl(mapped(name, values, "double"), F.lit(0.0)) for name, values in evidence.items()]
+    return {name: evidence.where(F.col("feature") == name).drop("feature") for name in bins}
 
 
 def _log_odds(share: float) -> float:

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.learning.scorecard import fit_scorecard
-from starloom.model import DISPUTE_KEY
+from starloom.model import DISPUTE_KEY, PAYMENTS
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
-from starloom.operators.windows import over_steps, up_to
+from starloom.operators.windows import up_to
 from starloom.reports.chargebacks import with_disputes
 from starloom.runtime import materialize
 from starloom.star import Star
@@ -52,44 +52,52 @@ def fraud_scores(star: Star, cutoff: date) -> DataFrame:
         "*", *(f"{value} AS {name}" for name, value in FRAUD_MEASURES.items())
     )
     training = rows.where("is_training AND label IS NOT NULL")
-    score = fit_scorecard(training, bins=[], measures=list(FRAUD_MEASURES))
-    later = rows.where("NOT is_training")
-    return later.select("chargebacks_id", "label", score.alias("fraud_score"))
+    card = fit_scorecard(training, bins=[], measures=list(FRAUD_MEASURES))
+    scored = card.score(rows.where("NOT is_training"), "fraud_score")
+    return scored.select("chargebacks_id", "label", "fraud_score")
 
 
 def dispute_risks(star: Star, cutoff: date) -> DataFrame:
     """The probability that a payment gets disputed, from what was known when it was made."""
+    payments = star.flat(PAYMENTS).withColumn("day", F.unix_date("payment_date"))
+    traced = lookup(payments, materialize(_customer_history(star)), ["token_customer", "day"])
     rows = materialize(
-        _with_customer_history(with_disputes(star), star).selectExpr(
+        with_disputes(traced, star).selectExpr(
             "payment_id",
             "bigint(disputed) AS label",
             _is_training(cutoff),
             *(f"nvl(string({value}), '') AS {name}" for name, value in RISK_BINS.items()),
         )
     )
-    score = fit_scorecard(rows.where("is_training"), bins=list(RISK_BINS), measures=[])
-    return rows.where("NOT is_training").select("payment_id", "label", score.alias("risk_score"))
+    card = fit_scorecard(rows.where("is_training"), bins=list(RISK_BINS), measures=[])
+    scored = card.score(rows.where("NOT is_training"), "risk_score")
+    return scored.select("payment_id", "label", "risk_score")
 
 
 def _is_training(cutoff: date) -> str:
     return f"(payment_date < DATE '{cutoff}') IS TRUE AS is_training"
 
 
-def _with_customer_history(payments: DataFrame, star: Star) -> DataFrame:
-    """Add the token's first day, its payments through the day and the disputes notified before."""
-    payments = payments.selectExpr("*", "unix_date(payment_date) AS day", "1L AS payments")
-    notices = star.chargebacks("notification_date").selectExpr(
-        "token_customer", "unix_date(notification_date) AS day", "1L AS notices"
-    )
-
-    def history(by_day: WindowSpec) -> dict[str, Column]:
-        return {
-            "first_day": F.expr("min(IF(payments > 0, day, NULL))").over(up_to(by_day, 0)),
-            "payments_so_far": F.sum("payments").over(up_to(by_day, 0)),
-            "earlier_notices": F.sum("notices").over(up_to(by_day, -1)),
-        }
-
-    known = "token_customer IS NOT NULL AND day IS NOT NULL"
-    events = union_all([payments, notices]).where(known)
-    traced = over_steps(events, ["token_customer"], "day", ["payments", "notices"], history)
-    return union_all([traced.where("payments = 1"), payments.where(f"NOT ({known})")])
+def _customer_history(star: Star) -> DataFrame:
+    """Per token and day of payment: its first day, its payments so far and its earlier notices.
+
+    Days are summed up first, so the window of even the busiest token is as short as the calendar.
+    """
+    events = [
+        star.payments("payment_date").selectExpr(
+            "token_customer", "unix_date(payment_date) AS day", "1L AS payments"
+        ),
+        star.chargebacks("notification_date").selectExpr(
+            "token_customer", "unix_date(notification_date) AS day", "1L AS notices"
+        ),
+    ]
+    key = ["token_customer", "day"]
+    counts = (F.sum(name).alias(name) for name in ("payments", "notices"))
+    days = union_all(events).dropna(subset=key).groupBy(*key).agg(*counts)
+    by_day = Window.partitionBy("token_customer").orderBy("day")
+    history = {
+        "first_day": F.expr("min(IF(payments > 0, day, NULL))").over(up_to(by_day, 0)),
+        "payments_so_far": F.sum("payments").over(up_to(by_day, 0)),
+        "earlier_notices": F.sum("notices").over(up_to(by_day, -1)),
+    }
+    return days.withColumns(history).where("payments > 0").select(*key, *history)

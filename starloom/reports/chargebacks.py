@@ -18,14 +18,14 @@ _SHARED = ("payment_date", "currency_code")
 _COMPLETE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in DISPUTE_KEY)
 
 
-def with_disputes(star: Star) -> DataFrame:
-    """All payments, decoded, with whether any chargeback fits (`disputed`) and any is `fraud`."""
+def with_disputes(payments: DataFrame, star: Star) -> DataFrame:
+    """Decoded payments, with whether any chargeback fits (`disputed`) and any is `fraud`."""
     disputes = (
         star.chargebacks(*_SHARED)
         .groupBy(*DISPUTE_KEY)
         .agg(F.expr("bool_or(is_fraud <=> '1') AS fraud"))
     )
-    marked = lookup(star.flat(PAYMENTS), disputes, DISPUTE_KEY)
+    marked = lookup(payments, disputes, DISPUTE_KEY)
     return marked.withColumn("disputed", F.isnotnull("fraud")).fillna(False, "fraud")
 
 
@@ -55,7 +55,7 @@ def monthly_rates(star: Star) -> DataFrame:
 def gateway_rates(star: Star) -> DataFrame:
     """The share of disputed payments per gateway and method, which chargebacks do not name."""
     return (
-        with_disputes(star)
+        with_disputes(star.flat(PAYMENTS), star)
         .groupBy("gateway_code", "payment_method")
         .agg(
             F.expr("count(*) AS payment_count"),

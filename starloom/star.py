@@ -1,6 +1,6 @@
 """Reading a star: facts with their keys turned back into dates and codes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,10 @@ class Star:
 
     table: Callable[[str], DataFrame]
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
+        """This star with some of its tables exchanged."""
+        return Star(lambda name: tables[name] if name in tables else self.table(name))
+
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self.table(dimension.name)
 

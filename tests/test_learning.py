@@ -36,7 +36,7 @@ def area_under_curve(scored: pd.DataFrame, score: str) -> float:
 
 
 def altered(star: Star, table: str, change) -> Star:
-    return Star(lambda name: change(star.table(name)) if name == table else star.table(name))
+    return star.with_tables({table: change(star.table(table))})
 
 
 def keys_from(star: Star, day: date) -> list[int]:
@@ -45,8 +45,10 @@ def keys_from(star: Star, day: date) -> list[int]:
 
 def test_fraud_is_told_from_other_disputes(spark, data_dir):
     scored = queries.fraud_classifier(spark, data_dir).toPandas()
-    later = "SELECT chargebacks_id FROM disputed WHERE (payment_date < '2022-01-01') IS NOT TRUE"
-    assert sorted(zip(scored.chargebacks_id, strict=True)) == sorted(exact(data_dir, later))
+    labels = """SELECT chargebacks_id, CASE is_fraud WHEN '1' THEN 1 WHEN '0' THEN 0 ELSE -1 END
+        FROM disputed WHERE (payment_date < '2022-01-01') IS NOT TRUE"""
+    found = zip(scored.chargebacks_id, scored.label.fillna(-1), strict=True)
+    assert sorted(found) == sorted(exact(data_dir, labels))
     assert scored.fraud_score.between(0, 1).all()
     assert area_under_curve(scored, "fraud_score") >= 0.75
 
@@ -103,6 +105,23 @@ def test_fraud_scores_ignore_the_labels_of_the_scored_rows(spark, data_root):
     assert seen == pytest.approx(unseen)
 
 
+def test_risk_scores_ignore_later_payments_and_notices(spark, data_root):
+    star, cutoff = Dataset(spark, str(data_root / "sf0.01")).star(), queries.TRAINING_CUTOFF
+    today, tomorrow = date(2022, 3, 1), date(2022, 3, 2)
+
+    def is_from(column: str, day: date):
+        return F.col(column).isin(keys_from(star, day)).eqNullSafe(True)
+
+    # Disputes of the training payments stay, because they are the labels that are learned from.
+    unheard = is_from("notification_date", today) & is_from("payment_date", cutoff)
+    unpaid = is_from("payment_date", tomorrow)
+    blind = altered(star, "fact_chargebacks", lambda rows: rows.where(~unheard))
+    blind = altered(blind, "fact_payments", lambda rows: rows.where(~unpaid))
+    seen, unseen = (dict(dispute_risks(s, cutoff).drop("label").collect()) for s in (star, blind))
+    assert 100 < len(unseen) < len(seen)
+    assert {payment: seen[payment] for payment in unseen} == pytest.approx(unseen)
+
+
 def test_the_forecast_ignores_the_days_that_it_covers(spark, data_root):
     star, start = Dataset(spark, str(data_root / "sf0.01")).star(), queries.FIRST_FORECAST_DAY
     earlier = ~F.col("payment_date").isin(keys_from(star, start))
@@ -127,6 +146,17 @@ def test_odd_rows_get_valid_results(spark, odd_dir):
 def test_a_scorecard_copes_with_useless_and_perfect_features(spark, feature, low, high):
     labelled = spark.range(200).selectExpr("bigint(id % 4 = 0) AS label")
     rows = labelled.selectExpr("label", f"string({feature}) AS kind", f"double({feature}) AS size")
-    scores = dict(rows.select("label", fit_scorecard(rows, ["kind"], ["size"])).collect())
+    scored = fit_scorecard(rows, ["kind"], ["size"]).score(rows, "score")
+    scores = dict(scored.select("label", "score").collect())
     assert low < scores[0] < low + 0.1
     assert high - 0.1 < scores[1] < high
+
+
+def test_the_rarest_of_thousands_of_bins_keeps_its_evidence(spark):
+    rows = spark.range(2100 * 40 + 39).selectExpr(
+        "string(id div 40) AS kind", "bigint(id % 10 = 0 OR id div 40 = 2100) AS label"
+    )
+    scored = fit_scorecard(rows, ["kind"], []).score(rows.select("kind").distinct(), "score")
+    scores = dict(scored.collect())
+    assert scores.pop("2100") > 0.9
+    assert max(scores.values()) < 0.11
