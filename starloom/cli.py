@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.catalog import STAR_REPORTS, all_queries
 from starloom.maintenance.exports import export_flat
 from starloom.model import FEEDS
-from starloom.plans.extract import clear_consumed, extract, feed_folders
+from starloom.plans.extract import extract, feed_folders
 from starloom.plans.load import LoadOptions, import_star, load
 from starloom.plans.pipeline import daily_labels, run_daily, run_etl
 from starloom.plans.transform import transform
 from starloom.quality.constraints import ConstraintError, require_valid_star
 from starloom.runtime import open_session
 from starloom.sources.dataset import Dataset
-from starloom.sources.landing import expecting_small_files
 from starloom.sources.warehouse import Warehouse
 from starloom.star import Star
 from starloom.streaming.files import load_files
@@ -36,7 +35,6 @@ _ARGUMENTS = {
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "%(choices)s"},
     "--date": {"type": date.fromisoformat, "required": True, "help": "the run date, YYYY-MM-DD"},
     "--strict": {"action": "store_true", "help": "refuse a whole file for one bad line"},
-    "--reused-names": {"action": "store_true", "help": "load a known name if its time changed"},
     "--verify": {"action": "store_true", "help": "check all constraints before committing"},
     "--key-new-codes": {"action": "store_true", "help": "give unregistered codes keys, not null"},
     "--archive": {"help": "move consumed files to this folder"},
@@ -44,7 +42,6 @@ _ARGUMENTS = {
     "--drain": {"action": "store_true", "help": "stop as soon as no file is waiting"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of a preview"},
 }
-_EXTRACT_FLAGS = ("--strict", "--reused-names")
 _LOAD_FLAGS = ("--verify", "--key-new-codes")
 
 
@@ -59,10 +56,8 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
 def _run(spark: SparkSession, args: argparse.Namespace) -> str:
     """extract, transform and load the new feed files"""
     loaded = run_etl(
-        spark, args.landing, args.warehouse, _options(args), args.strict, args.reused_names
+        spark, args.landing, args.warehouse, _options(args), args.strict, archive_path=args.archive
     )
-    if args.archive:
-        clear_consumed(Warehouse(spark, args.warehouse), args.landing, args.archive)
     return "Loaded." if loaded else "Nothing to load."
 
 
@@ -75,14 +70,13 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> str:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep loading feed files as they land"""
     warehouse, every = Warehouse(spark, args.warehouse), None if args.drain else args.every
-    with expecting_small_files(spark):
-        load_files(args.landing, warehouse, _options(args), every, args.archive).awaitTermination()
+    load_files(args.landing, warehouse, _options(args), every, args.archive).awaitTermination()
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """stage the new feed files"""
     warehouse = Warehouse(spark, args.warehouse)
-    extract(warehouse, feed_folders(args.landing), args.strict, args.reused_names)
+    extract(warehouse, feed_folders(args.landing), args.strict)
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,10 +143,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "run": (_run, ["landing", "warehouse", "--archive", *_EXTRACT_FLAGS, *_LOAD_FLAGS]),
+    "run": (_run, ["landing", "warehouse", "--archive", "--strict", *_LOAD_FLAGS]),
     "daily": (_daily, ["landing", "warehouse", "--date", *_LOAD_FLAGS]),
     "stream": (_stream, ["landing", "warehouse", "--every", "--drain", "--archive", *_LOAD_FLAGS]),
-    "extract": (_extract, ["landing", "warehouse", *_EXTRACT_FLAGS]),
+    "extract": (_extract, ["landing", "warehouse", "--strict"]),
     "transform": (_transform, ["warehouse"]),
     "load": (_load, ["warehouse", *_LOAD_FLAGS]),
     "import": (_import, ["data", "warehouse"]),

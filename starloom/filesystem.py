@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +26,6 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.url}/{name}")
 
-    def encoded_path(self) -> str:
-        """The path without scheme or host, percent-encoded as in Spark's file metadata."""
-        return self._path.toUri().getRawPath()
-
     def exists(self, name: str = "") -> bool:
         return self._storage.exists(self._child(name))
 
@@ -56,16 +54,19 @@ class Folder:
         if self.exists(name) or not self._storage.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.url}/{name}")
 
-    def move(self, name: str, target: "Folder") -> None:
-        """Move a file into `target`. If its name is taken there, a unique prefix is added."""
-        self._storage.mkdirs(target._path)
-        free_name = f"{uuid.uuid4().hex}-{name}" if target.exists(name) else name
-        if not self._storage.rename(self._child(name), target._child(free_name)):
-            raise OSError(f"Cannot move {self.url}/{name} to {target.url}")
-
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that lasts until the application exits, and return its address."""
         made = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._storage.mkdirs(made)
         self._storage.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that lasts until the block ends, and yield its address."""
+        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._storage.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._storage.delete(made, True)

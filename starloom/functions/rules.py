@@ -1,6 +1,7 @@
 """The rules that decide whether a feed row may enter the star, and the fixed ids of its codes."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,14 +28,14 @@ def is_impossible_date(field: Field) -> Column:
     return F.expr(given) & ~is_real_date(field.name)
 
 
-def has_long_text(feed: Feed) -> Column:
+def has_long_text(texts: Sequence[Field]) -> Column:
     """Whether any text exceeds its limit. Most texts are cleared by their byte length alone."""
     checks = " OR ".join(
         f"octet_length({field.name}) > {field.max_length} "
         f"AND length(rtrim({field.name})) > {field.max_length}"
-        for field in feed.texts
+        for field in texts
     )
-    return F.expr(f"coalesce({checks}, false)")
+    return F.expr(f"coalesce({checks}, false)") if texts else F.lit(False)
 
 
 def first_fault(feed: Feed) -> Column:
@@ -47,5 +48,5 @@ def first_fault(feed: Feed) -> Column:
     return (
         F.when(reduce(operator.or_, bad_dates), "bad_date")
         .when(F.expr(missing_flag), "missing_flag")
-        .when(has_long_text(feed), "too_long")
+        .when(has_long_text(feed.texts), "too_long")
     )

@@ -1,15 +1,14 @@
 """Putting a load right afterwards: taking files out again, and mending quarantined lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.fields import split_fields
 from starloom.functions.rules import IS_MALFORMED
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
-from starloom.runtime import for_each
+from starloom.runtime import for_each, held
 from starloom.sources.records import parse_lines
+from starloom.sources.sharded import take_out
 from starloom.sources.warehouse import Transaction
 
 # Slips in writing a number that have only one possible reading: pattern and replacement by type.
@@ -28,17 +27,15 @@ def unload_files(tx: Transaction, files: DataFrame) -> None:
     """Move the fact rows that came from some files, such as copies, to `unloaded_<feed>`.
 
     `files` names them by `feed` and `file_name`. They stay consumed, and no fact id is reused.
+    Only the folders that hold such rows are written again.
     """
 
     def unload(feed: Feed) -> None:
-        names = files.where(f"feed = '{feed.name}'").selectExpr("file_name", "true AS unwanted")
-        marked = lookup(tx.read(feed.fact), names.distinct(), ["file_name"])
-        tx.clear(feed.fact)
-        tx.append(feed.fact, marked, part=F.expr("IF(unwanted, 'unloaded', 'kept')"))
-        tx.share(feed.fact, unloaded_table(feed), ["unloaded"])
-        tx.clear(feed.fact, ["unloaded"])
+        names = named.where(f"feed = '{feed.name}'").select("file_name")
+        tx.append(unloaded_table(feed), take_out(tx, feed.fact, names))
 
-    for_each(tx.spark, unload, FEEDS)
+    with held(files.select("feed", "file_name")) as named:
+        for_each(tx.spark, unload, FEEDS)
 
 
 def mended_lines(lines: DataFrame) -> DataFrame:

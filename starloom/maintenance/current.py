@@ -7,7 +7,7 @@ from starloom.functions.dates import default_open_date
 from starloom.functions.rules import has_long_text
 from starloom.model import CHARGEBACKS, Feed
 from starloom.operators.versions import version_history
-from starloom.runtime import side_by_side
+from starloom.runtime import held, side_by_side
 from starloom.sources.sharded import ShardedTable, by_id_range
 from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -24,6 +24,7 @@ def upsert_batch(warehouse: Warehouse, feed: Feed, batch_id: int, rows: DataFram
     if not warehouse.has_committed(label):
         with warehouse.transaction(label) as tx:
             upsert(tx, feed, rows)
+            tx.compact_scattered()
 
 
 def upsert(tx: Transaction, feed: Feed, rows: DataFrame, check_values: bool = True) -> None:
@@ -36,20 +37,21 @@ def upsert(tx: Transaction, feed: Feed, rows: DataFrame, check_values: bool = Tr
     reason = F.when(F.isnull(feed.id), "missing_id")
     if check_values:
         missing = F.expr(" OR ".join(f"{column} IS NULL" for column in feed.not_null))
-        reason = reason.when(missing, "missing_value").when(has_long_text(feed), "too_long")
-    checked = rows.select(*feed.columns, "arrived_at", reason.alias("reason"))
-    accepted = checked.where("reason IS NULL").drop("reason").withColumn("times_sent", F.expr("1L"))
+        reason = reason.when(missing, "missing_value").when(has_long_text(feed.texts), "too_long")
+    table, columns = ShardedTable(feed.name, by_id_range(feed.id)), [*feed.columns, "arrived_at"]
 
     def latest(versions: DataFrame) -> DataFrame:
         winner = F.max(F.struct("arrived_at", *feed.columns[1:])).alias("winner")
         folded = versions.groupBy(feed.id).agg(winner, F.sum("times_sent").alias("times_sent"))
-        return folded.select(feed.id, "winner.*", "times_sent").select(*accepted.columns)
-
-    side_by_side(
-        tx.spark,
-        lambda: tx.append(f"rejected_{feed.name}", checked.where("reason IS NOT NULL")),
-        lambda: ShardedTable(feed.name, by_id_range(feed.id)).merge(tx, accepted, latest),
-    )
+        return folded.select(feed.id, "winner.*", "times_sent")
+
+    with held(rows.select(*columns, reason.alias("reason"))) as checked:
+        accepted = checked.where("reason IS NULL").selectExpr(*columns, "1L AS times_sent")
+        side_by_side(
+            tx.spark,
+            lambda: tx.append(f"rejected_{feed.name}", checked.where("reason IS NOT NULL")),
+            lambda: table.merge(tx, accepted, [feed.id], latest),
+        )
 
 
 def current_chargebacks(snapshot: Snapshot) -> DataFrame:

@@ -3,27 +3,58 @@
 Each function returns what the job has stored.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.maintenance import corrections, current, exports, repairs, summary
-from starloom.model import CHARGEBACKS, CODE_DIMENSIONS, FEEDS, PAYMENTS, TIME
+from starloom.maintenance import corrections, current, exports, publishing, repairs, summary
+from starloom.model import CHARGEBACKS, CODE_DIMENSIONS, FEEDS, PAYMENTS, TIME, Feed
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.plans.load import LoadOptions
 from starloom.plans.pipeline import run_etl
 from starloom.quality.deliveries import resent_files
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
+from starloom.sources.jdbc import Database
 from starloom.sources.warehouse import Snapshot, Warehouse
-from starloom.star import Star
+from starloom.star import KEY_COLUMNS, Star
 
 
 def upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged payments, in two batches, into a table with the latest row of each id."""
-    payments, warehouse = Dataset(spark, data_dir).table(PAYMENTS.name), Warehouse.temporary(spark)
-    for batch_id, batch in enumerate((FIRST_HALF, SECOND_HALF), start=1):
-        current.upsert_batch(warehouse, PAYMENTS, batch_id, payments.where(batch))
-    return warehouse.read(PAYMENTS.name).select(*PAYMENTS.columns)
+    return _upserted(Dataset(spark, data_dir), PAYMENTS)
+
+
+def upsert_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged chargebacks, in two batches, into a table with the latest row of each id."""
+    return _upserted(Dataset(spark, data_dir), CHARGEBACKS)
+
+
+def migrate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair multiplied payments, repeated dates and misnumbered codes; return both facts."""
+    data = Dataset(spark, data_dir)
+    with Warehouse.temporary(spark).transaction() as tx:
+        repairs.migrate_star(tx, data.misnumbered_star(), data.known_codes())
+    facts = _stacked(lambda feed: Star(tx.read).fact(feed, *(field.name for field in feed.codes)))
+    return facts.select("fact_name", "fact_id", *KEY_COLUMNS, "token_customer", "amount")
+
+
+def publish_star_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Publish the star into database tables that enforce its keys; return their decoded facts.
+
+    Without `url`, the database is an embedded one that only this process sees.
+    """
+    database = Database(spark, url) if url else Database.embedded(spark)
+    publishing.create_star_tables(database)
+    with Warehouse.temporary(spark).transaction() as tx:
+        publishing.publish_star(tx, Dataset(spark, data_dir).star(), database)
+    facts = _stacked(publishing.published_star(database).flat)
+    flags = ["is_credit", "is_debit", "is_fraud"]
+    return facts.select("fact_name", "fact_id", *KEY_COLUMNS, "token_customer", *flags, "amount")
 
 
 def chargeback_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +135,21 @@ def export_flat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(exports.flat_table(PAYMENTS)).select(*exports.flat_columns(PAYMENTS))
 
 
+def _upserted(data: Dataset, feed: Feed) -> DataFrame:
+    warehouse = Warehouse.temporary(data.spark)
+    for batch_id, batch in enumerate((FIRST_HALF, SECOND_HALF), start=1):
+        current.upsert_batch(warehouse, feed, batch_id, data.table(feed.name).where(batch))
+    return warehouse.read(feed.name).select(*feed.columns)
+
+
 def _repaired_keys(snapshot: Snapshot, keys: list[str]) -> DataFrame:
-    facts = union_all(
-        repairs.repaired_fact(snapshot, feed).selectExpr(
-            f"'{feed.fact}' AS fact_name", f"{feed.id} AS fact_id", "*"
-        )
+    facts = _stacked(partial(repairs.repaired_fact, snapshot))
+    return facts.select("fact_name", "fact_id", *keys, "changed")
+
+
+def _stacked(fact_of: Callable[[Feed], DataFrame]) -> DataFrame:
+    """Both facts in one table, with `fact_name` and `fact_id`."""
+    return union_all(
+        fact_of(feed).selectExpr(f"'{feed.fact}' AS fact_name", f"{feed.id} AS fact_id", "*")
         for feed in FEEDS
     )
-    return facts.select("fact_name", "fact_id", *keys, "changed")

@@ -8,7 +8,7 @@ from starloom.functions.mapping import fixed_id
 from starloom.functions.money import sum_totals, total_amount
 from starloom.functions.rules import first_fault
 from starloom.model import PAYMENTS, KnownCodes
-from starloom.runtime import cached
+from starloom.runtime import held
 from starloom.sources.sharded import ShardedTable
 from starloom.sources.warehouse import Snapshot, Warehouse
 from starloom.star import Star
@@ -24,7 +24,7 @@ def rebuild_summary(warehouse: Warehouse, star: Star) -> None:
     with warehouse.transaction() as tx:
         tx.clear(SUMMARY.name)
         tx.set_counter(_MERGES, 0)
-        SUMMARY.append_aggregate(tx, _totals(star.dated_payments("currency_code"), 0))
+        SUMMARY.append(tx, _totals(star.dated_payments("currency_code"), 0))
 
 
 def merge_into_summary(
@@ -43,8 +43,8 @@ def merge_into_summary(
     )
     with warehouse.transaction(label) as tx:
         tx.set_counter(_MERGES, tx.counter(_MERGES, 0) + 1)
-        with cached(_totals(payments, tx.counter(_MERGES))) as changes:
-            SUMMARY.merge(tx, changes, _added_up)
+        with held(_totals(payments, tx.counter(_MERGES))) as changes:
+            SUMMARY.merge(tx, changes, _GROUP, _added_up)
 
 
 def read_summary(snapshot: Snapshot) -> DataFrame:

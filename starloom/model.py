@@ -225,3 +225,7 @@ STAR_SCHEMAS = {
     **{dimension.name: dimension.schema for dimension in DIMENSIONS},
     **{feed.fact: feed.fact_schema for feed in FEEDS},
 }
+PRIMARY_KEYS = {
+    **{dimension.name: dimension.key for dimension in DIMENSIONS},
+    **{feed.fact: feed.id for feed in FEEDS},
+}

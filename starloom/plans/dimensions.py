@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_parts, default_open_date, real_date
+from starloom.functions.dates import date_parts, real_date
 from starloom.model import DIMENSIONS, TIME, Dimension, Feed, KnownCodes
 from starloom.operators.frames import union_all
 from starloom.operators.joins import is_broadcastable, lookup
 from starloom.operators.numbering import highest_id, number_in_order
+from starloom.plans.transform import with_default_dates
 from starloom.runtime import for_each, local_frame
 from starloom.sources.warehouse import Transaction
 
@@ -23,8 +24,8 @@ NEW_MEMBERS = "new_members"
 
 def with_dates(rows: DataFrame, feed: Feed) -> DataFrame:
     """Loadable rows with dates in place of their YYYYMMDD integers."""
-    defaults = {f.name: default_open_date(f.name) for f in feed.dates if f.zero_is_open}
-    return rows.withColumns(defaults).withColumns({f.name: real_date(f.name) for f in feed.dates})
+    dates = {field.name: real_date(field.name) for field in feed.dates}
+    return with_default_dates(rows, feed).withColumns(dates)
 
 
 def extend_dimensions(
@@ -35,15 +36,18 @@ def extend_dimensions(
 ) -> None:
     """Add the members that loadable rows mention, with one scan per feed for all dimensions."""
     mentions = [_mentions(rows[feed], feed, dimensions) for feed in rows]
-    add_members(tx, [found for found in mentions if found is not None], known_codes, dimensions)
+    _add_mentioned(tx, [found for found in mentions if found is not None], known_codes, dimensions)
 
 
-def add_dates(tx: Transaction, dates: DataFrame) -> None:
-    """Add the values of the column `fecha` that the time dimension lacks."""
-    add_members(tx, [dates.selectExpr(*_as_member(TIME, "fecha"))], {}, [TIME])
+def add_members(
+    tx: Transaction, members: Mapping[Dimension, DataFrame], known_codes: KnownCodes
+) -> None:
+    """Add to each dimension the values that it lacks from its member column in the given table."""
+    mentions = [rows.selectExpr(*_as_member(d, d.member)) for d, rows in members.items()]
+    _add_mentioned(tx, mentions, known_codes, list(members))
 
 
-def add_members(
+def _add_mentioned(
     tx: Transaction,
     mentions: Sequence[DataFrame],
     known_codes: KnownCodes,
@@ -51,8 +55,8 @@ def add_members(
 ) -> None:
     """Store each dimension with the mentioned members that it lacks.
 
-    A known code is added under its fixed id if that id is free. Other members are numbered after
-    the highest id, in ascending order with null last. Null is a member like any other.
+    An absent known code is added under its fixed id if that id is free. Other members are numbered
+    after the highest id, in ascending order with null last. Null is a member like any other.
     """
     for dimension in dimensions:
         tx.create(dimension.name, dimension.schema)
@@ -122,24 +126,36 @@ def _mentions(rows: DataFrame, feed: Feed, dimensions: Sequence[Dimension]) -> D
 def _free_seeds(
     tx: Transaction, known_codes: KnownCodes, dimensions: Sequence[Dimension]
 ) -> dict[Dimension, DataFrame]:
-    """The known codes whose fixed id is not in use yet, for each dimension that has such codes."""
+    """The absent known codes whose fixed id is free, for each dimension that has such codes.
+
+    Where the fixed id and the stored dimension disagree, that is logged and nothing is added.
+    """
     wanted = {d: known_codes[d.kind] for d in dimensions if known_codes.get(d.kind)}
-    in_use = [
+    stored = [
         tx.read(d.name)
-        .where(f"{d.key} IN ({', '.join(map(str, ids.values()))})")
-        .selectExpr(f"'{d.name}' AS dimension", f"{d.key} AS id", f"{d.member} AS member")
+        .where(F.col(d.key).isin(*ids.values()) | F.col(d.member).isin(*ids))
+        .select(
+            F.lit(d.name).alias("dimension"),
+            F.when(F.col(d.key).isin(*ids.values()), F.col(d.key)).alias("fixed_id"),
+            F.col(d.member).alias("member"),
+        )
         for d, ids in wanted.items()
-        if tx.locations(d.name)
+        if tx.folders(d.name)
     ]
-    rows = union_all(in_use).collect() if in_use else []
-    holders = {(row.dimension, row.id): row.member for row in rows}
+    rows = union_all(stored).distinct().collect() if stored else []
+    holders = {(row.dimension, row.fixed_id): row.member for row in rows}
+    members = {(row.dimension, row.member) for row in rows}
     free = defaultdict(list)
     for dimension, ids in wanted.items():
+        name = dimension.name
         for code, code_id in ids.items():
-            if (dimension.name, code_id) not in holders:
+            if (name, code_id) in holders:
+                if (holder := holders[name, code_id]) != code:
+                    _log.warning("The fixed id of %r names %r in %s", code, holder, name)
+            elif (name, code) in members:
+                _log.warning("%s holds %r, but not under its fixed id %d", name, code, code_id)
+            else:
                 free[dimension].append((code_id, code))
-            elif (holder := holders[dimension.name, code_id]) != code:
-                _log.warning("The fixed id of %r names %r in %s", code, holder, dimension.name)
     return {d: local_frame(tx.spark, seeds, d.schema) for d, seeds in free.items()}
 
 

@@ -1,28 +1,35 @@
 """The extract stage: from feed files to staging, each file exactly once.
 
 The audit table lists every file that was consumed. It is committed together with the file's rows,
-so a file counts as consumed exactly when its rows are stored.
+so a file counts as consumed exactly when its rows are stored. A second table holds the entries of
+the files that have not been cleared from their folder yet. Only that one is held against a listing,
+so whatever lands after a clearing is new, and a run does not slow down as the audit grows.
 """
 
 from collections.abc import Mapping
+from contextlib import ExitStack
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rules import IS_MALFORMED
 from starloom.model import FEEDS, Feed
-from starloom.operators.frames import union_all
+from starloom.operators.frames import conform, union_all
+from starloom.operators.joins import lookup
 from starloom.plans.staging import create_staging_tables, stage_checked
-from starloom.runtime import for_each
-from starloom.sources.landing import Delivery, FeedFolder, expecting_small_files
+from starloom.runtime import for_each, held
+from starloom.sources.landing import Delivery, Landing, deliveries, expecting_small_files
 from starloom.sources.records import line_counts, parse_lines
-from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
+from starloom.sources.storage import LISTING
+from starloom.sources.warehouse import Transaction, Warehouse
 
 AUDIT = "load_audit"
 AUDIT_SCHEMA = (
-    "feed string, file_name string, stored_name string, arrived_at timestamp_ntz, "
+    f"{LISTING}, file_name string, arrived_at timestamp_ntz, "
     "lines_read bigint, rows_imported bigint, rows_malformed bigint"
 )
+UNCLEARED = "uncleared_files"
 REFUSED = "refused_files"
 REFUSED_SCHEMA = "feed string, file_name string, bad_lines bigint"
 
@@ -36,79 +43,86 @@ def extract(
     warehouse: Warehouse,
     folders: Mapping[Feed, str],
     strict: bool = False,
-    reused_names: bool = False,
+    arrived_before: datetime | None = None,
+    listing: DataFrame | None = None,
 ) -> None:
     """Append the well-formed lines of all new feed files to staging, and quarantine the others.
 
     Args:
         strict: One bad line refuses its whole file. Nothing of it is staged, it stays unconsumed
             so that it can be corrected in place, and it is listed in `refused_files`.
-        reused_names: For senders that deliver under the same name again. A file is then known by
-            its name and timestamp, so merely touching or copying one loads it a second time.
+        arrived_before: Files that arrived at this time, in UTC, or later wait for another run.
+        listing: The files in `folders`, if a stream has already listed them.
     """
-    with warehouse.transaction() as tx, expecting_small_files(tx.spark):
-        waiting = {
-            feed: FeedFolder(tx.spark, path).waiting(consumed_files(tx, feed), reused_names)
-            for feed, path in folders.items()
-        }
-        deliveries = {feed: delivery for feed, delivery in waiting.items() if delivery}
-        stage_deliveries(tx, _without_faulty_files(tx, deliveries) if strict else deliveries)
+    landing = Landing(warehouse.spark, folders)
+    listed = landing.listing() if listing is None else listing
+    with ExitStack() as scope:
+        scope.enter_context(expecting_small_files(listed.sparkSession))
+        tx = scope.enter_context(warehouse.transaction())
+        create_staging_tables(tx)
+        for table in (AUDIT, UNCLEARED):
+            tx.create(table, AUDIT_SCHEMA)
+        waiting = landing.waiting(listed, tx.read(UNCLEARED))
+        if arrived_before is not None:
+            waiting = waiting.where(f"arrived_at < TIMESTAMP_NTZ '{arrived_before}'")
+        if strict:
+            waiting = _without_faulty_files(tx, scope.enter_context(held(waiting)))
+        for delivery in deliveries(waiting, scope):
+            _stage_delivery(tx, delivery)
+            tx.commit()
 
 
-def consumed_files(snapshot: Snapshot, feed: Feed) -> DataFrame | None:
-    """`stored_name` and `arrived_at` of the feed's consumed files; None before any extract."""
-    if not snapshot.locations(AUDIT):
-        return None
-    return snapshot.read(AUDIT).where(f"feed = '{feed.name}'").select("stored_name", "arrived_at")
+def clear_consumed(warehouse: Warehouse, landing_path: str, archive_path: str) -> int:
+    """Move the files whose rows are stored into an archive folder, and return how many moved.
+
+    The archive must be on the same storage as the landing folder.
+    """
+    landing, archive = (
+        Landing(warehouse.spark, feed_folders(path)) for path in (landing_path, archive_path)
+    )
+    with warehouse.transaction() as tx:
+        if not tx.folders(UNCLEARED):
+            return 0
+        consumed, is_here = tx.read(UNCLEARED), F.col("folder").isin(*landing.urls.values())
+        tx.clear(UNCLEARED)
+        if not consumed.where(~is_here).isEmpty():
+            tx.append(UNCLEARED, consumed.where(~is_here))
+        return landing.move_out(consumed.where(is_here), archive)
 
 
-def stage_deliveries(tx: Transaction, deliveries: Mapping[Feed, Delivery]) -> None:
+def _stage_delivery(tx: Transaction, delivery: Delivery) -> None:
     """Parse and store the delivered lines, and record each file in the audit table."""
-    create_staging_tables(tx)
-    tx.create(AUDIT, AUDIT_SCHEMA)
 
     def stage(feed: Feed) -> DataFrame:
-        rows = parse_lines(deliveries[feed].lines, feed)
+        rows = parse_lines(delivery.lines[feed], feed)
         lean = rows.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-        origin = [f"'{feed.name}' AS feed", "file_name", "stored_name", "arrived_at"]
-        verdicts = stage_checked(tx, feed, lean).selectExpr(*origin, f"{IS_MALFORMED} AS malformed")
-        return union_all([verdicts, deliveries[feed].files.selectExpr(*origin)])
-
-    if deliveries:
-        by_file = union_all(for_each(tx.spark, stage, deliveries)).groupBy(
-            "feed", "file_name", "stored_name"
+        return stage_checked(tx, feed, lean).selectExpr(
+            f"'{feed.name}' AS feed", "stored_name", f"{IS_MALFORMED} AS malformed"
         )
-        tx.append(AUDIT, by_file.agg(F.max("arrived_at").alias("arrived_at"), *line_counts()))
 
+    entries, file = delivery.files, ["feed", "stored_name"]
+    if delivery.lines:
+        verdicts = union_all(for_each(tx.spark, stage, delivery.lines))
+        counts = verdicts.groupBy(*file).agg(*line_counts())
+        entries = entries.join(F.broadcast(counts), file, "left")
+    before = len(tx.folders(AUDIT))
+    tx.append(AUDIT, conform(entries, AUDIT_SCHEMA).fillna(0).coalesce(1))
+    tx.add_folders(UNCLEARED, tx.folders(AUDIT)[before:])
 
-def clear_consumed(warehouse: Warehouse, landing_path: str, archive_path: str) -> int:
-    """Move the files whose rows are stored into an archive folder, and return how many moved."""
-    snapshot = warehouse.snapshot()
-    targets = feed_folders(archive_path)
-    moved = 0
-    for feed, path in feed_folders(landing_path).items():
-        consumed = consumed_files(snapshot, feed)
-        if consumed is not None:
-            moved += FeedFolder(warehouse.spark, path).move_out(consumed, targets[feed])
-    return moved
-
-
-def _without_faulty_files(
-    tx: Transaction, deliveries: Mapping[Feed, Delivery]
-) -> dict[Feed, Delivery]:
-    """Replace `refused_files` by the delivered files that have bad lines, and leave those out."""
+
+def _without_faulty_files(tx: Transaction, waiting: DataFrame) -> DataFrame:
+    """Replace `refused_files` by the waiting files that have bad lines, and leave those out."""
     tx.create(REFUSED, REFUSED_SCHEMA)
     tx.clear(REFUSED)
-    if not deliveries:
-        return {}
-    counts = union_all(
-        parse_lines(delivery.lines, feed)
-        .groupBy(F.lit(feed.name).alias("feed"), "file_name")
-        .agg(F.count("reason").alias("bad_lines"))
-        for feed, delivery in deliveries.items()
-    )
-    refused = tx.append(REFUSED, counts.where("bad_lines > 0"))
-    return {
-        feed: delivery.without(refused.where(f"feed = '{feed.name}'").select("file_name"))
-        for feed, delivery in deliveries.items()
-    }
+    with ExitStack() as copies:
+        for delivery in deliveries(waiting, copies):
+            counts = [
+                parse_lines(lines, feed)
+                .groupBy("feed", "file_name")
+                .agg(F.count("reason").alias("bad_lines"))
+                for feed, lines in delivery.lines.items()
+            ]
+            all_so_far = union_all([tx.read(REFUSED), *counts]).groupBy("feed", "file_name")
+            summed = all_so_far.agg(F.sum("bad_lines").alias("bad_lines"))
+            tx.replace(REFUSED, summed.where("bad_lines > 0"))
+    return lookup(waiting, tx.read(REFUSED), ["feed", "file_name"], "anti")

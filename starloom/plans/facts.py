@@ -1,6 +1,6 @@
 """Appending to the facts: keys for dates and codes, and an id of its own for every row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.mapping import fixed_id
@@ -18,6 +18,13 @@ def last_fact_id(tx: Transaction, feed: Feed) -> int:
     return tx.counter(_id_counter(feed))
 
 
+def import_facts(tx: Transaction, feed: Feed, facts: DataFrame) -> None:
+    """Store rows that already have their ids as the whole fact, noting the highest in passing."""
+    seen = Observation()
+    tx.replace(feed.fact, facts.observe(seen, F.expr(f"nvl(max({feed.id}), 0) AS highest")))
+    tx.set_counter(_id_counter(feed), seen.get["highest"])
+
+
 def take_fact_ids(tx: Transaction, feed: Feed, loadable: DataFrame) -> DataFrame:
     """Give loadable rows, as read from staging, the fact's next ids as `fact_id`."""
     numbered = number_stored_rows(loadable, "fact_id", after=last_fact_id(tx, feed))

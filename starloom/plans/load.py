@@ -5,7 +5,7 @@ from functools import partial
 
 from starloom.model import FEEDS, KNOWN_CODES, STAR_SCHEMAS, KnownCodes
 from starloom.plans.dimensions import extend_dimensions
-from starloom.plans.facts import append_facts, last_fact_id, take_fact_ids
+from starloom.plans.facts import append_facts, import_facts, take_fact_ids
 from starloom.plans.staging import (
     claim_pending,
     has_pending,
@@ -55,7 +55,10 @@ def load(
         pending = has_pending(tx)
         if pending:
             load_pending(tx, options, batch_id)
+            if options.verify:
+                require_valid_star(Star(tx.read))
             rotate_staging(tx)
+            tx.compact_scattered()
     return pending
 
 
@@ -84,8 +87,6 @@ def load_pending(tx: Transaction, options: LoadOptions, batch_id: int | None = N
         ),
     )
     quarantine_unloadable(tx)
-    if options.verify:
-        require_valid_star(Star(tx.read))
 
 
 def import_star(tx: Transaction, star: Star, *tables: str) -> None:
@@ -94,5 +95,12 @@ def import_star(tx: Transaction, star: Star, *tables: str) -> None:
     names = tables or tuple(STAR_SCHEMAS)
     if any(tx.locations(name) for name in names):
         raise ValueError("A star can be imported only into empty tables, or ids would clash.")
-    for_each(tx.spark, lambda name: tx.replace(name, star.table(name)), names)
-    for_each(tx.spark, partial(last_fact_id, tx), [feed for feed in FEEDS if feed.fact in names])
+    feeds = {feed.fact: feed for feed in FEEDS}
+
+    def copy(name: str) -> None:
+        if name in feeds:
+            import_facts(tx, feeds[name], star.table(name))
+        else:
+            tx.replace(name, star.table(name))
+
+    for_each(tx.spark, copy, names)

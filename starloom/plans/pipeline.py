@@ -4,16 +4,22 @@ import logging
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.money import sum_totals, total_amount
 from starloom.model import FEEDS, Feed
-from starloom.plans.extract import extract, feed_folders
-from starloom.plans.load import DEFAULT_OPTIONS, LoadOptions, load, load_pending
+from starloom.operators.frames import union_all
+from starloom.plans.extract import clear_consumed, extract, feed_folders
+from starloom.plans.load import DEFAULT_OPTIONS, LAST_BATCH, LoadOptions, load, load_pending
 from starloom.plans.staging import stage_rows
-from starloom.plans.transform import default_open_dates, transform
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.plans.transform import transform, with_default_dates
+from starloom.quality.constraints import require_valid_star
+from starloom.runtime import local_frame
+from starloom.sources.warehouse import Snapshot, Warehouse, folder_of
+from starloom.star import Star
 
 _log = logging.getLogger(__name__)
 
@@ -26,20 +32,25 @@ def run_etl(
     warehouse_path: str,
     options: LoadOptions = DEFAULT_OPTIONS,
     strict: bool = False,
-    reused_names: bool = False,
+    arrived_before: datetime | None = None,
+    archive_path: str | None = None,
 ) -> bool:
     """Extract, transform and load the new files of a landing folder.
 
     Returns whether anything was loaded. A run that finds nothing to stage starts no further job.
-    See `extract` for `strict` and `reused_names`.
+    See `extract` for `strict` and `arrived_before`. With `archive_path`, consumed files are then
+    moved there.
     """
     warehouse = Warehouse(spark, warehouse_path)
     with _timed("extract"):
-        extract(warehouse, feed_folders(landing_path), strict, reused_names)
+        extract(warehouse, feed_folders(landing_path), strict, arrived_before)
     with _timed("transform"):
         transform(warehouse)
     with _timed("load"):
-        return load(warehouse, options)
+        loaded = load(warehouse, options)
+    if archive_path is not None:
+        clear_consumed(warehouse, landing_path, archive_path)
+    return loaded
 
 
 def run_daily(
@@ -49,12 +60,16 @@ def run_daily(
     run_date: date,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> bool:
-    """Do the run of one day and set a snapshot of both facts aside; False if it was done before."""
+    """Load what arrived on or before `run_date`, in UTC, and set a snapshot of both facts aside.
+
+    Returns False if that day has run before.
+    """
     warehouse = Warehouse(spark, warehouse_path)
     label = f"{_DAILY}{run_date.isoformat()}"
     if warehouse.has_committed(label):
         return False
-    run_etl(spark, landing_path, warehouse_path, options)
+    midnight = datetime.fromordinal(run_date.toordinal() + 1)
+    run_etl(spark, landing_path, warehouse_path, options, arrived_before=midnight)
     with warehouse.transaction(label) as tx:
         for feed in FEEDS:
             tx.clear(feed.fact_snapshot)
@@ -73,6 +88,38 @@ def daily_snapshots(warehouse: Warehouse) -> dict[date, Snapshot]:
     return {day: warehouse.snapshot(label) for day, label in daily_labels(warehouse).items()}
 
 
+def daily_totals(warehouse: Warehouse) -> DataFrame:
+    """For each daily run and fact: the snapshot's rows and amount, and the rows that the run added.
+
+    Snapshots share most of their folders, so each folder is summed once.
+    """
+    snapshots, latest = daily_snapshots(warehouse), warehouse.snapshot()
+    entries, previous_batch = [], 0
+    for day, snapshot in snapshots.items():
+        for feed in FEEDS:
+            folders = snapshot.folders(feed.fact_snapshot) or [None]
+            entries += [(day, feed.fact, folder, previous_batch) for folder in folders]
+        previous_batch = snapshot.counter(LAST_BATCH, 0)
+    schema = "run_date date, fact_name string, folder string, previous_batch bigint"
+    rows = [local_frame(warehouse.spark, [], "file_path string, batch_id bigint, amount double")]
+    for feed in FEEDS:
+        if folders := {f for own in snapshots.values() for f in own.folders(feed.fact_snapshot)}:
+            stored = latest.read_folders(feed.fact, folders)
+            rows.append(stored.select("_metadata.file_path", "batch_id", "amount"))
+    by_file = union_all(rows).groupBy("file_path", "batch_id")
+    sums = by_file.agg(F.count("*").alias("rows"), total_amount().alias("total"))
+    return (
+        local_frame(warehouse.spark, entries, schema)
+        .join(sums.withColumn("folder", folder_of("file_path")), "folder", "left")
+        .groupBy("run_date", "fact_name")
+        .agg(
+            F.expr("nvl(sum(rows), 0) AS row_count"),
+            F.expr("nvl(sum(rows) FILTER (WHERE batch_id > previous_batch), 0) AS rows_added"),
+            sum_totals("total").alias("total_amount"),
+        )
+    )
+
+
 def stage_batch(warehouse: Warehouse, batch_id: int, rows: Mapping[Feed, DataFrame]) -> None:
     """Stage a numbered batch of typed rows, unless it was staged before."""
     label = f"staged:{batch_id}"
@@ -98,17 +145,18 @@ def load_batch(
 
 def build_star(
     warehouse: Warehouse, rows: Mapping[Feed, DataFrame], options: LoadOptions = DEFAULT_OPTIONS
-) -> None:
+) -> DataFrame:
     """Stage typed rows and build the star from them in a single commit, leaving staging in place.
 
-    This is for a model that is built once and then only read, so the warehouse must be new.
+    This is for a model that is built once and then only read, so the warehouse must be new. The
+    star is always verified before the commit, and the control totals of that pass are returned.
     """
     with warehouse.transaction() as tx:
         if tx.tables:
             raise ValueError(f"{warehouse.path} is in use; add to it with an incremental load.")
-        stage_rows(tx, rows)
-        default_open_dates(tx)
+        stage_rows(tx, {feed: with_default_dates(own, feed) for feed, own in rows.items()})
         load_pending(tx, options)
+        return require_valid_star(Star(tx.read))
 
 
 @contextmanager

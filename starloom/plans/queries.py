@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import MONEY, total_amount
+from starloom.functions.money import total_amount
 from starloom.functions.rules import first_fault
 from starloom.model import (
     CHARGEBACKS,
@@ -26,10 +26,10 @@ from starloom.operators.frames import union_all
 from starloom.plans.dimensions import extend_dimensions, look_up_keys
 from starloom.plans.extract import AUDIT, REFUSED, extract, feed_folders
 from starloom.plans.facts import append_facts, ordered_fact_ids, take_fact_ids
-from starloom.plans.load import LAST_BATCH, LoadOptions, import_star, load
+from starloom.plans.load import LoadOptions, import_star, load
 from starloom.plans.pipeline import (
     build_star,
-    daily_snapshots,
+    daily_totals,
     load_batch,
     run_daily,
     run_etl,
@@ -43,8 +43,7 @@ from starloom.plans.staging import (
     stage_rows,
 )
 from starloom.plans.transform import create_tables, transform
-from starloom.quality.constraints import control_totals
-from starloom.runtime import local_frame, scratch_path, side_by_side
+from starloom.runtime import side_by_side
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
 from starloom.sources.warehouse import Warehouse
 from starloom.star import KEY_COLUMNS, Star
@@ -113,37 +112,16 @@ def load_with_new_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and verify all six star tables from the staged rows; return their control totals."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    build_star(warehouse, data.staged(), LoadOptions(data.known_codes(), verify=True))
-    return control_totals(Star(warehouse.snapshot().read))
+    return build_star(warehouse, data.staged(), LoadOptions(data.known_codes()))
 
 
 def daily_load_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run for each day on which files came; return the totals of every snapshot."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    archive, options = data.archive(), LoadOptions(data.known_codes())
-    landing = scratch_path(spark, "landing")
-    archive.restore(landing, by_day=True)
-    for day in archive.arrival_days():
-        run_daily(spark, f"{landing}/{day}", warehouse.path, day, options)
-
-    counts = "row_count bigint, rows_added bigint"
-    totals = [
-        local_frame(spark, [], f"run_date date, fact_name string, {counts}, total_amount {MONEY}")
-    ]
-    previous_batch = 0
-    for day, snapshot in daily_snapshots(warehouse).items():
-        totals += [
-            snapshot.read(feed.fact_snapshot).agg(
-                F.expr(f"DATE '{day}' AS run_date"),
-                F.expr(f"'{feed.fact}' AS fact_name"),
-                F.expr("count(*) AS row_count"),
-                F.expr(f"count_if(batch_id > {previous_batch}) AS rows_added"),
-                total_amount().alias("total_amount"),
-            )
-            for feed in FEEDS
-        ]
-        previous_batch = snapshot.counter(LAST_BATCH, 0)
-    return union_all(totals)
+    landing, options = data.restore_landing(), LoadOptions(data.known_codes())
+    for day in data.archive().arrival_days():
+        run_daily(spark, landing, warehouse.path, day, options)
+    return daily_totals(warehouse)
 
 
 def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The transform stage: clean what is staged, and see that the star is there to receive it."""
 
+from pyspark.sql import DataFrame
+
 from starloom.functions.dates import default_open_date
-from starloom.model import FEEDS, STAR_SCHEMAS
+from starloom.model import FEEDS, STAR_SCHEMAS, Feed
 from starloom.plans.staging import create_staging_tables, stage_checked
 from starloom.sources.warehouse import Transaction, Warehouse
 
@@ -20,11 +22,19 @@ def create_tables(tx: Transaction) -> None:
         tx.create(table, schema)
 
 
+def with_default_dates(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Typed rows with the default date in place of a 0 that means "not yet"."""
+    open_dates = [field.name for field in feed.dates if field.zero_is_open]
+    return rows.withColumns({name: default_open_date(name) for name in open_dates})
+
+
 def default_open_dates(tx: Transaction) -> None:
-    """Store the pending rows with the default date in place of a 0 that means "not yet"."""
+    """Store the pending rows `with_default_dates`, if any of them needs that."""
     for feed in FEEDS:
-        defaults = {f.name: default_open_date(f.name) for f in feed.dates if f.zero_is_open}
-        if defaults and tx.locations(feed.staging):
-            cleaned = tx.read(feed.staging).withColumns(defaults)
+        names = [field.name for field in feed.dates if field.zero_is_open]
+        if not names or not tx.folders(feed.staging):
+            continue
+        pending = tx.read(feed.staging)
+        if not pending.where(" OR ".join(f"{name} = 0" for name in names)).isEmpty():
             tx.clear(feed.staging)
-            stage_checked(tx, feed, cleaned)
+            stage_checked(tx, feed, with_default_dates(pending, feed))

@@ -15,21 +15,24 @@ from starloom.model import (
     FEEDS,
     KNOWN_CODES,
     NOT_DEBITED,
+    PRIMARY_KEYS,
     STAR_SCHEMAS,
     Dimension,
     Feed,
     Field,
     KnownCodes,
 )
-from starloom.operators.frames import one_row_each, union_all
+from starloom.operators.frames import one_row_each, schema_text, union_all
 from starloom.operators.idsets import id_words
-from starloom.operators.joins import lookup
+from starloom.operators.joins import is_broadcastable, lookup
 from starloom.operators.repeats import possible_repeats
 from starloom.runtime import local_frame
 from starloom.star import Star
 
 Staged = Mapping[Feed, DataFrame]
 
+_TOTALS = ("table_name", "row_count", "distinct_ids", "total_amount")
+
 
 class ConstraintError(RuntimeError):
     """The star breaks a primary key, a foreign key or a required flag."""
@@ -103,19 +106,28 @@ def date_problems(staged: Staged) -> DataFrame:
     return union_all(map(problems, staged)).where("problem IS NOT NULL")
 
 
+def with_orphan_flags(star: Star, feed: Feed) -> DataFrame:
+    """A fact with `<key>_orphaned` for each key: whether it is given but no id of its dimension."""
+    fact = star.fact(feed)
+    for field in feed.keys:
+        ids = star.dimension(field.dimension).selectExpr(f"{field.dimension.key} AS {field.name}")
+        once = (ids.coalesce(1) if is_broadcastable(ids) else ids).distinct()
+        fact = lookup(fact, once.selectExpr("*", f"true AS {field.name}_found"), [field.name])
+    flags = [
+        f"{field.name} IS NOT NULL AND {field.name}_found IS NULL AS {field.name}_orphaned"
+        for field in feed.keys
+    ]
+    return fact.selectExpr(*feed.columns, *flags)
+
+
 def orphan_keys(star: Star) -> DataFrame:
     """One row per fact row and non-null key that is no id of its dimension; one scan per fact."""
 
     def orphans(feed: Feed) -> DataFrame:
-        fact = star.fact(feed)
-        for field in feed.keys:
-            ids = star.dimension(field.dimension).selectExpr(
-                f"{field.dimension.key} AS {field.name}", f"true AS found_{field.name}"
-            )
-            fact = lookup(fact, ids, [field.name])
-        missing = {f.name: F.expr(f"IF(found_{f.name}, NULL, {f.name})") for f in feed.keys}
+        missing = {f.name: F.expr(f"IF({f.name}_orphaned, {f.name}, NULL)") for f in feed.keys}
         return (
-            fact.where(F.coalesce(*missing.values()).isNotNull())
+            with_orphan_flags(star, feed)
+            .where(F.coalesce(*missing.values()).isNotNull())
             .select(
                 F.expr(f"'{feed.fact}' AS fact_name"),
                 F.expr(f"{feed.id} AS fact_id"),
@@ -182,27 +194,7 @@ def fixed_id_status(star: Star, known_codes: KnownCodes = KNOWN_CODES) -> DataFr
 
 def control_totals(star: Star) -> DataFrame:
     """For each of the six tables its rows, its distinct ids and, for a fact, its total amount."""
-    rows = union_all(
-        star.table(table).selectExpr(f"'{table}' AS table_name", f"{key} AS id", *amount)
-        for table, key, *amount in (
-            *((dimension.name, dimension.key) for dimension in DIMENSIONS),
-            *((feed.fact, feed.id, "amount") for feed in FEEDS),
-        )
-    )
-    words = id_words(
-        rows, ["table_name"], "id", F.expr("count(*) AS count"), total_amount().alias("total")
-    )
-    every_table = local_frame(rows.sparkSession, zip(STAR_SCHEMAS), "table_name string")
-    is_fact = F.col("table_name").isin([feed.fact for feed in FEEDS])
-    return (
-        union_all([words, every_table])
-        .groupBy("table_name")
-        .agg(
-            F.expr("nvl(sum(count), 0) AS row_count"),
-            F.expr("nvl(sum(bit_count(bits)), 0) AS distinct_ids"),
-            F.when(is_fact, sum_totals("total")).alias("total_amount"),
-        )
-    )
+    return _inspect(star).select(*_TOTALS)
 
 
 def star_violations(star: Star) -> DataFrame:
@@ -210,41 +202,68 @@ def star_violations(star: Star) -> DataFrame:
 
     A primary key is broken by each row without an id and by all but one of the rows of an id.
     """
-    primary_keys = {d.name: d.key for d in DIMENSIONS} | {feed.fact: feed.id for feed in FEEDS}
-    repeated = (
-        control_totals(star)
-        .selectExpr("table_name", "'primary_key' AS rule", "row_count - distinct_ids AS count")
-        .where("count > 0")
-        .withColumn("column_name", mapped("table_name", primary_keys, "string"))
-    )
-    unflagged = [
-        star.fact(feed)
-        .where(f"{field.name} IS NULL")
-        .selectExpr(
-            f"'{feed.fact}' AS table_name", f"'{field.name}' AS column_name", "'not_null' AS rule"
-        )
-        for feed in FEEDS
-        for field in feed.texts
-        if field.required
-    ]
-    orphans = orphan_keys(star).selectExpr(
-        "fact_name AS table_name", "column_name", "'foreign_key' AS rule"
-    )
-    return (
-        union_all([repeated, *unflagged, orphans])
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.expr("sum(coalesce(count, 1)) AS row_count"))
-    )
+    return _inspect(star).selectExpr("table_name", "inline(violations)")
 
 
-def require_valid_star(star: Star) -> None:
-    """Raise `ConstraintError` if the star has any of the `star_violations`."""
+def require_valid_star(star: Star) -> DataFrame:
+    """Raise `ConstraintError` if there are `star_violations`, else return the `control_totals`."""
+    inspected = _inspect(star)
+    tables = inspected.collect()
     broken = [
-        f"{row.row_count} rows break {row.rule} on {row.table_name}.{row.column_name}"
-        for row in star_violations(star).collect()
+        f"{count} rows break {rule} on {table.table_name}.{column}"
+        for table in tables
+        for column, rule, count in table.violations
     ]
     if broken:
         raise ConstraintError("; ".join(sorted(broken)))
+    totals = [table[: len(_TOTALS)] for table in tables]
+    return local_frame(inspected.sparkSession, totals, schema_text(inspected.select(*_TOTALS)))
+
+
+def _inspect(star: Star) -> DataFrame:
+    """The `_TOTALS` and the `violations` of each table, from a single pass over it."""
+    flags = {field.name for feed in FEEDS for field in feed.texts if field.required}
+    keys = {field.name for feed in FEEDS for field in feed.keys}
+    rules = dict.fromkeys(sorted(flags), "not_null") | dict.fromkeys(sorted(keys), "foreign_key")
+    dimensions = [
+        star.dimension(d).selectExpr(f"'{d.name}' AS table_name", f"{d.key} AS id")
+        for d in DIMENSIONS
+    ]
+    facts = [
+        with_orphan_flags(star, feed).selectExpr(
+            f"'{feed.fact}' AS table_name",
+            f"{feed.id} AS id",
+            "amount",
+            *(f"{name} IS NULL AS {name}" for name in feed.columns if name in flags),
+            *(f"{field.name}_orphaned AS {field.name}" for field in feed.keys),
+        )
+        for feed in FEEDS
+    ]
+    words = id_words(
+        union_all([*facts, *dimensions]),
+        ["table_name"],
+        "id",
+        F.expr("count(*) AS count"),
+        total_amount().alias("total"),
+        *(F.expr(f"count_if({name}) AS {name}") for name in rules),
+    )
+    every_table = local_frame(words.sparkSession, zip(STAR_SCHEMAS), "table_name string")
+    is_fact = F.col("table_name").isin([feed.fact for feed in FEEDS])
+    tables = union_all([words, every_table]).groupBy("table_name").agg(
+        F.expr("nvl(sum(count), 0) AS row_count"),
+        F.expr("nvl(sum(bit_count(bits)), 0) AS distinct_ids"),
+        F.when(is_fact, sum_totals("total")).alias("total_amount"),
+        mapped("table_name", PRIMARY_KEYS, "string").alias("key"),
+        *(F.expr(f"sum({name}) AS {name}") for name in rules),
+    )
+    counts = [("key", "primary_key", "row_count - distinct_ids")]
+    counts += [(f"'{name}'", rule, name) for name, rule in rules.items()]
+    listed = ", ".join(
+        f"struct({column} AS column_name, '{rule}' AS rule, {count} AS row_count)"
+        for column, rule, count in counts
+    )
+    violations = f"filter(array({listed}), own -> own.row_count > 0) AS violations"
+    return tables.selectExpr(*_TOTALS, violations)
 
 
 def _origin(feed: Feed) -> list[Column]:

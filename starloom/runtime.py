@@ -5,8 +5,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,40 +44,49 @@ def open_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session of one process may leave it unnamed."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, for data that this application alone needs."""
+def _scratch_root(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _scratch_roots:
         _scratch_roots[owner] = Folder(spark, shared).make_temporary("starloom")
-    return f"{_scratch_roots[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return _scratch_roots[owner]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under `spark.checkpoint.dir`, for data that this application alone needs."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new scratch folder for the length of a block, so that a stream leaves nothing behind."""
+    return Folder(spark, _scratch_root(spark)).temporary(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, which outlives any executor."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(escape_glob(path))
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block."""
+    with scratch_folder(rows.sparkSession, "table") as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(escape_glob(path))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

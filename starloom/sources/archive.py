@@ -1,30 +1,29 @@
 """A landing folder kept as two tables, and the way back from them to files."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from posixpath import dirname
-from urllib.parse import quote
-from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder
 from starloom.model import FEEDS, Feed
+from starloom.operators.frames import conform, schema_text
 from starloom.operators.joins import lookup
 from starloom.operators.skew import task_count
-from starloom.runtime import runs_on_executors
-from starloom.sources.landing import percent_encoded, volume_name
+from starloom.sources.landing import MANIFEST, MANIFEST_SCHEMA
+from starloom.sources.storage import write_files
 
 VOLUME_LINES = 100_000
 
+_VOLUME = "volume="
+_IS_STORABLE = (
+    r"octet_length(file_name) <= 255 AND NOT file_name RLIKE r'[/\x00]' "
+    f"AND NOT startswith(file_name, '{_VOLUME}')"
+)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -61,57 +60,34 @@ class Archive:
         self,
         landing_path: str,
         feeds: Sequence[Feed] = FEEDS,
-        by_day: bool = False,
-        volume_lines: int = VOLUME_LINES,
+        volume_lines: int | None = VOLUME_LINES,
     ) -> None:
-        """Write the files of the feeds' folders into a landing folder, to load a backlog again.
+        """Have executors write the feed files into a landing folder, to load a backlog again.
 
-        Executors write the files, in volumes of at most `volume_lines` lines so that a very large
-        file is shared among tasks. With `by_day`, each arrival day gets its own landing folder,
-        `<landing_path>/<YYYY-MM-DD>`.
+        A file gets its own name, unless another has the same or no storage would take it. So that
+        a very large file is shared among tasks, it goes on in numbered volumes after every
+        `volume_lines` lines. The manifest, written last, gives names and arrival times back.
         """
-        files = self.files.where(F.col("folder").isin([feed.name for feed in feeds]))
-        files = files.withColumn("file_name", percent_encoded("file_name"))
-        if by_day:
-            files = files.withColumn("folder", F.expr("concat(date(arrived_at), '/', folder)"))
-        markers = files.selectExpr("*", "0L AS line_no", "string(NULL) AS line_text")
-        name = volume_name("file_name", "file_id", f"line_no div {volume_lines}")
-        volumes = (
-            lookup(self.lines, files, ["file_id"], "inner")
-            .unionByName(markers)
-            .select(F.concat_ws("/", "folder", name).alias("path"), "line_no", "line_text")
-            .repartition(task_count(self.lines), "path")
-            .sortWithinPartitions("path", "line_no")
-            .selectExpr("path", r"coalesce(line_text || '\r\n', '') AS text")
+        files = self.feed_files(feeds)
+        uses = files.groupBy("feed", "file_name").count()
+        named = lookup(files, uses, ["feed", "file_name"], "inner").selectExpr(
+            *files.columns, f"count = 1 AND {_IS_STORABLE} AS keeps_name"
         )
-        writer = partial(_write_volumes, Folder(volumes.sparkSession, landing_path).url)
-        volumes.mapInArrow(writer, "path string").write.format("noop").mode("append").save()
-
-
-@runs_on_executors
-def _write_volumes(landing_url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write sorted (path, text) rows to their files, except to those that exist.
-
-    Each file gets its name when it is complete, so a task can be lost and run again at any time.
-    """
-    storage, root = FileSystem.from_uri(quote(landing_url.replace("s3a://", "s3://"), safe=":/@"))
-    for path, chunks in groupby(_chunks(batches), itemgetter(0)):
-        target = f"{root}/{path}"
-        if storage.get_file_info(target).is_file:
-            continue
-        draft = f"{dirname(target)}/.{uuid4().hex}"
-        storage.create_dir(dirname(target))
-        with storage.open_output_stream(draft) as file:
-            for _, text in chunks:
-                file.write(text.as_buffer())
-        storage.move(draft, target)
-    return iter(())
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Scalar]]:
-    """The joined text of each run of rows that share a path."""
-    for batch in batches:
-        runs, texts = pc.run_end_encode(batch["path"]), batch["text"]
-        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-        joined = pc.binary_join(grouped, pa.scalar("", texts.type))
-        yield from zip(runs.values.to_pylist(), joined, strict=True)
+        # An entry without text makes the first volume of a file that has no line for it.
+        entries = named.selectExpr("*", "0L AS line_no", "string(NULL) AS line_text")
+        volume = f"line_no div {volume_lines}" if volume_lines else "0L"
+        numbered = f"concat('{_VOLUME}', file_id, '_', volume, '.csv')"
+        texts = lookup(self.lines, named, ["file_id"], "inner").unionByName(entries).selectExpr(
+            *files.columns,
+            "line_no",
+            f"{volume} AS volume",
+            f"feed || '/' || IF(keeps_name AND volume = 0, file_name, {numbered}) AS path",
+            r"nvl(line_text || '\r\n', '') AS text",
+        )
+        in_order = texts.repartition(task_count(self.lines), "path")
+        in_order = in_order.sortWithinPartitions("path", "line_no").drop("line_no")
+        url = Folder(texts.sparkSession, landing_path).url
+        schema = f"{schema_text(in_order.drop('text'))}, size bigint, modified bigint"
+        written = in_order.mapInArrow(partial(write_files, url), schema)
+        listed = written.withColumn("stored_name", F.substring_index("path", "/", -1))
+        conform(listed, MANIFEST_SCHEMA).write.mode("append").parquet(f"{url}/{MANIFEST}")

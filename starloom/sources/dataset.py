@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import escape_glob
-from starloom.model import DIMENSIONS, FEEDS, Feed, KnownCodes
+from starloom.model import CODE_DIMENSIONS, DIMENSIONS, FEEDS, Feed, KnownCodes
 from starloom.runtime import scratch_path
 from starloom.sources.archive import Archive
 from starloom.star import Star
@@ -18,6 +18,7 @@ SCHEMAS = {
     **{feed.name: f"{feed.schema}, arrived_at timestamp_ntz" for feed in FEEDS},
     **{f"wh_{feed.fact}": feed.star_schema for feed in FEEDS},
     **{f"wh_{dimension.name}": dimension.schema for dimension in DIMENSIONS},
+    **{f"serial_{dimension.name}": dimension.schema for dimension in CODE_DIMENSIONS},
 }
 
 STREAM_BATCH_BYTES = 64 * 2**30
@@ -61,6 +62,11 @@ class Dataset:
     def star(self) -> Star:
         return Star(lambda name: self.table(f"wh_{name}"))
 
+    def misnumbered_star(self) -> Star:
+        """The `star` with code dimensions that were numbered as their codes came, load by load."""
+        tables = {d.name: self.table(f"serial_{d.name}") for d in CODE_DIMENSIONS}
+        return self.star().with_tables(tables)
+
     def known_codes(self) -> KnownCodes:
         """The fixed ids: a short, hand-kept list that is configuration rather than data."""
         codes: dict[str, dict[str, int]] = {}

@@ -1,95 +1,134 @@
-"""Feed folders: the files that are waiting in them and their lines, in batch or as a stream.
+"""Feed folders: the files that are waiting in them, and their lines.
 
-A feed file lies directly in its feed's folder and has a name that ends in `.csv`. As everywhere
-in Spark, a name that starts with `_` or `.` marks an unfinished file, which is not read.
+A feed file lies directly in its feed's folder and has a name that ends in `.csv`. It is known by
+its name, size and modification time together, so a name that comes back is a new file.
 
-A file that is too large for one writer may land as numbered volumes, each stored under the name
-`volume=<delivery>_<number>=<percent-encoded file name>`. So every line has two names: the
-`stored_name` of what it was read from, and the `file_name` that its sender knows.
+Files that were restored from an archive are described in the landing folder's manifest, which holds
+their first arrival time and, for one that lands as numbered volumes, the name that its sender
+knows. So every line has two names: the `stored_name` that it was read from, and its `file_name`.
 """
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+import re
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from posixpath import split as split_path
-from urllib.parse import unquote, urlsplit
+from itertools import islice
+from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
-from starloom.operators.joins import lookup
-from starloom.runtime import local_frame
+from starloom.functions.mapping import mapped
+from starloom.model import FEEDS, Feed
+from starloom.operators.frames import schema_text, union_all
+from starloom.runtime import local_frame, scratch_folder
+from starloom.sources.storage import LISTING, LandedFiles, copy_files, list_folders, move_files
 
-_log = logging.getLogger(__name__)
+MANIFEST = "manifest"
+MANIFEST_SCHEMA = (
+    "feed string, stored_name string, size bigint, modified bigint, "
+    "file_name string, arrived_at timestamp_ntz, file_id bigint, volume bigint"
+)
 
-# A recursive listing keeps Spark from taking subfolders for partitions; their files are skipped.
-_SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
-_NEVER_TOO_OLD = "36500d"
-_VOLUME = r"^volume=(-?[0-9]+)_(-?[0-9]+)="
+# Files are read so many at a time. That bounds the paths in one plan and their broadcast details.
+DELIVERY_FILES = 50_000
+
+_IDENTITY = ["feed", "stored_name", "size", "modified"]
+# The names that Spark opens on any storage and in any locale. Other files are read from a copy.
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 ._=+,()@-]*")
+
+# Spark refuses a source that two threads register at the same moment.
+_registering = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Some files of one feed.
+    """Some feed files.
 
     Attributes:
-        files: `stored_name`, `file_name` and `arrived_at` of files that count even without lines.
-        lines: The same columns, and `line_text`.
+        files: One row per file, as `Landing.waiting` describes it.
+        lines: For each feed that has any lines, those columns with `line_text` and `split_start`,
+            the start of the byte range that the line's task reads.
     """
 
     files: DataFrame
-    lines: DataFrame
+    lines: dict[Feed, DataFrame]
 
-    @classmethod
-    def of_lines(cls, lines: DataFrame) -> "Delivery":
-        """Files that are known only through their lines, as in a stream."""
-        return cls(lines.drop("line_text").where("false"), lines)
 
-    def without(self, names: DataFrame) -> "Delivery":
-        """Leave out the files in `names`, whose one column is `stored_name` or `file_name`."""
-        key = names.columns
-        return Delivery(*(lookup(rows, names, key, "anti") for rows in (self.files, self.lines)))
+class Landing:
+    """The folders in which the files of some feeds land. A missing folder counts as empty."""
 
+    def __init__(self, spark: SparkSession, folders: Mapping[Feed, str]):
+        self.spark = spark
+        self.urls = {feed.name: Folder(spark, path).url for feed, path in folders.items()}
 
-def percent_encoded(file_name: str) -> Column:
-    """A form of the name that any storage accepts, whatever it holds."""
-    return F.expr(f"replace(replace(url_encode({file_name}), '+', '%20'), '*', '%2A')")
+    def listing(self) -> DataFrame:
+        """The feed files that are there when it is computed. No file is opened."""
+        folders = local_frame(self.spark, self.urls.items(), "feed string, folder string")
+        return folders.mapInArrow(list_folders, LISTING)
 
+    def listings(self) -> DataFrame:
+        """A stream that has the `listing` as a batch whenever files have come or gone."""
+        with _registering:
+            self.spark.dataSource.register(LandedFiles)
+        return self.spark.readStream.load(format=LandedFiles.name(), folders=json.dumps(self.urls))
 
-def volume_name(encoded_name: str, delivery: str, number: str) -> Column:
-    """The name to store a volume under."""
-    return F.expr(f"concat('volume=', {delivery}, '_', {number}, '=', {encoded_name})")
+    def waiting(self, listing: DataFrame, consumed: DataFrame | None = None) -> DataFrame:
+        """The listed files that are not among the `consumed` ones.
 
-
-def volume_position(stored_name: str) -> dict[str, Column]:
-    """The `delivery` and `volume` number in a stored name; both are 0 for a plain file."""
-    return {
-        name: F.expr(
-            f"coalesce(try_cast(regexp_extract({stored_name}, '{_VOLUME}', {group}) AS bigint), 0)"
+        They get `file_name` and `arrived_at`, and `file_id` and `volume`, which are 0 unless the
+        manifest says otherwise.
+        """
+        known = [] if consumed is None else [consumed.selectExpr(*_IDENTITY, "true AS consumed")]
+        listed = listing.selectExpr("*", "false AS consumed")
+        landed = "TIMESTAMP_NTZ '1970-01-01' + (modified div 1000) * INTERVAL 1 MICROSECOND"
+        return (
+            union_all([listed, self._manifest(), *known])
+            .groupBy(*_IDENTITY)
+            .agg(
+                F.expr("max(folder) AS folder"),
+                F.expr("nvl(max(file_name), stored_name) AS file_name"),
+                F.expr(f"nvl(max(arrived_at), {landed}) AS arrived_at"),
+                F.expr("nvl(max(file_id), 0) AS file_id"),
+                F.expr("nvl(max(volume), 0) AS volume"),
+                F.expr("bool_or(consumed) AS consumed"),
+            )
+            .where("NOT consumed")
+            .drop("consumed")
         )
-        for group, name in enumerate(["delivery", "volume"], start=1)
-    }
-
 
-def _decoded(text: str) -> str:
-    decoded = f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
-    return f"IF(contains({text}, '%'), {decoded}, {text})"
+    def move_out(self, files: DataFrame, archive: "Landing") -> int:
+        """Have executors move those listed `files` that are unchanged; return how many moved."""
+        routed = files.withColumn("target", mapped("feed", archive.urls, "string"))
+        spread = routed.repartition(self.spark.sparkContext.defaultParallelism, "stored_name")
+        counts = spread.sortWithinPartitions("feed").mapInArrow(move_files, "moved bigint")
+        return sum(moved for (moved,) in counts.collect())
 
+    def _manifest(self) -> DataFrame:
+        paths = {f"{dirname(url)}/{MANIFEST}" for url in self.urls.values()}
+        present = [escape_glob(path) for path in paths if Folder(self.spark, path).exists()]
+        if not present:
+            return local_frame(self.spark, [], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*present)
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
-    inner_name = _decoded("substring_index(file_name, '=', -1)")
-    return rows.withColumn("file_name", F.expr(_decoded("stored_name"))).withColumn(
-        "file_name", F.expr(f"IF(startswith(file_name, 'volume='), {inner_name}, file_name)")
-    )
 
+def deliveries(waiting: DataFrame, copies: ExitStack) -> Iterator[Delivery]:
+    """All the waiting files, `DELIVERY_FILES` at a time.
 
-def _rewritten(times: DataFrame, consumed: DataFrame) -> set[str]:
-    """The consumed names whose file has been written anew."""
-    known = times.join(consumed, "stored_name", "semi")
-    changed = known.join(consumed, ["stored_name", "arrived_at"], "anti")
-    return {row.stored_name for row in changed.collect()}
+    Copies of oddly named files are kept in scratch space until `copies` is closed.
+    """
+    spark, rows = waiting.sparkSession, waiting.toLocalIterator()
+    while files := sorted(islice(rows, DELIVERY_FILES)):
+        filled = {feed: [f for f in files if f.feed == feed.name and f.size] for feed in FEEDS}
+        lines = {
+            feed: _lines(spark, own, _readable_paths(spark, own, copies), schema_text(waiting))
+            for feed, own in filled.items()
+            if own
+        }
+        yield Delivery(local_frame(spark, files, schema_text(waiting)), lines)
 
 
 @contextmanager
@@ -99,7 +138,7 @@ def expecting_small_files(spark: SparkSession) -> Iterator[None]:
     By default Spark starts a task per file merely to look up its size, and gives a reading task 32
     files at most, so that small feed files would make almost as many small staging files.
     """
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    listing_tasks = spark.sparkContext.defaultParallelism
     suited = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
         "spark.sql.files.openCostInBytes": 32 * 2**10,
@@ -114,95 +153,28 @@ def expecting_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-class FeedFolder:
-    """The folder in which the files of one feed land. A missing folder counts as empty."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-
-    def waiting(
-        self, consumed: DataFrame | None = None, reused_names: bool = False
-    ) -> Delivery | None:
-        """The files that are still to be read, or None if there are none. No other is opened.
-
-        Args:
-            consumed: `stored_name` and `arrived_at` of the files that have been read.
-            reused_names: Whether a consumed name with another timestamp is a new file.
-        """
-        if not self._folder.exists():
-            _log.warning("There is no feed folder %s", self._folder.url)
-            return None
-        times = self._times()
-        scan, names = self._scan()
-        if names and consumed is not None:
-            rewritten = _rewritten(times, consumed).intersection(names)
-            names = self._names_by(names, consumed, "anti")
-            if reused_names:
-                names += rewritten
-            elif rewritten:
-                _log.warning("Changed since loading, and not read again: %s", sorted(rewritten))
-            scan = scan.where(F.col("_metadata.file_name").isin(names))
-        if not names:
-            return None
-        files = self._listing(names).join(times, "stored_name", "left")
-        return Delivery(_with_file_name(files), self._lines(scan))
-
-    def splits(self) -> DataFrame:
-        """All lines, each with the `split_start` of the byte range that its task reads."""
-        scan, _ = self._scan()
-        return self._lines(scan, "_metadata.file_block_start AS split_start")
-
-    def stream(self, max_bytes_per_batch: int) -> DataFrame:
-        """The lines of present and future files, however old a file's timestamp is."""
-        parent, name = split_path(escape_glob(self._folder.url))
-        reader = self._spark.readStream.options(
-            **_SCAN_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_NEVER_TOO_OLD
-        )
-        # As a pattern, the folder need not exist until its first file lands.
-        return self._lines(reader.text(f"{parent}/{{{name}}}"))
-
-    def move_out(self, consumed: DataFrame, target_path: str) -> int:
-        """Move consumed files that are unchanged to another folder, and return how many moved."""
-        if not self._folder.exists():
-            return 0
-        _, names = self._scan()
-        done = set(self._names_by(names, consumed, "semi")) - _rewritten(self._times(), consumed)
-        target = Folder(self._spark, target_path)
-        for name in done:
-            self._folder.move(unquote(name), target)
-        return len(done)
-
-    def _names_by(self, names: list[str], consumed: DataFrame, how: str) -> list[str]:
-        kept = self._listing(names).join(consumed, "stored_name", how)
-        return [name for (name,) in kept.collect()]
-
-    def _times(self) -> DataFrame:
-        """`stored_name` and `arrived_at` of the files that are not empty. No file is opened."""
-        url = escape_glob(self._folder.url)
-        return self._own_files(self._spark.read.load(url, "binaryFile", **_SCAN_OPTIONS))
-
-    def _scan(self) -> tuple[DataFrame, list[str]]:
-        """A scan fixed to the files that are there now, and the stored names of the feed files."""
-        roots = [escape_glob(self._folder.url)] if self._folder.exists() else []
-        scan = self._spark.read.load(roots, "text", **_SCAN_OPTIONS)
-        here = self._folder.encoded_path()
-        paths = [split_path(urlsplit(url).path) for url in scan.inputFiles()]
-        return scan, [name for parent, name in paths if parent == here]
-
-    def _listing(self, names: list[str]) -> DataFrame:
-        return local_frame(self._spark, [(name,) for name in names], "stored_name string")
-
-    def _lines(self, scan: DataFrame, *extra: str) -> DataFrame:
-        text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
-        return _with_file_name(self._own_files(scan, text, *extra))
-
-    def _own_files(self, scan: DataFrame, *columns: str) -> DataFrame:
-        """The rows that come from files directly in the folder, with each file's name and time."""
-        own_path = F.concat(F.lit(f"{self._folder.encoded_path()}/"), "_metadata.file_name")
-        landed = "unix_micros(_metadata.file_modification_time)"
-        return scan.where(F.endswith("_metadata.file_path", own_path)).selectExpr(
-            "_metadata.file_name AS stored_name",
-            f"TIMESTAMP_NTZ '1970-01-01' + {landed} * INTERVAL 1 MICROSECOND AS arrived_at",
-            *columns,
-        )
+def _readable_paths(spark: SparkSession, files: list[Row], copies: ExitStack) -> list[str]:
+    paths = [f"{file.folder}/{file.stored_name}" for file in files]
+    odd = [path for path in paths if not _PLAIN_NAME.fullmatch(path.rpartition("/")[2])]
+    if not odd:
+        return paths
+    folder = copies.enter_context(scratch_folder(spark, "copies"))
+    targets = {path: f"{folder}/copy~{number}.csv" for number, path in enumerate(odd)}
+    orders = local_frame(spark, targets.items(), "source string, target string")
+    orders.mapInArrow(copy_files, "target string").write.format("noop").mode("append").save()
+    return [targets.get(path, path) for path in paths]
+
+
+def _lines(spark: SparkSession, files: list[Row], paths: list[str], schema: str) -> DataFrame:
+    names = [path.rpartition("/")[2].replace(" ", "%20") for path in paths]
+    details = [(*file, name) for file, name in zip(files, names, strict=True)]
+    described = local_frame(spark, details, f"{schema}, read_name string")
+    scan = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
+        "_metadata.file_name AS read_name",
+        "_metadata.file_size AS read_size",
+        "_metadata.file_block_start AS split_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )
+    complaint = "raise_error(read_name || ' is still being written; run again later.')"
+    lines = scan.join(F.broadcast(described), "read_name", "left")
+    return lines.where(f"IF(read_size = size, true, {complaint})").drop("read_name", "read_size")

@@ -6,42 +6,48 @@ whether it ends within quotes when entered from outside them and when entered fr
 these summaries compose: first along the lines of a split, then along the splits of a file.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.fields import ends_in_quotes
 from starloom.functions.rules import IS_MALFORMED
 from starloom.model import Feed
+from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize
-from starloom.sources.landing import FeedFolder, expecting_small_files, volume_position
+from starloom.runtime import local_frame, materialize
+from starloom.sources.landing import Landing, deliveries, expecting_small_files
 from starloom.sources.records import parse_lines
 
-_FILE = ["file_name", "delivery"]
+_FILE = ["file_name", "file_id"]
 _SPLIT = [*_FILE, "volume", "split_start"]
 
 
-def read_multiline(folder: FeedFolder, feed: Feed) -> DataFrame:
+def read_multiline(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The `file_name` and typed fields of every well-formed record in the folder's feed files.
 
     A line break within quotes becomes one line feed. A quote that never closes gives no record.
     """
-    splits = folder.splits()
-    with expecting_small_files(splits.sparkSession):
-        parsed = parse_lines(_records(splits), feed)
+    landing = Landing(spark, {feed: folder})
+    with ExitStack() as copies, expecting_small_files(spark):
+        found = deliveries(landing.waiting(landing.listing()), copies)
+        lines = [own for delivery in found for own in delivery.lines.values()]
+        if not lines:
+            return local_frame(spark, [], f"file_name string, {feed.schema}")
+        parsed = parse_lines(_records(union_all(lines)), feed)
     return parsed.where(f"NOT {IS_MALFORMED}").select("file_name", *feed.columns)
 
 
 def _records(splits: DataFrame) -> DataFrame:
     """`file_name` and `line_text`, in which the lines of each record are joined."""
-    described = splits.withColumns(
+    described = splits.select(*_SPLIT, "line_text").withColumns(
         {
-            **volume_position("stored_name"),
             "position": F.monotonically_increasing_id(),
             "from_outside": ends_in_quotes("line_text", starts_in_quotes=False),
             "from_inside": ends_in_quotes("line_text", starts_in_quotes=True),
         }
-    ).drop("stored_name", "arrived_at")
+    )
     along_split = Window.partitionBy(*_SPLIT).orderBy("position")
     along_file = Window.partitionBy(*_FILE).orderBy("volume", "split_start")
     lines = materialize(

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import PAYMENTS
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
 from starloom.sources.jdbc import Database
-from starloom.sources.landing import FeedFolder
 from starloom.sources.multiline import read_multiline
 
 
 def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the payment files, where quoted fields may run over line ends."""
     landing_path = Dataset(spark, data_dir).restore_landing([PAYMENTS])
-    return read_multiline(FeedFolder(spark, f"{landing_path}/{PAYMENTS.name}"), PAYMENTS)
+    return read_multiline(spark, f"{landing_path}/{PAYMENTS.name}", PAYMENTS)
 
 
 def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -23,5 +22,6 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -
     database = Database(spark, url) if url else Database.embedded(spark)
     payments = Dataset(spark, data_dir).table(PAYMENTS.name)
     for batch_id, batch in enumerate((FIRST_HALF, SECOND_HALF), start=1):
-        database.append(PAYMENTS.staging, payments.where(batch).select(*PAYMENTS.columns), batch_id)
-    return database.read(PAYMENTS.staging)
+        rows = payments.where(batch).select(*PAYMENTS.columns)
+        database.append(PAYMENTS.staging, rows, batch_id, index=PAYMENTS.id)
+    return database.read(PAYMENTS.staging, split_by=PAYMENTS.id)

@@ -1,27 +1,58 @@
-"""Tables with one row per key, kept current by rewriting only the parts that a batch touches."""
+"""Tables that batches are merged into, at a cost that follows the batch and not the history.
 
-from collections.abc import Callable, Sized
+Stored rows are matched against a batch's keys where they lie, and only the folders that hold one of
+those keys are written again. A batch is read several times, so it should be a stored table.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import schema_text
-from starloom.operators.skew import regroup
-from starloom.sources.warehouse import Transaction
+from starloom.operators.frames import schema_text, union_all
+from starloom.operators.joins import lookup
+from starloom.sources.warehouse import Parts, Transaction, folder_of
 
 MOST_SHARDS = 1024
-FEW_SHARDS = 4
 
 
 def by_id_range(column: str) -> str:
-    """Shard by runs of about 16 million ids. Ids rise, so a batch touches few shards."""
-    return f"shiftright({column}, 24)"
+    """Shard by runs of 65,536 ids. Ids rise, so a batch touches few shards."""
+    return f"shiftright({column}, 16)"
+
+
+def take_out(
+    tx: Transaction, table: str, keys: DataFrame, parts: Parts = None, part: Column | None = None
+) -> DataFrame:
+    """Remove and return the rows that agree with a row of `keys` in its columns; null equals null.
+
+    Args:
+        parts: The only parts that can hold such rows.
+        part: The part of a row, for those that stay in a folder that is written again.
+    """
+    key = F.struct(*keys.columns)
+    wanted = keys.select(key.alias("_wanted")).distinct()
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.withColumn("_wanted", key), wanted, ["_wanted"], how).drop("_wanted")
+
+    folders = tx.folders(table, parts)
+    if folders:
+        located = tx.read(table, parts).select(*keys.columns, "_metadata.file_path")
+        holding = matched(located, "semi").select(folder_of("file_path")).distinct()
+        folders = [folder for (folder,) in holding.collect()]
+    touched = tx.read_folders(table, folders)
+    if not folders:
+        return touched
+    tx.drop_folders(table, folders)
+    tx.append(table, matched(touched, "anti"), part)
+    return matched(touched, "semi")
 
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """A warehouse table in at most `MOST_SHARDS` parts.
+    """A warehouse table in at most `MOST_SHARDS` parts, each of which many tasks read and write.
 
     Attributes:
         shard: An integer SQL expression; rows that must meet have to agree on it.
@@ -32,40 +63,42 @@ class ShardedTable:
 
     def shards_of(self, rows: DataFrame) -> list[str]:
         """The parts of the table that `rows` fall into."""
-        return [str(shard) for (shard,) in rows.selectExpr(self._part()).distinct().collect()]
+        return [str(shard) for (shard,) in rows.select(self._part()).distinct().collect()]
 
     def append(self, tx: Transaction, rows: DataFrame) -> DataFrame:
-        """Add rows that come straight from a source, and return them as stored."""
-        sharded = self._sharded(tx, rows)
-        return tx.append(self.name, regroup(sharded, ["_shard"]), part=F.col("_shard"))
+        """Add rows in one pass, and return them as stored.
 
-    def append_aggregate(self, tx: Transaction, rows: DataFrame, shards: Sized = ()) -> None:
-        """Add the result of an aggregation, which is spread evenly and too costly to sample.
-
-        Each task writes one file per shard, so rows of many `shards` are first brought together.
+        Spark gathers the rows of a small shard, to make one file, and splits those of a large one.
         """
-        sharded = self._sharded(tx, rows)
-        if len(shards) > FEW_SHARDS:
-            sharded = sharded.hint("rebalance", "_shard")
-        tx.append(self.name, sharded, part=F.col("_shard"))
+        tx.create(self.name, schema_text(rows))
+        gathered = rows.withColumn("_shard", self._part()).hint("rebalance", "_shard")
+        return tx.append(self.name, gathered, part=F.col("_shard"))
+
+    def append_unseen(self, tx: Transaction, rows: DataFrame) -> DataFrame:
+        """Add each distinct row that the table lacks, and return those rows as stored."""
+        tx.create(self.name, schema_text(rows))
+        digest = F.xxhash64(*rows.columns).alias("_digest")
+        stored = tx.read(self.name, self.shards_of(rows)).select("*", digest)
+        alike = lookup(stored, rows.select(digest).distinct(), ["_digest"], "semi")
+        equal = union_all([rows, alike]).groupBy(*rows.columns)
+        return self.append(tx, equal.agg(F.count("_digest").alias("_stored")).where("_stored = 0"))
 
     def merge(
-        self, tx: Transaction, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
+        self,
+        tx: Transaction,
+        changes: DataFrame,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Update stored keys and insert new ones.
+        """Update the stored `keys` that `changes` name, and insert the new ones.
 
         `fold` reduces stored and changed rows, which have the same columns, to one row per key.
         As an aggregation it runs partly before the shuffle, which absorbs any busy key.
         """
         tx.create(self.name, schema_text(changes))
-        touched = self.shards_of(changes)
-        merged = fold(tx.read(self.name, touched).unionByName(changes))
-        tx.clear(self.name, touched)
-        self.append_aggregate(tx, merged, touched)
-
-    def _sharded(self, tx: Transaction, rows: DataFrame) -> DataFrame:
-        tx.create(self.name, schema_text(rows))
-        return rows.withColumn("_shard", F.expr(self._part()))
+        shards = self.shards_of(changes) if tx.folders(self.name) else []
+        earlier = take_out(tx, self.name, changes.select(*keys), shards, self._part())
+        self.append(tx, fold(earlier.unionByName(changes)))
 
-    def _part(self) -> str:
-        return f"pmod(coalesce({self.shard}, 0), {MOST_SHARDS})"
+    def _part(self) -> Column:
+        return F.expr(f"pmod(coalesce({self.shard}, 0), {MOST_SHARDS})")

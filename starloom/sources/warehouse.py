@@ -25,6 +25,8 @@ from starloom.runtime import local_frame, scratch_path
 Parts = Collection[str] | None
 
 SMALL_FOLDER_BYTES = 256 * 2**20
+# Recurring jobs compact a table whenever it has gained this many folders per part.
+SPARE_FOLDERS = 32
 
 # Tracking the least and greatest of these long, repetitive names would cost much and prune nothing.
 _WRITE_OPTIONS = {
@@ -44,6 +46,11 @@ class _Commit:
     labels: dict[str, int] = field(default_factory=dict)
 
 
+def folder_of(file_path: str) -> Column:
+    """For a column with a row's `_metadata.file_path`, its entry among `Snapshot.folders`."""
+    return F.regexp_extract(file_path, r"([^/]+/[0-9]+-[0-9a-f]+(/part=[^/]+)?)/[^/]+$", 1)
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
@@ -52,6 +59,10 @@ def _part_of(folder: str) -> str:
     return folder.partition("/part=")[2]
 
 
+def _parts_in(root: Folder, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in root.names_in(folder) if name.startswith("part=")]
+
+
 class Snapshot:
     """All tables as of one commit."""
 
@@ -76,27 +87,29 @@ class Snapshot:
 
     def locations(self, table: str, parts: Parts = None) -> list[str]:
         """The folders that hold the table, or the named parts of it; none if it is absent."""
-        return [f"{self._root.url}/{folder}" for folder in self._folders(table, parts)]
+        return [f"{self._root.url}/{folder}" for folder in self.folders(table, parts)]
 
     def read(self, table: str, parts: Parts = None) -> DataFrame:
         """The table, or only the named parts of it."""
         if table not in self._state.schemas:
             raise LookupError(f"{self._root.url} has no table {table}")
-        return self._read(table, self._folders(table, parts))
+        return self.read_folders(table, self.folders(table, parts))
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for table in self.tables:
             self.read(table).createOrReplaceTempView(table)
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the `folders` that the table has or once had."""
         schema = self._state.schemas[table]
         if not folders:
             return local_frame(self.spark, [], schema)
         paths = [escape_glob(f"{self._root.url}/{folder}") for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _folders(self, table: str, parts: Parts) -> list[str]:
+    def folders(self, table: str, parts: Parts = None) -> list[str]:
+        """Like `locations`, relative to the warehouse."""
         return [
             folder
             for folder in self._state.folders.get(table, [])
@@ -137,13 +150,11 @@ class Transaction(Snapshot):
         """
         rows = self._fit(table, rows, part)
         if part is None:
-            folder = self._write(table, rows, [])
-            added = [folder]
+            added = [self._write(table, rows, [])]
         else:
-            folder = self._write(table, rows, ["part"])
-            added = [f"{folder}/{n}" for n in self._root.names_in(folder) if n.startswith("part=")]
+            added = _parts_in(self._root, self._write(table, rows, ["part"]))
         self._state.folders[table].extend(added)
-        return self._read(table, added)
+        return self.read_folders(table, added)
 
     def replace(self, table: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table, optionally in one subfolder per value of some columns."""
@@ -152,27 +163,42 @@ class Transaction(Snapshot):
     def share(self, source: str, target: str, parts: Parts = None) -> None:
         """Add the rows of `source`, or of some of its parts, to `target`: once, without a copy."""
         self.create(target, self._state.schemas[source])
-        shared = self._folders(source, parts)
-        self._drop(target, shared)
-        self._state.folders[target].extend(shared)
+        self.add_folders(target, self.folders(source, parts))
+
+    def add_folders(self, table: str, folders: list[str]) -> None:
+        self.drop_folders(table, folders)
+        self._state.folders[table].extend(folders)
+
+    def drop_folders(self, table: str, folders: list[str]) -> None:
+        dropped = set(folders)
+        self._state.folders[table] = [f for f in self._state.folders[table] if f not in dropped]
 
     def clear(self, table: str, parts: Parts = None) -> None:
         """Empty a table or some of its parts. Earlier snapshots keep the rows."""
         if table in self._state.folders:
-            self._drop(table, self._folders(table, parts))
+            self.drop_folders(table, self.folders(table, parts))
 
     def compact(self, table: str, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
         """Rewrite the small folders of each part as one. Large folders are left as they are."""
         small = defaultdict(list)
-        for folder in self._folders(table, None):
+        for folder in self.folders(table, None):
             if self._root.size_of(folder) < small_bytes:
                 small[_part_of(folder)].append(folder)
         for part, folders in small.items():
             if len(folders) > 1:
-                self._drop(table, folders)
-                merged = self._read(table, folders).hint("rebalance")
+                self.drop_folders(table, folders)
+                merged = self.read_folders(table, folders).hint("rebalance")
                 self.append(table, merged, F.lit(part) if part else None)
 
+    def compact_scattered(self) -> None:
+        """Compact the tables that are due, so that folders grow with the data and not with time."""
+        for table in self.tables:
+            folders, counter = self.folders(table), f"compacted:{table}"
+            spare = SPARE_FOLDERS * len(set(map(_part_of, folders)))
+            if len(folders) > self.counter(counter, 0) + spare:
+                self.compact(table)
+                self.set_counter(counter, len(self.folders(table)))
+
     def set_counter(self, name: str, value: int) -> None:
         self._state.counters[name] = value
 
@@ -187,10 +213,6 @@ class Transaction(Snapshot):
         self.version += 1
         self._committed = deepcopy(self._state)
 
-    def _drop(self, table: str, folders: list[str]) -> None:
-        dropped = set(folders)
-        self._state.folders[table] = [f for f in self._state.folders[table] if f not in dropped]
-
     def _fit(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         self.create(table, schema_text(rows))
         schema = self._state.schemas[table]
@@ -249,18 +271,24 @@ class Warehouse:
         """
         latest = self.snapshot()
         used = {
-            folder.partition("/part=")[0]
+            folder
             for snapshot in (latest, *map(self.snapshot, keep))
             for table in snapshot.tables
-            for folder in snapshot.locations(table)
+            for folder in snapshot.folders(table)
         }
+        partly_used = {folder.partition("/part=")[0] for folder in used if _part_of(folder)}
         written = (
-            f"{self.path}/{table}/{name}"
+            f"{table}/{name}"
             for table in filter(self._root.exists, latest.tables)
             for name in self._root.names_in(table)
             if int(name.partition("-")[0]) <= latest.version
         )
-        return [folder for folder in written if folder not in used]
+        pieces = (
+            piece
+            for folder in written
+            for piece in (_parts_in(self._root, folder) if folder in partly_used else [folder])
+        )
+        return [f"{self.path}/{piece}" for piece in pieces if piece not in used]
 
     def _latest_version(self) -> int:
         """Versions are consecutive, so a few probes find the last without listing them all."""

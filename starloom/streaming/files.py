@@ -1,7 +1,8 @@
 """The recurring load: feed files go into staging, or on into the star, as they land.
 
-Both feeds share one stream, because both write to the same dimensions. Where files are many and
-small, await the stream within `expecting_small_files`.
+Both feeds share one stream, because both write to the same dimensions. Its batches name files. Each
+new one is read once, and recorded in the commit that stores its rows, so neither a replayed batch
+nor a batch run in between doubles a file.
 """
 
 from collections.abc import Callable
@@ -9,33 +10,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import FEEDS, Feed
-from starloom.operators.frames import union_all
-from starloom.plans.extract import clear_consumed, consumed_files, feed_folders, stage_deliveries
+from starloom.plans.extract import clear_consumed, extract, feed_folders
 from starloom.plans.load import DEFAULT_OPTIONS, LoadOptions, load
 from starloom.plans.transform import create_tables, transform
-from starloom.sources.landing import Delivery, FeedFolder
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.landing import Landing
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_batches
 
-BATCH_BYTES = 256 * 2**30
-
 
 def ingest_files(
     landing_path: str,
     warehouse: Warehouse,
     every: str | None = DEFAULT_INTERVAL,
     archive_path: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Stage each feed file exactly once.
 
     Args:
         every: The time between batches, or None to stop as soon as nothing is waiting.
         archive_path: If given, files are moved there once their rows are stored.
-        batch_bytes: A backlog is worked off in batches of about this size.
     """
-    return _start(landing_path, warehouse, lambda: None, every, archive_path, batch_bytes)
+    return _start(landing_path, warehouse, lambda: None, every, archive_path)
 
 
 def load_files(
@@ -44,7 +39,6 @@ def load_files(
     options: LoadOptions = DEFAULT_OPTIONS,
     every: str | None = DEFAULT_INTERVAL,
     archive_path: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Like `ingest_files`, and transform and load whenever a batch has staged any rows."""
 
@@ -52,7 +46,7 @@ def load_files(
         transform(warehouse)
         load(warehouse, options)
 
-    return _start(landing_path, warehouse, transform_and_load, every, archive_path, batch_bytes)
+    return _start(landing_path, warehouse, transform_and_load, every, archive_path)
 
 
 def _start(
@@ -61,27 +55,16 @@ def _start(
     after_staging: Callable[[], None],
     every: str | None,
     archive_path: str | None,
-    batch_bytes: int,
 ) -> StreamingQuery:
-    """Files in the audit table are skipped, so neither a replay nor a batch run doubles a file."""
-    with warehouse.transaction() as tx:
-        create_tables(tx)
-    lines = union_all(
-        FeedFolder(warehouse.spark, path).stream(batch_bytes).selectExpr("*", f"'{feed.name}' feed")
-        for feed, path in feed_folders(landing_path).items()
-    )
+    folders = feed_folders(landing_path)
 
-    def consume(batch: DataFrame, _number: int) -> None:
-        with warehouse.transaction() as tx:
-            stage_deliveries(tx, {feed: _unconsumed(tx, feed, batch) for feed in FEEDS})
+    def consume(listing: DataFrame, _number: int) -> None:
+        extract(warehouse, folders, listing=listing)
         after_staging()
         if archive_path is not None:
             clear_consumed(warehouse, landing_path, archive_path)
 
-    return start_batches(lines, warehouse, "feed_files", consume, every)
-
-
-def _unconsumed(snapshot: Snapshot, feed: Feed, batch: DataFrame) -> Delivery:
-    delivery = Delivery.of_lines(batch.where(f"feed = '{feed.name}'"))
-    consumed = consumed_files(snapshot, feed)
-    return delivery if consumed is None else delivery.without(consumed.select("stored_name"))
+    with warehouse.transaction() as tx:
+        create_tables(tx)
+    listings = Landing(warehouse.spark, folders).listings()
+    return start_batches(listings, warehouse, "feed_files", consume, every)

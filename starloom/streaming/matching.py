@@ -1,16 +1,16 @@
 """Pairing chargebacks with their candidate payments while both are arriving.
 
 Either side may come first, in any batch, so a watermark would lose pairs. Both sides are instead
-kept in Parquet, sharded by payment month, and a batch is joined to the months that it mentions.
+kept in Parquet, sharded by payment month, key and feed. A batch is read once, into that table, and
+then joined to the shards of the other feed that can hold its partners.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import CHARGEBACKS, DISPUTE_KEY, FEEDS, PAYMENTS, Feed
+from starloom.model import CHARGEBACKS, DISPUTE_KEY, PAYMENTS, Feed
 from starloom.operators.frames import union_all
 from starloom.operators.joins import join_many_to_many
-from starloom.runtime import for_each
 from starloom.sources.sharded import ShardedTable
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
@@ -23,9 +23,13 @@ LATEST = "INTERVAL 180 DAYS"
 
 _KEY_SCHEMA = "token_customer string, currency_code string, payment_date bigint, amount double"
 _PAIR_SCHEMA = f"chargebacks_id bigint, payment_id bigint, {_KEY_SCHEMA}"
-_SEEN_SCHEMA = f"id bigint, {_KEY_SCHEMA}, arrived_at timestamp_ntz"
-_MONTH = "payment_date div 10000 * 12 + payment_date div 100 % 100"
-_SEEN = {feed: ShardedTable(f"seen_{feed.name}", _MONTH) for feed in FEEDS}
+_SEEN_SCHEMA = f"feed string, id bigint, {_KEY_SCHEMA}, arrived_at timestamp_ntz"
+_MONTH = "pmod(payment_date div 10000 * 12 + payment_date div 100 % 100, 32)"
+_QUARTER_OF_KEYS = f"pmod(xxhash64({', '.join(DISPUTE_KEY)}), 4)"
+# The lowest bit of a shard tells the feed, so partners lie in shards that differ only in that bit.
+_SEEN = ShardedTable(
+    "seen_disputable", f"({_MONTH} * 4 + {_QUARTER_OF_KEYS}) * 2 + int(feed = '{PAYMENTS.name}')"
+)
 
 
 def keep_candidate_pairs(
@@ -44,30 +48,22 @@ def keep_candidate_pairs(
     ).dropna(subset=DISPUTE_KEY)
 
     def store(tx: Transaction, batch: DataFrame) -> None:
-        before = warehouse.snapshot()
-
-        def remember(feed: Feed) -> tuple[DataFrame, list[str]]:
-            stored = _SEEN[feed].append(tx, batch.where(f"feed = '{feed.name}'"))
-            return stored, _SEEN[feed].shards_of(stored)
-
-        (new_payments, paid_months), (new_chargebacks, disputed_months) = for_each(
-            tx.spark, remember, (PAYMENTS, CHARGEBACKS)
-        )
-        old_payments = before.read(_SEEN[PAYMENTS].name, disputed_months)
-        old_chargebacks = before.read(_SEEN[CHARGEBACKS].name, paid_months)
-        pairs = [
-            _pairs(old_payments.union(new_payments), new_chargebacks),
-            _pairs(new_payments, old_chargebacks),
+        new = _SEEN.append(tx, batch)
+        partners = [str(int(shard) ^ 1) for shard in _SEEN.shards_of(new)]
+        old = warehouse.snapshot().read(_SEEN.name, partners)
+        # The batch is the right side of both joins, so a small one leaves the history in place.
+        sides = [
+            (_side(old.union(new), PAYMENTS), _side(new, CHARGEBACKS)),
+            (_side(old, CHARGEBACKS), _side(new, PAYMENTS)),
         ]
-        tx.append(PAIRS, union_all(pairs))
+        pairs = [join_many_to_many(stored, arrived, DISPUTE_KEY) for stored, arrived in sides]
+        in_time = f"chargebacks_at BETWEEN payments_at - {EARLIEST} AND payments_at + {LATEST}"
+        tx.append(PAIRS, union_all(pairs).where(in_time))
 
-    warehouse.create({PAIRS: _PAIR_SCHEMA} | {table.name: _SEEN_SCHEMA for table in _SEEN.values()})
+    warehouse.create({PAIRS: _PAIR_SCHEMA, _SEEN.name: _SEEN_SCHEMA})
     return start_transactions(both, warehouse, PAIRS, store, every)
 
 
-def _pairs(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    return join_many_to_many(
-        payments.withColumnsRenamed({"id": PAYMENTS.id, "arrived_at": "paid_at"}),
-        chargebacks.withColumnsRenamed({"id": CHARGEBACKS.id}),
-        DISPUTE_KEY,
-    ).where(f"arrived_at >= paid_at - {EARLIEST} AND arrived_at <= paid_at + {LATEST}")
+def _side(seen: DataFrame, feed: Feed) -> DataFrame:
+    own = seen.where(f"feed = '{feed.name}'")
+    return own.selectExpr(f"id AS {feed.id}", *DISPUTE_KEY, f"arrived_at AS {feed.name}_at")

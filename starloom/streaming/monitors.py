@@ -15,7 +15,7 @@ from starloom.functions.money import total_amount
 from starloom.functions.rules import UNLOADABLE_REASONS, first_fault
 from starloom.model import Feed
 from starloom.operators.frames import schema_text, union_all
-from starloom.runtime import cached
+from starloom.runtime import held
 from starloom.sources.sharded import ShardedTable
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
@@ -68,8 +68,8 @@ def _keep(
         return rows.groupBy(*keys).agg(F.max(F.struct(*measures)).alias("m")).select(*keys, "m.*")
 
     def store(tx: Transaction, changed: DataFrame) -> None:
-        with cached(changed):
-            table.merge(tx, changed, newest)
+        with held(changed) as rows:
+            table.merge(tx, rows, keys, newest)
 
     warehouse.create({table.name: schema_text(totals)})
     return start_transactions(totals, warehouse, table.name, store, every)

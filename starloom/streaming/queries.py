@@ -14,7 +14,6 @@ from starloom.operators.frames import union_all
 from starloom.plans.load import LoadOptions
 from starloom.runtime import scratch_path
 from starloom.sources.dataset import Dataset
-from starloom.sources.landing import expecting_small_files
 from starloom.sources.warehouse import Warehouse
 from starloom.star import KEY_COLUMNS, Star
 from starloom.streaming import files, matching, monitors, tables
@@ -77,7 +76,7 @@ def stream_fraud_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     updates = Dataset(spark, data_dir).stream(CHARGEBACKS.name)
     tables.keep_fraud_watchlist(updates, warehouse, every=None).awaitTermination()
-    return warehouse.read(tables.WATCHLIST)
+    return tables.watchlist(warehouse.snapshot())
 
 
 def stream_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +90,6 @@ def stream_chargeback_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deliver_in_halves(data: Dataset, start: Callable[[str], StreamingQuery]) -> None:
     """Restore the archive into a landing folder, half at a time, and run a stream after each."""
     archive, landing_path = data.archive(), scratch_path(data.spark, "landing")
-    (middle,) = archive.feed_files().selectExpr("nvl(percentile_approx(file_id, 0.5), 0)").first()
-    for half in (f"file_id <= {middle}", f"file_id > {middle}"):
-        archive.where(half).restore(landing_path)
-        with expecting_small_files(data.spark):
-            start(landing_path).awaitTermination()
+    for half in (0, 1):
+        archive.where(f"pmod(xxhash64(file_name), 2) = {half}").restore(landing_path)
+        start(landing_path).awaitTermination()

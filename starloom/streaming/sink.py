@@ -58,5 +58,6 @@ def start_transactions(
                 return
             store(tx, batch)
             tx.set_counter(counter, number)
+            tx.compact_scattered()
 
     return start_batches(rows, warehouse, name, store_once, every)

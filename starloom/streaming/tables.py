@@ -1,7 +1,7 @@
 """Tables that must remember every row ever seen, because a repeat or partner may come at any time.
 
 That history is as large as the data, so it is kept in sharded Parquet tables and not in operator
-state. A batch reads only the shards that its own rows fall into.
+state. A micro-batch is read once, and only the stored rows that it names are shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,16 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.maintenance.current import current_schema, upsert
 from starloom.model import CHARGEBACKS, PAYMENTS
-from starloom.operators.frames import schema_text, union_all
+from starloom.operators.frames import union_all
+from starloom.runtime import held
 from starloom.sources.sharded import ShardedTable, by_id_range
-from starloom.sources.warehouse import Transaction, Warehouse
+from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from starloom.streaming.sink import DEFAULT_INTERVAL, start_transactions
 
-DISTINCT_PAYMENTS = ShardedTable("distinct_payments", by_id_range(PAYMENTS.id))
+# Payments without an id are dealt over eight shards by their other fields.
+DISTINCT_PAYMENTS = ShardedTable(
+    "distinct_payments",
+    f"nvl({by_id_range(PAYMENTS.id)}, -1 - pmod(xxhash64({', '.join(PAYMENTS.columns)}), 8))",
+)
 FRAUD_CASES = ShardedTable("fraud_cases", by_id_range(CHARGEBACKS.id))
-WATCHLIST = "fraud_watchlist"
-WATCHLIST_SCHEMA = (
-    "token_customer string, case_count bigint, first_case_at timestamp_ntz, listed_at timestamp_ntz"
+FRAUD_CUSTOMERS = ShardedTable("fraud_customers", "pmod(xxhash64(token_customer), 16)")
+
+_CASE = ["token_customer", CHARGEBACKS.id]
+_CUSTOMER_SCHEMA = (
+    "token_customer string, case_count bigint, "
+    "earliest array<struct<arrived_at: timestamp_ntz, chargebacks_id: bigint>>"
 )
 
 
@@ -29,10 +37,8 @@ def drop_resent_payments(
     """Append each distinct payment row once, however late an unchanged copy of it comes."""
 
     def store(tx: Transaction, batch: DataFrame) -> None:
-        shards = DISTINCT_PAYMENTS.shards_of(batch)
-        known = tx.read(DISTINCT_PAYMENTS.name, shards).withColumn("known", F.lit(True))
-        rows = union_all([known, batch]).groupBy(*PAYMENTS.columns).agg(F.count("known").alias("n"))
-        DISTINCT_PAYMENTS.append_aggregate(tx, rows.where("n = 0"), shards)
+        with held(batch) as rows:
+            DISTINCT_PAYMENTS.append_unseen(tx, rows)
 
     warehouse.create({DISTINCT_PAYMENTS.name: PAYMENTS.schema})
     fields = payments.select(*PAYMENTS.columns)
@@ -54,29 +60,53 @@ def keep_current_chargebacks(
 def keep_fraud_watchlist(
     chargebacks: DataFrame, warehouse: Warehouse, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep the customers with two or more fraud cases. A case that is sent again counts once."""
-    case = ["token_customer", CHARGEBACKS.id]
-    frauds = chargebacks.where("is_fraud = '1'").dropna(subset=case).select(*case, "arrived_at")
+    """Keep each customer's number of fraud cases and earliest two, from which `watchlist` reads.
 
-    def first_seen(cases: DataFrame) -> DataFrame:
-        return cases.groupBy(*case).agg(F.min("arrived_at").alias("arrived_at"))
+    A case that is sent again counts once. A customer's earlier cases are never summed up again.
+    """
+    frauds = chargebacks.where("is_fraud = '1'").dropna(subset=_CASE).select(*_CASE, "arrived_at")
 
     def store(tx: Transaction, batch: DataFrame) -> None:
-        FRAUD_CASES.merge(tx, batch, first_seen)
-        tx.replace(WATCHLIST, _repeat_offenders(tx.read(FRAUD_CASES.name)))
+        with held(_first_sightings(batch)) as cases:
+            unseen = FRAUD_CASES.append_unseen(tx, cases.select(*_CASE))
+            sighting = f"array(struct(arrived_at, {CHARGEBACKS.id})) AS earliest"
+            changes = [
+                unseen.selectExpr("token_customer", "1L AS case_count"),
+                cases.selectExpr("token_customer", sighting),
+            ]
+            FRAUD_CUSTOMERS.merge(tx, union_all(changes), ["token_customer"], _per_customer)
+
+    warehouse.create({FRAUD_CUSTOMERS.name: _CUSTOMER_SCHEMA})
+    return start_transactions(frauds, warehouse, FRAUD_CUSTOMERS.name, store, every)
+
+
+def watchlist(snapshot: Snapshot) -> DataFrame:
+    """The customers with two or more fraud cases. The second case puts them on the list."""
+    return (
+        snapshot.read(FRAUD_CUSTOMERS.name)
+        .where("case_count >= 2")
+        .selectExpr(
+            "token_customer",
+            "case_count",
+            "earliest[0].arrived_at AS first_case_at",
+            "earliest[1].arrived_at AS listed_at",
+        )
+    )
+
 
-    warehouse.create({FRAUD_CASES.name: schema_text(frauds), WATCHLIST: WATCHLIST_SCHEMA})
-    return start_transactions(frauds, warehouse, WATCHLIST, store, every)
+def _first_sightings(cases: DataFrame) -> DataFrame:
+    return cases.groupBy(*_CASE).agg(F.min("arrived_at").alias("arrived_at"))
 
 
-def _repeat_offenders(cases: DataFrame) -> DataFrame:
+def _per_customer(rows: DataFrame) -> DataFrame:
     """Counts and the two earliest cases are both taken within each task before any shuffle."""
-    by_time = Window.partitionBy("token_customer").orderBy("arrived_at")
+    by_time = Window.partitionBy("token_customer").orderBy("arrived_at", CHARGEBACKS.id)
     earliest = (
-        cases.withColumn("position", F.row_number().over(by_time))
+        _first_sightings(rows.selectExpr("token_customer", "inline(earliest)"))
+        .withColumn("position", F.row_number().over(by_time))
         .where("position <= 2")
         .groupBy("token_customer")
-        .agg(F.min("arrived_at").alias("first_case_at"), F.max("arrived_at").alias("listed_at"))
+        .agg(F.expr(f"sort_array(collect_list(struct(arrived_at, {CHARGEBACKS.id}))) AS earliest"))
     )
-    counts = cases.groupBy("token_customer").agg(F.count("*").alias("case_count"))
-    return counts.where("case_count >= 2").join(earliest, "token_customer")
+    counts = rows.groupBy("token_customer").agg(F.sum("case_count").alias("case_count"))
+    return counts.join(earliest, "token_customer")

@@ -1,5 +1,7 @@
 """A hand-written batch of feed files. The payments and customers are made up for the tests."""
 
+import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 PAYMENT_LINES = [
@@ -20,10 +22,16 @@ IMPOSSIBLE_DATE_LINE = "106;BRL;ADYEN;CASH;20220230;tok_f;1;0;1.00"
 CUT_LINE = "107;BRL;ADY"
 
 
-def land(landing: Path, name: str, lines: list[str], line_end: str = "\n") -> None:
-    path = landing / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(line + line_end for line in lines).encode())
+def land(
+    landing: Path, name: str, lines: list[str], line_end: str = "\n", at: datetime | None = None
+) -> None:
+    """Deliver a file as a careful sender does: under its name only once it is complete."""
+    draft = (landing / name).with_name("draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes("".join(line + line_end for line in lines).encode())
+    if at is not None:
+        os.utime(draft, (at.replace(tzinfo=UTC).timestamp(),) * 2)
+    draft.replace(landing / name)
 
 
 def land_first_batch(landing: Path) -> None:

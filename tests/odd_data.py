@@ -35,6 +35,7 @@ NON_FINITE = [float("nan"), float("inf"), float("-inf")]
 ODD_IDS = [None, None, 0, -3, 63, 64, 2**20, 2**42 + 1, 2**62, -(2**61)]
 ODD_NUMBERS = ["12,50", "20231011.0", " 7 ", "+7", "1e3", ".5", "5.", "1e999", "1d", "٣", "9" * 19]
 ODD_NAMES = ["_a.csv", ".b.csv", "c d+%41.csv", "ñ[1]*.csv", "../e.csv", "f=g:h.csv", "i.CSV"]
+ODD_NAMES += [".csv", "j k.csv", "я" * 123 + ".csv", "l" * 300 + ".csv", "volume=1_0.csv"]
 
 
 def write_table(path: Path, table: str, rows: list[tuple]) -> None:
@@ -173,6 +174,9 @@ class OddTables:
             known = [(i, text) for text, i in KNOWN_CODES[kind].items()]
             return [*known, (20, known[0][1]), (21, None), (22, None), (23, "brl")]
 
+        def misnumbered(kind: str) -> list[tuple]:
+            return list(enumerate([text for _, text in codes(kind)[2:]][::-1] * 2, start=2))
+
         def token() -> str | None:
             return self.pick(TOKENS, ODD_TOKENS)
 
@@ -184,6 +188,9 @@ class OddTables:
             "wh_divisa_dim": codes("currency"),
             "wh_gateway_dim": codes("gateway"),
             "wh_metodopago_dim": codes("method"),
+            "serial_divisa_dim": misnumbered("currency"),
+            "serial_gateway_dim": misnumbered("gateway"),
+            "serial_metodopago_dim": misnumbered("method"),
             "wh_fact_payments": [
                 (i, code(), code(), code(), day(), token(), flag(), "0", self.amount())
                 for i in self.random.sample(range(1, 5000), 900)

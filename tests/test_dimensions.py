@@ -45,3 +45,13 @@ def test_a_fixed_id_that_names_another_member_is_reported(spark, tmp_path, wareh
         extend_dimensions(tx, {}, KNOWN_CODES, [CURRENCY])
     assert sorted(bag(warehouse.read(CURRENCY.name))) == [(1, "BRL"), (2, "USD"), (3, "ARS")]
     assert "The fixed id of 'UYP' names 'USD'" in caplog.text
+
+
+def test_a_known_code_under_another_id_is_not_added_again(spark, tmp_path, warehouse, caplog):
+    members = [(2, "UYP"), (3, "ARS"), (7, "BRL")]
+    star = Dataset(spark, write_folder(tmp_path / "data", wh_divisa_dim=members)).star()
+    with warehouse.transaction() as tx:
+        import_star(tx, star, CURRENCY.name)
+        extend_dimensions(tx, {}, KNOWN_CODES, [CURRENCY])
+    assert sorted(bag(warehouse.read(CURRENCY.name))) == members
+    assert "holds 'BRL', but not under its fixed id 1" in caplog.text

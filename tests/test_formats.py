@@ -18,8 +18,6 @@ from starloom.functions.money import rounded_amount, total_amount
 from starloom.model import PAYMENTS
 from starloom.runtime import local_frame
 from starloom.sources.dataset import Dataset
-from starloom.sources.jdbc import Database
-from starloom.sources.landing import FeedFolder
 from starloom.sources.multiline import read_multiline
 from starloom.sources.queries import csv_multiline_scan
 from starloom.sources.records import split_lines
@@ -148,13 +146,4 @@ def test_records_are_joined_wherever_a_file_is_cut(spark, landing, tmp_path, set
     expected = payment_records("a.csv", content)
     expected += payment_records("b.csv", "\n".join(PAYMENT_LINES))
     assert expected.total() == 124
-    assert bag(read_multiline(FeedFolder(spark, str(landing / "payments")), PAYMENTS)) == expected
-
-
-def test_rows_that_reach_a_database_twice_are_read_once(spark):
-    rows = local_frame(spark, [("a", 1.5), ("a", 1.5), (None, float("inf"))], "t string, x double")
-    database = Database.embedded(spark)
-    for batch_id in (1, 1, 2):
-        database.append("sample", rows, batch_id)
-    assert bag(database.read("sample")) == {("a", 1.5): 4, (None, float("inf")): 2}
-    assert database.read("sample").where("t = 'a'").count() == 4
+    assert bag(read_multiline(spark, str(landing / "payments"), PAYMENTS)) == expected

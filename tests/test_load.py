@@ -1,22 +1,29 @@
 """The batch load, from files to facts: what it stores, repeats and recovers."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from starloom.model import CHARGEBACKS, FEEDS, PAYMENTS, STAR_SCHEMAS
-from starloom.plans.extract import clear_consumed, consumed_files, extract, feed_folders
+from starloom.plans.extract import clear_consumed, extract, feed_folders
 from starloom.plans.load import LoadOptions, import_star, load
-from starloom.plans.pipeline import build_star, daily_snapshots, load_batch, run_daily, run_etl
+from starloom.plans.pipeline import (
+    build_star,
+    daily_snapshots,
+    daily_totals,
+    load_batch,
+    run_daily,
+    run_etl,
+)
 from starloom.plans.staging import has_pending, quarantined_rows
 from starloom.plans.transform import transform
 from starloom.quality.constraints import ConstraintError, require_valid_star
 from starloom.sources.dataset import Dataset
-from starloom.sources.landing import FeedFolder
 from starloom.sources.warehouse import Transaction
 from starloom.star import Star
 from tests.compare import bag
+from tests.conditions import work_done
 from tests.feeds import (
     CHARGEBACK_LINES,
     CUT_LINE,
@@ -102,8 +109,8 @@ def test_only_csv_files_directly_in_a_feed_folder_are_read(landing, warehouse):
     land(landing, "payments/a b.csv", ["\ufeff" + PAYMENT_LINES[0], "", CUT_LINE], line_end="\r\n")
     land(landing, "payments/empty.csv", [])
     land(landing, "payments/blank.csv", ["  "])
-    for reused_names in (False, False, True):
-        extract(warehouse, feed_folders(str(landing)), reused_names=reused_names)
+    for _ in range(2):
+        extract(warehouse, feed_folders(str(landing)))
 
     assert bag(warehouse.read("stg_payments"), "file_name", "amount") == {("a b.csv", 100.5): 1}
     counts = bag(warehouse.read("load_audit"), "file_name", "rows_imported", "rows_malformed")
@@ -169,33 +176,24 @@ def test_only_consumed_files_are_cleared(landing, warehouse, tmp_path):
     assert (landing / "payments/a b.csv").exists()
 
 
-def test_a_reused_name_is_loaded_on_request(landing, warehouse, tmp_path, caplog):
-    folders, archive = feed_folders(str(landing)), tmp_path / "done"
-    land(landing, "payments/daily.csv", PAYMENT_LINES)
-    extract(warehouse, folders)
-    clear_consumed(warehouse, str(landing), str(archive))
-    land(landing, "payments/daily.csv", LATER_PAYMENT_LINES)
-
-    extract(warehouse, folders)
-    assert warehouse.read("stg_payments").count() == 4
-    assert "not read again: ['daily.csv']" in caplog.text
-
-    for _ in range(2):
-        extract(warehouse, folders, reused_names=True)
-    assert warehouse.read("stg_payments").count() == 6
-    assert clear_consumed(warehouse, str(landing), str(archive)) == 1
-    assert len(list(archive.rglob("*daily.csv"))) == 2
-
-
-def test_consumed_files_are_not_opened_again(spark, landing, warehouse):
-    land(landing, "payments/p1.csv", PAYMENT_LINES)
-    extract(warehouse, feed_folders(str(landing)))
+def test_rotated_staging_is_unused_although_a_bad_line_stays(run, landing, warehouse):
+    land(landing, "payments/p1.csv", [*PAYMENT_LINES, CUT_LINE, IMPOSSIBLE_DATE_LINE])
+    run()
+    rotated = warehouse.snapshot().locations("stg_payments_procesado", ["loadable"])
     land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
-    folder = FeedFolder(spark, str(landing / "payments"))
-    delivery = folder.waiting(consumed_files(warehouse.snapshot(), PAYMENTS))
+    run()
+    assert [folder for folder in warehouse.unused_folders() if "/stg_" in folder] == rotated
 
-    (landing / "payments/p1.csv").unlink()
-    assert delivery.lines.count() == 2
+
+def test_recurring_loads_keep_their_folders_few(run, landing, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.sources.warehouse.SPARE_FOLDERS", 1)
+    for number in range(4):
+        land(landing, f"payments/p{number}.csv", [PAYMENT_LINES[number], CUT_LINE])
+        run()
+        stored = warehouse.snapshot()
+        assert max(len(stored.folders(table)) for table in stored.tables if "new" not in table) <= 2
+    assert source_ids(warehouse) == [101, 102, 103, 104]
+    assert warehouse.read("quarantine_payments").count() == 4
 
 
 def test_transforming_twice_is_like_transforming_once(landing, warehouse):
@@ -203,24 +201,30 @@ def test_transforming_twice_is_like_transforming_once(landing, warehouse):
     extract(warehouse, feed_folders(str(landing)))
     transform(warehouse)
     once = bag(warehouse.read("stg_chargebacks"), *CHARGEBACKS.columns[:4])
+    version = warehouse.snapshot().version
     transform(warehouse)
 
+    assert warehouse.snapshot().version == version
     assert {(202, 20221102, 20221106, 19000101), (203, 0, 0, None)} < set(once)
     assert bag(warehouse.read("stg_chargebacks"), *CHARGEBACKS.columns[:4]) == once
     assert all(warehouse.read(table).isEmpty() for table in STAR_SCHEMAS)
 
 
-def test_a_day_runs_once_and_keeps_its_snapshot(spark, landing, warehouse):
-    first, second = date(2022, 11, 11), date(2022, 11, 12)
-    land(landing, "payments/p1.csv", PAYMENT_LINES)
-    assert run_daily(spark, str(landing), warehouse.path, first)
-    land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
-    assert not run_daily(spark, str(landing), warehouse.path, first)
-    assert run_daily(spark, str(landing), warehouse.path, second)
+def test_a_day_runs_once_and_takes_what_had_arrived_by_then(spark, landing, warehouse):
+    days = [date(2022, 11, day) for day in (10, 11, 12)]
+    land(landing, "payments/p1.csv", PAYMENT_LINES, at=datetime(2022, 11, 11, 23, 59, 59))
+    land(landing, "payments/p2.csv", LATER_PAYMENT_LINES, at=datetime(2022, 11, 12))
+    land(landing, "payments/p3.csv", PAYMENT_LINES, at=datetime(2022, 11, 13))
+    assert all(run_daily(spark, str(landing), warehouse.path, day) for day in days)
+    assert not run_daily(spark, str(landing), warehouse.path, days[1])
 
     snapshots = daily_snapshots(warehouse).items()
     sizes = {day: snapshot.read("fact_payments_procesado").count() for day, snapshot in snapshots}
-    assert sizes == {first: 4, second: 6}
+    assert sizes == dict(zip(days, [0, 4, 6], strict=True))
+    totals = daily_totals(warehouse).where("fact_name = 'fact_payments'")
+    with work_done(spark) as work:
+        assert sorted(bag(totals, "row_count", "rows_added")) == [(0, 0), (4, 4), (6, 2)]
+    assert work.rows_read == 6
 
 
 def test_a_batch_that_is_submitted_again_is_skipped(spark, odd_dir, warehouse):
@@ -259,3 +263,11 @@ def test_the_one_shot_build_leaves_staging_in_place(spark, odd_dir, warehouse):
         build_star(warehouse, rows)
     with pytest.raises(ValueError, match="rotate"):
         load(warehouse)
+
+
+def test_verification_reads_each_fact_once(spark, data_root, warehouse):
+    totals = build_star(warehouse, Dataset(spark, str(data_root / "sf0.01")).staged())
+    rows = sum(table.row_count for table in totals.collect())
+    with work_done(spark) as work:
+        require_valid_star(Star(warehouse.snapshot().read))
+    assert rows <= work.rows_read < 1.2 * rows

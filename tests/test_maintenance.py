@@ -11,10 +11,13 @@ from starloom.maintenance import corrections, current, exports, repairs, summary
 from starloom.maintenance.queries import mend_malformed_lines
 from starloom.model import CHARGEBACKS, DIMENSIONS, FEEDS, KNOWN_CODES, PAYMENTS, STAR_SCHEMAS
 from starloom.plans.load import import_star
+from starloom.plans.pipeline import run_etl
+from starloom.quality.constraints import fixed_id_status
 from starloom.runtime import local_frame
 from starloom.sources.dataset import FIRST_HALF, SECOND_HALF, Dataset
 from starloom.star import Star
 from tests.compare import assert_matches_sql, bag
+from tests.feeds import LATER_PAYMENT_LINES, PAYMENT_LINES, land, land_first_batch
 
 
 @pytest.fixture
@@ -68,15 +71,57 @@ def test_a_backfill_changes_only_the_two_late_dates(data, warehouse):
     assert [day for _, day in new - old] == [date(2030, 1, 1)]
 
 
-def test_upserts_may_come_in_any_order_and_twice(data, odd_dir, warehouse):
-    payments = data.table(PAYMENTS.name)
+def test_a_migration_loses_no_member_and_accounts_for_every_change(data, warehouse):
+    old = data.misnumbered_star()
+    states = []
+    for _ in range(2):
+        with warehouse.transaction() as tx:
+            source = Star(warehouse.snapshot().read) if states else old
+            repairs.migrate_star(tx, source, KNOWN_CODES)
+        tables = [*STAR_SCHEMAS, repairs.REMOVED_PAYMENTS, repairs.NULLED_KEYS]
+        states.append({table: as_text(warehouse.read(table)) for table in tables})
+    assert states[0] == states[1]
+
+    new = Star(warehouse.snapshot().read)
+    assert ("conflict",) in bag(fixed_id_status(old), "status")
+    assert set(bag(fixed_id_status(new), "status")) == {("ok",)}
+    for dimension in DIMENSIONS:
+        before, after = (bag(star.dimension(dimension), dimension.member) for star in (old, new))
+        assert set(before) <= set(after) and set(after.values()) == {1}
+    assert new.table("tiempo_dim").where("NOT make_date(anio, mes, dia) <=> fecha").isEmpty()
+    removed = warehouse.read(repairs.REMOVED_PAYMENTS).count()
+    assert new.payments().count() + removed == old.payments().count()
+    blank = [star.chargebacks().where("debit_date IS NULL").count() for star in (old, new)]
+    nulled = warehouse.read(repairs.NULLED_KEYS).where("column_name = 'debit_date'")
+    assert bag(nulled, "missing_key") == {(999,): blank[1] - blank[0]}
+
+
+def test_unloading_rewrites_only_the_folders_of_the_named_files(spark, landing, warehouse):
+    land_first_batch(landing)
+    run_etl(spark, str(landing), warehouse.path)
+    untouched = {feed: warehouse.snapshot().folders(feed.fact) for feed in FEEDS}
+    land(landing, "payments/copy.csv", PAYMENT_LINES)
+    land(landing, "payments/p2.csv", LATER_PAYMENT_LINES)
+    run_etl(spark, str(landing), warehouse.path)
+
+    with warehouse.transaction() as tx:
+        files = local_frame(spark, [("payments", "copy.csv")], "feed string, file_name string")
+        corrections.unload_files(tx, files)
+    assert all(tx.folders(feed.fact)[:1] == untouched[feed] for feed in FEEDS)
+    assert bag(tx.read("fact_payments"), "file_name") == {("p1.csv",): 4, ("p2.csv",): 2}
+    assert bag(tx.read("unloaded_payments"), "file_name") == {("copy.csv",): 4}
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_upserts_may_come_in_any_order_and_twice(data, odd_dir, warehouse, feed):
+    sent = data.table(feed.name)
     for batch_id, batch in [(2, SECOND_HALF), (1, FIRST_HALF), (2, SECOND_HALF)]:
-        current.upsert_batch(warehouse, PAYMENTS, batch_id, payments.where(batch))
+        current.upsert_batch(warehouse, feed, batch_id, sent.where(batch))
 
-    stored = warehouse.read(PAYMENTS.name)
-    assert_matches_sql("upsert_payments", stored.select(*PAYMENTS.columns), odd_dir)
-    accepted = stored.selectExpr("sum(times_sent)").first()[0]
-    assert accepted + warehouse.read("rejected_payments").count() == payments.count()
+    stored, rejected = warehouse.read(feed.name), warehouse.read(f"rejected_{feed.name}")
+    assert_matches_sql(f"upsert_{feed.name}", stored.select(*feed.columns), odd_dir)
+    assert stored.selectExpr("sum(times_sent)").first()[0] + rejected.count() == sent.count()
+    assert set(bag(rejected, "reason")) == {("missing_id",), ("missing_value",), ("too_long",)}
 
 
 def test_an_upsert_rewrites_only_the_shards_that_it_touches(data, warehouse):

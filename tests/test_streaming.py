@@ -1,7 +1,7 @@
 """Streams give the same result whatever the batches, and wherever they stop."""
 
-import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +14,7 @@ from starloom.sources.dataset import Dataset
 from starloom.sources.warehouse import Transaction
 from starloom.streaming import files, matching, monitors, tables
 from tests.compare import assert_matches_sql, bag
+from tests.conditions import work_done
 from tests.feeds import LATER_PAYMENT_LINES, PAYMENT_LINES, land, land_first_batch
 from tests.odd_data import write_table
 
@@ -37,7 +38,7 @@ STREAMS = {
     ),
     "stream_fraud_watchlist": (
         lambda feeds, warehouse: tables.keep_fraud_watchlist(feeds[CHARGEBACKS], warehouse, None),
-        lambda snapshot: snapshot.read(tables.WATCHLIST),
+        tables.watchlist,
     ),
     "stream_chargeback_match": (
         lambda feeds, warehouse: matching.keep_candidate_pairs(*feeds.values(), warehouse, None),
@@ -88,6 +89,35 @@ def test_shuffled_batches_and_stops(spark, odd_tables, odd_dir, tmp_path, wareho
         assert reasons == {("missing_id",): without_id}
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_small_batch_costs_no_more_after_tenfold_history(spark, tmp_path, warehouse, name):
+    source, arrival = Dataset(spark, str(tmp_path)), datetime(2023, 1, 2)
+
+    def send(file: str, ids: range):
+        rows = {
+            PAYMENTS: [(i, "BRL", "KALA", "CASH", 20230101, f"t{i}", "1", "0", 5.0) for i in ids],
+            CHARGEBACKS: [(i, 20230101, 20230102, 0, "BRL", f"t{i}", 5.0, "1") for i in ids],
+        }
+        for feed in FEEDS:
+            path = tmp_path / f"{feed.name}.parquet/{file}.parquet"
+            write_table(path, feed.name, [(*row, arrival) for row in rows[feed]])
+        with work_done(spark) as work:
+            feeds = {feed: source.stream(feed.name) for feed in FEEDS}
+            stream = STREAMS[name][0](feeds, warehouse)
+            stream.awaitTermination()
+        read = [own.numInputRows for batch in stream.recentProgress for own in batch.sources]
+        assert max(read) == len(ids)
+        return work
+
+    send("history", range(100, 1100))
+    early = send("early", range(10))
+    send("more", range(1100, 11_000))
+    late = send("late", range(10, 20))
+    # The two batches fall into slightly different numbers of shards.
+    assert 0 < late.rows_shuffled <= early.rows_shuffled + 10
+    assert 0 < late.rows_written <= early.rows_written
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, odd_dir, warehouse):
     with warehouse.transaction() as tx:
         tx.set_counter(f"stream:{tables.DISTINCT_PAYMENTS.name}", 5)
@@ -116,17 +146,12 @@ def test_the_recurring_load_resumes_without_doubling(spark, landing, warehouse,
 
 
 def test_a_running_stream_takes_old_files_and_clears_them(landing, warehouse, tmp_path):
-    def deliver(name: str, lines: list[str], modified: int) -> None:
-        land(landing, f"{name}.tmp", lines)
-        os.utime(landing / f"{name}.tmp", (modified, modified))
-        (landing / f"{name}.tmp").rename(landing / name)
-
     stream = files.ingest_files(str(landing), warehouse, "1 second", str(tmp_path / "done"))
     try:
-        deliver("payments/sub/ignored.csv", PAYMENT_LINES, modified=1_700_000_000)
-        deliver("payments/new.csv", PAYMENT_LINES, modified=1_700_000_000)
+        land(landing, "payments/sub/ignored.csv", PAYMENT_LINES)
+        land(landing, "payments/new.csv", PAYMENT_LINES, at=datetime(2023, 11, 14))
         stream.processAllAvailable()
-        deliver("payments/old.csv", LATER_PAYMENT_LINES, modified=1_000_000_000)
+        land(landing, "payments/old.csv", LATER_PAYMENT_LINES, at=datetime(2001, 9, 9))
         for _ in range(2):
             stream.processAllAvailable()
     finally:
