@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
@@ -43,6 +43,19 @@ def open_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves unset, for the length of a block."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a session of one process may leave it unnamed."""
     context = spark.sparkContext

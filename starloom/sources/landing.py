@@ -12,7 +12,7 @@ import json
 import re
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from itertools import islice
 from posixpath import dirname
@@ -24,7 +24,7 @@ from starloom.filesystem import Folder, escape_glob
 from starloom.functions.mapping import mapped
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import schema_text, union_all
-from starloom.runtime import local_frame, scratch_folder
+from starloom.runtime import default_settings, local_frame, scratch_folder
 from starloom.sources.storage import LISTING, LandedFiles, copy_files, list_folders, move_files
 
 MANIFEST = "manifest"
@@ -131,8 +131,7 @@ def deliveries(waiting: DataFrame, copies: ExitStack) -> Iterator[Delivery]:
         yield Delivery(local_frame(spark, files, schema_text(waiting)), lines)
 
 
-@contextmanager
-def expecting_small_files(spark: SparkSession) -> Iterator[None]:
+def expecting_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Suit scans within the block to thousands of small files. The session's own settings win.
 
     By default Spark starts a task per file merely to look up its size, and gives a reading task 32
@@ -143,14 +142,7 @@ def expecting_small_files(spark: SparkSession) -> Iterator[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
         "spark.sql.files.openCostInBytes": 32 * 2**10,
     }
-    unset = [name for name in suited if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, suited[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return default_settings(spark, suited)
 
 
 def _readable_paths(spark: SparkSession, files: list[Row], copies: ExitStack) -> list[str]:
