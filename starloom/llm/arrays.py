@@ -30,6 +30,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, but always by sorting, which is far quicker for hashes."""
+    ordered = np.sort(values, axis=None)
+    return ordered[changes(ordered)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

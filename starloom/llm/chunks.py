@@ -27,17 +27,18 @@ CHUNK_BYTES = 6 * 2**20
 SHARD_KEYS = 1_000_000
 SHARDS_PER_BUCKET = 4
 
-# Lookups go in waves of chunks, which bounds the shuffle files and the rows that meet in a shard.
-MIN_WAVES = 2
+# Lookups go in waves of at most so many chunks, which bounds the rows that meet in one shard.
 WAVE_CHUNKS = 500_000
 
+_FIXED_COLUMNS = ["chunk", "elements", "rows"]
+
 
 class Chunk(NamedTuple):
     """Some documents: their columns other than the text, and the arrays their texts became."""
 
     number: int
     rows: pa.StructArray
-    arrays: list[np.ndarray]
+    arrays: dict[str, np.ndarray]
 
 
 class Tally(NamedTuple):
@@ -70,16 +71,28 @@ class Chunks:
 
     @classmethod
     def encode(
-        cls, docs: DataFrame, to_arrays: Callable[[pa.Array], Sequence[np.ndarray]]
+        cls,
+        docs: DataFrame,
+        to_arrays: Callable[[pa.Array], Sequence[np.ndarray]],
+        names: Sequence[str],
+        shrink: int = 1,
     ) -> "Chunks":
-        """Store `to_arrays` of the texts. The first array must have an element for each token."""
+        """Store `to_arrays` of the texts under `names`. The first has an element for each token.
+
+        A chunk takes `shrink` times less text than usual, for arrays that are that much larger.
+        """
         carried = docs.drop("text").schema.simpleString()
-        schema = f"chunk bigint, elements bigint, rows array<{carried}>, arrays array<binary>"
-        encoded = docs.mapInArrow(partial(_encode, to_arrays, CHUNK_BYTES), schema)
+        arrays = ", ".join(f"{name} binary" for name in names)
+        schema = f"chunk bigint, elements bigint, rows array<{carried}>, {arrays}"
+        encoded = docs.mapInArrow(partial(_encode, to_arrays, names, CHUNK_BYTES // shrink), schema)
         buckets = task_count(docs)
         table = store_bucketed(encoded, "chunk", buckets)
         return cls(table, buckets, *table.selectExpr("count(*)", "nvl(sum(elements), 0)").first())
 
+    def only(self, *names: str) -> "Chunks":
+        """The same chunks with just these arrays, so that the others are not read."""
+        return replace(self, table=self.table.select(*_FIXED_COLUMNS, *names))
+
     def map(self, function: Callable[..., pa.Table], schema: str, *answers: Answers) -> DataFrame:
         """The rows that `function` makes of each chunk."""
         by_chunk = self.table.groupBy("chunk")
@@ -122,12 +135,15 @@ class Chunks:
         sums = sent.groupBy("shard").applyInArrow(add_up, schema)
         return Tally(store_bucketed(sums, "shard", self.buckets), shards, width)
 
-    def look_up(self, tally: Tally, ask: Callable[..., np.ndarray], *answers: Answers) -> Answers:
-        """Fetch the sums of the sorted distinct keys that each chunk asks for; 0 where absent."""
+    def look_up(self, tally: Tally, ask: Callable[[Chunk], np.ndarray], waves: int = 1) -> Answers:
+        """Fetch the sums of the sorted distinct keys that each chunk asks for; 0 where absent.
+
+        The chunks take turns in at least so many `waves`, each of which frees its shuffle files.
+        """
         shards, width = tally.shards, tally.width
 
-        def send(chunk: Chunk, *matrices: np.ndarray) -> pa.Table:
-            keys = ask(chunk, *matrices)
+        def send(chunk: Chunk) -> pa.Table:
+            keys = ask(chunk)
             shard, bounds = _cut_into_shards(keys, shards)
             sender = np.full(len(shard), chunk.number)
             return pa.table([shard, sender, binary_array(keys, bounds)], ["shard", "chunk", "keys"])
@@ -135,13 +151,12 @@ class Chunks:
         def answer(stored: pa.Table, asked: pa.Table) -> pa.Table:
             return _answer_from_shard(stored, asked, width)
 
-        waves = max(min(MIN_WAVES, self.count), 1 + self.count // WAVE_CHUNKS)
+        waves = max(min(waves, self.count), 1 + self.count // WAVE_CHUNKS)
         replies = []
         for wave in range(waves):
             in_wave = F.pmod(F.xxhash64("chunk"), F.lit(waves)) == wave
-            known = [Answers(own.table.where(in_wave), own.width) for own in answers]
             senders = replace(self, table=self.table.where(in_wave))
-            asked = senders.map(send, "shard bigint, chunk bigint, keys binary", *known)
+            asked = senders.map(send, "shard bigint, chunk bigint, keys binary")
             met = tally.table.groupBy("shard").cogroup(asked.groupBy("shard"))
             schema = "shard bigint, chunk bigint, values binary"
             replies.append(store(met.applyInArrow(answer, schema)))
@@ -154,6 +169,11 @@ def flat_values(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.require(flat_bytes(whole)[0].view(dtype), requirements="A")
 
 
+def at_keys(keys: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """Spread the answers for the distinct keys back over all places where the keys stand."""
+    return answers[np.unique(keys, return_inverse=True)[1].reshape(keys.shape)]
+
+
 def sum_by_key(keys: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and a matrix with the sum of each column for each of them."""
     distinct, places = np.unique(keys, return_inverse=True)
@@ -161,7 +181,7 @@ def sum_by_key(keys: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndar
 
 
 def _encode(
-    to_arrays: Callable, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+    to_arrays: Callable, names: Sequence[str], chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_number = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(small_batches(batches, chunk_bytes), first_number):
@@ -172,13 +192,14 @@ def _encode(
                 "chunk": [number],
                 "elements": [len(arrays[0])],
                 "rows": pa.ListArray.from_arrays([0, len(rows)], rows),
-                "arrays": [[_pack(array) for array in arrays]],
+                **{name: [_pack(array)] for name, array in zip(names, arrays, strict=True)},
             }
         )
 
 
 def _decode(stored: pa.Table) -> Chunk:
-    arrays = [_unpack(packed.as_py()) for packed in stored["arrays"][0].values]
+    names = stored.drop_columns(_FIXED_COLUMNS).column_names
+    arrays = {name: _unpack(stored[name][0].as_py()) for name in names}
     return Chunk(stored["chunk"][0].as_py(), stored["rows"][0].values, arrays)
 
 

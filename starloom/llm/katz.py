@@ -8,7 +8,12 @@ this frees to exactly the words it has not seen, so that its probabilities sum t
 frees nothing reserves one extra count, so no text is impossible.
 
 Tokens are the words between white space, with A to Z lower-cased, and one end token per text.
-N-grams are known by a 61-bit hash.
+N-grams are known by a 61-bit hash. The job runs in four steps, and no n-gram is ever pruned:
+
+1. All n-grams are counted into the first table; its counts of counts give the discounts.
+2. Each chunk of the corpus looks up the counts of its own n-grams.
+3. From those, the sums that make up each context's backoff weight go into the second table.
+4. Each chunk looks up its contexts, and evaluates the formula above for every token.
 """
 
 import json
@@ -25,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.filesystem import Folder, escape_glob
-from starloom.llm.arrays import bounds_of, pair_hashes
-from starloom.llm.chunks import Answers, Chunk, Chunks, Tally, flat_values, sum_by_key
+from starloom.llm.arrays import bounds_of, pair_hashes, sorted_distinct
+from starloom.llm.chunks import Answers, Chunk, Chunks, Tally, at_keys, flat_values, sum_by_key
 from starloom.llm.words import split_at_spaces
 
 MAX_DISCOUNTED = 5
@@ -80,8 +85,7 @@ class KatzModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents, with the columns that `train_and_score` describes."""
         corpus = _encode(docs, held_out=F.lit(True))
-        counts = corpus.look_up(self.counts, partial(_distinct_grams, self.summary.order))
-        return _score(self, corpus, counts)
+        return _score(self, corpus, _look_up_grams(corpus, self.counts, self.summary.order))
 
     def save(self, path: str) -> None:
         """Write the model into a new folder."""
@@ -117,7 +121,7 @@ def train_and_score(
     corpus = _encode(docs, held_out)
     counts = corpus.tally(partial(_count_grams, order), keys_per_token=order)
     summary = _summarize(counts, order)
-    own_counts = corpus.look_up(counts, partial(_distinct_grams, order))
+    own_counts = _look_up_grams(corpus, counts, order)
     contexts = corpus.tally(
         partial(_sum_contexts, summary), own_counts, width=3, keys_per_token=order - 1
     )
@@ -145,7 +149,8 @@ def _encode(docs: DataFrame, held_out: Column) -> Chunks:
         return [indices, np.append(vocabulary, np.uint64(_END_TOKEN)), counts + 1]
 
     flag = held_out.eqNullSafe(True).alias("held_out")
-    return Chunks.encode(docs.select(F.col("doc_id").cast("bigint"), flag, "text"), tokenize)
+    rows = docs.select(F.col("doc_id").cast("bigint"), flag, "text")
+    return Chunks.encode(rows, tokenize, ["indices", "vocabulary", "lengths"])
 
 
 def _keys(order: int, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +158,7 @@ def _keys(order: int, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
     Both have one row per length. The lowest bits of an n-gram's key tell its length.
     """
-    indices, vocabulary, lengths = chunk.arrays
-    tokens = vocabulary[indices]
+    tokens, lengths = chunk.arrays["vocabulary"][chunk.arrays["indices"]], chunk.arrays["lengths"]
     grams = np.empty((order, len(tokens)), np.uint64)
     contexts = np.zeros_like(grams)
     for level in range(order):
@@ -167,24 +171,21 @@ def _keys(order: int, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_training(chunk: Chunk) -> np.ndarray:
-    return np.repeat(~chunk.rows.field("held_out").to_numpy(zero_copy_only=False), chunk.arrays[2])
+    held_out = chunk.rows.field("held_out").to_numpy(zero_copy_only=False)
+    return np.repeat(~held_out, chunk.arrays["lengths"])
 
 
 def _count_grams(order: int, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(_keys(order, chunk)[0][:, _in_training(chunk)], return_counts=True)
 
 
-def _distinct_grams(order: int, chunk: Chunk) -> np.ndarray:
-    return np.unique(_keys(order, chunk)[0], return_counts=True)[0]
+def _look_up_grams(corpus: Chunks, counts: Tally, order: int) -> Answers:
+    """A wave per n-gram length keeps the shuffle at about one key for each token of the corpus."""
+    return corpus.look_up(counts, lambda chunk: sorted_distinct(_keys(order, chunk)[0]), order)
 
 
 def _distinct_contexts(order: int, chunk: Chunk) -> np.ndarray:
-    return np.unique(_keys(order, chunk)[1], return_counts=True)[0]
-
-
-def _at_tokens(keys: np.ndarray, answers: np.ndarray) -> np.ndarray:
-    """Spread the answers for the distinct keys back over all places where the keys stand."""
-    return answers[np.unique(keys, return_inverse=True)[1].reshape(keys.shape)]
+    return sorted_distinct(_keys(order, chunk)[1])
 
 
 def _summarize(counts: Tally, order: int) -> Summary:
@@ -215,7 +216,7 @@ def _sum_contexts(
     """
     grams, contexts = _keys(summary.order, chunk)
     training = _in_training(chunk)
-    counts = _at_tokens(grams, answers[:, 0])[:, training]
+    counts = at_keys(grams, answers[:, 0])[:, training]
     freed = np.stack([summary.freed(level, own) for level, own in enumerate(counts)])
     terms = np.ones_like(counts[1:]), freed[1:] / counts[1:], (counts - freed)[:-1] / counts[1:]
     return sum_by_key(contexts[:, training].ravel(), [term.ravel() for term in terms])
@@ -230,10 +231,10 @@ def _score_chunk(
     summary: Summary, chunk: Chunk, gram_answers: np.ndarray, context_answers: np.ndarray
 ) -> pa.Table:
     grams, contexts = _keys(summary.order, chunk)
-    counts = _at_tokens(grams, gram_answers[:, 0])
-    chances, _ = _probabilities(summary, counts, _at_tokens(contexts, context_answers))
+    counts = at_keys(grams, gram_answers[:, 0])
+    chances, _ = _probabilities(summary, counts, at_keys(contexts, context_answers))
     base = (counts[0] + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary + 1))
-    lengths = chunk.arrays[2]
+    lengths = chunk.arrays["lengths"]
     firsts = bounds_of(lengths)[:-1]
     return pa.table(
         {

@@ -3,15 +3,18 @@
 1. A suffix's bucket is the least hashed substring of its first `min_length` bytes, so suffixes that
    share that many bytes share a bucket. Neighbouring suffixes mostly do too, and travel as one
    *run* with a single copy of their text.
-2. Runs are counted per bucket. A lone run cannot hold a repeat and stays where it is. A crowded
-   bucket is split, by the hash of each suffix's whole `min_length` bytes.
+2. Runs are counted per bucket. A lone run cannot hold a repeat and stays where it is.
 3. The other runs are shuffled to their buckets, where runs of equal text are merged. A task then
    takes one block of buckets at a time, ranks its difference-cover sample and sorts each bucket.
 4. Neighbours in that order that agree in `min_length` bytes are repeats of the earliest of them.
 
+A crowded bucket is dealt over many tasks, which only merge its equal runs. What remains of it goes
+through the same steps once more, with all `min_length` bytes of a suffix choosing its bucket.
+
 Hashes only choose buckets. Every removal rests on a comparison of the bytes themselves.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -29,19 +32,22 @@ from starloom.llm.arrays import (
     flat_bytes,
     mix,
     ranges,
+    sorted_distinct,
     window_hashes,
     window_minima,
 )
-from starloom.llm.chunks import Chunk, Chunks
+from starloom.llm.chunks import Chunk, Chunks, at_keys
 from starloom.llm.documents import KEY_TYPE, keyed_texts, replace_spans, with_findings
 from starloom.llm.scratch import store
 from starloom.llm.suffix_sort import WORD_BYTES, SuffixSorter
 
-BUCKET_RUNS = 10_000
+# A bucket with more runs than this is crowded. That shapes the tasks, never the result.
+BUCKET_RUNS = 1000
 
 _HASHED_AT_ONCE = 2**15
 _SENT_AT_ONCE = 20_000
-_SPANS = f"key {KEY_TYPE}, start bigint, end bigint"
+# A stretch of a document. Without a text it is known to be a repeat.
+_STRETCHES = f"key {KEY_TYPE}, start bigint, end bigint, text binary"
 
 
 class Runs(NamedTuple):
@@ -54,15 +60,6 @@ class Runs(NamedTuple):
     def pick(self, chosen: np.ndarray | slice) -> "Runs":
         return Runs(*(column[chosen] for column in self))
 
-    def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(self.buckets, return_counts=True)
-
-    def bucket_sizes(self, answers: np.ndarray) -> np.ndarray:
-        return answers[np.unique(self.buckets, return_inverse=True)[1], 0]
-
-    def joined(self) -> tuple[np.ndarray, np.ndarray]:
-        return _join_adjacent(self.starts, self.lengths)
-
 
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of `min_length` bytes that also starts earlier.
@@ -90,25 +87,44 @@ def repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """The maximal stretches that `remove_repeats` takes out: `key`, `start` and `end` in bytes."""
     if min_length < WORD_BYTES:
         raise ValueError(f"Repeats must be at least {WORD_BYTES} bytes long.")
-    corpus = Chunks.encode(keyed_texts(docs), partial(_cut_into_runs, min_length))
-    split = partial(_split_crowded, min_length, BUCKET_RUNS)
+    whole = keyed_texts(docs).withColumn("start", F.expr("0L"))
+    first = _search(whole, min_length, max(min_length // 3, 4), BUCKET_RUNS)
+    second = _search(first.drop("end").dropna(subset="text"), min_length, min_length, math.inf)
+    return _merge_spans(first.union(second).where("text IS NULL").drop("text"))
 
-    counts = corpus.tally(lambda chunk: _runs_of(chunk).counted())
-    sizes = corpus.look_up(counts, lambda chunk: _runs_of(chunk).counted()[0])
-    split_counts = corpus.tally(lambda *known: split(*known).counted(), sizes, keys_per_token=8)
-    split_sizes = corpus.look_up(split_counts, lambda *known: split(*known).counted()[0], sizes)
 
-    send = partial(_send_runs, min_length, BUCKET_RUNS)
-    runs = corpus.map(send, f"{_SPANS}, bucket bigint, text binary", sizes, split_sizes)
-    in_buckets = runs.repartition(corpus.buckets, "bucket")
+def _search(pieces: DataFrame, min_length: int, width: int, most_runs: float) -> DataFrame:
+    """A stored table of `_STRETCHES`: the repeats, and the distinct runs of crowded buckets.
+
+    `pieces` has the `text` of document `key` from `start` on. Substrings of `width` bytes choose
+    the buckets.
+    """
+    corpus = Chunks.encode(
+        pieces,
+        partial(_cut_into_runs, min_length, width),
+        [*Runs._fields, "data", "bounds"],
+        # At full width every suffix is a run of its own.
+        shrink=8 if width == min_length else 1,
+    )
+    buckets = corpus.only("buckets")
+    counts = buckets.tally(lambda chunk: np.unique(chunk.arrays["buckets"], return_counts=True))
+    sizes = buckets.look_up(counts, lambda chunk: sorted_distinct(chunk.arrays["buckets"]))
+
+    schema = f"{_STRETCHES}, bucket bigint, size double"
+    runs = corpus.map(partial(_send_runs, min_length), schema, sizes)
+    crowded, slices = F.col("size") > most_runs, F.ceil(F.col("size") / most_runs)
+    salted = F.xxhash64("text", F.pmod(F.xxhash64("key", "start"), slices))
+    dealt = runs.withColumns(
+        {"crowded": crowded, "bucket": F.when(crowded, salted).otherwise(F.col("bucket"))}
+    )
+    in_buckets = dealt.drop("size").repartition(corpus.buckets, "bucket")
     in_order = in_buckets.sortWithinPartitions("bucket", "text", "key", "start")
-    return _merge_spans(in_order.mapInArrow(partial(_find_repeats, min_length), _SPANS))
+    return store(in_order.mapInArrow(partial(_find_repeats, min_length), _STRETCHES))
 
 
-def _cut_into_runs(min_length: int, texts: pa.Array) -> list[np.ndarray]:
+def _cut_into_runs(min_length: int, width: int, texts: pa.Array) -> list[np.ndarray]:
     """The columns of `Runs` for all suffixes of at least `min_length` bytes, then the texts."""
     data, bounds = flat_bytes(texts)
-    width = max(min_length // 3, 4)
     limits = np.maximum(bounds[1:] - min_length + 1, bounds[:-1])
     forced = np.zeros(len(data) + 1, bool)
     forced[bounds] = forced[limits] = True
@@ -125,76 +141,62 @@ def _cut_into_runs(min_length: int, texts: pa.Array) -> list[np.ndarray]:
     return [*runs.pick(starts < limits[_text_at(bounds, starts)]), data, bounds]
 
 
-def _runs_of(chunk: Chunk) -> Runs:
-    return Runs(*chunk.arrays[:3])
-
-
-def _split_crowded(min_length: int, most_runs: int, chunk: Chunk, sizes: np.ndarray) -> Runs:
-    """The suffixes of crowded buckets one by one, each in the bucket of its whole first bytes."""
-    runs, data = _runs_of(chunk), chunk.arrays[3]
-    starts, lengths = runs.pick(runs.bucket_sizes(sizes) > most_runs).joined()
-    byte_counts = lengths + min_length - 1
-    hashes = window_hashes(data[ranges(starts, byte_counts)], min_length)
-    buckets = hashes[ranges(bounds_of(byte_counts)[:-1], lengths)]
-    return Runs(buckets, ranges(starts, lengths), np.ones(len(buckets), np.int64))
-
-
-def _send_runs(
-    min_length: int, most_runs: int, chunk: Chunk, sizes: np.ndarray, split_sizes: np.ndarray
-) -> pa.Table:
+def _send_runs(min_length: int, chunk: Chunk, answers: np.ndarray) -> pa.Table:
     """The runs that have company in their bucket. Later copies within the chunk need no text."""
-    *_, data, bounds = chunk.arrays
-    keys = chunk.rows.field("key")
-    key_ranks = _dense_ranks(keys)
-
-    def rows(starts: np.ndarray, lengths: np.ndarray, buckets: np.ndarray, texts: pa.Array):
-        owner = _text_at(bounds, starts)
-        spans = _spans(keys.take(owner), starts - bounds[owner], lengths, min_length)
-        return spans.append_column("bucket", [buckets.view(np.int64)]).append_column("text", texts)
-
-    whole, split = _runs_of(chunk), _split_crowded(min_length, most_runs, chunk, sizes)
-    company = whole.bucket_sizes(sizes)
-    whole = whole.pick((company > 1) & (company <= most_runs))
-    split = split.pick(split.bucket_sizes(split_sizes) > 1)
-    shared = Runs(*map(np.concatenate, zip(whole, split, strict=True)))
-    owner = _text_at(bounds, shared.starts)
-    places = key_ranks[owner] << 32 | shared.starts - bounds[owner]
+    data, bounds, keys = chunk.arrays["data"], chunk.arrays["bounds"], chunk.rows.field("key")
+    to_document = chunk.rows.field("start").to_numpy() - bounds[:-1]
+
+    def rows(runs: Runs, sizes: np.ndarray, texts: pa.Array | None = None) -> pa.Table:
+        owner = _text_at(bounds, runs.starts)
+        starts = runs.starts + to_document[owner]
+        sent = _stretches(keys.take(owner), starts, runs.lengths + min_length - 1, texts)
+        sent = sent.append_column("bucket", [runs.buckets.view(np.int64)])
+        return sent.append_column("size", [sizes])
+
+    sizes = at_keys(chunk.arrays["buckets"], answers[:, 0])
+    shared = Runs(*(chunk.arrays[name] for name in Runs._fields)).pick(sizes > 1)
+    sizes, owner = sizes[sizes > 1], _text_at(bounds, shared.starts)
+    places = _dense_ranks(keys)[owner] << 32 | shared.starts + to_document[owner]
     order = np.lexsort((places, shared.buckets))
     tables, is_copy = [], np.zeros(len(order), bool)
     for part in np.array_split(order, 1 + len(order) // _SENT_AT_ONCE):
-        buckets, starts, lengths = shared.pick(part)
-        byte_counts = lengths + min_length - 1
-        texts = binary_array(data[ranges(starts, byte_counts)], bounds_of(byte_counts))
+        byte_counts = shared.lengths[part] + min_length - 1
+        texts = binary_array(data[ranges(shared.starts[part], byte_counts)], bounds_of(byte_counts))
         encoded = texts.dictionary_encode()
         numbers = encoded.indices.to_numpy()
-        first = np.unique(numbers, return_index=True)[1]
-        is_copy[part] = places[part] > places[part][first][numbers]
-        tables.append(rows(starts[first], lengths[first], buckets[first], encoded.dictionary))
-    starts, lengths = shared.pick(is_copy).joined()
+        earliest = part[np.unique(numbers, return_index=True)[1]]
+        is_copy[part] = places[part] > places[earliest][numbers]
+        tables.append(rows(shared.pick(earliest), sizes[earliest], encoded.dictionary))
+    starts, lengths = _join_adjacent(shared.starts[is_copy], shared.lengths[is_copy])
     anywhere = mix((starts + chunk.number).view(np.uint64))
-    copies = rows(starts, lengths, anywhere, pa.nulls(len(starts), pa.binary()))
-    return pa.concat_tables([*tables, copies])
+    return pa.concat_tables([*tables, rows(Runs(anywhere, starts, lengths), np.zeros(len(starts)))])
 
 
 def _find_repeats(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated spans among runs that come sorted by bucket, text and place."""
+    """Work through runs that come sorted by bucket, text and place, a block at a time."""
     waiting = None
     for batch in batches:
         arrived = pa.Table.from_batches([batch])
-        yield from _as_spans(arrived.filter(pc.field("text").is_null()))
+        yield from _as_repeats(arrived.filter(pc.field("text").is_null()))
         arrived = arrived.filter(pc.field("text").is_valid())
         runs = arrived if waiting is None else pa.concat_tables([waiting, arrived])
         if not len(runs):
             continue
-        is_new = np.append(True, pc.not_equal(runs["text"][1:], runs["text"][:-1]).to_numpy())
-        yield from _as_spans(runs.filter(~is_new & changes(_places(runs))))
+        is_new = changes(runs["bucket"].to_numpy())
+        is_new[1:] |= pc.not_equal(runs["text"][1:], runs["text"][:-1]).to_numpy()
+        yield from _as_repeats(runs.filter(~is_new & changes(_places(runs))))
         runs = runs.filter(is_new)
         buckets = runs["bucket"].to_numpy()
         complete = int(np.searchsorted(buckets, buckets[-1]))
-        yield from _sort_block(runs[:complete], min_length).to_batches()
+        yield from _finish_block(runs[:complete], min_length)
         waiting = runs[complete:]
     if waiting is not None:
-        yield from _sort_block(waiting, min_length).to_batches()
+        yield from _finish_block(waiting, min_length)
+
+
+def _finish_block(runs: pa.Table, min_length: int) -> Iterator[pa.RecordBatch]:
+    yield from runs.filter(pc.field("crowded")).drop_columns(["bucket", "crowded"]).to_batches()
+    yield from _sort_block(runs.filter(~pc.field("crowded")), min_length).to_batches()
 
 
 def _sort_block(runs: pa.Table, min_length: int) -> pa.Table:
@@ -215,7 +217,7 @@ def _sort_block(runs: pa.Table, min_length: int) -> pa.Table:
     starts, lengths = _join_adjacent(repeats, np.ones_like(repeats))
     run = _text_at(bounds, starts)
     offsets = runs["start"].to_numpy()[run] + starts - bounds[run]
-    return _spans(runs["key"].take(run), offsets, lengths, min_length)
+    return _stretches(runs["key"].take(run), offsets, lengths + min_length - 1)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -234,12 +236,16 @@ def _join_adjacent(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return starts[opens], ends[np.roll(opens, -1)] - starts[opens]
 
 
-def _spans(keys: pa.Array, starts: np.ndarray, suffixes: np.ndarray, min_length: int) -> pa.Table:
-    return pa.table({"key": keys, "start": starts, "end": starts + suffixes + min_length - 1})
+def _stretches(
+    keys: pa.Array, starts: np.ndarray, sizes: np.ndarray, texts: pa.Array | None = None
+) -> pa.Table:
+    texts = pa.nulls(len(keys), pa.binary()) if texts is None else texts
+    return pa.table({"key": keys, "start": starts, "end": starts + sizes, "text": texts})
 
 
-def _as_spans(runs: pa.Table) -> list[pa.RecordBatch]:
-    return runs.select(["key", "start", "end"]).to_batches()
+def _as_repeats(runs: pa.Table) -> list[pa.RecordBatch]:
+    no_texts = pa.nulls(len(runs), pa.binary())
+    return runs.select(["key", "start", "end"]).append_column("text", no_texts).to_batches()
 
 
 def _text_at(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 import hashlib
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,9 +21,17 @@ REPETITIVE = st.lists(
 ).map(lambda parts: b"".join(unit * times for unit, times in parts))
 
 
+def document_order(row: tuple) -> tuple[int, int]:
+    """By id with null last, then by the signed hash of id and text."""
+    doc_id, text = row
+    digest = 42 if doc_id is None else xxhash.xxh64_intdigest(struct.pack("<q", doc_id), 42)
+    digest = digest if text is None else xxhash.xxh64_intdigest(text.encode(), digest)
+    return 2**63 - 1 if doc_id is None else doc_id, (digest + 2**63) % 2**64
+
+
 def plain_removal(rows, length: int) -> list[tuple]:
     seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+    for doc_id, text in sorted(set(rows), key=document_order):
         data = (text or "").encode()
         removed = bytearray(len(data))
         for at in range(len(data) - length + 1):
@@ -36,7 +46,7 @@ def plain_removal(rows, length: int) -> list[tuple]:
 
 def assert_equals_brute_force(spark, rows, length: int):
     found = remove_repeats(documents(spark, rows), length).collect()
-    plain = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
+    plain = [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
     assert bag(plain) == bag(plain_removal(rows, length))
 
 
@@ -61,7 +71,8 @@ def test_the_cover_has_every_difference():
 def test_each_bucket_comes_out_in_suffix_order(text, bucket_count):
     suffixes = np.array(sorted(range(len(text)), key=lambda at: at % bucket_count), np.int64)
     order = SuffixSorter(np.frombuffer(text, np.uint8)).sort(suffixes, suffixes % bucket_count)
-    assert order.tolist() == sorted(suffixes, key=lambda at: (at % bucket_count, text[at:] + b"\xff"))
+    expected = sorted(suffixes, key=lambda at: (at % bucket_count, text[at:] + b"\xff"))
+    assert order.tolist() == expected
 
 
 @pytest.mark.parametrize("length, bucket_runs", [(100, 10_000), (100, 3), (8, 10_000), (21, 5)])
