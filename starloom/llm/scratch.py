@@ -1,15 +1,18 @@
 """Intermediate tables in the shared scratch folder, where they outlive any executor."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starloom.filesystem import escape_glob
-from starloom.runtime import scratch_path
+from starloom.runtime import default_settings, scratch_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a table is computed, unless the session has values of its own.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and each Python worker keep as much memory as their largest batch once took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 # Rows may hold megabytes each, so pages and row groups are measured after every row.
 _PARQUET_OPTIONS = {
@@ -25,7 +28,7 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, and give back the disk that its shuffles took."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    with _releasing_shuffles(spark):
+    with default_settings(spark, _SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -35,19 +38,9 @@ def store_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFrame:
     spark = rows.sparkSession
     name = f"starloom_scratch_{uuid.uuid4().hex}"
     writer = rows.write.format("parquet").bucketBy(buckets, column)
-    with _releasing_shuffles(spark):
+    with default_settings(spark, _SETTINGS):
         writer.options(path=scratch_path(spark, "table"), **_PARQUET_OPTIONS).saveAsTable(name)
     stored = spark.table(name)
     # The table is external and already resolved: only its name goes, and the files stay readable.
     spark.sql(f"DROP TABLE {name}")
     return stored
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
