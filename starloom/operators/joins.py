@@ -14,12 +14,28 @@ from starloom.operators.skew import (
     split_busy,
 )
 
+# A broadcast table may take this much where it is stored, and this much once it is unpacked.
 BROADCAST_BYTES = 8 * 2**20
+UNPACKED_BYTES = 64 * 2**20
+# Distinct keys compress badly, so a table of them that is stored in less than this is not measured.
+UNMEASURED_BYTES = 64 * 2**10
 
+_ROW_OVERHEAD_BYTES = 32
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether a table that has no more rows than its sources may be sent to every executor."""
-    return source_bytes(table) <= BROADCAST_BYTES
+
+def is_broadcastable(table: DataFrame, distinct_keys: bool = True) -> bool:
+    """Whether a table may be sent to every executor.
+
+    Its stored size is known without a job. Repetitive rows unpack to far more than that, so a table
+    that passes is also measured.
+    """
+    stored = source_bytes(table)
+    if stored > BROADCAST_BYTES:
+        return False
+    if distinct_keys and stored <= UNMEASURED_BYTES:
+        return True
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= UNPACKED_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,7 +59,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have busy keys; that side is the one to be sliced."""
-    if is_broadcastable(right):
+    if is_broadcastable(right, distinct_keys=False):
         return left.join(F.broadcast(right), list(on))
     ordinary, busy = split_busy(right, on)
     joined = salted_join(left, ordinary, on, "inner")

@@ -9,6 +9,7 @@ from starloom.model import PAYMENTS
 from starloom.operators import joins
 from starloom.operators.joins import join_many_to_many, lookup
 from starloom.operators.numbering import number_in_order, number_stored_rows, rank_in_groups
+from starloom.operators.skew import source_bytes
 from starloom.operators.versions import version_history
 from starloom.operators.windows import over_steps, up_to
 from starloom.reports import queries
@@ -57,6 +58,14 @@ def test_a_table_of_unknown_size_is_not_broadcast(spark, skewed):
     assert "Broadcast" not in plan(lookup(skewed, spark.createDataFrame([(1,)], "id long"), ["id"]))
 
 
+def test_a_small_file_that_unpacks_to_much_is_not_broadcast(spark, skewed):
+    repetitive = materialize(spark.range(0, 1000, 1, 1).select(F.lit("x" * 99_999).alias("key")))
+    assert source_bytes(repetitive) < joins.UNMEASURED_BYTES
+    assert not joins.is_broadcastable(repetitive, distinct_keys=False)
+    assert not joins.is_broadcastable(skewed.withColumn("payload", F.lit("x" * 300)))
+    assert joins.is_broadcastable(skewed)
+
+
 def test_windows_do_not_gather_a_busy_group(skewed, fixed_partitions):
     def figures(by_day):
         return {"so_far": F.sum("weight").over(up_to(by_day, 0))}
