@@ -5,6 +5,9 @@ that they were given. Null and letterless texts leave in the first stage, repeat
 second, and an empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.credentials import redact_secrets
@@ -14,6 +17,7 @@ from starloom.llm.language import keep_identified, learn_languages
 from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.queries import standard_mix
 from starloom.llm.scratch import store
+from starloom.runtime import open_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or open_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
