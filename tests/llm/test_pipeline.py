@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from starloom.llm.scratch import store
 from tests.llm.corpus import bag, documents, odd_rows, prose, words_of
 
@@ -49,8 +49,9 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage)
     assert stage(spark, docs.limit(0), folder).isEmpty()
 
 
-def test_the_sample_becomes_a_mix_without_copies_or_secrets(spark, sample_dir, sample):
-    pieces = run(spark, sample_dir).collect()
+def test_the_sample_becomes_a_mix_without_copies_or_secrets(spark, sample_dir, sample, tmp_path):
+    main([sample_dir, f"{tmp_path}/mix"])
+    pieces = spark.read.parquet(f"{tmp_path}/mix").collect()
     texts = {doc.doc_id: doc.text for doc in sample}
     used = {piece.doc_id for piece in pieces}
     assert len({texts[doc_id] for doc_id in used}) == len(used) > 0.75 * len(sample)
