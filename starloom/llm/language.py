@@ -22,8 +22,6 @@ from starloom.operators.joins import lookup
 
 UNDETERMINED = "und"
 MAX_SAMPLE_CHARS = 2**24
-# Up to this many texts, Spark cuts each language down within every task before it ranks them.
-MAX_SAMPLE_TEXTS = 1000
 
 # Texts are cut into windows that are parsed in step. Neither size affects the result.
 WINDOW_BYTES = 512
@@ -67,13 +65,9 @@ def learn_languages(
     `texts_per_language` distinct texts with the lowest hash. As the model goes to every executor,
     all samples together may not exceed `MAX_SAMPLE_CHARS`.
     """
-    if texts_per_language > MAX_SAMPLE_TEXTS:
-        raise ValueError(f"Take at most {MAX_SAMPLE_TEXTS} texts per language.")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = hashed.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = store(ranked.where(F.col("place") <= texts_per_language))
+    chosen = _lowest_draws(store(hashed.select("lang", "draw").distinct()), texts_per_language)
     if chosen.count() * excerpt_chars > MAX_SAMPLE_CHARS:
         raise ValueError("The samples of all languages are too large; lower texts_per_language.")
     room = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
@@ -134,6 +128,20 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return moves
 
 
+def _lowest_draws(draws: DataFrame, count: int) -> DataFrame:
+    """A stored table with the `count` lowest values of `draw` for each `lang`, and their `place`.
+
+    A histogram on a log scale tells where those end, so that no task ranks a whole language.
+    """
+    binned = draws.withColumn("bin", F.floor(20 * F.log1p(F.col("draw") + 2.0**63)))
+    by_language = Window.partitionBy("lang")
+    before = F.sum("count").over(by_language.orderBy("bin")) - F.col("count")
+    histogram = binned.groupBy("lang", "bin").count().withColumn("before", before)
+    low = lookup(binned, store(histogram.where(F.col("before") < count)), ["lang", "bin"], "semi")
+    ranked = low.withColumn("place", F.row_number().over(by_language.orderBy("draw")))
+    return store(ranked.where(F.col("place") <= count).drop("bin"))
+
+
 def _build_automaton(excerpts: pa.Table) -> pa.Table:
     sample, _ = _letters(excerpts.sort_by("place")["text"].combine_chunks())
     moves = suffix_automaton(sample.tobytes())

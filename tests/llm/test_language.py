@@ -91,6 +91,13 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert keep_identified(documents(spark, [(1, "word"), (2, "1")]), untaught).count() == 1
 
 
+def test_the_sample_is_the_texts_with_the_lowest_hash(spark):
+    docs = documents(spark, [(n, prose(n % 900, 9), "xa") for n in range(1200)], LABELLED)
+    lowest = docs.select("text", "lang").distinct().orderBy(F.xxhash64("text")).limit(25)
+    drawn, given = (learn_languages(own, texts_per_language=25).automata for own in (docs, lowest))
+    assert drawn[0].symbols.tolist() == given[0].symbols.tolist()
+
+
 def test_too_large_a_model_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_SAMPLE_CHARS", 100)
     with pytest.raises(ValueError, match="too large"):
