@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import STAR_REPORTS, all_queries
 from starloom.maintenance.exports import export_flat
-from starloom.model import FEEDS
+from starloom.maintenance.publishing import create_star_tables, publish_star
+from starloom.maintenance.repairs import migrate_star
+from starloom.model import FEEDS, KNOWN_CODES
 from starloom.plans.extract import extract, feed_folders
 from starloom.plans.load import LoadOptions, import_star, load
 from starloom.plans.pipeline import daily_labels, run_daily, run_etl
@@ -18,6 +20,7 @@ from starloom.plans.transform import transform
 from starloom.quality.constraints import ConstraintError, require_valid_star
 from starloom.runtime import open_session
 from starloom.sources.dataset import Dataset
+from starloom.sources.jdbc import Database
 from starloom.sources.warehouse import Warehouse
 from starloom.star import Star
 from starloom.streaming.files import load_files
@@ -30,6 +33,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse"},
     "data": {"help": "data folder of Parquet tables"},
     "target": {"help": "folder to export into"},
+    "url": {"help": "JDBC address of the database"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
     "report": {"choices": sorted(STAR_REPORTS), "metavar": "report", "help": "%(choices)s"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "%(choices)s"},
@@ -126,6 +130,20 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     return "\n".join(export_flat(target, star, feed) for feed in FEEDS)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """add the star's new rows to the tables of a database"""
+    database = Database(spark, args.url)
+    create_star_tables(database)
+    with Warehouse(spark, args.warehouse).transaction() as tx:
+        publish_star(tx, _star(spark, args), database)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """repair multiplied payments, repeated dates and misnumbered codes"""
+    with Warehouse(spark, args.warehouse).transaction() as tx:
+        migrate_star(tx, _star(spark, args), KNOWN_CODES)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run SQL on a warehouse"""
     Warehouse(spark, args.warehouse).snapshot().create_views()
@@ -155,6 +173,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "compact": (_compact, ["warehouse"]),
     "unused": (_unused, ["warehouse"]),
     "export": (_export, ["warehouse", "target"]),
+    "publish": (_publish, ["warehouse", "url"]),
+    "migrate": (_migrate, ["warehouse"]),
     "sql": (_sql, ["warehouse", "statement", "--output"]),
     "report": (_report, ["warehouse", "report", "--output"]),
     "query": (_query, ["data", "query", "--output"]),

@@ -1,6 +1,7 @@
 """The command line, from landing folder to report."""
 
 from starloom.cli import main
+from starloom.sources.jdbc import Database
 from tests.compare import bag
 from tests.feeds import LATER_PAYMENT_LINES, land, land_first_batch
 from tests.odd_data import write_folder
@@ -23,11 +24,18 @@ def test_stages_then_a_run_then_reports(spark, landing, warehouse, tmp_path, cap
     assert "2022-11-10" in capsys.readouterr().out
 
 
-def test_a_broken_star_fails_the_check(spark, odd_dir, warehouse, capsys):
+def test_a_broken_star_fails_the_check_until_it_is_migrated(spark, odd_dir, warehouse, capsys):
     main(["import", odd_dir, warehouse.path])
     assert main(["check", warehouse.path]) == 1
     assert "foreign_key" in capsys.readouterr().err
 
+    main(["migrate", warehouse.path])
+    assert main(["check", warehouse.path]) == 0
+    database = Database.embedded(spark)
+    main(["publish", warehouse.path, database.url])
+    kept, set_aside = (warehouse.read(t) for t in ("fact_payments", "unpublished_fact_payments"))
+    assert database.read("fact_payments").count() == kept.count() - set_aside.count() > 0
+
 
 def test_repeated_and_missing_ids_and_flags_are_counted(spark, tmp_path):
     payments = [(i, None, None, None, None, "a", "1", None, 1.0) for i in (63, 63, 63, -1, None)]
