@@ -20,6 +20,7 @@ from starloom.llm.hamming import BITS, compare_in_buckets, distance, vote
 from starloom.llm.scratch import store
 from starloom.llm.words import split_at_spaces, text_function
 from starloom.operators.joins import lookup
+from starloom.operators.skew import task_count
 
 RADIUS = 3
 BLOCKS = 6
@@ -94,7 +95,9 @@ def _search(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
         shared = F.filter(masks, lambda mask: differing.bitwiseAND(mask) == 0)
         return bucket(F.get(shared, 0)) == F.col("bucket")
 
-    entries = classes.withColumn("mask", F.explode(masks))
+    # A fingerprint is tiny but enters every table, so the size of a file says little of the work.
+    spread = classes.repartition(task_count(classes), "fingerprint")
+    entries = spread.withColumn("mask", F.explode(masks))
     entries = entries.select(bucket(F.col("mask")).alias("bucket"), "fingerprint", "copies")
     met = compare_in_buckets(entries, entries.drop("copies"), radius)
     return met.select("fingerprint", F.filter("near", is_first_meeting).alias("near"))
