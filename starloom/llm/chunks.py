@@ -3,7 +3,8 @@
 A Spark row per token would shuffle many times the size of the corpus. Here the corpus is encoded
 once into chunks of a few megabytes, and the key space is cut into shards. A chunk sends each shard
 one row with its distinct keys, so even the commonest key travels only once per chunk. Chunks and
-shards are bucketed tables and never move; only keys and values are shuffled.
+shards are bucketed tables and never move; only keys and values are shuffled. Beyond some
+terabytes there are more shards than keys in a chunk, and the rows come down to one key each.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -114,10 +115,14 @@ class Chunks:
         self,
         contribute: Callable[..., tuple[np.ndarray, np.ndarray]],
         *answers: Answers,
+        finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
         width: int = 1,
         keys_per_token: int = 1,
     ) -> Tally:
-        """Sum what the chunks contribute: sorted distinct keys, and `width` values for each."""
+        """Sum what the chunks contribute: sorted distinct keys, and a row of values for each.
+
+        `finish` turns a shard's matrix of sums into the `width` values per key that are stored.
+        """
         needed = self.elements * keys_per_token // SHARD_KEYS
         shards = max(needed, SHARDS_PER_BUCKET * self.buckets)
 
@@ -128,7 +133,7 @@ class Chunks:
             return pa.table([shard, *columns], ["shard", "keys", "values"])
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _sum_shard(batches, width)
+            yield _sum_shard(batches, finish)
 
         schema = "shard bigint, keys binary, values binary"
         sent = self.map(send, schema, *answers).repartition(self.buckets, "shard")
@@ -222,15 +227,15 @@ def _cut_into_shards(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndar
     return shard[firsts], np.append(firsts, len(keys))
 
 
-def _sum_shard(batches: Iterator[pa.RecordBatch], width: int) -> pa.RecordBatch:
-    keys, sums = np.empty(0, np.uint64), np.empty((0, width))
+def _sum_shard(batches: Iterator[pa.RecordBatch], finish: Callable) -> pa.RecordBatch:
+    keys, sums = np.empty(0, np.uint64), np.empty(0)
     for batch in batches:
         shard = batch["shard"][:1]
-        values = flat_values(batch["values"], np.float64).reshape(-1, width)
-        keys = np.concatenate((keys, flat_values(batch["keys"], np.uint64)))
-        keys, sums = sum_by_key(keys, np.concatenate((sums, values)).T)
+        keys = np.append(keys, flat_values(batch["keys"], np.uint64))
+        values = np.append(sums, flat_values(batch["values"], np.float64))
+        keys, sums = sum_by_key(keys, values.reshape(len(keys), -1).T)
     whole = np.array([0, len(keys)])
-    columns = [shard, binary_array(keys, whole), binary_array(sums, whole)]
+    columns = [shard, binary_array(keys, whole), binary_array(finish(sums), whole)]
     return pa.record_batch(columns, ["shard", "keys", "values"])
 
 

@@ -10,15 +10,15 @@ frees nothing reserves one extra count, so no text is impossible.
 Tokens are the words between white space, with A to Z lower-cased, and one end token per text.
 N-grams are known by a 61-bit hash. The job runs in four steps, and no n-gram is ever pruned:
 
-1. All n-grams are counted into the first table; its counts of counts give the discounts.
+1. All n-grams are counted into one table; its counts of counts give the discounts.
 2. Each chunk of the corpus looks up the counts of its own n-grams.
-3. From those, the sums that make up each context's backoff weight go into the second table.
+3. For one length of context after the other, totals and backoff weights are summed into a table.
 4. Each chunk looks up its contexts, and evaluates the formula above for every token.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -76,34 +76,36 @@ class Summary(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """N-gram counts, and for each context its total, its freed mass and its shorter one's share."""
+    """N-gram counts and, by length of context from one word on, each total and backoff weight."""
 
     summary: Summary
     counts: Tally
-    contexts: Tally
+    backoffs: list[Tally]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents, with the columns that `train_and_score` describes."""
         corpus = _encode(docs, held_out=F.lit(True))
-        return _score(self, corpus, _look_up_grams(corpus, self.counts, self.summary.order))
+        counts = _look_up_grams(corpus, self.counts, self.summary.order)
+        contexts = (_look_up_contexts(corpus, *own) for own in enumerate(self.backoffs, 1))
+        return corpus.map(partial(_score_chunk, self.summary), _SCORES, counts, *contexts)
 
     def save(self, path: str) -> None:
         """Write the model into a new folder."""
-        layout = {}
-        for name, tally in (("counts", self.counts), ("contexts", self.contexts)):
-            tally.table.write.parquet(f"{path}/{name}", compression="zstd")
-            layout[name] = tally.shards, tally.width
+        tallies = [self.counts, *self.backoffs]
+        for number, tally in enumerate(tallies):
+            tally.table.write.parquet(f"{path}/table-{number}", compression="zstd")
+        layout = [(tally.shards, tally.width) for tally in tallies]
         described = json.dumps({"summary": self.summary, "tables": layout})
         Folder(self.counts.table.sparkSession, path).publish_text("model.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         described = json.loads(Folder(spark, path).read_text("model.json"))
-        tallies = {
-            name: Tally(spark.read.parquet(escape_glob(f"{path}/{name}")), *layout)
-            for name, layout in described["tables"].items()
-        }
-        return cls(Summary(*described["summary"]), **tallies)
+        counts, *backoffs = (
+            Tally(spark.read.parquet(escape_glob(f"{path}/table-{number}")), *layout)
+            for number, layout in enumerate(described["tables"])
+        )
+        return cls(Summary(*described["summary"]), counts, backoffs)
 
 
 def train_and_score(
@@ -121,12 +123,13 @@ def train_and_score(
     corpus = _encode(docs, held_out)
     counts = corpus.tally(partial(_count_grams, order), keys_per_token=order)
     summary = _summarize(counts, order)
-    own_counts = _look_up_grams(corpus, counts, order)
-    contexts = corpus.tally(
-        partial(_sum_contexts, summary), own_counts, width=3, keys_per_token=order - 1
-    )
-    model = KatzModel(summary, counts, contexts)
-    return model, _score(model, corpus, own_counts)
+    known, backoffs = [_look_up_grams(corpus, counts, order)], []
+    for length in range(1, order):
+        contribute = partial(_sum_contexts, summary)
+        backoffs.append(corpus.tally(contribute, *known, finish=_weigh_contexts, width=2))
+        known.append(_look_up_contexts(corpus, length, backoffs[-1]))
+    scores = corpus.map(partial(_score_chunk, summary), _SCORES, *known)
+    return KatzModel(summary, counts, backoffs), scores
 
 
 def _good_turing_losses(spectrum: list[int]) -> np.ndarray:
@@ -184,8 +187,8 @@ def _look_up_grams(corpus: Chunks, counts: Tally, order: int) -> Answers:
     return corpus.look_up(counts, lambda chunk: sorted_distinct(_keys(order, chunk)[0]), order)
 
 
-def _distinct_contexts(order: int, chunk: Chunk) -> np.ndarray:
-    return sorted_distinct(_keys(order, chunk)[1])
+def _look_up_contexts(corpus: Chunks, length: int, backoffs: Tally) -> Answers:
+    return corpus.look_up(backoffs, lambda chunk: sorted_distinct(_keys(length + 1, chunk)[1][-1]))
 
 
 def _summarize(counts: Tally, order: int) -> Summary:
@@ -208,31 +211,36 @@ def _summarize(counts: Tally, order: int) -> Summary:
 
 
 def _sum_contexts(
-    summary: Summary, chunk: Chunk, answers: np.ndarray
+    summary: Summary, chunk: Chunk, gram_answers: np.ndarray, *shorter_answers: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's part of the sums over each context's distinct n-grams.
+    """A chunk's part of three sums over the distinct n-grams of each context of the next length.
 
-    Each of the c occurrences of an n-gram, in whichever chunk, adds one c-th of the n-gram's term.
+    Those are their counts, their freed counts and their probabilities after the shorter context.
+    Each of the c occurrences of an n-gram, in whichever chunk, adds one c-th of the n-gram's terms.
     """
+    length, training = len(shorter_answers) + 1, _in_training(chunk)
     grams, contexts = _keys(summary.order, chunk)
-    training = _in_training(chunk)
-    counts = at_keys(grams, answers[:, 0])[:, training]
-    freed = np.stack([summary.freed(level, own) for level, own in enumerate(counts)])
-    terms = np.ones_like(counts[1:]), freed[1:] / counts[1:], (counts - freed)[:-1] / counts[1:]
-    return sum_by_key(contexts[:, training].ravel(), [term.ravel() for term in terms])
+    counts = at_keys(grams, gram_answers[:, 0])
+    shorter = _probabilities(summary, counts, contexts, shorter_answers)[training]
+    own = counts[length, training]
+    terms = np.ones_like(own), summary.freed(length, own) / own, shorter / own
+    return sum_by_key(contexts[length - 1, training], terms)
 
 
-def _score(model: KatzModel, corpus: Chunks, counts: Answers) -> DataFrame:
-    contexts = corpus.look_up(model.contexts, partial(_distinct_contexts, model.summary.order))
-    return corpus.map(partial(_score_chunk, model.summary), _SCORES, counts, contexts)
+def _weigh_contexts(sums: np.ndarray) -> np.ndarray:
+    """From the results of `_sum_contexts` to each context's total and backoff weight."""
+    counted, freed, seen_in_shorter = sums.T
+    reserved = freed == 0
+    total = counted + reserved
+    return np.column_stack((total, (freed + reserved) / total / (1 - seen_in_shorter)))
 
 
 def _score_chunk(
-    summary: Summary, chunk: Chunk, gram_answers: np.ndarray, context_answers: np.ndarray
+    summary: Summary, chunk: Chunk, gram_answers: np.ndarray, *context_answers: np.ndarray
 ) -> pa.Table:
     grams, contexts = _keys(summary.order, chunk)
     counts = at_keys(grams, gram_answers[:, 0])
-    chances, _ = _probabilities(summary, counts, at_keys(contexts, context_answers))
+    chances = _probabilities(summary, counts, contexts, context_answers)
     base = (counts[0] + 0.5) / (summary.tokens + 0.5 * (summary.vocabulary + 1))
     lengths = chunk.arrays["lengths"]
     firsts = bounds_of(lengths)[:-1]
@@ -250,19 +258,16 @@ def _score_chunk(
 
 
 def _probabilities(
-    summary: Summary, counts: np.ndarray, contexts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's probability after its longest context, and that context's total."""
-    level = len(counts) - 1
-    if level:
-        shorter, shorter_total = _probabilities(summary, counts[:-1], contexts[:-1])
-        total, freed, seen_in_shorter = contexts[-1].T
-        share_of_freed = shorter / (1 - seen_in_shorter / shorter_total)
+    summary: Summary, counts: np.ndarray, contexts: np.ndarray, answers: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Each token's probability after a context of as many words as there are `answers`."""
+    length = len(answers)
+    if length:
+        shorter = _probabilities(summary, counts, contexts, answers[:-1])
+        total, weight = at_keys(contexts[length - 1], answers[-1]).T
     else:
-        spectrum = summary.spectra[0]
-        total, freed = summary.tokens, _good_turing_losses(spectrum) @ spectrum
-        share_of_freed = 1 / summary.unseen_words
-    reserved = freed == 0
-    seen = counts[-1] - summary.freed(level, counts[-1])
-    unseen = (freed + reserved) * share_of_freed
-    return np.where(counts[-1] > 0, seen, unseen) / (total + reserved), total + reserved
+        shorter, spectrum = 1 / summary.unseen_words, summary.spectra[0]
+        sums = summary.tokens, _good_turing_losses(spectrum) @ spectrum, 0
+        total, weight = _weigh_contexts(np.array([sums])).T
+    seen = (counts[length] - summary.freed(length, counts[length])) / np.maximum(total, 1)
+    return np.where(counts[length] > 0, seen, np.where(total > 0, weight, 1) * shorter)
