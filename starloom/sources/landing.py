@@ -8,12 +8,11 @@ their first arrival time and, for one that lands as numbered volumes, the name t
 knows. So every line has two names: the `stored_name` that it was read from, and its `file_name`.
 """
 
-import json
 import re
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from posixpath import dirname
 
@@ -24,8 +23,8 @@ from starloom.filesystem import Folder, escape_glob
 from starloom.functions.mapping import mapped
 from starloom.model import FEEDS, Feed
 from starloom.operators.frames import schema_text, union_all
-from starloom.runtime import default_settings, local_frame, scratch_folder
-from starloom.sources.storage import LISTING, LandedFiles, copy_files, list_folders, move_files
+from starloom.runtime import default_settings, local_frame, scratch_folder, side_by_side
+from starloom.sources.storage import LISTING, copy_files, list_folders, move_files
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = (
@@ -40,9 +39,6 @@ _IDENTITY = ["feed", "stored_name", "size", "modified"]
 # The names that Spark opens on any storage and in any locale. Other files are read from a copy.
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 ._=+,()@-]*")
 
-# Spark refuses a source that two threads register at the same moment.
-_registering = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -67,14 +63,16 @@ class Landing:
 
     def listing(self) -> DataFrame:
         """The feed files that are there when it is computed. No file is opened."""
-        folders = local_frame(self.spark, self.urls.items(), "feed string, folder string")
-        return folders.mapInArrow(list_folders, LISTING)
+        return self._listed(self.spark.range(0, len(self.urls), 1, len(self.urls)))
 
     def listings(self) -> DataFrame:
-        """A stream that has the `listing` as a batch whenever files have come or gone."""
-        with _registering:
-            self.spark.dataSource.register(LandedFiles)
-        return self.spark.readStream.load(format=LandedFiles.name(), folders=json.dumps(self.urls))
+        """The feed folders as a stream, each batch of which is their `listing` at that time.
+
+        Spark's file source would lose files: it skips some names, and never reads a path twice.
+        """
+        count = len(self.urls)
+        polls = self.spark.readStream.options(rowsPerBatch=count, numPartitions=count)
+        return self._listed(polls.format("rate-micro-batch").load().selectExpr("value AS id"))
 
     def waiting(self, listing: DataFrame, consumed: DataFrame | None = None) -> DataFrame:
         """The listed files that are not among the `consumed` ones.
@@ -107,6 +105,12 @@ class Landing:
         counts = spread.sortWithinPartitions("feed").mapInArrow(move_files, "moved bigint")
         return sum(moved for (moved,) in counts.collect())
 
+    def _listed(self, turns: DataFrame) -> DataFrame:
+        """Have a task list one folder for each `id`, taking the folders in turn."""
+        feeds = turns.select(F.lit(list(self.urls))[F.col("id") % len(self.urls)].alias("feed"))
+        folders = feeds.withColumn("folder", mapped("feed", self.urls, "string"))
+        return folders.mapInArrow(list_folders, LISTING)
+
     def _manifest(self) -> DataFrame:
         paths = {f"{dirname(url)}/{MANIFEST}" for url in self.urls.values()}
         present = [escape_glob(path) for path in paths if Folder(self.spark, path).exists()]
@@ -120,15 +124,13 @@ def deliveries(waiting: DataFrame, copies: ExitStack) -> Iterator[Delivery]:
 
     Copies of oddly named files are kept in scratch space until `copies` is closed.
     """
-    spark, rows = waiting.sparkSession, waiting.toLocalIterator()
+    spark, schema, rows = waiting.sparkSession, schema_text(waiting), waiting.toLocalIterator()
     while files := sorted(islice(rows, DELIVERY_FILES)):
         filled = {feed: [f for f in files if f.feed == feed.name and f.size] for feed in FEEDS}
-        lines = {
-            feed: _lines(spark, own, _readable_paths(spark, own, copies), schema_text(waiting))
-            for feed, own in filled.items()
-            if own
-        }
-        yield Delivery(local_frame(spark, files, schema_text(waiting)), lines)
+        paths = {feed: _readable_paths(spark, own, copies) for feed, own in filled.items() if own}
+        scans = (partial(_lines, spark, filled[feed], own, schema) for feed, own in paths.items())
+        lines = dict(zip(paths, side_by_side(spark, *scans), strict=True))
+        yield Delivery(local_frame(spark, files, schema), lines)
 
 
 def expecting_small_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -5,8 +5,6 @@ choose their own names. So these tasks go through PyArrow, which must be able to
 Each of them can be lost and run again at any time.
 """
 
-import hashlib
-import json
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
@@ -17,7 +15,6 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from starloom.runtime import runs_on_executors
 
@@ -84,43 +81,6 @@ def write_files(landing_url: str, batches: Batches) -> Batches:
         yield pa.concat_batches(written)
 
 
-class LandedFiles(DataSource):
-    """A stream with a batch whenever the feed folders change, which holds their `LISTING`.
-
-    Spark's own file source never reads a path twice, and so would lose a name that comes back.
-    The option `folders` maps feeds to folders, in JSON.
-    """
-
-    def schema(self) -> str:
-        return LISTING
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _FolderWatch(json.loads(self.options["folders"]))
-
-
-class _FolderWatch(DataSourceStreamReader):
-    def __init__(self, folders: dict[str, str]):
-        self._folders = folders
-
-    def initialOffset(self) -> dict:
-        return {"digest": ""}
-
-    def latestOffset(self) -> dict:
-        digest = hashlib.sha256()
-        for feed, url in self._folders.items():
-            storage, path = _open(url)
-            digest.update(str(storage.get_file_info(path).mtime_ns).encode())
-            for batch in _listing(feed, url).sort_by("stored_name").to_batches():
-                digest.update(batch.serialize())
-        return {"digest": digest.hexdigest()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(folder) for folder in self._folders.items()]
-
-    def read(self, partition: InputPartition) -> Batches:
-        yield from _listing(*partition.value).to_batches(10_000)
-
-
 def _open(url: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(url.replace("s3a://", "s3://"), safe=":/@"))
 

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, and wherever they stop."""
 
 import random
+import time
 from datetime import datetime
 
 import pytest
@@ -146,14 +147,18 @@ def test_the_recurring_load_resumes_without_doubling(spark, landing, warehouse,
 
 
 def test_a_running_stream_takes_old_files_and_clears_them(landing, warehouse, tmp_path):
+    def await_clearing(name: str) -> None:
+        deadline = time.monotonic() + 120
+        while (landing / name).exists():
+            assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
+
     stream = files.ingest_files(str(landing), warehouse, "1 second", str(tmp_path / "done"))
     try:
         land(landing, "payments/sub/ignored.csv", PAYMENT_LINES)
         land(landing, "payments/new.csv", PAYMENT_LINES, at=datetime(2023, 11, 14))
-        stream.processAllAvailable()
+        await_clearing("payments/new.csv")
         land(landing, "payments/old.csv", LATER_PAYMENT_LINES, at=datetime(2001, 9, 9))
-        for _ in range(2):
-            stream.processAllAvailable()
+        await_clearing("payments/old.csv")
     finally:
         stream.stop()
 
