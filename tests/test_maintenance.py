@@ -61,14 +61,15 @@ def test_every_payment_is_either_kept_or_removed(data, warehouse):
 
 
 def test_a_backfill_changes_only_the_two_late_dates(data, warehouse):
-    staged = data.table(CHARGEBACKS.name).withColumn("debit_date", F.expr("20300101L"))
+    late = {"notification_date": F.expr("20291201L"), "debit_date": F.expr("20300101L")}
+    staged = data.table(CHARGEBACKS.name).withColumns(late)
     star = repair_twice(data, warehouse, lambda tx, s: repairs.backfill_dates(tx, s, staged))
     others = [c for c in CHARGEBACKS.columns if c not in ("notification_date", "debit_date")]
     before = data.star()
     assert as_text(star.chargebacks()[others]) == as_text(before.chargebacks()[others])
     old, new = (bag(s.table("tiempo_dim"), "id_tiempo", "fecha") for s in (before, star))
     assert old < new
-    assert [day for _, day in new - old] == [date(2030, 1, 1)]
+    assert sorted(day for _, day in new - old) == [date(2029, 12, 1), date(2030, 1, 1)]
 
 
 def test_a_migration_loses_no_member_and_accounts_for_every_change(data, warehouse):
