@@ -30,13 +30,14 @@ class Scorecard:
 
     Attributes:
         means: For each measure, the value that stands in for null.
-        evidence: For each column of bins, a table of how far each `bin` moves the log-odds.
-        weights: One for each measure, then one for each column of bins.
+        evidence: For each bin, as `<column>:<value>`, how far it moves the log-odds.
+        weights: One for each measure, then one for each of the columns in `bins`.
     """
 
     intercept: float
     means: Mapping[str, float] = field(default_factory=dict)
-    evidence: Mapping[str, DataFrame] = field(default_factory=dict)
+    bins: Sequence[str] = ()
+    evidence: DataFrame | None = None
     weights: Sequence[float] = ()
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
@@ -49,8 +50,9 @@ class Scorecard:
     def inputs(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
         """The rows with the evidence of their bins, and the regression's inputs among them."""
         inputs = [F.nvl(name, F.lit(mean)) for name, mean in self.means.items()]
-        for name, table in self.evidence.items():
-            rows = lookup(rows, table.toDF(name, f"_{name}_evidence"), [name])
+        for name in self.bins:
+            keyed = rows.withColumn("_bin", F.concat(F.lit(f"{name}:"), name))
+            rows = lookup(keyed, self.evidence.toDF("_bin", f"_{name}_evidence"), ["_bin"])
             inputs.append(F.nvl(f"_{name}_evidence", F.lit(0.0)))
         return rows, inputs
 
@@ -71,29 +73,25 @@ def fit_scorecard(training: DataFrame, bins: Sequence[str], measures: Sequence[s
     if positives in (0, total):
         return Scorecard(_log_odds(share))
 
-    evidence = _weights_of_evidence(cells, bins, share) if bins else {}
-    card = Scorecard(0.0, dict(zip(measures, means, strict=True)), evidence)
+    evidence = _weights_of_evidence(cells, bins, share) if bins else None
+    card = Scorecard(0.0, dict(zip(measures, means, strict=True)), bins, evidence)
     described, inputs = card.inputs(cells)
     regression = LogisticRegression(
         weightCol="count", regParam=1 / total, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    examples = materialize(described.select("label", "count", F.array(*inputs).alias("inputs")))
-    model = regression.fit(examples.withColumn("features", array_to_vector(examples.inputs)))
+    model = regression.fit(described.withColumn("features", array_to_vector(F.array(*inputs))))
     return replace(card, intercept=model.intercept, weights=model.coefficients.toArray().tolist())
 
 
-def _weights_of_evidence(
-    cells: DataFrame, bins: Sequence[str], share: float
-) -> dict[str, DataFrame]:
+def _weights_of_evidence(cells: DataFrame, bins: Sequence[str], share: float) -> DataFrame:
     positive = F.col("positives") + PRIOR_ROWS * share
     negative = F.col("total") + PRIOR_ROWS - positive
-    evidence = materialize(
-        cells.unpivot(["label", "count"], list(bins), "feature", "bin")
-        .groupBy("feature", "bin")
+    return materialize(
+        cells.unpivot(["label", "count"], list(bins), "feature", "value")
+        .groupBy(F.concat_ws(":", "feature", "value").alias("bin"))
         .agg(*map(F.expr, _TALLIES))
-        .select("feature", "bin", (F.log(positive / negative) - _log_odds(share)).alias("evidence"))
+        .select("bin", (F.log(positive / negative) - _log_odds(share)).alias("evidence"))
     )
-    return {name: evidence.where(F.col("feature") == name).drop("feature") for name in bins}
 
 
 def _log_odds(share: float) -> float:
