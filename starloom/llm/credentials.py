@@ -34,7 +34,7 @@ REDACTED = "[REDACTED]"
 
 
 class Rule(NamedTuple):
-    """A pattern that both RE2 and Python read. Its span is its one group, or else the whole match.
+    """A pattern that both RE2 and Python read. Its span is the group that matched, or else all.
 
     Matches are leftmost and do not overlap. One is dropped if its span is shorter than `min_length`
     or has fewer than `min_entropy` bits per character.
@@ -48,8 +48,13 @@ class Rule(NamedTuple):
     min_entropy: float = 0.0
 
 
-_SET_TO = r"""["']? *[:=] *["']?"""
+_EQUALS = r"""["']? *[:=] *"""
+_SET_TO = rf"""{_EQUALS}["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
+# A quoted value may hold anything, and a bare one ends where the next field would start.
+_ANY_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"';,&]+))"""
+# Lines of base64, also where the line breaks are escaped, as they are in JSON.
+_KEY_LINES = r"([A-Za-z0-9+/=]{32,}(?:(?:\r?\n[ \t]*|\\n)[A-Za-z0-9+/=]+)*)"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]{0,251}[A-Za-z0-9])?(?::[0-9]{1,5})?"
 _LOGIN = r"[A-Za-z0-9._~%!$&*+=-]{1,128}"
 
@@ -69,6 +74,8 @@ RULES = (
     Rule("host", ENDPOINT, rf"(?i:host|hostname|server|endpoint){_SET_TO}(?:\w+://)?({_HOST})"),
     Rule("address", ENDPOINT, r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?\b"),
     Rule("session_access", IDENTIFIER, r"ASIA[A-Z0-9]{16,}"),
+    Rule("key_header", IDENTIFIER, r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    Rule("key_body", SECRET, rf"PRIVATE KEY-----(?:\s|\\n)*{_KEY_LINES}"),
     Rule(
         "user",
         IDENTIFIER,
@@ -77,9 +84,15 @@ RULES = (
     Rule(
         "passphrase",
         SECRET,
-        rf"(?i:password|passwd|passphrase|pwd|(?:access|secret|private)_?key){_SET_TO}{_VALUE}",
+        rf"(?i:password|passwd|passphrase|pwd|(?:access|secret|private)_?key){_EQUALS}{_ANY_VALUE}",
         min_length=4,
     ),
+    Rule(
+        "bearer",
+        SECRET,
+        r"(?i:bearer|authorization: *basic) +([A-Za-z0-9._~+/-]{20,}=*)",
+        min_entropy=3.5,
+    ),
     Rule("random", SECRET, r"[A-Za-z0-9+/]{32,}={0,2}", min_entropy=4.3),
 )
 
@@ -92,7 +105,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
 
     A finding has `start` and `end` in code points, its `rule` number, `kind` and `role`, whether it
     is `strong`, and whether it is `linked` to a complement at most `reach` code points away. A weak
-    match that overlaps that of an earlier rule is dropped. A null text has no findings.
+    match is dropped if earlier rules cover all of it, or give some of it another role. A null text
+    has no findings.
     """
     suspect_text = F.when(_is_suspect(rules), F.col("text")).alias("text")
     screened = store(docs.select(document_key(), "doc_id", suspect_text))
@@ -136,14 +150,15 @@ def _findings(texts: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
         name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")]
         for name in ("kind", "role", "strong")
     }
-    parts = store(matched).withColumns(properties)
+    # Repeated rows share a key, so they are merged before they can crowd the join.
+    parts = store(matched.distinct()).withColumns(properties)
     listed = F.array_sort(F.collect_list(F.struct("start", "rule", "end", *properties, "linked")))
     reported = _link(parts, reach).where("strong OR linked")
     return store(reported.groupBy("key").agg(listed.alias("findings")))
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:
-    """The distinct parts, with `linked`: whether a complement in their scope is within reach.
+    """The parts, with `linked`: whether a complement in their scope is within reach.
 
     Scopes are cut into cells no longer than the reach. No cell can stick out on both sides of a
     part's reach, so a cell's outermost offsets stand for all parts in it and pairs are never made.
@@ -182,15 +197,17 @@ def _parts_of(
     text: str, rules: Sequence[Rule], numbers: np.ndarray
 ) -> Iterator[tuple[int, int, int, int]]:
     breaks = [found.end() for found in _PARAGRAPH_BREAK.finditer(text)]
-    taken = np.zeros(len(text), bool)
+    taken = {role: np.zeros(len(text), bool) for role in (IDENTIFIER, SECRET, ENDPOINT)}
     for number in numbers:
         rule = rules[number]
+        own, others = taken[rule.role], [taken[role] for role in taken if role != rule.role]
         for match in re.finditer(rule.pattern, text, re.ASCII):
-            start, end = match.span(match.re.groups)
+            start, end = match.span(match.lastindex or 0)
             if end - start < rule.min_length or _entropy(text[start:end]) < rule.min_entropy:
                 continue
-            if rule.strong or not taken[start:end].any():
-                taken[start:end] = True
+            explained = own[start:end].all() or any(other[start:end].any() for other in others)
+            if rule.strong or not explained:
+                own[start:end] = True
                 yield number, bisect(breaks, start), start, end
 
 

@@ -108,6 +108,29 @@ def test_redaction_leaves_no_secret_and_nothing_else_changes(spark):
     assert find_secrets(after).where("size(findings) > 0").isEmpty()
 
 
+def test_a_linked_secret_is_redacted_whole_and_a_lone_part_stays(spark):
+    header, footer = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    cases = [
+        ("user={} password={}", "anna", "P@ssw0rd!x"),
+        ("user={} password={}", "anna", "hunter22!tail$"),
+        ('login: {} password: "{}" now', "bob", "made up; isn't it"),
+        ("Server={};Pwd={};Database=x", "h1", "p@s$"),
+        ("pg://{}:{}@{}/x", "anna", f"{HEX}-tail", "db.example.test"),
+        ("https://{}/v1 Authorization: Bearer {}", "api.example.test", "madeup_Token-0123456789.x"),
+        ("{}\n{}\n" + footer, header, "\n".join([RANDOM] * 20 + ["MadeUp=="])),
+    ]
+    harmless = [
+        f"A key file starts with {header} and ends with {footer}.",
+        "Bearer madeup_Token-0123456789.x",
+        f"https://api.example.test Authorization: Bearer {'x' * 30}",
+        f"https://files.example.test/{RANDOM}",
+    ]
+    before = [form.format(*parts) for form, *parts in cases] + harmless
+    after = [form.replace("{}", REDACTED) for form, *_ in cases] + harmless
+    redacted = redact_secrets(documents(spark, list(enumerate(before))))
+    assert [row.text for row in redacted.sort("doc_id").collect()] == after
+
+
 def test_empty_tables(spark):
     assert findings(spark, []) == []
     assert redact_secrets(documents(spark, [])).isEmpty()
