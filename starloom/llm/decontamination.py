@@ -4,7 +4,8 @@
    under shared seeds bound what tiles can cover, so only pairs that could reach the threshold stay.
 2. For each such pair the longest common run of unmarked words is marked as a tile, again and again.
    Tiles may stand in any order, which catches items whose sentences were moved around.
-3. A document is contaminated if its tiles cover enough of an item.
+3. A document is contaminated if its tiles cover enough of an item, or if one tile is too long to be
+   chance. The latter catches a passage out of an item that is much longer.
 
 Words are compared without case or punctuation. A tile consists of shared seeds, so the corpus is
 read once and none of its text is shuffled.
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners, ranges, window_hashes
@@ -29,6 +30,7 @@ from starloom.operators.joins import join_many_to_many, lookup
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+LONG_MATCH = 50
 # A seed in more items than this is a stock phrase, such as the opening of every question.
 STOCK_ITEMS = 16
 
@@ -47,14 +49,17 @@ def find_contamination(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """Each row's `doc_id` and its `leaks`, best first: `item_id`, `coverage` and `tiles`.
 
+    An item leaks if tiles cover `min_coverage` of its words, or one tile has `long_match` words.
+
     `benchmark` has `item_id` and `text`. Items with equal texts count once, under their least id,
     and ties in coverage go to the lower id. Null texts, and items of fewer than `min_match` words,
     match nothing.
     """
-    screened, leaks = _search(docs, benchmark, min_match, min_coverage)
+    screened, leaks = _search(docs, benchmark, min_match, min_coverage, long_match)
     found = lookup(screened.select("key", "doc_id"), leaks, ["key"])
     return found.select("doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
 
@@ -64,9 +69,10 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing."""
-    _, leaks = _search(docs, benchmark, min_match, min_coverage)
+    _, leaks = _search(docs, benchmark, min_match, min_coverage, long_match)
     judged = with_findings(docs, store(leaks.selectExpr("key", "true AS leaks")))
     return judged.where("leaks IS NULL").select("document.*")
 
@@ -113,20 +119,27 @@ def _maximal_matches(item: np.ndarray, document: np.ndarray, search: int) -> lis
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, long_match: int
 ) -> tuple[DataFrame, DataFrame]:
     """Stored tables of the screened documents, and of the `leaks` of each contaminated `key`."""
+    if not 1 <= min_match <= long_match:
+        raise ValueError("The shortest match must have from 1 to long_match words.")
     texts = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
     distinct = texts.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = store(distinct.withColumn("item", F.xxhash64("text")))
-    seeds = store(_item_seeds(items, min_match, min_coverage))
+    schema = "item bigint, size bigint, position bigint, gram bigint"
+    placed = store(items.mapInArrow(partial(_list_seeds, min_match), schema))
+    seeds = store(_item_seeds(placed, min_match, min_coverage))
 
-    screened = screen_documents(docs, seeds, min_match)
+    # Stock phrases stay out of the join, but tiles must cover them, so the screen lets them in.
+    screened = screen_documents(docs, placed, min_match)
     shared = screened.selectExpr("key", "explode(array_distinct(hits.gram)) AS gram")
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("covered")
     pairs = join_many_to_many(shared, seeds, ["gram"]).groupBy("key", "item", "size", "granted")
     reachable = F.expr("(covered + granted) / size") >= min_coverage
-    promising = lookup(pairs.agg(covered).where(reachable), items, ["item"], "inner")
+    by_coverage = pairs.agg(covered).where(reachable).select("key", "item")
+    by_length = _sharing_a_passage(screened, placed, long_match - min_match)
+    promising = lookup(by_coverage.union(by_length).distinct(), items, ["item"], "inner")
     listed = F.collect_list(F.struct("item_id", "text")).alias("items")
     candidates = store(promising.groupBy("key").agg(listed))
 
@@ -137,18 +150,34 @@ def _search(
     )
     ranked = F.expr("struct(-coverage AS rank, struct(item_id, coverage, tiles) AS leak)")
     best_first = F.array_sort(F.collect_set(ranked))["leak"].alias("leaks")
-    leaks = tiled.where(F.col("coverage") >= min_coverage).groupBy("key").agg(best_first)
-    return screened, store(leaks)
+    leaking = (F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_match)
+    return screened, store(tiled.where(leaking).groupBy("key").agg(best_first))
+
 
+def _sharing_a_passage(screened: DataFrame, placed: DataFrame, gap: int) -> DataFrame:
+    """Each `key` and `item` that have the same two seeds `gap` words apart, as a long tile does.
+
+    Only unbroken runs of hits take part, so stock phrases pair nothing here.
+    """
 
-def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    def ends_from(hit: Column, index: Column) -> Column:
+        last = F.get("hits", index + gap)
+        return F.when(last.position == hit.position + gap, F.xxhash64(hit.gram, last.gram))
+
+    ends = F.explode(F.array_distinct(F.array_compact(F.transform("hits", ends_from))))
+    runs = screened.where(F.size("hits") > gap).select("key", ends.alias("ends"))
+    last_gram = F.lead("gram", gap).over(Window.partitionBy("item").orderBy("position"))
+    passages = placed.withColumn("last", last_gram).dropna()
+    wanted = store(passages.select("item", F.xxhash64("gram", "last").alias("ends")).distinct())
+    return join_many_to_many(runs, wanted, ["ends"]).select("key", "item")
+
+
+def _item_seeds(placed: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """Each item's distinct seeds (`gram`), with the numbers of the `words` under them.
 
     Stock phrases would pair masses of documents with masses of items. Where they cannot reach the
     threshold alone they are left out, and their words are `granted` to every pair of that item.
     """
-    schema = "item bigint, size bigint, position bigint, gram bigint"
-    placed = items.mapInArrow(partial(_list_seeds, min_match), schema)
     under = F.sequence("position", F.col("position") + min_match - 1)
     words = F.array_distinct(F.flatten(F.collect_list(under))).alias("words")
     seeds = store(placed.groupBy("item", "size", "gram").agg(words))

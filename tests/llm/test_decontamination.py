@@ -67,6 +67,16 @@ def test_no_pair_is_lost_before_tiling(spark, request, routes):
     assert bag(pairs) == bag(pair for pair in coverages if pair[2] >= 0.5)
 
 
+def test_an_opening_that_all_items_share_counts_towards_coverage(spark):
+    opening = "which of the following statements is most likely"
+    endings = [prose(n, 12, "xb").split() for n in range(20)]
+    items = [(n, " ".join([opening, *ending])) for n, ending in enumerate(endings)]
+    rows = [(0, items[0][1]), (1, " ".join([opening, *endings[1][:3]])), (2, opening)]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    pairs = found.selectExpr("doc_id", "inline(leaks)").drop("tiles")
+    assert bag(pairs) == [(0, 0, 1.0), (1, 1, 0.55)]
+
+
 def test_a_reordered_item_is_found_far_into_a_long_text(spark):
     parts = [prose(n, 6, "xc") for n in range(4)]
     text = f"{prose(1, 150_000)} {parts[2].upper()} ka {parts[0]} ri “{parts[3]}” to {parts[1]}"
@@ -76,6 +86,19 @@ def test_a_reordered_item_is_found_far_into_a_long_text(spark):
     assert leak.tiles == [(0, 150_007, 6), (6, 150_021, 6), (12, 150_000, 6), (18, 150_014, 6)]
 
 
+@pytest.mark.parametrize("routes", ["spark", "as_if_large"])
+def test_a_long_passage_leaks_however_long_its_item_is(spark, request, routes):
+    request.getfixturevalue(routes)
+    article, shared = prose(1, 400, "xc").split(), prose(2, 60, "xb")
+    questions = [(n, f"{shared} {prose(n, 90, 'xc')}") for n in range(10, 30)]
+    benchmark = documents(spark, [(1, " ".join(article)), *questions], ITEMS)
+    quoted = [article[:50], article[-50:], article[1:50], article[:30] + article[31:61], [shared]]
+    rows = [(n, f"{prose(n, 9)} {' '.join(words)}") for n, words in enumerate(quoted)]
+    found = find_contamination(documents(spark, rows), benchmark).sort("doc_id")
+    leaked = [row.item_id for row in found.select("leaks.item_id").collect()]
+    assert leaked == [[1], [1], [], [], list(range(10, 30))]
+
+
 def test_odd_rows_odd_items_and_ties(spark):
     item = prose(1, 20, "xc")
     items = [(5, item), (4, item), (3, item.upper()), (None, None), (6, ""), (7, "one")]
