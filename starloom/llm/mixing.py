@@ -29,6 +29,8 @@ from starloom.operators.skew import task_count
 
 BLOCK_WORDS = 1024
 SECTIONS_PER_TASK = 16
+# The repeats of one row are numbered so many at a time. That shapes the tasks, never the result.
+COPIES_AT_ONCE = 10_000
 
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _PIECE = ["doc_id", "source", "slot", "position", "epoch", "first_word", "n_words"]
@@ -79,23 +81,25 @@ def mix_sources(
 
     No source gives more than `max_epochs` times its words; the others share the excess by weight.
     Null is a source like any other. A source without a positive weight gives nothing, nor does a
-    null or wordless text. Repeated rows count as separate documents.
+    null or wordless text. Repeated rows count as separate documents, and are shuffled apart.
     """
     origin = F.struct("source").alias("origin")
-    sized = store(docs.select(document_key(), "doc_id", origin, word_count("text").alias("size")))
-    sections = SECTIONS_PER_TASK * task_count(docs)
+    sized = docs.select(document_key(), "doc_id", origin, word_count("text").alias("size"))
+    counted = store(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
+    tasks = task_count(docs)
+    sections = SECTIONS_PER_TASK * tasks
     positive = weights.where("weight > 0").groupBy(origin).agg(F.sum("weight").alias("weight"))
-    sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sizes = counted.groupBy("origin").agg(F.expr("sum(size * copies) AS source_size"))
     weighted = store(sizes.join(positive, "origin", "left").fillna(0, "weight"))
     sources = _with_targets(weighted, volume, max_epochs).selectExpr(
         "origin", "source_size", "target", "bigint(round(target)) AS quota"
     )
 
-    draw = F.xxhash64("key", F.lit(seed))
+    rows, draw = _each_copy(counted, tasks), F.xxhash64("key", "copy", F.lit(seed))
     shuffled = _with_total_before(
-        sized, "origin", _section_of(draw, sections), [draw, "key"], F.col("size"), "offset"
+        rows, "origin", _section_of(draw, sections), [draw, "key", "copy"], F.col("size"), "offset"
     )
-    placed = store(lookup(shuffled, sources, ["origin"]))
+    placed = store(lookup(shuffled.drop("copy"), sources, ["origin"]))
     slots = _schedule(sources, block_words, sections)
     return Mix(docs, placed, _cut_into_blocks(placed, block_words).join(slots, ["origin", "block"]))
 
@@ -126,6 +130,18 @@ def golden_step(points: int) -> int:
     return min(nearby, key=lambda step: (unevenness(step), abs(step - ideal)))
 
 
+def _each_copy(counted: DataFrame, tasks: int) -> DataFrame:
+    """Each row as often as it has `copies`, told apart by the number `copy`."""
+    is_many = F.col("copies") > COPIES_AT_ONCE
+    firsts = f"sequence(0L, copies - 1, {COPIES_AT_ONCE})"
+    few = counted.where(~is_many).selectExpr("*", "0L AS first")
+    many = counted.where(is_many).selectExpr("*", f"explode({firsts}) AS first")
+    return few.union(many.repartition(tasks, "key", "first")).selectExpr(
+        *counted.drop("copies").columns,
+        f"explode(sequence(first, least(first + {COPIES_AT_ONCE}, copies) - 1)) AS copy",
+    )
+
+
 def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not used up fill the volume."""
     limit, weight = F.col("source_size") * float(max_epochs), F.col("weight").cast("double")

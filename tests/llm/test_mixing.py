@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starloom.llm import mixing
 from starloom.llm.mixing import cycling_weights, golden_step, mix_sources
 from starloom.llm.queries import source_mix, standard_mix
 from starloom.runtime import local_frame
@@ -112,6 +113,21 @@ def test_sources_without_weight_give_nothing_and_the_rest_stop_at_their_limit(sp
         assert row.taken == (row.size if row.source == "web" else 0)
 
 
+def test_the_repeats_of_one_row_are_spread_over_their_whole_source(spark, monkeypatch):
+    rows = [(n, "other", "web") for n in range(2000)] + [(None, "same", "web")] * 1000
+    docs = documents(spark, rows, SCHEMA)
+
+    def offsets_of_repeats():
+        placed = standard_mix(docs).placed.where("doc_id IS NULL")
+        return sorted(row.offset for row in placed.collect())
+
+    offsets = offsets_of_repeats()
+    by_tenth = Counter(offset // 300 for offset in set(offsets))
+    assert by_tenth.total() == 1000 and all(60 < by_tenth[tenth] < 140 for tenth in range(10))
+    monkeypatch.setattr(mixing, "COPIES_AT_ONCE", 64)
+    assert offsets_of_repeats() == offsets
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(*row, SOURCES[n % 5]) for n, row in enumerate(odd_rows())]
     rows += [(5, "same row", "web")] * 30 + [(6, None, "wordless"), (7, prose(7, 150_000), "long")]
