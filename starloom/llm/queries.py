@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm.credentials import RULES, find_secrets
 from starloom.llm.decontamination import find_contamination
 from starloom.llm.documents import in_fold, read_table
+from starloom.llm.fingerprints import count_neighbours, weighted_simhash
 from starloom.llm.hamming import as_hex
 from starloom.llm.katz import train_and_score
 from starloom.llm.language import learn_languages
@@ -18,6 +19,7 @@ from starloom.llm.line_quality import learn_quality
 from starloom.llm.mixing import Mix, cycling_weights, mix_sources
 from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.repeats import remove_repeats
+from starloom.llm.scratch import store
 
 GOOD_QUALITY = 0.7
 
@@ -107,6 +109,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weighted fingerprint, and the number of others within three bits."""
+    docs = read_table(spark, data_dir, "documents")
+    signed = store(docs.select("doc_id", weighted_simhash("text").alias("fingerprint")))
+    return count_neighbours(signed).withColumn("fingerprint", as_hex("fingerprint"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the best covered one."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
