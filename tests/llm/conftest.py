@@ -1,8 +1,15 @@
+import pyarrow as pa
 import pytest
 
 from starloom.llm.documents import read_table
 
 
+@pytest.fixture(scope="session", autouse=True)
+def loaded_arrow() -> None:
+    """Arrow imports pandas for its first array, which must not count as a test example's time."""
+    pa.array([""])
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
