@@ -1,5 +1,7 @@
 """NumPy helpers for many short sequences that lie end to end in one array."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -58,6 +60,18 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:count]) * _powers(_INVERSE_BASE, count))
 
 
+def window_hasher(width: int, longest: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Unscrambled Karp-Rabin hashes for many sequences of `width` to `longest` values each."""
+    powers, inverses = _powers(_BASE, longest + 1)[1:], _powers(_INVERSE_BASE, longest)
+
+    def hashes(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=sums[1:])
+        return (sums[width:] - sums[:-width]) * inverses[: len(sums) - width]
+
+    return hashes
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every `width` consecutive hashes, the index of the least; the first one among equals."""
     low_bits = np.uint64(2**32 - 1)
@@ -78,6 +92,14 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def short_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Stretches of bytes as Arrow values. They may overlap, and should be of similar length."""
+    longest = int(lengths.max(initial=1))
+    rows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
+    inside = np.arange(longest, dtype=lengths.dtype) < lengths[:, None]
+    return binary_array(rows[inside], bounds_of(lengths))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of Arrow strings end to end, and the bounds of each. A null has no bytes."""
     values = values.cast(pa.large_binary()).fill_null(b"")

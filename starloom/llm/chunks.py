@@ -128,7 +128,7 @@ class Chunks:
 
         def send(chunk: Chunk, *matrices: np.ndarray) -> pa.Table:
             keys, values = contribute(chunk, *matrices)
-            shard, bounds = _cut_into_shards(keys, shards)
+            shard, bounds = cut_into_shards(keys, shards)
             columns = binary_array(keys, bounds), binary_array(values.astype(np.float64), bounds)
             return pa.table([shard, *columns], ["shard", "keys", "values"])
 
@@ -149,7 +149,7 @@ class Chunks:
 
         def send(chunk: Chunk) -> pa.Table:
             keys = ask(chunk)
-            shard, bounds = _cut_into_shards(keys, shards)
+            shard, bounds = cut_into_shards(keys, shards)
             sender = np.full(len(shard), chunk.number)
             return pa.table([shard, sender, binary_array(keys, bounds)], ["shard", "chunk", "keys"])
 
@@ -167,6 +167,31 @@ class Chunks:
             replies.append(store(met.applyInArrow(answer, schema)))
         return Answers(reduce(DataFrame.unionByName, replies), width)
 
+    def frequencies(self, name: str) -> Answers:
+        """How often each distinct key in a chunk's array `name` occurs in all chunks together.
+
+        Within one wave the shards answer as they count, so the keys travel only once.
+        """
+        keyed, shards = self.only(name), max(self.elements // SHARD_KEYS, self.buckets)
+
+        def count(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(chunk.arrays[name], return_counts=True)
+
+        if self.count > WAVE_CHUNKS:
+            return keyed.look_up(keyed.tally(count), lambda chunk: count(chunk)[0])
+
+        def send(chunk: Chunk) -> pa.Table:
+            keys, counts = count(chunk)
+            shard, bounds = cut_into_shards(keys, shards)
+            columns = binary_array(keys, bounds), binary_array(counts.astype(np.uint32), bounds)
+            sender = np.full(len(shard), chunk.number)
+            return pa.table([shard, sender, *columns], ["shard", "chunk", "keys", "counts"])
+
+        sent = keyed.map(send, "shard bigint, chunk bigint, keys binary, counts binary")
+        by_shard = sent.repartition(self.buckets, "shard").groupBy("shard")
+        schema = "shard bigint, chunk bigint, values binary"
+        return Answers(store(by_shard.applyInArrow(_count_in_shard, schema)), 1)
+
 
 def flat_values(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The numbers packed into a binary column, end to end."""
@@ -220,7 +245,7 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).reshape(-1).view(dtype)
 
 
-def _cut_into_shards(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def cut_into_shards(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that sorted keys fall into, and the bounds of each among the keys."""
     shard = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
     firsts = np.flatnonzero(changes(shard))
@@ -239,6 +264,14 @@ def _sum_shard(batches: Iterator[pa.RecordBatch], finish: Callable) -> pa.Record
     return pa.record_batch(columns, ["shard", "keys", "values"])
 
 
+def _count_in_shard(sent: pa.Table) -> pa.Table:
+    keys = flat_values(sent["keys"], np.uint64)
+    places = np.unique(keys, return_inverse=True)[1]
+    totals = np.bincount(places, flat_values(sent["counts"], np.uint32))[places]
+    bounds = flat_bytes(sent["keys"].combine_chunks())[1] // keys.itemsize
+    return sent.select(["shard", "chunk"]).append_column("values", binary_array(totals, bounds))
+
+
 def _answer_from_shard(stored: pa.Table, asked: pa.Table, width: int) -> pa.Table:
     keys, wanted = flat_values(stored["keys"], np.uint64), flat_values(asked["keys"], np.uint64)
     values = np.zeros((len(wanted), width))

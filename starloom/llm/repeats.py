@@ -8,8 +8,12 @@
    takes one block of buckets at a time, ranks its difference-cover sample and sorts each bucket.
 4. Neighbours in that order that agree in `min_length` bytes are repeats of the earliest of them.
 
-A crowded bucket is dealt over many tasks, which only merge its equal runs. What remains of it goes
-through the same steps once more, with all `min_length` bytes of a suffix choosing its bucket.
+A crowded bucket is dealt by text over many tasks, which only merge its equal runs. Each distinct
+run then goes through the same steps once more, with all `min_length` bytes of a suffix choosing its
+bucket.
+
+A copied text has a run for every few words. So buckets and documents are both cut into shards, and
+all runs or repeats that one sender has for a shard travel in one row.
 
 Hashes only choose buckets. Every removal rests on a comparison of the bytes themselves.
 """
@@ -21,8 +25,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import (
@@ -32,22 +36,30 @@ from starloom.llm.arrays import (
     flat_bytes,
     mix,
     ranges,
-    sorted_distinct,
-    window_hashes,
+    short_slices,
+    window_hasher,
     window_minima,
 )
-from starloom.llm.chunks import Chunk, Chunks, at_keys
+from starloom.llm.chunks import SHARD_KEYS, Chunk, Chunks, at_keys, cut_into_shards, flat_values
 from starloom.llm.documents import KEY_TYPE, keyed_texts, replace_spans, with_findings
 from starloom.llm.scratch import store
 from starloom.llm.suffix_sort import WORD_BYTES, SuffixSorter
 
 # A bucket with more runs than this is crowded. That shapes the tasks, never the result.
 BUCKET_RUNS = 1000
+# About how much text a shard receives if no run at all is alone in its bucket.
+SHARD_BYTES = 24 * 2**20
 
 _HASHED_AT_ONCE = 2**15
-_SENT_AT_ONCE = 20_000
-# A stretch of a document. Without a text it is known to be a repeat.
-_STRETCHES = f"key {KEY_TYPE}, start bigint, end bigint, text binary"
+_SENT_AT_ONCE = 100_000
+_SORTED_AT_ONCE = 2000
+
+_SPAN = np.dtype([("id", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_RUN = np.dtype([("span", _SPAN), ("bucket", "<u8"), ("crowded", "?")])
+# A row has either packed runs with their texts end to end, or the packed spans of known repeats.
+_SENT = "shard bigint, runs binary, texts binary, spans binary"
+# A row has either one run of a crowded bucket, or packed spans for a shard of documents.
+_FOUND = f"key {KEY_TYPE}, start int, text binary, shard bigint, spans binary"
 
 
 class Runs(NamedTuple):
@@ -87,39 +99,44 @@ def repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """The maximal stretches that `remove_repeats` takes out: `key`, `start` and `end` in bytes."""
     if min_length < WORD_BYTES:
         raise ValueError(f"Repeats must be at least {WORD_BYTES} bytes long.")
-    whole = keyed_texts(docs).withColumn("start", F.expr("0L"))
-    first = _search(whole, min_length, max(min_length // 3, 4), BUCKET_RUNS)
-    second = _search(first.drop("end").dropna(subset="text"), min_length, min_length, math.inf)
-    return _merge_spans(first.union(second).where("text IS NULL").drop("text"))
-
-
-def _search(pieces: DataFrame, min_length: int, width: int, most_runs: float) -> DataFrame:
-    """A stored table of `_STRETCHES`: the repeats, and the distinct runs of crowded buckets.
-
-    `pieces` has the `text` of document `key` from `start` on. Substrings of `width` bytes choose
-    the buckets.
+    whole = keyed_texts(docs).withColumn("start", F.lit(0))
+    corpus = _encode(whole, min_length, max(min_length // 3, 4))
+    document_shards = max(corpus.elements // SHARD_KEYS, corpus.buckets)
+    found = _search(corpus, min_length, BUCKET_RUNS, document_shards)
+    crowded = found.select("key", "start", "text").dropna(subset="text")
+    if not crowded.isEmpty():
+        rest = _encode(crowded, min_length, min_length)
+        found = found.union(_search(rest, min_length, math.inf, document_shards))
+    spans = found.select("shard", "spans").dropna().repartition(corpus.buckets, "shard")
+    schema = f"key {KEY_TYPE}, start bigint, end bigint"
+    return spans.groupBy("shard").applyInArrow(_merge_spans, schema)
+
+
+def _encode(pieces: DataFrame, min_length: int, width: int) -> Chunks:
+    """The runs of `pieces`, which has the `text` of document `key` from `start` on.
+
+    Substrings of `width` bytes choose the buckets.
     """
-    corpus = Chunks.encode(
+    return Chunks.encode(
         pieces,
         partial(_cut_into_runs, min_length, width),
         [*Runs._fields, "data", "bounds"],
         # At full width every suffix is a run of its own.
         shrink=8 if width == min_length else 1,
     )
-    buckets = corpus.only("buckets")
-    counts = buckets.tally(lambda chunk: np.unique(chunk.arrays["buckets"], return_counts=True))
-    sizes = buckets.look_up(counts, lambda chunk: sorted_distinct(chunk.arrays["buckets"]))
-
-    schema = f"{_STRETCHES}, bucket bigint, size double"
-    runs = corpus.map(partial(_send_runs, min_length), schema, sizes)
-    crowded, slices = F.col("size") > most_runs, F.ceil(F.col("size") / most_runs)
-    salted = F.xxhash64("text", F.pmod(F.xxhash64("key", "start"), slices))
-    dealt = runs.withColumns(
-        {"crowded": crowded, "bucket": F.when(crowded, salted).otherwise(F.col("bucket"))}
-    )
-    in_buckets = dealt.drop("size").repartition(corpus.buckets, "bucket")
-    in_order = in_buckets.sortWithinPartitions("bucket", "text", "key", "start")
-    return store(in_order.mapInArrow(partial(_find_repeats, min_length), _STRETCHES))
+
+
+def _search(corpus: Chunks, min_length: int, most_runs: float, document_shards: int) -> DataFrame:
+    """A stored table like `_FOUND`: the repeats, and the distinct runs of crowded buckets."""
+    shards = max(corpus.elements * min_length // SHARD_BYTES, corpus.buckets)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _find_repeats(min_length, document_shards, batches).to_batches()
+
+    send = partial(_send_runs, min_length, most_runs, shards)
+    sent = corpus.map(send, _SENT, corpus.frequencies("buckets"))
+    by_shard = sent.repartition(corpus.buckets, "shard").groupBy("shard")
+    return store(by_shard.applyInArrow(find, _FOUND))
 
 
 def _cut_into_runs(min_length: int, width: int, texts: pa.Array) -> list[np.ndarray]:
@@ -130,103 +147,126 @@ def _cut_into_runs(min_length: int, width: int, texts: pa.Array) -> list[np.ndar
     forced[bounds] = forced[limits] = True
     buckets, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     suffix_count = len(data) - min_length + 1
+    hash_windows = window_hasher(width, _HASHED_AT_ONCE + min_length - 1)
     for offset in range(0, suffix_count, _HASHED_AT_ONCE):
-        hashes = window_hashes(data[offset : offset + _HASHED_AT_ONCE + min_length - 1], width)
+        hashes = hash_windows(data[offset : offset + _HASHED_AT_ONCE + min_length - 1])
         least = window_minima(hashes, min_length - width + 1)
         firsts = np.flatnonzero(changes(least) | forced[offset : offset + len(least)])
-        buckets.append(mix(hashes[least[firsts]]))
+        buckets.append(hashes[least[firsts]])
         starts.append(firsts + offset)
-    starts = np.concatenate(starts)
-    runs = Runs(np.concatenate(buckets), starts, np.diff(starts, append=suffix_count))
+    starts = np.concatenate(starts).astype(np.int32)
+    lengths = np.diff(starts, append=np.int32(suffix_count))
+    runs = Runs(mix(np.concatenate(buckets)), starts, lengths)
     return [*runs.pick(starts < limits[_text_at(bounds, starts)]), data, bounds]
 
 
-def _send_runs(min_length: int, chunk: Chunk, answers: np.ndarray) -> pa.Table:
+def _send_runs(
+    min_length: int, most_runs: float, shards: int, chunk: Chunk, answers: np.ndarray
+) -> pa.Table:
     """The runs that have company in their bucket. Later copies within the chunk need no text."""
-    data, bounds, keys = chunk.arrays["data"], chunk.arrays["bounds"], chunk.rows.field("key")
-    to_document = chunk.rows.field("start").to_numpy() - bounds[:-1]
-
-    def rows(runs: Runs, sizes: np.ndarray, texts: pa.Array | None = None) -> pa.Table:
-        owner = _text_at(bounds, runs.starts)
-        starts = runs.starts + to_document[owner]
-        sent = _stretches(keys.take(owner), starts, runs.lengths + min_length - 1, texts)
-        sent = sent.append_column("bucket", [runs.buckets.view(np.int64)])
-        return sent.append_column("size", [sizes])
-
-    sizes = at_keys(chunk.arrays["buckets"], answers[:, 0])
-    shared = Runs(*(chunk.arrays[name] for name in Runs._fields)).pick(sizes > 1)
-    sizes, owner = sizes[sizes > 1], _text_at(bounds, shared.starts)
-    places = _dense_ranks(keys)[owner] << 32 | shared.starts + to_document[owner]
-    order = np.lexsort((places, shared.buckets))
-    tables, is_copy = [], np.zeros(len(order), bool)
-    for part in np.array_split(order, 1 + len(order) // _SENT_AT_ONCE):
-        byte_counts = shared.lengths[part] + min_length - 1
-        texts = binary_array(data[ranges(shared.starts[part], byte_counts)], bounds_of(byte_counts))
-        encoded = texts.dictionary_encode()
-        numbers = encoded.indices.to_numpy()
-        earliest = part[np.unique(numbers, return_index=True)[1]]
-        is_copy[part] = places[part] > places[earliest][numbers]
-        tables.append(rows(shared.pick(earliest), sizes[earliest], encoded.dictionary))
-    starts, lengths = _join_adjacent(shared.starts[is_copy], shared.lengths[is_copy])
-    anywhere = mix((starts + chunk.number).view(np.uint64))
-    return pa.concat_tables([*tables, rows(Runs(anywhere, starts, lengths), np.zeros(len(starts)))])
-
-
-def _find_repeats(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through runs that come sorted by bucket, text and place, a block at a time."""
-    waiting = None
+    every = Runs(*(chunk.arrays[name] for name in Runs._fields))
+    sizes = at_keys(every.buckets, answers[:, 0])
+    shared = np.flatnonzero(sizes > 1)
+    by_bucket = shared[np.argsort(every.buckets[shared])]
+    tables, repeats = [], []
+    for part in map(np.sort, np.array_split(by_bucket, 1 + len(shared) // _SENT_AT_ONCE)):
+        starts, byte_counts = every.starts[part], every.lengths[part] + min_length - 1
+        runs = np.empty(len(part), _RUN)
+        runs["span"] = _in_documents(chunk, starts, byte_counts)
+        runs["bucket"], runs["crowded"] = every.buckets[part], sizes[part] > most_runs
+        texts = short_slices(chunk.arrays["data"], starts, byte_counts)
+        runs, texts, copies = _merge_equal(runs, texts)
+        tables.append(_pack_runs(runs, texts, shards))
+        repeats.append(copies)
+    spans = _unite(np.concatenate(repeats))
+    anywhere, _ = cut_into_shards(mix(np.array([chunk.number], np.uint64)), shards)
+    known = pa.table({"shard": anywhere, "spans": [spans.tobytes()]})
+    return pa.concat_tables([*tables, known], promote_options="default")
+
+
+def _find_repeats(
+    min_length: int, document_shards: int, batches: Iterator[pa.RecordBatch]
+) -> pa.Table:
+    """Merge the equal runs of one shard as they arrive, and sort what is left of its buckets."""
+    runs, texts, repeats = np.empty(0, _RUN), pa.array([], pa.binary()), []
     for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        yield from _as_repeats(arrived.filter(pc.field("text").is_null()))
-        arrived = arrived.filter(pc.field("text").is_valid())
-        runs = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-        if not len(runs):
-            continue
-        is_new = changes(runs["bucket"].to_numpy())
-        is_new[1:] |= pc.not_equal(runs["text"][1:], runs["text"][:-1]).to_numpy()
-        yield from _as_repeats(runs.filter(~is_new & changes(_places(runs))))
-        runs = runs.filter(is_new)
-        buckets = runs["bucket"].to_numpy()
-        complete = int(np.searchsorted(buckets, buckets[-1]))
-        yield from _finish_block(runs[:complete], min_length)
-        waiting = runs[complete:]
-    if waiting is not None:
-        yield from _finish_block(waiting, min_length)
-
-
-def _finish_block(runs: pa.Table, min_length: int) -> Iterator[pa.RecordBatch]:
-    yield from runs.filter(pc.field("crowded")).drop_columns(["bucket", "crowded"]).to_batches()
-    yield from _sort_block(runs.filter(~pc.field("crowded")), min_length).to_batches()
-
-
-def _sort_block(runs: pa.Table, min_length: int) -> pa.Table:
-    """Build the suffix array of some whole buckets, and read their repeats off it."""
-    first = changes(runs["bucket"].to_numpy())
-    runs = runs.filter(~(first & np.roll(first, -1)))
-    text, bounds = flat_bytes(runs["text"].combine_chunks())
+        runs = np.concatenate((runs, flat_values(batch["runs"], _RUN)))
+        data = np.concatenate([flat_values(own, np.uint8) for own in (texts, batch["texts"])])
+        bounds = bounds_of(runs["span"]["end"] - runs["span"]["start"])
+        runs, texts, copies = _merge_equal(runs, binary_array(data, bounds))
+        repeats += [copies, flat_values(batch["spans"], _SPAN).copy()]
+    repeats += [_sort_block(runs.take(own), texts.take(own), min_length) for own in _blocks(runs)]
+    crowded = np.flatnonzero(runs["crowded"])
+    left = runs["span"][crowded]
+    pieces = pa.table({"key": _keys(left), "start": left["start"], "text": texts.take(crowded)})
+    spans = _pack_spans(np.concatenate(repeats), document_shards)
+    return pa.concat_tables([pieces, spans], promote_options="default")
+
+
+def _merge_equal(runs: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The earliest run of each distinct text, those texts, and the spans of all later runs."""
+    encoded = texts.dictionary_encode()
+    numbers, distinct = encoded.indices.to_numpy(), encoded.dictionary
+    leading = np.arange(len(runs))
+    for field in ("id", "digest", "start"):
+        values, own = runs["span"][field][leading].astype(np.int64), numbers[leading]
+        least = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(least, own, values)
+        leading = leading[values == least[own]]
+    earliest = np.empty(len(distinct), np.int64)
+    earliest[numbers[leading]] = leading
+    later = np.delete(np.arange(len(runs)), leading)
+    return runs.take(earliest), distinct, runs.take(later)["span"]
+
+
+def _blocks(runs: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the runs to sort, in blocks of whole buckets."""
+    order = np.flatnonzero(~runs["crowded"])
+    order = order[np.argsort(runs["bucket"][order])]
+    first = changes(runs["bucket"][order])
+    order = order[~(first & np.roll(first, -1))]
+    buckets = runs["bucket"][order]
+    return np.split(order, np.searchsorted(buckets, buckets[::_SORTED_AT_ONCE]))[1:]
+
+
+def _sort_block(runs: np.ndarray, texts: pa.Array, min_length: int) -> np.ndarray:
+    """Build the suffix array of some whole buckets, and read the spans of their repeats off it."""
+    text, bounds = flat_bytes(texts)
     lengths = np.diff(bounds) - min_length + 1
     sorter = SuffixSorter(text)
-    order = sorter.sort(ranges(bounds[:-1], lengths), np.repeat(runs["bucket"].to_numpy(), lengths))
+    order = sorter.sort(ranges(bounds[:-1], lengths), np.repeat(runs["bucket"], lengths))
 
     begins = np.ones(len(order), bool)
     begins[1:] = ~sorter.agree(order[:-1], order[1:], min_length)
-    places = np.repeat(_places(runs) - bounds[:-1], np.diff(bounds))[order] + order
+    places = np.repeat(_places(runs["span"]) - bounds[:-1], np.diff(bounds))[order] + order
     earliest = np.minimum.reduceat(places, np.flatnonzero(begins))
     repeats = order[places > earliest[np.cumsum(begins) - 1]]
 
     starts, lengths = _join_adjacent(repeats, np.ones_like(repeats))
     run = _text_at(bounds, starts)
-    offsets = runs["start"].to_numpy()[run] + starts - bounds[run]
-    return _stretches(runs["key"].take(run), offsets, lengths + min_length - 1)
+    spans = runs["span"][run]
+    spans["start"] += starts - bounds[run]
+    spans["end"] = spans["start"] + lengths + min_length - 1
+    return spans
+
+
+def _merge_spans(shard: pa.Table) -> pa.Table:
+    spans = _unite(flat_values(shard["spans"], _SPAN))
+    offsets = {name: spans[name].astype(np.int64) for name in ("start", "end")}
+    return pa.table({"key": _keys(spans), **offsets})
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-    numbered = marked.withColumn("stretch", F.count_if("opens").over(in_order))
-    extent = F.min("start").alias("start"), F.max("end").alias("end")
-    return numbered.groupBy("key", "stretch").agg(*extent).drop("stretch")
+def _unite(spans: np.ndarray) -> np.ndarray:
+    """Unite the spans of each document that overlap or touch."""
+    places = _places(spans)
+    order = np.argsort(places)
+    starts = places[order]
+    reached = np.maximum.accumulate(starts + (spans["end"] - spans["start"])[order])
+    opens = np.ones(len(spans), bool)
+    opens[1:] = starts[1:] > reached[:-1]
+    united = spans.take(order[opens])
+    united["end"] = united["start"] + reached[np.roll(opens, -1)] - starts[opens]
+    return united
 
 
 def _join_adjacent(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,30 +276,50 @@ def _join_adjacent(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return starts[opens], ends[np.roll(opens, -1)] - starts[opens]
 
 
-def _stretches(
-    keys: pa.Array, starts: np.ndarray, sizes: np.ndarray, texts: pa.Array | None = None
-) -> pa.Table:
-    texts = pa.nulls(len(keys), pa.binary()) if texts is None else texts
-    return pa.table({"key": keys, "start": starts, "end": starts + sizes, "text": texts})
+def _pack_runs(runs: np.ndarray, texts: pa.Array, shards: int) -> pa.Table:
+    """One row for each shard. A run goes by its bucket or, if that is crowded, by its text."""
+    routes, crowded = runs["bucket"].copy(), np.flatnonzero(runs["crowded"])
+    hashes = map(xxhash.xxh64_intdigest, texts.take(crowded).to_pylist())
+    routes[crowded] = np.fromiter(hashes, np.uint64)
+    order = np.argsort(routes)
+    shard, bounds = cut_into_shards(routes[order], shards)
+    data, text_bounds = flat_bytes(texts.take(order))
+    packed = binary_array(runs.take(order), bounds), binary_array(data, text_bounds[bounds])
+    return pa.table([shard, *packed], ["shard", "runs", "texts"])
 
 
-def _as_repeats(runs: pa.Table) -> list[pa.RecordBatch]:
-    no_texts = pa.nulls(len(runs), pa.binary())
-    return runs.select(["key", "start", "end"]).append_column("text", no_texts).to_batches()
+def _pack_spans(spans: np.ndarray, shards: int) -> pa.Table:
+    """One row for each shard of documents."""
+    routes = spans["digest"].astype(np.uint64)
+    order = np.argsort(routes)
+    shard, bounds = cut_into_shards(routes[order], shards)
+    return pa.table({"shard": shard, "spans": binary_array(spans.take(order), bounds)})
 
 
-def _text_at(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return np.searchsorted(bounds, positions, side="right") - 1
+def _in_documents(chunk: Chunk, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of a chunk's bytes, as spans of its documents."""
+    bounds, keys = chunk.arrays["bounds"], chunk.rows.field("key")
+    owner, spans = _text_at(bounds, starts), np.empty(len(starts), _SPAN)
+    for name in ("id", "digest"):
+        spans[name] = keys.field(name).to_numpy()[owner]
+    spans["start"] = starts + (chunk.rows.field("start").to_numpy() - bounds[:-1])[owner]
+    spans["end"] = spans["start"] + sizes
+    return spans
+
+
+def _keys(spans: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([spans["id"], spans["digest"]], ["id", "digest"])
 
 
-def _places(runs: pa.Table) -> np.ndarray:
-    """Numbers that order runs by document and offset."""
-    return _dense_ranks(runs["key"].combine_chunks()) << 32 | runs["start"].to_numpy()
+def _text_at(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, positions, side="right") - 1
 
 
-def _dense_ranks(keys: pa.StructArray) -> np.ndarray:
-    ids, digests = keys.field("id").to_numpy(), keys.field("digest").to_numpy()
+def _places(spans: np.ndarray) -> np.ndarray:
+    """Numbers that order spans by document and offset."""
+    opens = changes(spans["id"]) | changes(spans["digest"])
+    ids, digests = spans["id"][opens], spans["digest"][opens]
     order = np.lexsort((digests, ids))
     ranks = np.empty(len(order), np.int64)
     ranks[order] = np.cumsum(changes(ids[order]) | changes(digests[order]))
-    return ranks
+    return ranks[np.cumsum(opens) - 1] << 32 | spans["start"]

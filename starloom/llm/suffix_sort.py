@@ -76,7 +76,7 @@ class SuffixSorter:
         pivots = np.repeat(tied[starts + sizes // 2], sizes)
         shift = _COMMON_SHIFT[tied % PERIOD, pivots % PERIOD]
         own, other = _sample_number(tied + shift), _sample_number(pivots + shift)
-        return np.sign(self._ranks[own] - self._ranks[other]).astype(np.int8)
+        return np.sign(self._ranks[own] - self._ranks[other])
 
 
 def _sample_number(positions: np.ndarray) -> np.ndarray:
@@ -88,6 +88,11 @@ def _refine(order: np.ndarray, first: np.ndarray, key_of: Callable) -> None:
     places = np.flatnonzero(~(first & np.roll(first, -1)))
     tied, begins = order[places], first[places]
     keys = key_of(tied, begins)
-    moved = np.lexsort((keys, np.cumsum(begins)))
-    order[places] = tied[moved]
-    first[places] |= changes(keys[moved])
+    # Long ties leave most groups in order, and those need no sorting.
+    groups, in_disorder = np.cumsum(begins), np.zeros(len(tied) + 1, bool)
+    in_disorder[groups[1:][(keys[1:] < keys[:-1]) & ~begins[1:]]] = True
+    loose = np.flatnonzero(in_disorder[groups])
+    by_key = loose[np.argsort(keys[loose])]
+    moved = by_key[np.sort(groups[by_key] << 32 | np.arange(len(loose))) & (2**32 - 1)]
+    order[places[loose]], keys[loose] = tied[moved], keys[moved]
+    first[places] = begins | changes(keys)

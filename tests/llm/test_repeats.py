@@ -13,6 +13,7 @@ from starloom.llm import chunks, repeats
 from starloom.llm.queries import suffix_dedup
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
+from tests.conditions import work_done
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 REPETITIVE = st.lists(
@@ -96,6 +97,31 @@ def test_long_periodic_and_much_copied_texts(spark, as_if_large):
     assert_equals_brute_force(spark, rows + [(n, prose(6, 50)) for n in range(4, 200)], 100)
 
 
+def near_copies(count: int) -> list[tuple[int, str]]:
+    """Copies of one text, each with two letters replaced."""
+    rng, source, rows = random.Random(2), prose(7, 150), []
+    for number in range(count):
+        letters = list(source)
+        for at in rng.sample(range(len(source)), 2):
+            letters[at] = "#"
+        rows.append((number, "".join(letters)))
+    return rows
+
+
+def test_many_near_copies_are_not_shuffled_run_by_run(spark):
+    rows = near_copies(2 * repeats.BUCKET_RUNS)
+    with work_done(spark) as work:
+        assert_equals_brute_force(spark, rows, 100)
+    assert work.rows_shuffled < 3 * len(rows)
+
+
+def test_a_corpus_of_several_waves_equals_brute_force(spark, monkeypatch, settings):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 4000)
+    monkeypatch.setattr(chunks, "WAVE_CHUNKS", 9)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    assert_equals_brute_force(spark, patchwork(80), 100)
+
+
 def test_empty_tables_and_tables_of_short_texts(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert_equals_brute_force(spark, [(1, None), (2, "short")], 100)
