@@ -97,7 +97,9 @@ RULES = (
 )
 
 _PARAGRAPH_BREAK = re.compile(r"\n[ \t\r]*\n")
-_PARTS = pa.struct(dict.fromkeys(("row", "rule", "scope", "start", "end"), pa.int64()))
+_WHOLE_MATCH = ("match_start", "match_end")
+_PART_FIELDS = ("rule", "scope", "start", "end", *_WHOLE_MATCH)
+_PARTS = pa.struct(dict.fromkeys(("row", *_PART_FIELDS), pa.int64()))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH) -> DataFrame:
@@ -107,6 +109,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = RE
     is `strong`, and whether it is `linked` to a complement at most `reach` code points away. A weak
     match is dropped if earlier rules cover all of it, or give some of it another role. A null text
     has no findings.
+
+    `start` and `end` bound the value, which is what gets redacted. `match_start` and `match_end`
+    bound all that the pattern matched, such as a value together with its `password=`.
     """
     suspect_text = F.when(_is_suspect(rules), F.col("text")).alias("text")
     screened = store(docs.select(document_key(), "doc_id", suspect_text))
@@ -144,7 +149,7 @@ def _is_suspect(rules: Sequence[Rule]) -> Column:
 
 def _findings(texts: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
     """A stored table with the `findings` of each `key` whose `text` has some."""
-    schema = f"key {KEY_TYPE}, rule bigint, scope bigint, start bigint, end bigint"
+    schema = ", ".join([f"key {KEY_TYPE}", *(f"{name} bigint" for name in _PART_FIELDS)])
     matched = texts.mapInArrow(partial(_match_rules, tuple(rules)), schema)
     properties = {
         name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")]
@@ -152,7 +157,8 @@ def _findings(texts: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
     }
     # Repeated rows share a key, so they are merged before they can crowd the join.
     parts = store(matched.distinct()).withColumns(properties)
-    listed = F.array_sort(F.collect_list(F.struct("start", "rule", "end", *properties, "linked")))
+    finding = F.struct("start", "rule", "end", *properties, "linked", *_WHOLE_MATCH)
+    listed = F.array_sort(F.collect_list(finding))
     reported = _link(parts, reach).where("strong OR linked")
     return store(reported.groupBy("key").agg(listed.alias("findings")))
 
@@ -195,7 +201,7 @@ def _match_rules(
 
 def _parts_of(
     text: str, rules: Sequence[Rule], numbers: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
+) -> Iterator[tuple[int, ...]]:
     breaks = [found.end() for found in _PARAGRAPH_BREAK.finditer(text)]
     taken = {role: np.zeros(len(text), bool) for role in (IDENTIFIER, SECRET, ENDPOINT)}
     for number in numbers:
@@ -208,7 +214,7 @@ def _parts_of(
             explained = own[start:end].all() or any(other[start:end].any() for other in others)
             if rule.strong or not explained:
                 own[start:end] = True
-                yield number, bisect(breaks, start), start, end
+                yield number, bisect(breaks, start), start, end, *match.span()
 
 
 def _entropy(value: str) -> float:

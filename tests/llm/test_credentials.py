@@ -21,7 +21,7 @@ STRONG_PATTERNS = [
 
 def plain_strong_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, least) in enumerate(STRONG_PATTERNS)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -58,6 +58,16 @@ def test_strong_findings_equal_a_plain_search(spark, sample, tmp_path):
         assert hashlib.sha256(",".join(strong).encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    texts = ['é😀 Token = "abcdef"', f"{HEX}api_key={HEX}", "user=anna password=hunter22"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    base = ["assign:3:18", "hex:0:33,assign:32:72,hex:40:72", "assign:10:27"]
+    found = secret_scan(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [row.spans for row in found] == [*base[:2], f"user:5:9,{base[2]}"]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+    assert [row.base_sha256 for row in found] == digests
+
+
 def test_weak_parts_need_their_complement(spark):
     alone = [RANDOM, "user=anna at https://db.example.test and 192.0.2.7", f"{RANDOM} pwd=abcd"]
     together = [f"{ACCESS} {RANDOM}", "pg://anna:s3cr@db.example.test:5432/x", f"host: h1 {HEX}"]
