@@ -24,7 +24,7 @@ UNUSUAL_SESSION = {
 def case(request, spark, data_root, odd_dir, empty_dir):
     """A data folder, and the pending result of each selected query on it."""
     data_dir = {"sample": str(data_root / "sf0.01"), "empty": empty_dir}.get(request.param, odd_dir)
-    selected = [i.callspec.params for i in request.session.items if "case" in i.fixturenames]
+    selected = [i.callspec.params for i in request.session.items if i.cls is request.cls]
     names = [params["name"] for params in selected if params["case"] == request.param]
 
     def run(name: str):
