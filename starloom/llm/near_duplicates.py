simhash_dedup: find the same links with far fewer anchor visits

Symptom: Grouping near copies shuffled 44 MB for 0.10 GB of documents and 294 MB for 0.51 GB, a growth power of 1.18.
Evidence: Each fingerprint visited about 88 anchors, so the anchor join sorted 21.2 million rows. Most visits, and most chance comparisons, served only pairs that differ in exactly two bits of each half.
Fix: Seek those pairs at the anchors of a shorter Hamming code, among fingerprints that share a block of the other half. That takes about 32 visits and misses no link.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 429 -> 344 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 135 -> 470 MB; at 6 GB of input CPU 1719 -> 1236 s, shuffle 5.11 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 304 -> 252 MB; with hot keys, at 0.6 GB of input CPU 345 -> 314 s, shuffle 0.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 202 -> 105 MB.

@@ -5,14 +5,19 @@ one, its home. A fingerprint visits every anchor within that radius plus the thr
 reaches the home of every fingerprint that is near it.
 
 A code over all 64 bits would need thousands of visits per fingerprint, or have so few anchors that
-most pairs meet. So each half is covered on its own, by the perfect Hamming code of length 31, and
-the halves share the threshold: a near pair cannot exceed its share in both. That makes 2^26 anchors
-per half and, at a threshold of 4, about 86 visits. No link is missed.
+most pairs meet. So each half is covered on its own, by the perfect Hamming code of length 31, which
+finds the pairs that use up less than half of the threshold there.
+
+That leaves ties: pairs that use up exactly half of the threshold in each half. Reaching one bit
+further for them would take ten times the visits. But a tie agrees in some block of the upper half,
+so it is sought only among the fingerprints with that block, at the anchors of the two lower
+quarters (the code of length 15). At a threshold of 4 that makes about 32 visits. No link is missed.
 """
 
 from functools import partial, reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 from operator import xor
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +41,27 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 
 CODE_BITS = 31
+QUARTER_CODE_BITS = 15
 CHECK_BITS = 5
 COVERING_RADIUS = 1
 # Bounds the table of anchor offsets, which is broadcast, at about 73,000 rows.
 LARGEST_DISTANCE = 7
 
 
+class _Search(NamedTuple):
+    """Finds the pairs that differ in at most `share` of the `length` bits from `shift` on.
+
+    Two fingerprints use the same set of anchors if they agree in the mask `equal`, and differ in an
+    even number of bits of each mask in `even`.
+    """
+
+    shift: int
+    length: int
+    share: int
+    equal: int = 0
+    even: tuple[int, ...] = ()
+
+
 def shingle_simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The bits that are set in more than half of the XXH64 hashes of a text's word shingles.
 
@@ -84,22 +104,22 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     """All links among distinct values of `fingerprint`, as rows of `node` and `neighbours`."""
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"The distance must be between 0 and {LARGEST_DISTANCE} bits.")
-    words = [f"shiftrightunsigned(fingerprint, {shift}) & {2**CODE_BITS - 1}" for shift in (0, 32)]
-    halves = fingerprints.select(
-        "fingerprint", F.posexplode(F.array(*map(F.expr, words))).alias("half", "word")
+    places = [_place(search) for search in _searches(max_distance)]
+    words = fingerprints.select(
+        "fingerprint", F.posexplode(F.array(*places)).alias("search", "place")
     )
     # A word's syndrome is the number of the one bit in which it differs from its home.
-    placed = halves.withColumn("syndrome", _syndrome(F.col("word"))).selectExpr(
+    placed = words.withColumn("syndrome", _syndrome(F.col("place.word"))).selectExpr(
         "*",
-        "shiftleft(bigint(half), 32) | word AS point",
+        "shiftleft(bigint(search), 32) ^ place.anchor_set ^ place.word AS point",
         "point ^ shiftright(shiftleft(1L, syndrome), 1) AS home",
     )
     offsets = local_frame(
         fingerprints.sparkSession,
         anchor_offsets(max_distance),
-        "half int, syndrome int, flips bigint",
+        "search int, syndrome int, flips bigint",
     )
-    visits = placed.join(F.broadcast(offsets), ["half", "syndrome"])
+    visits = placed.join(F.broadcast(offsets), ["search", "syndrome"])
     # Two near fingerprints reach each other's homes, so it is enough to meet at the higher one.
     visitors = visits.where("point ^ flips >= home").selectExpr(
         "point ^ flips AS bucket", "fingerprint"
@@ -110,16 +130,49 @@ def anchor_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 
 
 def anchor_offsets(max_distance: int) -> list[tuple[int, int, int]]:
-    """By half and syndrome, the bit flips that lead from a word to each anchor within its reach."""
-    shares = max_distance // 2, (max_distance - 1) // 2
+    """By search and syndrome, the bit flips that lead from a word to each anchor in its reach."""
+    return [
+        (index, reduce(xor, numbers, 0), sum(1 << number - 1 for number in numbers))
+        for index, search in enumerate(_searches(max_distance))
+        for flipped in range(COVERING_RADIUS + search.share + 1)
+        for numbers in combinations(range(1, search.length + 1), flipped)
+    ]
+
+
+def _searches(max_distance: int) -> list[_Search]:
+    """Searches that between them find every pair within `max_distance` bits."""
+    searches = [_Search(shift, CODE_BITS, (max_distance - 1) // 2) for shift in (0, 32)]
+    if max_distance % 2 == 0:
+        searches += _tie_searches(max_distance // 2)
+    return [search for search in searches if search.share >= 0]
+
+
+def _tie_searches(tie: int) -> list[_Search]:
+    """For the pairs that differ in exactly `tie` bits of each half's word, and in no other bit.
+
+    Those bits miss one of `tie + 1` blocks of the upper word. In the lower word the quarters share
+    them, and a pair cannot exceed its share in both.
+    """
+    lower, upper = 2**CODE_BITS - 1, (2**CODE_BITS - 1) << 32
+    edges = [32 + CODE_BITS * block // (tie + 1) for block in range(tie + 2)]
+    blocks = [2**high - 2**low for low, high in pairwise(edges)]
+    even = (lower | upper,) if tie % 2 else (lower, upper)
     return [
-        (half, reduce(xor, numbers, 0), sum(1 << number - 1 for number in numbers))
-        for half, share in enumerate(shares)
-        for flipped in range(COVERING_RADIUS + share + 1)
-        for numbers in combinations(range(1, CODE_BITS + 1), flipped)
+        _Search(shift, QUARTER_CODE_BITS, share, block | ~(lower | upper), even)
+        for block in blocks
+        for shift, share in ((0, tie // 2), (QUARTER_CODE_BITS, (tie - 1) // 2))
     ]
 
 
+def _place(search: _Search) -> Column:
+    """A fingerprint's `word` and `anchor_set` in a search. Colliding sets only add comparisons."""
+    own = F.col("fingerprint")
+    word = F.shiftrightunsigned(own, search.shift).bitwiseAND(2**search.length - 1)
+    parities = [F.bit_count(own.bitwiseAND(mask)) % 2 for mask in search.even]
+    anchor_set = F.hash(own.bitwiseAND(search.equal), *parities)
+    return F.struct(word.alias("word"), anchor_set.alias("anchor_set"))
+
+
 def _syndrome(word: Column) -> Column:
     """The exclusive or of the numbers, from 1, of a word's set bits."""
     numbers = range(1, CODE_BITS + 1)

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starloom.llm import components, hamming
+from starloom.llm import components, hamming, near_duplicates
 from starloom.llm.components import connected_components
 from starloom.llm.near_duplicates import anchor_links, drop_near_duplicates, near_duplicate_groups
 from starloom.llm.queries import simhash_dedup
@@ -54,6 +54,34 @@ def test_anchors_find_exactly_the_near_pairs(spark, monkeypatch, max_distance, t
     assert found == set(map(frozenset, near))
 
 
+@pytest.mark.parametrize("max_distance", [2, 3, 4, 6])
+def test_anchors_find_pairs_at_the_threshold_wherever_they_differ(spark, max_distance):
+    rng, pairs = random.Random(max_distance), set()
+    for _ in range(3000):
+        value = rng.getrandbits(64)
+        flips = sum(1 << bit for bit in rng.sample(range(64), max_distance))
+        pairs.add(frozenset((value - 2**63, (value ^ flips) - 2**63)))
+    values = [None, *set().union(*pairs)]
+    links = anchor_links(local_frame(spark, zip(values), "fingerprint bigint"), max_distance)
+    assert set(map(frozenset, links.select("node", F.explode("neighbours")).collect())) == pairs
+
+
+def test_unrelated_fingerprints_make_few_visits_and_seldom_meet(spark, monkeypatch):
+    sides = []
+
+    def recorded(residents, visitors, radius):
+        sides.extend((residents.withColumnRenamed("fingerprint", "resident"), visitors))
+        return hamming.compare_in_buckets(residents, visitors, radius)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_buckets", recorded)
+    count = 50_000
+    anchor_links(spark.range(count).select(F.xxhash64("id").alias("fingerprint")))
+    residents, visitors = sides
+    meetings = visitors.join(residents, "bucket").where("fingerprint != resident")
+    assert residents.count() + visitors.count() < 42 * count
+    assert meetings.count() < 50 * count**2 / 2**26
+
+
 def test_components_of_paths_and_stars_across_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(components, "BLOCK_EDGES", 50)
     path = random.Random(0).sample(range(-9000, 9000), 2500)
@@ -73,6 +101,14 @@ def test_groups_equal_brute_force_on_odd_rows(spark):
     assert len({fingerprint for _, fingerprint, group in expected if group == 0}) > 10
 
 
+def test_near_copies_are_grouped_whatever_their_ids(spark):
+    copies = [(doc_id % 7 or None, text) for doc_id, text in near_copies(30)]
+    rows = [*copies, *copies[:5], (None, None), (3, None), (50, ""), (None, prose(2, 40))]
+    found = near_duplicate_groups(documents(spark, rows))
+    spelled = found.withColumn("fingerprint", hamming.as_hex("fingerprint"))
+    assert bag(spelled) == bag(plain_groups(rows))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     rows = near_copies(12) + odd_rows() + [(n, "One and the same") for n in range(100, 140)]
     docs = documents(spark, rows)
