simhash_dedup: cut shingles with Arrow instead of one by one

Symptom: Computing fingerprints took most of the CPU: Python used 153 of 253 s a GB on 0.51 GB of documents.
Evidence: A profile puts most of that time in the function that slices and hashes each shingle in a Python loop and holds all offsets and hashes in lists.
Fix: Let Arrow cut the shingles that do not overlap in one pass, and hash them straight into an array. Fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 429 -> 344 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 135 -> 470 MB; at 6 GB of input CPU 1719 -> 1236 s, shuffle 5.11 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 304 -> 252 MB; with hot keys, at 0.6 GB of input CPU 345 -> 314 s, shuffle 0.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 202 -> 105 MB.

@@ -15,7 +15,7 @@ quarters (the code of length 15). At a threshold of 4 that makes about 32 visits
 """
 
 from functools import partial, reduce
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, repeat
 from operator import xor
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounds_of, owners, ranges
+from starloom.llm.arrays import binary_array, bounds_of, owners, ranges
 from starloom.llm.components import connected_components
 from starloom.llm.documents import document_key, with_findings
 from starloom.llm.hamming import compare_in_buckets, vote
@@ -204,12 +204,18 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = split_at_spaces(pc.ascii_lower(texts))
     spaced = np.where(words.in_word, words.data, np.uint8(32))
-    line = spaced[words.in_word | np.roll(words.in_word, 1)].tobytes()
+    line = spaced[words.in_word | np.roll(words.in_word, 1)]
     offsets, counts = bounds_of(words.ends - words.starts + 1), words.counts()
     widths = np.minimum(counts, shingle_words)
     shingles = np.where(counts > 0, counts - widths + 1, 0)
     firsts, owner = ranges(bounds_of(counts)[:-1], shingles), owners(shingles)
-    starts, ends = offsets[firsts].tolist(), (offsets[firsts + widths[owner]] - 1).tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(line[start:end], HASH_SEED) for start, end in zip(starts, ends, strict=True)]
-    return pa.array(vote(np.array(hashes, np.uint64), owner, len(texts)))
+    spans = np.column_stack((offsets[firsts], offsets[firsts + widths[owner]] - 1))
+    hashes = np.zeros(len(spans), np.uint64)
+    # Shingles that are `shingle_words` apart do not overlap, so Arrow can cut the line into them
+    # and the gaps between them at once, which is quicker than a Python slice for each.
+    for turn in range(min(shingle_words, len(spans))):
+        pieces = binary_array(line, spans[turn::shingle_words].ravel())
+        spelled = pieces.to_numpy(zero_copy_only=False)[::2]
+        digests = map(xxhash.xxh64_intdigest, spelled, repeat(HASH_SEED))
+        hashes[turn::shingle_words] = np.fromiter(digests, np.uint64, len(spelled))
+    return pa.array(vote(hashes, owner, len(texts)))

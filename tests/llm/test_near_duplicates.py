@@ -14,9 +14,10 @@ from tests.llm.corpus import bag, documents, lower_words, odd_rows, prose
 from tests.llm.hashes import bits_apart, clustered_fingerprints
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_fingerprint(text: str | None, width: int = 4) -> int:
     words = lower_words(text)
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
+    starts = range(max(len(words) - width + 1, bool(words)))
+    shingles = [" ".join(words[at : at + width]) for at in starts]
     spelled = [f"{xxhash.xxh64_intdigest(own.encode(), 42):064b}" for own in shingles]
     bits = ["01"[2 * column.count("1") > len(spelled)] for column in zip(*spelled, strict=True)]
     return int("".join(bits) or "0", 2)
@@ -44,6 +45,16 @@ def near_copies(count: int) -> list[tuple[int, str]]:
     return [(n, " ".join(original[: 9 * n] + original[9 * n + 1 :])) for n in range(count)]
 
 
+@pytest.mark.parametrize("width", [1, 4, 7])
+def test_fingerprints_of_null_blank_and_short_texts_side_by_side(spark, width):
+    short = [prose(n, n % 9 + 1) for n in range(30)]
+    fingerprint = hamming.as_hex(near_duplicates.shingle_simhash("text", width))
+    for texts in ([None, "", " \t"], ["One"], [*short, None, " Ünï\tcode\n\nA  b c ", "", *short]):
+        found = documents(spark, list(enumerate(texts))).coalesce(1).select("doc_id", fingerprint)
+        expected = [f"{plain_fingerprint(text, width):016x}" for text in texts]
+        assert bag(found) == bag(list(enumerate(expected)))
+
+
 @pytest.mark.parametrize("max_distance, tile", [(0, 512), (1, 512), (4, 512), (4, 16), (5, 512)])
 def test_anchors_find_exactly_the_near_pairs(spark, monkeypatch, max_distance, tile):
     monkeypatch.setattr(hamming, "TILE_FINGERPRINTS", tile)
